@@ -8,15 +8,24 @@ from __future__ import annotations
 
 import re
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 _PACKAGES = ("hectoscope.plans", "hectoscope.streaming")
 
 
+def has_sql_definition(name: str) -> bool:
+    """Whether there is a ``name.sql``. Models, estimates and listings of files have none."""
+    return any(file.is_file() for file in _candidates(name))
+
+
 def sql_definition(name: str) -> str:
     """The statement in ``name.sql``, complete with all that it builds on."""
-    for package in _PACKAGES:
-        file = resources.files(package) / "sql" / f"{name}.sql"
+    for file in _candidates(name):
         if file.is_file():
             text = file.read_text(encoding="utf-8")
             return re.sub(r"\$(\w+)", lambda use: f"(\n{sql_definition(use[1])})", text)
     raise LookupError(f"there is no SQL definition of {name}")
+
+
+def _candidates(name: str) -> list[Traversable]:
+    return [resources.files(package) / "sql" / f"{name}.sql" for package in _PACKAGES]

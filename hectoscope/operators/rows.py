@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import column, quoted
-from hectoscope.functions.frames import union_all
+from hectoscope.functions.columns import column, columns_of, quoted
+from hectoscope.functions.frames import stacked
 from hectoscope.functions.numeric import nan_to_null
+from hectoscope.operators.ranking import top_k
 
 
 def repeated_rows(df: DataFrame, row_key: str | None = None) -> DataFrame:
     """The rows that come more than once apart from their key, with ``n`` and their lowest key."""
     content = [quoted(name) for name in df.columns if name != row_key]
     lowest_key = [F.min(column(row_key)).alias(row_key)] if row_key else []
-    groups = nan_to_null(df).groupBy(*content).agg(*lowest_key, F.count("*").alias("_n"))
+    groups = _comparable(df).groupBy(*content).agg(*lowest_key, F.count("*").alias("_n"))
     repeated = groups.where("_n > 1")
     return repeated.select(F.struct(*map(quoted, df.columns)).alias("row"), F.col("_n").alias("n"))
 
@@ -29,21 +28,19 @@ def notable_rows(
     Rows are in the order of ``row_key``, or of all their columns if there is none. Each is given as
     the struct ``row``, with ``n`` for how often it comes.
     """
-    order = [f"row.{quoted(name)}" for name in ([row_key] if row_key else df.columns)]
-    rows = nan_to_null(df).selectExpr("struct(*) AS row", "1L AS n")
-    ascending = [F.asc_nulls_last(name) for name in order]
-    descending = [F.desc_nulls_first(name) for name in order]
-    return union_all(
-        [
-            _head(rows, "first", ascending, k),
-            _head(rows, "last", descending, k),
-            _head(repeated, "repeated", [F.desc("n"), *ascending], k),
-        ]
-    )
-
-
-def _head(rows: DataFrame, kind: str, order: Sequence[Column], k: int) -> DataFrame:
-    # Each task keeps a heap of k rows, and only the k winners are numbered.
-    head = rows.withColumn("kind", F.lit(kind)).orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy("kind").orderBy(*order))
-    return head.select("kind", rank.alias("rank"), "row", "n")
+    key = f"row.{quoted(row_key)}" if row_key else "row"
+    rows = _comparable(df).selectExpr("struct(*) AS row", "1L AS n")
+    # A sort with a limit keeps k rows in each task; nothing else is sorted or shuffled.
+    lists = {
+        "first": rows.orderBy(key).limit(k),
+        "last": rows.orderBy(F.desc(key)).limit(k),
+        "repeated": repeated.orderBy(F.desc("n"), key).limit(k),
+    }
+    order = [F.desc("n"), F.expr(f"if(kind = 'last', {key}, null)").desc(), key]
+    return top_k(stacked(lists, "kind"), ["kind"], order, k).select("kind", "rank", "row", "n")
+
+
+def _comparable(df: DataFrame) -> DataFrame:
+    """NaN as null, and nested values, which may have no order, as text."""
+    nested = {name: column(name).cast("string") for name in columns_of(df, "other")}
+    return nan_to_null(df.withColumns(nested) if nested else df)

@@ -17,7 +17,7 @@ from hectoscope.functions.numeric import nan_to_null
 from hectoscope.plans.datasets import BEER, read_sales
 from hectoscope.plans.enrichment import Dimensions
 from hectoscope.plans.features import build_feature_table, customer_volumes, with_features
-from hectoscope.sources.scratch import materialize, output_folder
+from hectoscope.sources.scratch import fits_broadcast, materialize, output_folder
 from hectoscope.sources.staging import DELIVERIES, ROW_KEY, SALE_COLUMNS, Source, read_table
 from hectoscope.sources.tables import TableStore
 
@@ -102,8 +102,11 @@ class FeatureStore:
             touched = moved.where(f"id_categoria = {BEER}").select("id_cliente").dropna()
             touched = materialize(touched.distinct())
             current = overlay(self._history, self._store.read("versions"))
-            # Summing first leaves the join with a few rows per customer, and so with no hot key.
-            volumes = customer_volumes(current).join(touched, "id_cliente", "inner")
+            if fits_broadcast(touched):
+                volumes = customer_volumes(current.join(F.broadcast(touched), "id_cliente", "semi"))
+            else:
+                # Summing first leaves a few rows per customer to shuffle, and so no hot key.
+                volumes = customer_volumes(current).join(touched, "id_cliente")
             rebuilt = self._dimensions.attach_to_panel(with_features(volumes))
             self._store.upsert("features", rebuilt, cleared=touched)
 

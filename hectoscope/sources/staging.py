@@ -168,7 +168,8 @@ def _verify(table: str, found: Mapping[str, str], declared: Mapping[str, str]) -
     problems = [
         f"column {col} is {found[col]}, not {dtype}" if col in found else f"column {col} is absent"
         for col, dtype in declared.items()
-        if found.get(col) != dtype
+        # A session may be set to read every Parquet timestamp as one with a time zone.
+        if found.get(col) not in (dtype, dtype.removesuffix("_ntz"))
     ]
     if problems:
         raise SchemaError(f"{table} does not match its declared schema: {'; '.join(problems)}")

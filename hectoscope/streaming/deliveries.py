@@ -33,14 +33,12 @@ def stream_enrich_sales(spark: SparkSession, source: str, output: str | None = N
     store = TableStore(spark, output_folder(spark, output, "stream_enrich_sales"))
     dimensions = Dimensions.read(spark, source)
     deliveries = stream_table(spark, source, DELIVERIES).drop("emitido_en")
+    deliveries = deliveries.where(F.col("id_categoria").isin(BEER, NON_ALCOHOLIC))
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        fresh = _not_yet_in(store, "enriched", batch)
-        with store.transaction():
-            store.append("enriched", dimensions.attach_to_sales(fresh))
+    def apply_batch(batch: DataFrame) -> None:
+        store.append("enriched", dimensions.attach_to_sales(_not_yet_in(store, "enriched", batch)))
 
-    run_stream(deliveries.where(F.col("id_categoria").isin(BEER, NON_ALCOHOLIC)), store, apply_batch)
-    return store.read("enriched")
+    return run_stream(deliveries, store, apply_batch, "enriched")
 
 
 def stream_outlier_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -54,19 +52,17 @@ def stream_outlier_alerts(spark: SparkSession, source: str, output: str | None =
             store.replace("fences", family_fences(spark, source))
     fences = store.read("fences")
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame) -> None:
         alerts = (
             lookup_join(batch, fences, FAMILY, "inner")
             .where("NOT isnan(liq_um) AND (liq_um < lower OR liq_um > upper)")
             .selectExpr("*", "if(liq_um < lower, 'low', 'high') AS side")
         )
-        fresh = _not_yet_in(store, "alerts", alerts)
-        with store.transaction():
-            store.append("alerts", fresh)
+        store.append("alerts", _not_yet_in(store, "alerts", alerts))
 
     deliveries = stream_table(spark, source, DELIVERIES)
-    run_stream(deliveries.select("id_entrega", "row_id", *FAMILY, "liq_um"), store, apply_batch)
-    return store.read("alerts")
+    deliveries = deliveries.select("id_entrega", "row_id", *FAMILY, "liq_um")
+    return run_stream(deliveries, store, apply_batch, "alerts")
 
 
 def stream_delivery_quality(
@@ -89,10 +85,7 @@ def stream_delivery_quality(
         "n_late": first_day("id_periodo") < last_on_time,
     }
 
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        # The figures are added up, so a batch that has been stored must not be stored again.
-        if store.log.has(f"batch_{number}"):
-            return
+    def apply_batch(batch: DataFrame) -> None:
         deliveries = materialize(batch.groupBy(*batch.columns).count())
         seen = _stored_numbers(store, "seen", deliveries).withColumn("seen", F.lit(True))
         marked = deliveries.join(seen, "id_entrega", "left")
@@ -103,14 +96,13 @@ def stream_delivery_quality(
         if store.has("daily"):
             so_far = store.read("daily").unionByName(daily).groupBy("issue_date")
             daily = so_far.agg(*(F.sum(name).alias(name) for name in daily.columns[1:]))
-        with store.transaction(f"batch_{number}"):
-            store.replace("daily", daily)
-            store.append("seen", marked.where("seen IS NULL").select("id_entrega"))
-
-    messages = stream_table(spark, source, DELIVERIES).selectExpr("*", "date(emitido_en) AS issue_date")
-    judged = messages.withColumns(findings).select("id_entrega", "issue_date", *findings)
-    run_stream(judged, store, apply_batch)
-    return store.read("daily")
+        store.replace("daily", daily)
+        store.append("seen", marked.where("seen IS NULL").select("id_entrega"))
+
+    messages = stream_table(spark, source, DELIVERIES)
+    judged = messages.withColumn("issue_date", F.to_date("emitido_en")).withColumns(findings)
+    judged = judged.select("id_entrega", "issue_date", *findings)
+    return run_stream(judged, store, apply_batch, "daily")
 
 
 def _not_yet_in(store: TableStore, table: str, batch: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hectoscope.functions.frames import union_all
 from hectoscope.functions.numeric import finite
 from hectoscope.plans.datasets import read_sales
 from hectoscope.plans.restatements import newer_versions, replaced_versions
@@ -28,26 +29,23 @@ def stream_restated_trends(spark: SparkSession, source: str, output: str | None
     """Keep rows and volume per period, category and family right under restatements.
 
     The totals start from the history. A batch takes the versions that it replaces out of their
-    groups and adds the new ones; repeats and older versions do neither. The versions and the totals
-    are stored in one step, so a repeated batch finds nothing new.
+    groups and adds the new ones; repeats and older versions do neither.
     """
     folder = output_folder(spark, output, "stream_restated_trends")
     store = TableStore(spark, folder, {"versions": [ROW_KEY]})
     history = read_sales(spark, source)
     if not store.has("subtotals"):
         with store.transaction("history"):
-            _store_totals(store, _entries(history, 1))
+            store.replace("subtotals", _subtotals(_entries(history, 1)))
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame) -> None:
         held = store.read("versions") if store.has("versions") else None
-        with store.transaction():
-            arrived = store.upsert("versions", newer_versions(batch, held))
-            leaving = _entries(replaced_versions(history, held, arrived), -1)
-            changes = leaving.unionByName(_entries(arrived, 1))
-            _store_totals(store, store.read("subtotals").unionByName(changes))
+        arrived = store.upsert("versions", newer_versions(batch, held))
+        leaving = _entries(replaced_versions(history, held, arrived), -1)
+        entries = union_all([store.read("subtotals"), leaving, _entries(arrived, 1)])
+        store.replace("totals", _totals(store.replace("subtotals", _subtotals(entries))))
 
-    run_stream(stream_table(spark, source, DELIVERIES), store, apply_batch)
-    return store.read("totals")
+    return run_stream(stream_table(spark, source, DELIVERIES), store, apply_batch, "totals")
 
 
 def _entries(sales: DataFrame, sign: int) -> DataFrame:
@@ -55,15 +53,14 @@ def _entries(sales: DataFrame, sign: int) -> DataFrame:
     return sales.select(*GROUP, F.expr(_MAGNITUDE), F.expr(f"{sign}L AS n"), volume)
 
 
-def _store_totals(store: TableStore, entries: DataFrame) -> None:
+def _subtotals(entries: DataFrame) -> DataFrame:
     classes = entries.groupBy(*GROUP, "magnitude")
-    subtotals = classes.agg(F.sum("n").alias("n"), F.sum("volume").alias("volume")).where("n > 0")
-    totals = (
-        store.replace("subtotals", subtotals)
-        .groupBy(*GROUP)
-        .agg(
-            F.sum("n").alias("cantidad_ventas"),
-            F.expr("sum(coalesce(volume, magnitude)) AS venta_hecto_litros"),
-        )
+    return classes.agg(F.sum("n").alias("n"), F.sum("volume").alias("volume")).where("n > 0")
+
+
+def _totals(subtotals: DataFrame) -> DataFrame:
+    totals = subtotals.groupBy(*GROUP).agg(
+        F.sum("n").alias("cantidad_ventas"),
+        F.expr("sum(coalesce(volume, magnitude)) AS venta_hecto_litros"),
     )
-    store.replace("totals", totals.withColumnRenamed("id_periodo", "periodo"))
+    return totals.withColumnRenamed("id_periodo", "periodo")

@@ -14,25 +14,30 @@ from hectoscope.sources.tables import TableStore
 def run_stream(
     stream: DataFrame,
     store: TableStore,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame], object],
+    result: str,
     output_mode: str = "append",
-) -> None:
-    """Hand each micro-batch to ``apply_batch`` until the stream has caught up.
+) -> DataFrame:
+    """Apply each micro-batch to the store exactly once, and return its table ``result``.
 
-    With ``spark.hectoscope.stream.interval`` set, it keeps running until it is stopped. Progress is
-    kept in the store's folder. After a stop Spark repeats the unfinished batch under the same
-    number, so ``apply_batch`` must give the same tables when it runs twice.
+    The stream stops when it has caught up, unless ``spark.hectoscope.stream.interval`` is set. Its
+    progress is kept in the store's folder. Each batch is one transaction that carries the batch's
+    number, so a batch that Spark repeats after a stop is recognised and not stored twice.
     """
     interval = setting(store.spark, "stream.interval")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def apply_and_clean_up(batch: DataFrame, number: int) -> None:
-        with scratch_scope(store.spark):
-            apply_batch(batch, number)
+    def apply_once(batch: DataFrame, number: int) -> None:
+        if store.log.has(f"batch_{number}"):
+            # A streaming aggregate only saves its state when its output is consumed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(store.spark), store.transaction(f"batch_{number}"):
+            apply_batch(batch)
 
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_and_clean_up)
+        .foreachBatch(apply_once)
         .option("checkpointLocation", f"{store.log.root}/_progress")
         .trigger(**trigger)
         .start()
@@ -41,3 +46,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+    if not store.has(result):
+        # No file has arrived yet. The tables are created empty, so that they can be read.
+        with scratch_scope(store.spark), store.transaction("empty"):
+            apply_batch(store.spark.createDataFrame([], stream.schema))
+    return store.read(result)

@@ -2,11 +2,13 @@
 
 Spark's streaming aggregate holds the running totals. It sums each batch before it shuffles, so a
 customer with a large share of the sales costs no more than any other, and it emits only the totals
-that changed. Those are absolute figures, so storing them twice does no harm.
+that changed.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +42,7 @@ def stream_monthly_volume(spark: SparkSession, source: str, output: str | None =
         .groupBy(*key)
         .agg(F.count("*").alias("n_rows"), net_sum("liq_um").alias("volumen"))
     )
-
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        with store.transaction():
-            store.upsert("totals", changed)
-
-    run_stream(totals, store, apply_batch, "update")
-    return store.read("totals")
+    return run_stream(totals, store, partial(store.upsert, "totals"), "totals", "update")
 
 
 def stream_customer_features(
@@ -60,11 +56,10 @@ def stream_customer_features(
     keys = {"volumes": PANEL_KEY, "features": ["id_cliente"]}
     store = TableStore(spark, output_folder(spark, output, "stream_customer_features"), keys)
 
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        with store.transaction():
-            changed = store.upsert("volumes", changed)
-            touched = store.read("volumes").join(changed, "id_cliente", "left_semi")
-            store.upsert("features", latest_features(touched))
+    def apply_batch(changed: DataFrame) -> None:
+        changed = store.upsert("volumes", changed)
+        touched = store.read("volumes").join(changed, "id_cliente", "left_semi")
+        store.upsert("features", latest_features(touched))
 
-    run_stream(customer_volumes(stream_table(spark, source, SALES)), store, apply_batch, "update")
-    return store.read("features")
+    volumes = customer_volumes(stream_table(spark, source, SALES))
+    return run_stream(volumes, store, apply_batch, "features", "update")
