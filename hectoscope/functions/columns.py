@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def ddl(dtypes: Mapping[str, str]) -> str:
+    """The schema text for columns given as names and type names."""
+    return ", ".join(f"{quoted(name)} {dtype}" for name, dtype in dtypes.items())
+
+
 def type_family(data_type: T.DataType) -> str:
     """One of ``integer``, ``fractional``, ``text``, ``temporal``, ``boolean`` and ``other``."""
     matches = (family for family, types in _FAMILIES.items() if isinstance(data_type, types))

@@ -9,22 +9,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import quoted
+from hectoscope.functions.columns import ddl, quoted
 
 # Frames by name. Operators that take several datasets handle them all in the same Spark jobs and
 # tell them apart by a ``dataset`` column in the result.
 Datasets = Mapping[str, DataFrame]
 
 
-def literal(value: Sequence, dtype: str) -> Column:
-    """A nested list as one constant of type ``dtype``, without an expression for each element."""
+def literal(value: Sequence | Mapping, dtype: str) -> Column:
+    """A list or map as one constant of type ``dtype``, without an expression for each element."""
     return F.from_json(F.lit(json.dumps(value)), dtype, {"mode": "FAILFAST"})
 
 
 def literal_rows(rows: Iterable[Sequence], /, **dtypes: str) -> Column:
     """A constant array of structs whose fields are named and typed by the keyword arguments."""
-    fields = ", ".join(f"{quoted(name)}: {dtype}" for name, dtype in dtypes.items())
-    return literal([dict(zip(dtypes, row)) for row in rows], f"array<struct<{fields}>>")
+    return literal([dict(zip(dtypes, row)) for row in rows], f"array<struct<{ddl(dtypes)}>>")
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], /, **dtypes: str) -> DataFrame:

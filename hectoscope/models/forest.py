@@ -97,7 +97,12 @@ class Forest:
             return cls(inputs, None)
         features = array_to_vector(_encoded(inputs)).alias("_features")
         learner = RandomForestRegressor(featuresCol="_features", **FOREST_SETTINGS)
-        return cls(inputs, learner.fit(train.select(features, column(label).alias("label"))))
+        # The learner reads its input three times before it caches a binned copy.
+        examples = train.select(features, column(label).alias("label")).persist()
+        try:
+            return cls(inputs, learner.fit(examples))
+        finally:
+            examples.unpersist()
 
     def predict(self, df: DataFrame) -> DataFrame:
         """``df`` with a finite ``prediction`` for every row."""

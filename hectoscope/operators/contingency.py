@@ -2,38 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import quoted
 from hectoscope.functions.numeric import equal_width_bin, finite
-from hectoscope.operators.pairs import ColumnPairs, Pair
+from hectoscope.operators.pairs import ColumnPairs, Pair, reduce_chunks, shared_rows, unpack
 
 GRID_BINS = 10
 MAX_CATEGORIES = 100
 
+_SPAN = {"pair": "bigint", "side": "bigint", "low": "double", "high": "double"}
+_CELL = dict.fromkeys(["pair", "x", "y", "n"], "bigint")
+
 
 def interactions(df: DataFrame, pairs: Sequence[Pair], bins: int = GRID_BINS) -> DataFrame:
     """Rows ``n`` in each non-empty cell ``(bin_x, bin_y)`` of a grid over each pair of columns.
 
-    A pair uses the rows in which both values are finite, and its grid spans just those rows.
+    A pair uses the rows in which both values are finite, and its grid spans just those rows. A
+    constant axis has the middle bin. ``df`` is read twice.
     """
     chosen = ColumnPairs(pairs)
-    paired = chosen.finite_values(df)
-    spans = paired.groupBy("pair").agg(
-        *map(F.expr, ["min(x) AS x_min", "max(x) AS x_max", "min(y) AS y_min", "max(y) AS y_max"])
-    )
-    # Both broadcasts have one row per pair.
-    cells = paired.join(F.broadcast(spans), "pair").groupBy(
-        "pair",
-        equal_width_bin("x", "x_min", "x_max", bins).alias("bin_x"),
-        equal_width_bin("y", "y_min", "y_max", bins).alias("bin_y"),
-    )
-    counts = cells.agg(F.count("*").alias("n"))
-    named = counts.join(F.broadcast(chosen.labels(df.sparkSession)), "pair")
-    return named.select("col_a", "col_b", "bin_x", "bin_y", "n")
+    table, indexes = chosen.finite_values(df), chosen.indexes
+
+    def extremes(chunk: pa.Table) -> Iterator[tuple]:
+        values, present = unpack(chunk.columns)
+        for pair, a, b, rows in shared_rows(present, indexes):
+            for side in (a, b):
+                shared = values[side][rows]
+                yield pair, side, float(shared.min()), float(shared.max())
+
+    by_axis = reduce_chunks(table, extremes, _SPAN).groupBy("pair", "side")
+    spans = {row[:2]: row[2:] for row in by_axis.agg(F.min("low"), F.max("high")).collect()}
+
+    def cells(chunk: pa.Table) -> Iterator[tuple]:
+        values, present = unpack(chunk.columns)
+        for pair, a, b, rows in shared_rows(present, indexes):
+            x, y = (_bins(values[side][rows], *spans[pair, side], bins) for side in (a, b))
+            yield from ((pair, *cell) for cell in _cross_counts(x, y))
+
+    named = _added_up(reduce_chunks(table, cells, _CELL)).join(chosen.labels(df.sparkSession), "pair")
+    return named.selectExpr("col_a", "col_b", "int(x) AS bin_x", "int(y) AS bin_y", "n")
 
 
 def associations(
@@ -48,36 +61,64 @@ def associations(
     A pair uses the rows in which both have a level; V is null if either has fewer than two there.
     """
     chosen = ColumnPairs((a, b) for a in categorical for b in [*categorical, *ranges] if a != b)
-    inputs, levels = [], []
+    indexes, inputs, levels = chosen.indexes, [], []
     for i, name in enumerate(chosen.names):
         if name in ranges:
             low, high = (F.lit(end).cast("double") for end in ranges[name])
             inputs += [finite(name).alias(f"x{i}"), low.alias(f"lo{i}"), high.alias(f"hi{i}")]
-            levels.append(equal_width_bin(f"x{i}", f"lo{i}", f"hi{i}", bins).cast("bigint"))
+            levels.append(equal_width_bin(f"x{i}", f"lo{i}", f"hi{i}", bins).alias(f"c{i}"))
         else:
             # A category only needs a name, and 64 bits tell a hundred of them apart.
             inputs.append(F.expr(f"{quoted(name)} AS x{i}"))
-            levels.append(F.expr(f"if(x{i} IS NULL, null, xxhash64(x{i}))"))
-    observed = chosen.expand(df.select(*inputs), levels, "bigint").groupBy("pair", "x", "y").count()
+            levels.append(F.expr(f"if(x{i} IS NULL, null, xxhash64(x{i})) AS c{i}"))
+
+    def cells(chunk: pa.Table) -> Iterator[tuple]:
+        encoded = [column.combine_chunks().dictionary_encode() for column in chunk.columns]
+        names = [column.dictionary.to_pylist() for column in encoded]
+        codes, present = unpack([column.indices for column in encoded])
+        for pair, a, b, rows in shared_rows(present, indexes):
+            for x, y, n in _cross_counts(codes[a][rows], codes[b][rows]):
+                yield pair, names[a][x], names[b][y], n
+
+    observed = _added_up(reduce_chunks(df.select(*inputs).select(*levels), cells, _CELL))
+    return chosen.complete(_cramers_v(observed), ["n", "levels_a", "levels_b"])
+
+
+def _bins(values: np.ndarray, low: float, high: float, bins: int) -> np.ndarray:
+    if low == high:
+        return np.full(values.size, bins // 2)
+    return np.fmin(bins - 1, (values - low) * bins / (high - low)).astype(np.int64)
+
+
+def _cross_counts(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """How often each combination of two small non-negative codes occurs, if at all."""
+    width = y.max() + 1
+    counts = np.bincount(x * width + y)
+    cells = np.flatnonzero(counts)
+    return zip((cells // width).tolist(), (cells % width).tolist(), counts[cells].tolist())
+
+
+def _added_up(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("pair", "x", "y").agg(F.sum("n").alias("n"))
+
 
+def _cramers_v(observed: DataFrame) -> DataFrame:
     # A pair has at most MAX_CATEGORIES squared cells, so one task can hold its table.
     cells = observed.repartition("pair").selectExpr(
         "*",
-        "double(sum(count) OVER (PARTITION BY pair)) AS total",
-        """double(sum(count) OVER (PARTITION BY pair, x))
-           * sum(count) OVER (PARTITION BY pair, y) AS margins""",
+        "double(sum(n) OVER (PARTITION BY pair)) AS total",
+        "double(sum(n) OVER (PARTITION BY pair, x)) * sum(n) OVER (PARTITION BY pair, y) AS margins",
     )
     tables = cells.groupBy("pair").agg(
-        F.expr("sum(count) AS n"),
+        F.expr("sum(n) AS n"),
         F.expr("bigint(size(collect_set(x))) AS levels_a"),
         F.expr("bigint(size(collect_set(y))) AS levels_b"),
-        F.expr("sum(pow(count - margins / total, 2) / (margins / total)) AS from_filled"),
+        F.expr("sum(pow(n - margins / total, 2) / (margins / total)) AS from_filled"),
         # An empty cell adds its expected count, and all expected counts add up to the total.
         F.expr("greatest(0D, max(total * total) - sum(margins)) / max(total) AS from_empty"),
     )
     chi_squared, freedom = "from_filled + from_empty", "least(levels_a, levels_b) - 1"
-    figures = tables.selectExpr(
+    return tables.selectExpr(
         "* EXCEPT (from_filled, from_empty)",
         f"sqrt(try_divide({chi_squared}, n * ({freedom}))) AS cramers_v",
     )
-    return chosen.complete(figures, ["n", "levels_a", "levels_b"])

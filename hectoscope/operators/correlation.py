@@ -1,149 +1,106 @@
-"""Linear and exact rank correlations, each pair over the rows in which both values are finite.
-
-A column's ranks differ from partner to partner, since each partner is missing in other rows. They
-are all worked out on the column's distinct values and then looked up for each row, so no column is
-sorted as a whole and the rows are never shuffled once per pair.
-"""
+"""Linear and exact rank correlations, each pair over the rows in which both values are finite."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import columns_of
-from hectoscope.functions.frames import literal
-from hectoscope.functions.numeric import finite, null_flag_sql, null_flags, pearson
-from hectoscope.operators.joins import lookup_join
-from hectoscope.operators.pairs import ColumnPairs, Pair, numeric_pairs
-from hectoscope.operators.ranking import running_totals
-from hectoscope.sources.scratch import broadcast_limit, materialize
-
-# A value is known by its column and by ``whole`` or ``real``, so that large integers stay distinct.
-_VALUE_KEY = ("id", "whole", "real")
-_KEY_BYTES = 64
+from hectoscope.functions.columns import ddl
+from hectoscope.operators.pair_ranks import BlockRanks, blocks_and_ranks
+from hectoscope.operators.pairs import (
+    ColumnPairs,
+    Pair,
+    numbers_table,
+    numeric_pairs,
+    reduce_chunks,
+    shared_rows,
+    unpack,
+)
+from hectoscope.operators.sketches import MERGE_LANE
+
+# A pair's moments in some rows: their number, the means, and the sums of products around the means.
+_PRODUCTS = ("xx", "yy", "xy")
+_MOMENTS = {"pair": "bigint", "n": "bigint"} | dict.fromkeys(["x", "y", *_PRODUCTS], "double")
+_RANK_PRODUCTS = dict.fromkeys(["rank_xx", "rank_yy", "rank_xy"], "double")
 
 
 def linear_correlations(df: DataFrame, pairs: Sequence[Pair] | None = None) -> DataFrame:
     """``n`` and ``pearson`` for the given pairs, by default all numeric ones, in one pass."""
     chosen = ColumnPairs(numeric_pairs(df) if pairs is None else pairs)
-    by_pair = chosen.finite_values(df).groupBy("pair")
-    figures = by_pair.agg(F.count("*").alias("n"), pearson("x", "y").alias("pearson"))
-    return chosen.complete(figures, ["n"])
+    indexes = chosen.indexes
+
+    def moments(chunk: pa.Table) -> Iterator[tuple]:
+        values, present = unpack(chunk.columns)
+        for pair, a, b, rows in shared_rows(present, indexes):
+            yield pair, *_moments(values[a][rows], values[b][rows])
+
+    merged = _merge(reduce_chunks(chosen.finite_values(df), moments, _MOMENTS))
+    return chosen.complete(merged.selectExpr("pair", "n", _correlation("", "pearson")), ["n"])
 
 
 def correlations(df: DataFrame, pairs: Sequence[Pair] | None = None) -> DataFrame:
     """``n``, ``pearson`` and ``spearman`` for the given pairs, by default all numeric ones.
 
     Equal values share their mean rank. A correlation is null below two rows or if a side is
-    constant. ``df`` is read twice, so store it first if it is costly to compute.
+    constant. ``df`` is read once.
     """
     chosen = ColumnPairs(numeric_pairs(df) if pairs is None else pairs)
     if not chosen.pairs:
         return linear_correlations(df, []).selectExpr("*", "double(null) AS spearman")
 
-    integers = columns_of(df, "integer")
-    values = [finite(name, "bigint" if name in integers else "double") for name in chosen.names]
-    table = df.select(*(value.alias(f"c{i}") for i, value in enumerate(values)))
-    partners: list[list[int]] = [[] for _ in chosen.names]
-    slots = []
-    for a, b in chosen.indexes:
+    indexes, schema = chosen.indexes, _MOMENTS | _RANK_PRODUCTS
+    partners, slots = [[] for _ in chosen.names], []
+    for a, b in indexes:
         slots.append((len(partners[a]), len(partners[b])))
         partners[a].append(b)
         partners[b].append(a)
 
-    ranked = _attach_ranks(table, _rank_table(table, partners), partners)
-    ranks = F.array(*(f"ranks_{i}" for i in range(len(partners)))).alias("ranks")
-    paired = chosen.expand(ranked, [F.col(name) for name in table.columns], "double", [ranks])
-    paired = paired.withColumn("slots", F.get(literal(slots, "array<array<int>>"), "pair"))
-    paired = paired.selectExpr(
-        "pair",
-        "x",
-        "y",
-        "get(get(ranks, a), get(slots, 0)) AS rx",
-        "get(get(ranks, b), get(slots, 1)) AS ry",
-    )
-    figures = paired.groupBy("pair").agg(
-        F.count("*").alias("n"),
-        pearson("x", "y").alias("pearson"),
-        F.expr("try_divide(sum(rx * ry), sqrt(sum(rx * rx) * sum(ry * ry))) AS spearman"),
+    def moments(block: pa.Table, listing: pa.Table) -> pa.Table:
+        values, present = unpack(block.drop_columns("block").columns)
+        ranks, figures = BlockRanks(values, listing), []
+        for pair, a, b, rows in shared_rows(present, indexes):
+            rx, ry = ranks.of(a, slots[pair][0], rows), ranks.of(b, slots[pair][1], rows)
+            figures.append((pair, *_moments(values[a][rows], values[b][rows]), *_products(rx, ry)))
+        return numbers_table(figures, schema)
+
+    blocks, listings = blocks_and_ranks(chosen.finite_values(df), partners)
+    by_block = blocks.groupBy("block").cogroup(listings.groupBy("block"))
+    figures = _merge(by_block.applyInArrow(moments, ddl(schema))).selectExpr(
+        "pair", "n", _correlation("", "pearson"), _correlation("rank_", "spearman")
     )
     return chosen.complete(figures, ["n"])
 
 
-def _value_keys(table: DataFrame) -> list[str]:
-    """For each column ``c<i>``, SQL for the struct that identifies its value."""
-    return [
-        f"struct({i} AS id, {name} AS whole, 0D AS real)"
-        if dtype == "bigint"
-        else f"struct({i} AS id, 0L AS whole, {name} AS real)"
-        for i, (name, dtype) in enumerate(table.dtypes)
-    ]
-
+def _products(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
+    return x @ x, y @ y, x @ y
 
-def _cells(rows: DataFrame, keys: Sequence[str], *carry: str) -> DataFrame:
-    cells = rows.selectExpr(*carry, f"inline(array({', '.join(keys)}))")
-    return cells.where("whole IS NOT NULL AND real IS NOT NULL")
 
+def _moments(x: np.ndarray, y: np.ndarray) -> tuple:
+    # Measured from one of its own values, a constant column has products of exactly 0.
+    dx, dy = x - float(x[0]), y - float(y[0])
+    shift_x, shift_y = dx.mean(), dy.mean()
+    return x.size, x[0] + shift_x, y[0] + shift_y, *_products(dx - shift_x, dy - shift_y)
 
-def _rank_table(table: DataFrame, partners: list[list[int]]) -> DataFrame:
-    """For each distinct value, its ``ranks`` among the rows that it shares with each partner.
-
-    Ranks are mean ranks around 0, so their plain sums of products give the correlation.
-    """
-    flags = null_flags(table.columns)
-    by_pattern = (
-        _cells(table.withColumns(flags), _value_keys(table), *flags)
-        .groupBy(*_VALUE_KEY, *flags)
-        .count()
-        .withColumn("partners", literal(partners, "array<array<int>>")[F.col("id")])
-    )
-    weights = [f"w{slot}" for slot in range(max(map(len, partners)))]
-    shared = (
-        f"sum(if({null_flag_sql(flags, f'get(partners, {slot})')} = 0, count, 0)) AS {weight}"
-        for slot, weight in enumerate(weights)
-    )
-    counts = materialize(by_pattern.groupBy(*_VALUE_KEY).agg(*map(F.expr, shared)))
-    centred = ", ".join(f"{w}_before + ({w} - {w}_total) / 2" for w in weights)
-    n_partners = literal([len(others) for others in partners], "array<int>")[F.col("id")]
-    ranked = running_totals(counts, ["id"], ["whole", "real"], weights)
-    ranks = F.slice(F.expr(f"array({centred})"), 1, n_partners)
-    return materialize(ranked.select(*_VALUE_KEY, ranks.alias("ranks")))
 
+def _merge(parts: DataFrame) -> DataFrame:
+    """The moments of each pair from those of its parts, first within lanes and then across them."""
+    means = [f"min({v}) + sum(n * d{v}) / sum(n) AS {v}" for v in "xy"]
+    products = [
+        f"sum({u}{v} + n * d{u} * d{v}) - sum(n * d{u}) * sum(n * d{v}) / sum(n) AS {u}{v}"
+        for u, v in _PRODUCTS
+    ]
+    sums = [f"sum({name}) AS {name}" for name in ["n", *_RANK_PRODUCTS] if name in parts.columns]
+    merged = parts.selectExpr("*", MERGE_LANE)
+    for keys in (["pair", "lane"], ["pair"]):
+        shifts = (f"{v} - min({v}) OVER (PARTITION BY {', '.join(keys)}) AS d{v}" for v in "xy")
+        merged = merged.selectExpr("*", *shifts).groupBy(*keys)
+        merged = merged.agg(*map(F.expr, [*means, *products, *sums]))
+    return merged
 
-def _attach_ranks(table: DataFrame, ranks: DataFrame, partners: list[list[int]]) -> DataFrame:
-    """Add ``ranks_<i>`` for every column.
 
-    The columns with the fewest distinct values share one broadcast, as far as the session's limit
-    allows. The cells of the others are joined to their ranks in one shuffle and regrouped by row.
-    """
-    keys = _value_keys(table)
-    sizes = {
-        i: n_values * (_KEY_BYTES + 8 * len(partners[i]))
-        for i, n_values in ranks.groupBy("id").count().collect()
-    }
-    large, room = [], broadcast_limit(table.sparkSession)
-    for i in sorted(sizes, key=sizes.get):
-        room -= sizes[i]
-        if room < 0:
-            large.append(i)
-
-    if large:
-        table = materialize(table.withColumn("row", F.monotonically_increasing_id()))
-        cells = _cells(table, [keys[i] for i in large], "row")
-        by_row = (
-            lookup_join(cells, ranks.where(F.col("id").isin(large)), _VALUE_KEY, "inner")
-            .repartition("row")
-            .groupBy("row")
-            .agg(F.expr("map_from_entries(collect_list(struct(id, ranks))) AS found"))
-        )
-        found = (f"try_element_at(found, {i}) AS ranks_{i}" for i in large)
-        table = table.join(by_row, "row", "left").selectExpr("* EXCEPT (row, found)", *found)
-
-    small = [i for i in range(len(keys)) if i not in large]
-    lookup = ranks.where(F.col("id").isin(small)).select(F.struct(*_VALUE_KEY), "ranks")
-    for i in small:
-        found = F.broadcast(lookup.toDF("key", f"ranks_{i}"))
-        table = table.join(found, F.expr(f"{keys[i]} = key"), "left").drop("key")
-    return table
+def _correlation(prefix: str, name: str) -> str:
+    return f"try_divide({prefix}xy, sqrt({prefix}xx) * sqrt({prefix}yy)) AS {name}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hectoscope.functions.columns import quoted
 from hectoscope.functions.numeric import equal_width_bin, is_finite
 from hectoscope.operators.joins import lookup_join, measured
-from hectoscope.sources.scratch import fits_task, materialize
+from hectoscope.sources.scratch import materialize, spread
 
 BINS = 30
 POINTS = 200
@@ -102,10 +102,6 @@ def _curves(
 ) -> DataFrame:
     """Add each value's kernel to the grid points within ``reach`` bandwidths of it."""
     keys, last = list(map(quoted, by)), points - 1
-    if fits_task(values):
-        # A small table is read by one task, although each of its rows costs many kernels.
-        tasks = values.sparkSession.sparkContext.defaultParallelism
-        values = values.repartition(tasks, "value")
 
     def nearest(offset: float) -> str:
         return f"(value + {offset}D * bandwidth - start) * {last} / span"
@@ -114,7 +110,7 @@ def _curves(
     first = f"int(greatest(0, floor({nearest(-reach)})))"
     final = f"int(least({last}, ceil({nearest(reach)})))"
     terms = (
-        lookup_join(values, grids, by, "inner")
+        lookup_join(spread(values, "value"), grids, by, "inner")
         .selectExpr("*", f"explode(sequence({first}, {final})) AS i")
         .selectExpr(*keys, "i", "n", f"({x} - value) / bandwidth AS z")
         .groupBy(*keys, "i")

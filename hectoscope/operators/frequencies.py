@@ -6,11 +6,19 @@ values and text statistics. Values keep their type, so large ids do not collide
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from hectoscope.functions.columns import NUMERIC_FAMILIES, numeric_columns, quoted, type_family
+from hectoscope.functions.columns import (
+    NUMERIC_FAMILIES,
+    columns_of,
+    numeric_columns,
+    quoted,
+    type_family,
+)
 from hectoscope.functions.frames import Datasets, literal_rows, session_of, stacked, union_all
 from hectoscope.functions.numeric import finite
 from hectoscope.operators.ranking import top_k
@@ -24,12 +32,13 @@ _DESCRIPTORS = {
     "dtype": "string",
     "family": "string",
 }
-_EMPTY_VALUE = {
-    "value_text": "string(null)",
-    "value_integer": "bigint(null)",
-    "value_double": "double(null)",
+# The columns that hold a value, each with the conversion that leads into it.
+_SLOTS = {
+    "value_text": "string({})",
+    "value_integer": "bigint({})",
+    "value_double": "nanvl(double({}), null)",
 }
-_PRESENT = " OR ".join(f"{slot} IS NOT NULL" for slot in _EMPTY_VALUE)
+_PRESENT = " OR ".join(f"{slot} IS NOT NULL" for slot in _SLOTS)
 _NUMBER = "coalesce(value_double, double(value_integer))"
 
 
@@ -42,20 +51,19 @@ def value_counts(datasets: Datasets) -> DataFrame:
     """
     descriptors, cells = [], []
     for dataset, df in datasets.items():
-        rows = [f"{len(descriptors) + i}, {_value_slots(f)}" for i, f in enumerate(df.schema)]
-        descriptors += [
-            (dataset, f.name, position, f.dataType.simpleString(), type_family(f.dataType))
-            for position, f in enumerate(df.schema, start=1)
-        ]
-        stack = f"stack({len(rows)}, {', '.join(rows)}) AS (id, {', '.join(_EMPTY_VALUE)})"
-        cells.append(df.selectExpr(stack, "1L AS n"))
+        slots = _by_slot(df)
+        cells.append(_cells(df, slots, first_id=len(descriptors)))
+        fields = {field.name: (i, field.dataType) for i, field in enumerate(df.schema, start=1)}
+        for name in chain.from_iterable(slots.values()):
+            position, dtype = fields[name]
+            descriptors.append((dataset, name, position, dtype.simpleString(), type_family(dtype)))
     every_column = session_of(datasets).range(len(descriptors), numPartitions=1)
-    empty = (f"{null} AS {slot}" for slot, null in _EMPTY_VALUE.items())
+    empty = (f"{conversion.format('null')} AS {slot}" for slot, conversion in _SLOTS.items())
     cells.append(every_column.selectExpr("int(id) AS id", *empty, "0L AS n"))
 
-    counts = union_all(cells).groupBy("id", *_EMPTY_VALUE).agg(F.sum("n").alias("n"))
+    counts = union_all(cells).groupBy("id", *_SLOTS).agg(F.sum("n").alias("n"))
     described = counts.withColumn("id", literal_rows(descriptors, **_DESCRIPTORS)[F.col("id")])
-    return described.select("id.*", *_EMPTY_VALUE, "n")
+    return described.select("id.*", *_SLOTS, "n")
 
 
 def column_totals(counts: DataFrame) -> DataFrame:
@@ -94,26 +102,39 @@ def top_values(counts: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
     """
     kinds = "if(value_text IS NULL, array('common', 'smallest', 'largest'), array('common'))"
     listed = counts.where(_PRESENT).selectExpr(
-        *COLUMN_KEY, *_EMPTY_VALUE, "n", f"explode({kinds}) AS kind"
+        *COLUMN_KEY, *_SLOTS, "n", f"explode({kinds}) AS kind"
     )
     order = [
         F.expr("if(kind = 'common', n, 0)").desc(),
         F.expr("if(kind = 'largest', value_integer, 0)").desc(),
         F.expr("if(kind = 'largest', value_double, 0)").desc(),
-        *_EMPTY_VALUE,
+        *_SLOTS,
     ]
     top = top_k(listed, [*COLUMN_KEY, "kind"], order, k)
     # One row per column, whatever the size of the data.
     sizes = F.broadcast(totals.select(*COLUMN_KEY, "n_rows"))
     return top.join(sizes, list(COLUMN_KEY)).selectExpr(
-        *COLUMN_KEY, "kind", "rank", *_EMPTY_VALUE, "n", "n / n_rows AS share"
+        *COLUMN_KEY, "kind", "rank", *_SLOTS, "n", "n / n_rows AS share"
     )
 
 
-def _value_slots(field: StructField) -> str:
-    name = quoted(field.name)
-    filled = {
-        "integer": {"value_integer": f"bigint({name})"},
-        "fractional": {"value_double": f"nanvl(double({name}), null)"},
-    }.get(type_family(field.dataType), {"value_text": f"string({name})"})
-    return ", ".join({**_EMPTY_VALUE, **filled}.values())
+def _by_slot(df: DataFrame) -> dict[str, list[str]]:
+    numeric = numeric_columns(df)
+    return {
+        "value_text": [name for name in df.columns if name not in numeric],
+        "value_integer": columns_of(df, "integer"),
+        "value_double": columns_of(df, "fractional"),
+    }
+
+
+def _cells(df: DataFrame, slots: Mapping[str, Sequence[str]], first_id: int) -> DataFrame:
+    """One row per cell. Indexing an array of each type generates far less code than ``stack``."""
+    arrays, lookups, start = [], [], 0
+    for slot, names in slots.items():
+        # The closing null gives an array its type even where the dataset has no such column.
+        values = ", ".join(_SLOTS[slot].format(value) for value in [*map(quoted, names), "null"])
+        arrays.append(f"array({values}) AS {slot}")
+        lookups.append(f"get({slot}, i - {start}) AS {slot}")
+        start += len(names)
+    numbered = df.selectExpr(*arrays).selectExpr("*", f"explode(sequence(0, {start - 1})) AS i")
+    return numbered.selectExpr(f"{first_id} + i AS id", *lookups, "1L AS n")

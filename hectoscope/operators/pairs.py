@@ -1,23 +1,29 @@
 """Statistics for many pairs of columns in one pass.
 
-Each row is expanded to its column pairs inside the task and aggregated there, so the plan stays the
-same size however many pairs there are, and only a few numbers per pair are shuffled.
+A table with 35 numeric columns has 595 pairs. As SQL aggregates they would overflow code generation
+and cost ten times as much, so each task reduces its rows to a few numbers per pair with NumPy, and
+Spark adds those up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import chain, combinations
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched, chain, combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import numeric_columns
-from hectoscope.functions.frames import literal_frame, literal_rows
+from hectoscope.functions.columns import columns_of, ddl, numeric_columns
+from hectoscope.functions.frames import literal_frame
 from hectoscope.functions.numeric import finite
 
 Pair = tuple[str, str]
 
+# Arrow batches that a task reduces at a time: 50,000 rows at Spark's default batch size.
+BATCHES_PER_CHUNK = 5
+
 
 def numeric_pairs(df: DataFrame) -> list[Pair]:
     """Every pair of numeric columns, each in code point order."""
@@ -32,31 +38,54 @@ class ColumnPairs:
         self.names = list(dict.fromkeys(chain.from_iterable(self.pairs)))
         self.indexes = [(self.names.index(a), self.names.index(b)) for a, b in self.pairs]
 
-    def expand(
-        self, df: DataFrame, cells: Sequence[Column], dtype: str, carry: Sequence[Column] = ()
-    ) -> DataFrame:
-        """One row per row and ``pair`` with both cells present, which become ``x`` and ``y``.
-
-        ``cells`` has one expression of type ``dtype`` for each of :attr:`names`.
-        """
-        numbered = [(pair, a, b) for pair, (a, b) in enumerate(self.indexes)]
-        return (
-            df.select(F.array(*cells).cast(f"array<{dtype}>").alias("cells"), *carry)
-            .select("*", F.inline(literal_rows(numbered, pair="int", a="int", b="int")))
-            .selectExpr("* EXCEPT (cells)", "get(cells, a) AS x", "get(cells, b) AS y")
-            .where("x IS NOT NULL AND y IS NOT NULL")
-        )
-
     def finite_values(self, df: DataFrame) -> DataFrame:
-        """:meth:`expand` over the columns' finite values."""
-        return self.expand(df, [finite(name) for name in self.names], "double")
+        """The columns as ``c0``, ``c1`` and so on, null unless finite. Integers stay exact."""
+        integers = columns_of(df, "integer")
+        values = (finite(name, "bigint" if name in integers else "double") for name in self.names)
+        return df.select(*(value.alias(f"c{i}") for i, value in enumerate(values)))
 
     def labels(self, spark: SparkSession) -> DataFrame:
         """``col_a`` and ``col_b`` for each ``pair`` number."""
         rows = [(pair, a, b) for pair, (a, b) in enumerate(self.pairs)]
-        return literal_frame(spark, rows, pair="int", col_a="string", col_b="string")
+        return literal_frame(spark, rows, pair="bigint", col_a="string", col_b="string")
 
     def complete(self, figures: DataFrame, counts: Sequence[str]) -> DataFrame:
         """Name the pairs of a table with one row each. Pairs without rows get ``counts`` of 0."""
         named = self.labels(figures.sparkSession).join(F.broadcast(figures), "pair", "left")
         return named.drop("pair").fillna(0, list(counts))
+
+
+def reduce_chunks(
+    df: DataFrame, reducer: Callable[[pa.Table], Iterable[tuple]], schema: Mapping[str, str]
+) -> DataFrame:
+    """The few rows that ``reducer`` yields for each bounded chunk of ``df``."""
+    if not df.columns:
+        return literal_frame(df.sparkSession, [], **schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, BATCHES_PER_CHUNK):
+            yield from numbers_table(reducer(pa.Table.from_batches(chunk)), schema).to_batches()
+
+    return df.mapInArrow(run, ddl(schema))
+
+
+def numbers_table(rows: Iterable[tuple], schema: Mapping[str, str]) -> pa.Table:
+    """Rows of ``bigint`` and ``double`` figures as an Arrow table."""
+    types = {name: pa.int64() if t == "bigint" else pa.float64() for name, t in schema.items()}
+    return pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(types))
+
+
+def unpack(columns: Sequence[pa.Array | pa.ChunkedArray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each column's numbers with 0 for null, and a matrix that says which of them are present."""
+    values = [np.asarray(column.fill_null(0)) for column in columns]
+    return values, np.array([np.asarray(column.is_valid()) for column in columns])
+
+
+def shared_rows(
+    present: np.ndarray, indexes: Sequence[tuple[int, int]]
+) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """For each pair that has any: its number, its two columns, and the rows that have both."""
+    for pair, (a, b) in enumerate(indexes):
+        rows = np.flatnonzero(present[a] & present[b])
+        if rows.size:
+            yield pair, a, b, rows

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from hectoscope.functions.columns import quoted
 from hectoscope.functions.frames import Datasets, literal_rows, stacked
 from hectoscope.functions.numeric import nan_to_null, percent
-from hectoscope.operators.joins import lookup_join, measured
+from hectoscope.operators.joins import lookup_join
 from hectoscope.operators.ranking import top_k
+from hectoscope.sources.scratch import materialize
 
 
 def fill_counts(datasets: Datasets) -> DataFrame:
@@ -83,6 +84,6 @@ def flag_repeats(df: DataFrame, key: Sequence[str], row_key: str, flag: str) ->
     firsts = df.groupBy(*map(quoted, key)).agg(
         F.min(quoted(row_key)).alias("_first"), F.count("*").alias("_rows")
     )
-    joined = lookup_join(df, measured(firsts.where("_rows > 1").drop("_rows")), key)
+    joined = lookup_join(df, materialize(firsts.where("_rows > 1").drop("_rows")), key)
     is_repeat = F.expr(f"coalesce({quoted(row_key)} > _first, false)")
     return joined.withColumn(flag, is_repeat).drop("_first")

@@ -18,11 +18,9 @@ from hectoscope.sources.scratch import materialize
 # 2^14 HyperLogLog registers have a standard error of 0.8%, so 5% is six of them.
 HLL_BITS = 14
 
-# Sketches of a whole table are merged in this many lanes first, so that the last task merges a few
-# hundred of them and not one for every input split.
-MERGE_LANES = 256
-
-_LANE = f"spark_partition_id() % {MERGE_LANES} AS lane"
+# Partial results for a whole table are merged in 256 lanes first, so that the last task merges that
+# many and not one for every input split.
+MERGE_LANE = "spark_partition_id() % 256 AS lane"
 
 
 def approx_distinct_counts(datasets: Datasets) -> DataFrame:
@@ -32,7 +30,7 @@ def approx_distinct_counts(datasets: Datasets) -> DataFrame:
         # The sketch takes only integers and non-empty text, so every value goes in as its hash.
         hashes = [f"if({name} IS NULL, null, xxhash64({name}))" for name in map(quoted, df.columns)]
         names = [f"h{i}" for i in range(len(hashes))]
-        lanes = nan_to_null(df).selectExpr(_LANE, *hashes).toDF("lane", *names).groupBy("lane")
+        lanes = nan_to_null(df).selectExpr(MERGE_LANE, *hashes).toDF("lane", *names).groupBy("lane")
         return lanes.agg(
             F.count("*").alias("n"),
             literal(df.columns, "array<string>").alias("col"),
@@ -85,7 +83,7 @@ def approx_heavy_hitters(
     tracked = math.ceil(3.5 / error)
     most = math.ceil(1 / (min_share - error)) + 1
     lanes = (
-        df.selectExpr(_LANE, *(f"{quoted(name)} AS c{i}" for i, name in enumerate(names)))
+        df.selectExpr(MERGE_LANE, *(f"{quoted(name)} AS c{i}" for i, name in enumerate(names)))
         .groupBy("lane")
         .agg(
             F.count("*").alias("n"),

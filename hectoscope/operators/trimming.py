@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import quoted
+from hectoscope.functions.columns import ddl, quoted
 from hectoscope.functions.frames import union_all
 from hectoscope.operators.joins import join_summary
 from hectoscope.operators.outliers import FENCE_WIDTH, with_fences
@@ -104,6 +104,5 @@ def _trim_in_tasks(values: DataFrame, by: Sequence[str]) -> DataFrame:
             result = result.append_column(name, pa.array(np.array([figure])))
         return result
 
-    types = dict(values.dtypes) | _RESULT
-    schema = ", ".join(f"{quoted(name)} {types[name]}" for name in [*by, *_RESULT])
-    return values.groupBy(*map(quoted, by)).applyInArrow(trim, schema)
+    keys = {name: dtype for name, dtype in values.dtypes if name in by}
+    return values.groupBy(*map(quoted, by)).applyInArrow(trim, ddl(keys | _RESULT))

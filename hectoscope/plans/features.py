@@ -19,7 +19,7 @@ from hectoscope.plans.datasets import BEER, NON_ALCOHOLIC, read_sales
 from hectoscope.plans.enrichment import Dimensions
 from hectoscope.session import in_parallel
 from hectoscope.sources.commits import CommitLog, publish
-from hectoscope.sources.scratch import materialize, output_folder, write_parquet
+from hectoscope.sources.scratch import materialize, output_folder, spread, write_parquet
 from hectoscope.sources.staging import Source
 
 logger = logging.getLogger(__name__)
@@ -70,7 +70,8 @@ def with_features(volumes: DataFrame, panel: Panel = CUSTOMER_PANEL) -> DataFram
     them over a year. ``R`` is not a recency: it counts the purchases that remain from the latest one
     on, and is 12 after more than a year without any.
     """
-    totals = volumes.selectExpr("*", _PURCHASE).withColumns(
+    purchases = spread(volumes, *panel.entity).selectExpr("*", _PURCHASE)
+    totals = purchases.withColumns(
         {
             "volumen_sem": panel.rolling_sum("volumen", SEMESTER),
             "volumen_dif1": panel.diff("volumen"),
@@ -183,7 +184,7 @@ def recency_months(spark: SparkSession, source: Source) -> DataFrame:
 
 def dense_panel(spark: SparkSession, source: Source) -> DataFrame:
     """Fill each beer customer's missing months with zero volume, so that rows are months."""
-    return CUSTOMER_PANEL.densify(beer_months(spark, source), "volumen")
+    return CUSTOMER_PANEL.densify(spread(beer_months(spark, source), "id_cliente"), "volumen")
 
 
 def panel_gap_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -74,8 +74,7 @@ def profile_text_tokens(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_correlations(spark: SparkSession, source: Source, category: int = BEER) -> DataFrame:
     """Correlate every two numeric columns of the enriched monthly sales, by value and by rank."""
-    monthly = enriched_monthly_dataset(spark, source, category)
-    return correlations(materialize(monthly.drop(*text_columns(monthly))))
+    return correlations(enriched_monthly_dataset(spark, source, category))
 
 
 def profile_associations(spark: SparkSession, source: Source, category: int = BEER) -> DataFrame:

@@ -43,8 +43,7 @@ DIFFERENCED_SERIES = ("volumen", "volumen_dif1", "volumen_dif1_dif12")
 def feature_target_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Screen the backward-looking features by linear and rank correlation with the growth target."""
     labelled = beer_panel(spark, source).where(f"{TARGET} IS NOT NULL")
-    table = materialize(labelled.select(*SCREENED_FEATURES, TARGET))
-    figures = correlations(table, [(feature, TARGET) for feature in SCREENED_FEATURES])
+    figures = correlations(labelled, [(feature, TARGET) for feature in SCREENED_FEATURES])
     return figures.selectExpr("col_a AS feature", "n", "pearson", "spearman")
 
 

@@ -11,9 +11,13 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hectoscope.functions.columns import quoted
 from hectoscope.settings import parse_bytes, setting
 from hectoscope.sources.files import NewFolder
 
+_WORTH_A_TASK = 64 * 2**10
+_FILLS_A_CORE = 4 * 2**20
+
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -92,3 +96,15 @@ def fits_broadcast(df: DataFrame) -> bool:
 def fits_task(df: DataFrame) -> bool:
     """Whether all of ``df``, and so any group in it, is small enough for one task to sort."""
     return estimated_bytes(df) <= parse_bytes(setting(df.sparkSession, "maxSortBytes"))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give a small table to several cores, by ``keys``, ahead of work that is costly per row.
+
+    Spark sizes tasks by bytes, so it would hand a few megabytes to a single one however long they
+    take. A large table fills the cluster anyway and is left as it is.
+    """
+    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    if size > cores * _FILLS_A_CORE:
+        return df
+    return df.repartition(min(cores, 2 + size // _WORTH_A_TASK), *map(quoted, keys))

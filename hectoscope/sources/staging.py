@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from hectoscope.functions.columns import NUMERIC_FAMILIES, type_family
+from hectoscope.functions.columns import NUMERIC_FAMILIES, ddl, type_family
 from hectoscope.settings import parse_bytes, setting
 from hectoscope.sources import files
 from hectoscope.sources.jdbc import Database
@@ -126,7 +126,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         if version not in _verified:
             _verify(name, dict(spark.read.parquet(path).dtypes), SCHEMAS[name])
             _verified.add(version)
-        return spark.read.schema(_ddl(name)).parquet(path)
+        return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
 
     declared = SCHEMAS[name]
     stored = read_as_stored(spark, source, name)
@@ -144,7 +144,7 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     batch_bytes = parse_bytes(setting(spark, "stream.maxBytesPerBatch"))
     # The file source takes a folder or a pattern. As a pattern, the table may also be one file.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(_ddl(name)).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
 
 
@@ -155,10 +155,6 @@ def register_views(spark: SparkSession, source: Source) -> None:
             read_table(spark, source, name).createOrReplaceTempView(name)
 
 
-def _ddl(name: str) -> str:
-    return ", ".join(f"{col} {dtype}" for col, dtype in SCHEMAS[name].items())
-
-
 def _kind(data_type: DataType) -> str:
     family = type_family(data_type)
     return "numeric" if family in NUMERIC_FAMILIES else family

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from hectoscope.functions.columns import quoted
+from hectoscope.functions.columns import ddl, quoted
 from hectoscope.functions.frames import literal_frame
 from hectoscope.sources import files
 from hectoscope.sources.commits import CommitLog
@@ -46,8 +46,7 @@ def column_statistics(
         ]
         with log.commit() as path:
             literal_frame(spark, rows, **_COLUMNS).write.parquet(path)
-    schema = ", ".join(f"{col} {dtype}" for col, dtype in _COLUMNS.items())
-    return spark.read.schema(schema).parquet(log.folders[-1])
+    return spark.read.schema(ddl(_COLUMNS)).parquet(log.folders[-1])
 
 
 def _fingerprint(table: DataFrame, source: Source, name: str) -> str:

@@ -11,12 +11,13 @@ import pandas as pd
 import pytest
 
 from hectoscope.functions.frames import literal_frame
+from hectoscope.operators import pair_ranks
 from hectoscope.operators.contingency import associations, interactions
 from hectoscope.operators.correlation import correlations, linear_correlations
 from hectoscope.operators.profiler import Profiler
 from hectoscope.operators.quality import flag_repeats, key_repeats
 from hectoscope.sources.reports import publish_report
-from tests.support import AS_IF_LARGE, assert_rows, settings
+from tests.support import assert_rows
 
 
 def test_worked_correlations_with_a_tie_and_a_missing_value(spark):
@@ -28,12 +29,8 @@ def test_worked_correlations_with_a_tie_and_a_missing_value(spark):
     )
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"spark.sql.autoBroadcastJoinThreshold": "8k"}, AS_IF_LARGE],
-    ids=["all ranks broadcast", "some ranks broadcast", "all ranks shuffled"],
-)
-def test_pairwise_correlations_equal_those_of_pandas(spark, limits):
+def test_pairwise_correlations_equal_those_of_pandas(spark, any_size, monkeypatch):
+    monkeypatch.setattr(pair_ranks, "MAX_BLOCK_ROWS", 70)
     rng = np.random.default_rng(4)
     base = rng.normal(size=600)
     table = pd.DataFrame(
@@ -47,6 +44,7 @@ def test_pairwise_correlations_equal_those_of_pandas(spark, limits):
     )
     table = table.mask(rng.random(table.shape) < 0.2)
     table.loc[:3, "noisy"] = inf
+    table.loc[130:220] = nan
     df = literal_frame(spark, table.values.tolist(), **dict.fromkeys(table, "double"))
 
     wanted = []
@@ -54,8 +52,7 @@ def test_pairwise_correlations_equal_those_of_pandas(spark, limits):
         both = table[[a, b]].replace(inf, nan).dropna()
         figures = (both.corr().iloc[0, 1], both.rank().corr().iloc[0, 1]) if len(both) else (None, None)
         wanted.append((a, b, len(both), *figures))
-    with settings(spark, limits):
-        assert_rows(correlations(df), wanted)
+    assert_rows(correlations(df), wanted)
     assert_rows(linear_correlations(df), [row[:4] for row in wanted])
 
 
