@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from hectoscope.jobs import JOBS
 from hectoscope.session import build_session
-from hectoscope.sources.commits import current_folder, publish
+from hectoscope.sources.commits import publish
 from hectoscope.sources.jdbc import Database
 from hectoscope.sources.scratch import scratch_scope
 from hectoscope.sources.staging import CatalogSchema, Source
@@ -36,10 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     with scratch_scope(spark):
         result = job(spark, _source(spark, args), **options)
         if args.output and not saves_itself:
-            result = publish(result, args.output)
+            result = publish(result, args.output, args.job)
         result.show(args.rows, truncate=60)
-    if args.output:
-        print(f"latest write: {current_folder(spark, args.output)}")
 
 
 def _parser() -> argparse.ArgumentParser:

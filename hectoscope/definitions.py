@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time as plain SQL in DuckDB's dialect.
 
-The ``.sql`` files beside the jobs are written for clarity, not for scale, and the tests compare each
-job with its file. In a file, ``$name`` stands for the result of ``name.sql``.
+The ``.sql`` files beside the jobs are written for clarity, not for scale, and the tests compare
+each job with its file. In a file, ``$name`` stands for the result of ``name.sql``.
 """
 
 from __future__ import annotations

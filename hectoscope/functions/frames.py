@@ -44,7 +44,7 @@ def stacked(results: Datasets, label: str = "dataset") -> DataFrame:
 def narrowed(datasets: Datasets, choose: Callable[[DataFrame], Sequence[str]]) -> Datasets:
     """Each dataset with only the chosen columns. A dataset that has none is left out."""
     chosen = {name: choose(df) for name, df in datasets.items()}
-    return {name: datasets[name].select(*map(quoted, cols)) for name, cols in chosen.items() if cols}
+    return {name: datasets[name].select(*map(quoted, own)) for name, own in chosen.items() if own}
 
 
 def session_of(datasets: Datasets) -> SparkSession:

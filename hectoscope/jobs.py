@@ -25,6 +25,7 @@ _JOBS = (
     studies.eda_full_run,
     studies.sales_exploration_run,
     datasets.extract_datasets,
+    datasets.stage_tables,
     datasets.scan_dimensions,
     datasets.scan_sales,
     datasets.sql_query,
@@ -38,6 +39,7 @@ _JOBS = (
     audit.data_dictionary,
     audit.domain_check,
     audit.duplicate_keys,
+    audit.repeated_key_causes,
     audit.top_null_columns,
     audit.sales_validation,
     negatives.negative_rows,
@@ -79,6 +81,7 @@ _JOBS = (
     profiles.profile_frequencies,
     profiles.profile_text_lengths,
     profiles.profile_text_tokens,
+    profiles.spelling_variants,
     profiles.profile_correlations,
     profiles.profile_associations,
     profiles.profile_interactions,
@@ -113,6 +116,8 @@ _JOBS = (
     customers.district_penetration,
     customers.peer_volume_gap,
     customers.rfv_scores,
+    customers.cohort_retention,
+    customers.volume_concentration,
     screening.feature_target_correlations,
     screening.growth_by_segment,
     screening.volume_autocorrelation,

@@ -41,7 +41,7 @@ class Clustering:
             " + ".join(f"pow({x} - {c!r}D, 2)" for x, c in zip(self.coordinates(), centre))
             for centre in self.centres
         )
-        candidates = ", ".join(f"struct({d} AS distance, {i} AS i)" for i, d in enumerate(distances))
+        candidates = ", ".join(f"struct({d} AS d, {i} AS i)" for i, d in enumerate(distances))
         return F.expr(f"array_min(array({candidates})).i" if self.centres else "0")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import column, quoted, text_columns
+from hectoscope.functions.columns import column, ddl, quoted, text_columns
 from hectoscope.functions.frames import literal, literal_frame, literal_rows
 from hectoscope.functions.numeric import finite
 from hectoscope.session import in_parallel
@@ -67,9 +67,9 @@ class Input:
 class Forest:
     """A regression forest with the preparation of its inputs.
 
-    On a label of 0 and 1 it predicts a probability: each leaf holds the share of ones, and splitting
-    by variance is then the same as splitting by Gini impurity. Without training rows it has no
-    ``trees`` and predicts 0.
+    On a label of 0 and 1 it predicts a probability: each leaf holds the share of ones, and
+    splitting by variance is then the same as splitting by Gini impurity. Without training rows it
+    has no ``trees`` and predicts 0.
     """
 
     inputs: Sequence[Input]
@@ -130,7 +130,8 @@ class Forest:
         )
         mixed = (f"if(taken[{i}], own[{i}], {x.typical!r}D)" for i, x in enumerate(self.inputs))
         scored = self._score(walked, F.expr(f"array({', '.join(mixed)})"))
-        credits = scored.selectExpr(*keys, "stack(2, ended, prediction, started, -prediction) AS (i, x)")
+        both_ends = "stack(2, ended, prediction, started, -prediction) AS (i, x)"
+        credits = scored.selectExpr(*keys, both_ends)
         totals = credits.where("i IS NOT NULL").groupBy(*keys, "i").agg(F.sum("x").alias("x"))
         return totals.select(
             *keys,
@@ -150,7 +151,7 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
         """The model that :meth:`save` wrote."""
-        rows = sorted(spark.read.parquet(f"{folder}/inputs").collect(), key=lambda row: row.position)
+        rows = sorted(spark.read.schema(ddl(_INPUT_COLUMNS)).parquet(f"{folder}/inputs").collect())
         trees = None
         if files.exists(spark, f"{folder}/trees"):
             trees = RandomForestRegressionModel.read().session(spark).load(f"{folder}/trees")

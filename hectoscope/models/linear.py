@@ -50,7 +50,9 @@ def model_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFrame
         for model in models
         for term, weight in {"intercept": model.intercept, **model.coefficients}.items()
     ]
-    return literal_frame(spark, rows, term="string", coefficient="double", n_rows="bigint", r2="double")
+    return literal_frame(
+        spark, rows, term="string", coefficient="double", n_rows="bigint", r2="double"
+    )
 
 
 def fit_linear(df: DataFrame, features: Sequence[str], target: str) -> LinearModel | None:
@@ -64,7 +66,8 @@ def fit_linear_by(
     """One model for each of the few values of ``by``, all in one pass. No input may be null.
 
     Spark computes the means and covariances, and only that small matrix is solved locally. Where
-    features are collinear or constant, the best fit with the smallest standardised weights is taken.
+    features are collinear or constant, the best fit with the smallest standardised weights is
+    taken.
     """
     names = [f"double({quoted(name)})" for name in [*features, target]]
     cells = df.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (_i, _x)")

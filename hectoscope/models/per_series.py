@@ -27,8 +27,8 @@ def ridge_by_group(
     """Each group's ridge regression without intercept, on its ``n`` rows that have no null.
 
     ``weights`` has one entry per feature. ``carry`` are further aggregates over all the group's
-    rows. The normal equations are summed by Spark and solved by Gaussian elimination, which needs no
-    pivoting because a positive penalty makes them positive definite.
+    rows. The normal equations are summed by Spark and solved by Gaussian elimination, which needs
+    no pivoting because a positive penalty makes them positive definite.
     """
     size, names = len(features), [quoted(name) for name in [*features, target]]
     usable = " AND ".join(f"{name} IS NOT NULL" for name in names)

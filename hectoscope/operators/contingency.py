@@ -45,7 +45,8 @@ def interactions(df: DataFrame, pairs: Sequence[Pair], bins: int = GRID_BINS) ->
             x, y = (_bins(values[side][rows], *spans[pair, side], bins) for side in (a, b))
             yield from ((pair, *cell) for cell in _cross_counts(x, y))
 
-    named = _added_up(reduce_chunks(table, cells, _CELL)).join(chosen.labels(df.sparkSession), "pair")
+    counts = _added_up(reduce_chunks(table, cells, _CELL))
+    named = counts.join(chosen.labels(df.sparkSession), "pair")
     return named.selectExpr("col_a", "col_b", "int(x) AS bin_x", "int(y) AS bin_y", "n")
 
 
@@ -107,7 +108,8 @@ def _cramers_v(observed: DataFrame) -> DataFrame:
     cells = observed.repartition("pair").selectExpr(
         "*",
         "double(sum(n) OVER (PARTITION BY pair)) AS total",
-        "double(sum(n) OVER (PARTITION BY pair, x)) * sum(n) OVER (PARTITION BY pair, y) AS margins",
+        """double(sum(n) OVER (PARTITION BY pair, x)) * sum(n) OVER (PARTITION BY pair, y)
+           AS margins""",
     )
     tables = cells.groupBy("pair").agg(
         F.expr("sum(n) AS n"),

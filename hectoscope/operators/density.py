@@ -1,28 +1,40 @@
-"""Histograms and Gaussian kernel densities of frequency tables."""
+"""Histograms and Gaussian kernel densities.
+
+Both take a ``value`` with a weight ``n``, so a frequency table or plain rows with a weight of 1.
+They read it twice and shuffle only totals per bin, however many distinct values there are.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import quoted
 from hectoscope.functions.numeric import equal_width_bin, is_finite
-from hectoscope.operators.joins import lookup_join, measured
-from hectoscope.sources.scratch import materialize, spread
+from hectoscope.operators.joins import lookup_join, measured, null_safe_join
+from hectoscope.sources.scratch import materialize
 
 BINS = 30
 POINTS = 200
 SMALLEST_DENSITY = 1e-300
 
-# Beyond this many bandwidths the kernel is exactly 0 in double precision.
-EXACT_REACH = 39.0
 
-# Putting a cell's values at their mean changes their kernels by at most (z^2 - 1) / (8 * 48^2) at
-# z bandwidths. That is 0.54% at the reach, where even 10^15 values add nothing that shows.
-CELLS_PER_BANDWIDTH = 48
-BINNED_REACH = 10.0
+class Expansion(NamedTuple):
+    """How finely a density is worked out; see :func:`kernel_density`."""
+
+    cells_per_bandwidth: int
+    terms: int
+    reach: float
+
+
+# Right to eleven digits even in the far tails. Beyond 39 bandwidths the kernel is 0 as a double.
+EXACT = Expansion(cells_per_bandwidth=16, terms=16, reach=39.0)
+
+# Right to 0.2% and never negative. Beyond 10 bandwidths even 10^15 values add nothing that shows.
+APPROXIMATE = Expansion(cells_per_bandwidth=8, terms=5, reach=10.0)
 
 
 def histogram(values: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
@@ -52,76 +64,83 @@ def histogram(values: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFra
 
 
 def kernel_density(
-    values: DataFrame, summary: DataFrame, by: Sequence[str], cut: float = 0.0, points: int = POINTS
+    values: DataFrame,
+    summary: DataFrame,
+    by: Sequence[str],
+    cut: float = 0.0,
+    points: int = POINTS,
+    expansion: Expansion = EXACT,
 ) -> DataFrame:
-    """Each group's exact ``density`` at ``points`` places ``x``, numbered by ``i``.
+    """Each group's ``density`` at ``points`` places ``x``, numbered by ``i``.
 
-    The curve runs from ``cut`` bandwidths below the group's minimum to as far above its maximum.
-    The ``bandwidth`` follows Scott's rule. A group needs two distinct values to have a curve.
+    ``summary`` has the ``count``, ``std``, ``min`` and ``max`` of the groups that are wanted. A
+    curve spans the values plus ``cut`` bandwidths on either side, and needs two distinct ones. The
+    ``bandwidth`` follows Scott's rule.
+
+    Adding every value's kernel to every point would cost 200 exponentials per value. This is the
+    fast Gauss transform instead (Greengard and Strain, 1991). A value ``t`` bandwidths from the
+    centre of its cell adds ``exp(-z^2/2) * exp(-t^2/2) * exp(z*t)`` to a point ``z`` bandwidths
+    from it. With the last factor as a power series, a few sums per cell stand for all its values.
     """
-    grids = measured(_grids(summary, by, cut))
-    return _curves(values.where(is_finite("value")), grids, by, points, EXACT_REACH)
+    keys, last = list(map(quoted, by)), points - 1
+    fineness, powers, reach = expansion.cells_per_bandwidth, range(expansion.terms), expansion.reach
+    grids = summary.where("min < max AND std > 0").selectExpr(
+        *keys,
+        "count",
+        "std * pow(count, -0.2D) AS bandwidth",
+        f"min - {cut}D * bandwidth AS start",
+        f"max - min + {2 * cut}D * bandwidth AS span",
+    )
+    grids = materialize(grids)
+
+    cells = (
+        lookup_join(values.where(is_finite("value")), grids, by, "inner")
+        .selectExpr("*", "(value - start) / bandwidth AS place")
+        .selectExpr("*", f"rint(place * {fineness}) / {fineness} AS centre", "place - centre AS t")
+        .selectExpr("*", "n * exp(-0.5D * t * t) AS w")
+        .groupBy(*keys, "centre")
+        .agg(
+            F.expr(f"max(span / bandwidth) / {last} AS step"),
+            *(F.expr(f"sum(w{' * t' * k}) / factorial({k}) AS s{k}") for k in powers),
+        )
+    )
 
+    nearest = f"int(greatest(0, floor((centre - {reach}D) / step)))"
+    farthest = f"int(least({last}, ceil((centre + {reach}D) / step)))"
+    series = " + z * (".join(f"s{k}" for k in powers) + ")" * powers[-1]
+    masses = (
+        cells.selectExpr("*", f"explode(sequence({nearest}, {farthest})) AS i")
+        .selectExpr("*", "i * step - centre AS z")
+        .groupBy(*keys, "i")
+        .agg(F.expr(f"sum(exp(-0.5D * z * z) * ({series})) AS mass"))
+    )
 
-def binned_kernel_density(
-    df: DataFrame, by: Sequence[str], name: str, cut: float = 3.0, points: int = POINTS
-) -> DataFrame:
-    """Like :func:`kernel_density` to within 1% of each curve's peak, straight from the rows.
+    curves = grids.selectExpr("*", f"explode(sequence(0, {last})) AS i")
+    density = "mass / (count * bandwidth * sqrt(2 * pi()))"
+    return null_safe_join(curves, masses, [*by, "i"], "left").selectExpr(
+        *[*keys, "count", "span", "bandwidth", "i"],
+        f"start + i * span / {last} AS x",
+        f"if({density} >= {SMALLEST_DENSITY}, {density}, 0D) AS density",
+    )
 
-    Values are gathered in narrow cells before the shuffle, so the cost of the kernels depends on
-    the number of cells and not on the number of distinct values.
-    """
+
+def row_density(
+    df: DataFrame, by: Sequence[str], name: str, cut: float = 0.0, expansion: Expansion = EXACT
+) -> DataFrame:
+    """:func:`kernel_density` of a column's finite values, straight from the rows."""
     keys = list(map(quoted, by))
-    rows = df.where(is_finite(name)).selectExpr(*keys, f"double({quoted(name)}) AS value")
+    value = f"double({quoted(name)}) AS value"
+    rows = df.where(is_finite(name)).selectExpr(*keys, value, "1L AS n")
     summary = rows.groupBy(*keys).agg(
         F.count("*").alias("count"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    grids = materialize(_grids(summary, by, cut))
-    cell = F.expr(f"floor((value - start) * {CELLS_PER_BANDWIDTH} / bandwidth)")
-    cells = lookup_join(rows, grids, by, "inner").groupBy(*keys, cell.alias("cell"))
-    cells = cells.agg(F.avg("value").alias("value"), F.count("*").alias("n")).drop("cell")
-    return _curves(materialize(cells), grids, by, points, BINNED_REACH)
-
-
-def _grids(summary: DataFrame, by: Sequence[str], cut: float) -> DataFrame:
-    spread = summary.where("min < max AND std > 0")
-    return spread.selectExpr("*", "std * pow(count, -0.2D) AS bandwidth").selectExpr(
-        *map(quoted, by),
-        "count",
-        "bandwidth",
-        f"min - {cut}D * bandwidth AS start",
-        f"max - min + {2 * cut}D * bandwidth AS span",
-    )
-
-
-def _curves(
-    values: DataFrame, grids: DataFrame, by: Sequence[str], points: int, reach: float
-) -> DataFrame:
-    """Add each value's kernel to the grid points within ``reach`` bandwidths of it."""
-    keys, last = list(map(quoted, by)), points - 1
+    return kernel_density(rows, summary, by, cut, expansion=expansion)
 
-    def nearest(offset: float) -> str:
-        return f"(value + {offset}D * bandwidth - start) * {last} / span"
 
-    x = f"(start + i * span / {last})"
-    first = f"int(greatest(0, floor({nearest(-reach)})))"
-    final = f"int(least({last}, ceil({nearest(reach)})))"
-    terms = (
-        lookup_join(spread(values, "value"), grids, by, "inner")
-        .selectExpr("*", f"explode(sequence({first}, {final})) AS i")
-        .selectExpr(*keys, "i", "n", f"({x} - value) / bandwidth AS z")
-        .groupBy(*keys, "i")
-        .agg(F.expr("sum(n * exp(-0.5D * z * z)) AS mass"))
-    )
-    # At most one entry per grid point, however many values the group has.
-    masses = F.expr("map_from_entries(collect_list(struct(i, mass))) AS masses")
-    curves = lookup_join(terms.groupBy(*keys).agg(masses), grids, by, "inner")
-    density = "coalesce(try_element_at(masses, i), 0D) / (count * bandwidth * sqrt(2 * pi()))"
-    return (
-        curves.selectExpr("*", f"explode(sequence(0, {last})) AS i")
-        .selectExpr(*keys, "count", "span", "bandwidth", "i", f"{x} AS x", f"{density} AS raw")
-        .selectExpr("* EXCEPT (raw)", f"if(raw < {SMALLEST_DENSITY}, 0D, raw) AS density")
-    )
+def histogram_overlay(curves: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Curves without a cut, with the density also ``scaled`` to the counts of their histogram."""
+    scaled = f"density * count * span / {bins} AS scaled"
+    return curves.selectExpr(*map(quoted, by), "i", "x", "density", scaled)

@@ -28,7 +28,7 @@ def lookup_join(
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup join is left or inner, not {how!r}")
     if fits_broadcast(lookup):
-        return _null_safe_join(rows, F.broadcast(lookup), on, how)
+        return null_safe_join(rows, F.broadcast(lookup), on, how)
 
     # Keys are hashed in the type of the left side, so that an int and an equal bigint agree.
     types = dict(rows.dtypes)
@@ -42,7 +42,7 @@ def lookup_join(
     # The input partition is a salt that a retried task repeats, and that also parts equal rows.
     left = salted(rows, "spark_partition_id() % coalesce(_ways, 1)")
     right = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
-    return _null_safe_join(left, right, [*on, "_salt"], how).drop("_salt")
+    return null_safe_join(left, right, [*on, "_salt"], how).drop("_salt")
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Data
     return lookup_join(rows, measured(summary), by, "inner")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A plain join in which null keys match, for sides that have few rows per key."""
     aliases = {key: f"_right_key_{i}" for i, key in enumerate(on)}
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)

@@ -79,11 +79,12 @@ def first_outliers(
 
     The result has ``col``, ``position`` from 1, ``index`` (the label as text) and ``value``.
     """
-    limits = [(i, name, *fences[name]) for i, name in enumerate(fences)]
+    numbered = [(i, name, *fences[name]) for i, name in enumerate(fences)]
+    limits = literal_rows(numbered, i="int", col="string", lo="double", hi="double")
     cells = F.array(*map(finite, fences)).cast("array<double>")
     outside = (
         df.select(column(label).alias("label"), cells.alias("cells"))
-        .select("*", F.inline(literal_rows(limits, i="int", col="string", lo="double", hi="double")))
+        .select("*", F.inline(limits))
         .where("cells[i] < lo OR cells[i] > hi")
         .selectExpr("col", "label", "cells[i] AS value")
     )

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hectoscope.functions.frames import union_all
 from hectoscope.operators.joins import lookup_join
 from hectoscope.operators.pairs import unpack
 from hectoscope.operators.ranking import running_totals
@@ -39,15 +40,27 @@ def blocks_and_ranks(
     """
     block_rows = max(1, min(MAX_BLOCK_ROWS, MAX_BLOCK_RANKS // sum(map(len, partners))))
     # The numbers are stored, so a retried task cannot put a row in another block.
-    rows = materialize(table.selectExpr("*", f"monotonically_increasing_id() DIV {block_rows} AS block"))
+    block = f"monotonically_increasing_id() DIV {block_rows} AS block"
+    rows = materialize(table.selectExpr("*", block))
     blocks = spread(rows, "block")
     counts = blocks.groupBy("block").applyInArrow(lambda b: _count_values(b, partners), _LISTING)
 
-    width = max(map(len, partners))
-    largest_listing = rows.count() * 8 * (width + 4)
-    if largest_listing <= parse_bytes(setting(table.sparkSession, "maxArrowGroupBytes")):
-        return blocks, spread(counts, "id").groupBy("id").applyInArrow(_rank_column, _LISTING)
-    return blocks, _rank_in_ranges(materialize(counts), width)
+    limit = parse_bytes(setting(table.sparkSession, "maxArrowGroupBytes"))
+
+    def fits(column: int, n_values: int) -> bool:
+        return n_values * 8 * (len(partners[column]) + 4) <= limit
+
+    n_rows = rows.count()
+    if all(fits(column, n_rows) for column in range(len(partners))):
+        return blocks, _rank_in_tasks(counts)
+
+    counts = materialize(counts)
+    large = [column for column, n in counts.groupBy("id").count().collect() if not fits(column, n)]
+    ranks = [_rank_in_tasks(counts.where(~F.col("id").isin(large)))]
+    for width in {len(partners[column]) for column in large}:
+        alike = [column for column in large if len(partners[column]) == width]
+        ranks.append(_rank_in_ranges(counts.where(F.col("id").isin(alike)), width))
+    return blocks, union_all(ranks)
 
 
 class BlockRanks:
@@ -96,23 +109,27 @@ def _count_values(block: pa.Table, partners: Sequence[Sequence[int]]) -> pa.Tabl
     return pa.concat_tables(listings)
 
 
-def _rank_column(listing: pa.Table) -> pa.Table:
-    """Turn all counts of one column into ranks, where they are known to fit in a task."""
-    listing = listing.sort_by("key")
-    counts = listing["figures"].combine_chunks().flatten().to_numpy().reshape(len(listing), -1)
-    _, starts, copies = np.unique(listing["key"].to_numpy(), return_index=True, return_counts=True)
-    totals = np.add.reduceat(counts, starts)
-    ranks = totals.cumsum(axis=0) - (totals + totals.sum(axis=0)) / 2
-    return listing.set_column(3, "figures", _as_lists(ranks.repeat(copies, axis=0)))
+def _rank_in_tasks(counts: DataFrame) -> DataFrame:
+    """Turn counts into ranks for columns whose listings are known to fit in a task."""
+
+    def rank(listing: pa.Table) -> pa.Table:
+        listing = listing.sort_by("key")
+        keys, figures = listing["key"].to_numpy(), listing["figures"].combine_chunks()
+        _, starts, copies = np.unique(keys, return_index=True, return_counts=True)
+        totals = np.add.reduceat(figures.flatten().to_numpy().reshape(len(keys), -1), starts)
+        ranks = totals.cumsum(axis=0) - (totals + totals.sum(axis=0)) / 2
+        return listing.set_column(3, "figures", _as_lists(ranks.repeat(copies, axis=0)))
+
+    return spread(counts, "id").groupBy("id").applyInArrow(rank, _LISTING)
 
 
 def _rank_in_ranges(counts: DataFrame, width: int) -> DataFrame:
     """Turn counts into ranks with no limit on a column's distinct values or on the blocks."""
     weights = [f"w{slot}" for slot in range(width)]
-    sums = (F.expr(f"sum(get(figures, {slot})) AS {w}") for slot, w in enumerate(weights))
+    sums = (F.expr(f"sum(figures[{slot}]) AS {w}") for slot, w in enumerate(weights))
     by_value = materialize(counts.groupBy("id", "key").agg(*sums))
-    centred = ", ".join(f"{w}_before + ({w} - {w}_total) / 2" for w in weights)
-    ranks = running_totals(by_value, ["id"], ["key"], weights).selectExpr(
-        "id", "key", f"array_compact(array({centred})) AS figures"
+    centred = (f"{w}_before + ({w} - {w}_total) / 2 AS {w}" for w in weights)
+    ranks = running_totals(by_value, ["id"], ["key"], weights).selectExpr("id", "key", *centred)
+    return lookup_join(counts.drop("figures"), ranks, ["id", "key"], "inner").select(
+        "block", "id", "key", F.array(*weights).alias("figures")
     )
-    return lookup_join(counts.drop("figures"), ranks, ["id", "key"], "inner")

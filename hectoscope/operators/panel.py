@@ -110,4 +110,5 @@ class Panel:
     def over(self, function: str, frame: str = "") -> Column:
         """A SQL window function over each series in period order."""
         entity = ", ".join(map(quoted, self.entity))
-        return F.expr(f"{function} OVER (PARTITION BY {entity} ORDER BY {quoted(self.period)} {frame})")
+        window = f"PARTITION BY {entity} ORDER BY {quoted(self.period)} {frame}"
+        return F.expr(f"{function} OVER ({window})")

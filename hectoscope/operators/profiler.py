@@ -123,9 +123,8 @@ class Profiler:
     def densities(self, extra: Sequence[str] = (), bins: int = density.BINS) -> DataFrame:
         """Density curves of the charted columns, also ``scaled`` to lie over their histograms."""
         summary = self._charted(self._summary(), extra)
-        return density.kernel_density(self._values(), summary, COLUMN_KEY).selectExpr(
-            *COLUMN_KEY, "i", "x", "density", f"density * count * span / {bins} AS scaled"
-        )
+        curves = density.kernel_density(self._values(), summary, COLUMN_KEY)
+        return density.histogram_overlay(curves, COLUMN_KEY, bins)
 
     def boxes(self, extra: Sequence[str] = ()) -> DataFrame:
         """Box-plot figures of the charted columns."""

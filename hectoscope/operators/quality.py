@@ -36,12 +36,13 @@ def fill_counts(datasets: Datasets) -> DataFrame:
 def dictionary(totals: DataFrame) -> DataFrame:
     """Type, distinct values and percentage missing of each column, from its column totals."""
     return totals.selectExpr("*", "n_rows - non_null AS missing").select(
-        "dataset", "col", "dtype", "n_rows", "nunique", percent("missing", "n_rows").alias("null_pct")
+        *["dataset", "col", "dtype", "n_rows", "nunique"],
+        percent("missing", "n_rows").alias("null_pct"),
     )
 
 
 def most_missing(fills: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` columns of each dataset with the highest missing fraction, which runs from 0 to 1."""
+    """Each dataset's ``k`` columns with the highest missing fraction, which runs from 0 to 1."""
     fractions = fills.where("n_rows > 0").selectExpr(
         "dataset", "col", "(n_rows - non_null) / n_rows AS null_pct"
     )

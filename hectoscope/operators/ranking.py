@@ -2,46 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import quoted
+from hectoscope.functions.columns import ddl, quoted
 from hectoscope.operators.joins import join_summary, lookup_join, measured
 from hectoscope.sources.scratch import fits_task, materialize
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str] = ("n",)
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    counts: Sequence[str] = ("n",),
+    totals: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``<weight>_before``, its sum over the group's earlier rows, and ``<weight>_total``.
+    """Add ``<count>_before``, its sum over the group's earlier rows, and ``<count>_total``.
 
-    ``order`` is ascending and should tell a group's rows apart, as the values of a frequency table
-    do. Pass a stored table, so that its size is known.
+    ``counts`` are columns that are never null or negative. The columns in ``totals`` may be
+    anything and only get the group's total. ``order`` is ascending and should tell a group's rows
+    apart, as the values of a frequency table do. Pass a stored table, so that its size is known.
 
-    A window sorts each group in one task, which is used only if the whole table is small. A larger
+    A window sorts each group in one task, so it is used only if the whole table is small. A larger
     one is cut into ranges of about equal size. Each range sums its own rows and adds the total of
     the ranges before it, so no task sees more than a range, however large a group is.
     """
+    summed = [*counts, *totals]
     if fits_task(df):
-        return df.selectExpr("*", *_prefix_sums(weights, by, order, "before", "total"))
+        return df.selectExpr("*", *_window_sums(by, order, counts, summed))
 
-    ranged = df.repartitionByRange(*map(quoted, [*by, *order]))
+    ordering = list(map(quoted, [*by, *order]))
+    ranged = df.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+    ranged = _sum_within_tasks(ranged, counts)
+    # The ranges come from a sample, so they are stored for both of their readers to agree.
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
     part = [*by, "_range"]
-    offsets = (
-        ranged.groupBy(*map(quoted, part))
-        .agg(*(F.expr(f"sum({weight}) AS {weight}") for weight in weights))
-        .selectExpr(*map(quoted, part), *_prefix_sums(weights, by, ["_range"], "offset", "total"))
+    pieces = ranged.groupBy(*map(quoted, part)).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in summed),
+        *(F.expr(f"min({name}_in_task) AS {name}_start") for name in counts),
     )
-    within = join_summary(ranged, offsets, part).selectExpr(
-        "*", *_prefix_sums(weights, part, order, "within")
-    )
-    return within.selectExpr(
+    offsets = pieces.selectExpr("*", *_window_sums(by, ["_range"], counts, summed)).drop(*summed)
+    return join_summary(ranged, offsets, part).selectExpr(
         *map(quoted, df.columns),
-        *(f"{weight}_offset + {weight}_within AS {weight}_before" for weight in weights),
-        *(f"{weight}_total" for weight in weights),
+        *(f"{name}_before + {name}_in_task - {name}_start AS {name}_before" for name in counts),
+        *(f"{name}_total" for name in summed),
     )
 
 
@@ -77,17 +85,30 @@ def top_k(
     return df.withColumn(name, position).where(F.col(name) <= k)
 
 
-def _prefix_sums(
-    weights: Sequence[str],
-    by: Sequence[str],
-    order: Sequence[str],
-    before: str,
-    total: str | None = None,
+def _window_sums(
+    by: Sequence[str], order: Sequence[str], running: Sequence[str], whole: Sequence[str]
 ) -> list[str]:
     window = f"PARTITION BY {', '.join(map(quoted, by))} ORDER BY {', '.join(map(quoted, order))}"
-    earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    sums = [f"coalesce(sum({w}) OVER ({earlier}), 0) AS {w}_{before}" for w in weights]
-    if total is not None:
-        sums += [f"sum({w}) OVER ({whole}) AS {w}_{total}" for w in weights]
-    return sums
+    up_to = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return [
+        *(f"nvl(sum({name}) OVER ({up_to} 1 PRECEDING), 0) AS {name}_before" for name in running),
+        *(f"sum({name}) OVER ({up_to} UNBOUNDED FOLLOWING) AS {name}_total" for name in whole),
+    ]
+
+
+def _sum_within_tasks(df: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Add ``<count>_in_task``, its sum over the task's earlier rows, without a window's shuffle."""
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = dict.fromkeys(counts, 0)
+        for batch in batches:
+            for name in counts:
+                n = batch[name].to_numpy()
+                before = so_far[name] + n.cumsum() - n
+                batch = batch.append_column(f"{name}_in_task", pa.array(before))
+                so_far[name] += n.sum()
+            yield batch
+
+    types = dict(df.dtypes)
+    added = {f"{name}_in_task": types[name] for name in counts}
+    return df.mapInArrow(accumulate, ddl(types | added))

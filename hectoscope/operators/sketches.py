@@ -79,17 +79,16 @@ def approx_heavy_hitters(
     ``approx_rows`` is within ``error`` times the row count of the truth. Every value that reaches
     ``min_share`` is reported, and none that stays below ``min_share - error``.
     """
-    # A frequent-items sketch overcounts by at most 3.5 rows in as many as it tracks items.
-    tracked = math.ceil(3.5 / error)
+    # A frequent-items sketch is off by at most 3.5 rows in as many as it tracks items. Half the
+    # error goes to the sketch, and half to a threshold that no true heavy hitter can fall below.
+    tracked, threshold = math.ceil(3.5 / (error / 2)), min_share - error / 2
     most = math.ceil(1 / (min_share - error)) + 1
-    lanes = (
-        df.selectExpr(MERGE_LANE, *(f"{quoted(name)} AS c{i}" for i, name in enumerate(names)))
-        .groupBy("lane")
-        .agg(
-            F.count("*").alias("n"),
-            *(F.expr(f"approx_top_k_accumulate(c{i}, {tracked}) AS s{i}") for i in range(len(names))),
-        )
+    sketches = (
+        F.expr(f"approx_top_k_accumulate({quoted(name)}, {tracked}) AS s{i}")
+        for i, name in enumerate(names)
     )
+    lanes = df.selectExpr(MERGE_LANE, *map(quoted, names)).groupBy("lane")
+    lanes = lanes.agg(F.count("*").alias("n"), *sketches)
     tops = (
         f"""transform(approx_top_k_estimate(approx_top_k_combine(s{i}, {tracked}), {most}),
                       top -> struct(string(top.item) AS value, top.count AS approx_rows))"""
@@ -103,7 +102,7 @@ def approx_heavy_hitters(
         merged.withColumn("col", F.lit(list(names)))
         .selectExpr("n", "inline(arrays_zip(col, tops))")
         .selectExpr("n", "col", "inline(tops)")
-        .where(f"value IS NOT NULL AND approx_rows / n >= {min_share}D")
+        .where(f"value IS NOT NULL AND approx_rows / n >= {threshold}D")
         .select("col", "value", "approx_rows")
     )
 

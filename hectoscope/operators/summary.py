@@ -76,10 +76,13 @@ def summarize(
     normal), and one for each of ``quantiles``. A figure that needs more values than the group has
     is null. Moments are taken around the mean, so large ids lose no precision.
     """
-    weighted = values.select(*map(quoted, by), "value", "n", finite("value").alias("x"))
-    weighted = weighted.selectExpr("*", "if(x IS NULL, 0L, n) AS w", "x * n AS mass")
-    ranked = running_totals(weighted, by, ["value"], ["w", "mass"])
-    ranked = ranked.selectExpr("*", "x - try_divide(mass_total, w_total) AS d")
+    weighted = values.withColumn("x", finite("value")).selectExpr(
+        *map(quoted, by), "value", "n", "if(x IS NULL, 0L, n) AS w", "x * n AS mass"
+    )
+    ranked = running_totals(weighted, by, ["value"], ["w"], totals=["mass"])
+    ranked = ranked.selectExpr(
+        "*", "if(w > 0, value, null) AS x", "x - try_divide(mass_total, w_total) AS d"
+    )
     cuts = (
         quantile(f"{p!r}D * (w_total - 1)", "x", "w_before", "w").alias(name)
         for name, p in quantiles.items()

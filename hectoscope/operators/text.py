@@ -44,3 +44,24 @@ def top_tokens(counts: DataFrame, k: int = 10) -> DataFrame:
     )
     top = top_k(tokens, [*COLUMN_KEY, "kind"], [F.desc("n"), "token"], k)
     return top.select(*COLUMN_KEY, "kind", "rank", "token", "n")
+
+
+def variant_spellings(counts: DataFrame) -> DataFrame:
+    """Texts that differ from a commoner one only in case, outer white space or Unicode form.
+
+    Each ``spelling`` comes with its rows ``n`` and with the ``usual`` spelling and its ``n_usual``.
+    """
+    trimmed = F.regexp_replace("value_text", r"^[\s\u00a0]+|[\s\u00a0]+$", "")
+    spellings = materialize(
+        counts.where("family = 'text' AND value_text IS NOT NULL").select(
+            *COLUMN_KEY,
+            F.collate(trimmed, "UNICODE_CI").alias("meaning"),
+            F.col("value_text").alias("spelling"),
+            "n",
+        )
+    )
+    same = [*COLUMN_KEY, "meaning"]
+    usual = spellings.groupBy(*same).agg(
+        F.expr("min(struct(-n, spelling)).spelling AS usual"), F.max("n").alias("n_usual")
+    )
+    return spellings.join(usual, same).where("spelling <> usual").drop("meaning")

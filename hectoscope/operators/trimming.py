@@ -19,6 +19,7 @@ from hectoscope.operators.joins import join_summary
 from hectoscope.operators.outliers import FENCE_WIDTH, with_fences
 from hectoscope.operators.ranking import running_totals
 from hectoscope.operators.summary import quantile
+from hectoscope.settings import parse_bytes, setting
 from hectoscope.sources.scratch import fits_task, materialize
 
 _RESULT = {
@@ -37,8 +38,17 @@ def trim_outliers(values: DataFrame, by: Sequence[str]) -> DataFrame:
     Gives the values before and after (``n_start``, ``n_kept``), the passes that removed any
     (``rounds``), and the minimum, maximum and mean of what is kept.
     """
-    trim = _trim_in_tasks if fits_task(values) else _trim_in_passes
-    return trim(values.select(*map(quoted, by), "value", "n"), by)
+    values = values.select(*map(quoted, by), "value", "n")
+    if fits_task(values) or _every_group_fits(values, by):
+        return _trim_in_tasks(values, by)
+    return _trim_in_passes(values, by)
+
+
+def _every_group_fits(values: DataFrame, by: Sequence[str]) -> bool:
+    keys = ", ".join(map(quoted, by))
+    limit = parse_bytes(setting(values.sparkSession, "maxArrowGroupBytes"))
+    sizes = values.groupBy(*map(quoted, by)).count()
+    return sizes.where(f"count * (24 + octet_length(concat_ws('', {keys}))) > {limit}").isEmpty()
 
 
 def _trim_in_passes(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -80,7 +90,7 @@ def _trim_in_passes(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _trim_in_tasks(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Where the whole table is known to be small, each group runs all its passes in one task."""
+    """Where every group is known to be small, each runs all its passes in one task."""
     by = list(by)
 
     def trim(group: pa.Table) -> pa.Table:

@@ -29,7 +29,7 @@ from hectoscope.plans.features import (
     target_known_at,
 )
 from hectoscope.sources.commits import publish
-from hectoscope.sources.scratch import materialize, output_folder
+from hectoscope.sources.scratch import materialize
 from hectoscope.sources.staging import Source
 
 LINEAR_FEATURES = (*SEMESTER_LAGS, *MONTHLY_LAGS)
@@ -37,11 +37,13 @@ BACKTEST_CUTOFFS = (202212, 202306, 202312)
 MIN_TRAINING_ROWS = 50
 
 
-def growth_linear_model(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def growth_linear_model(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Fit and save the linear model of next-semester growth on the semester and monthly lags."""
     model = fit_linear(_complete_rows(spark, source), LINEAR_FEATURES, TARGET)
     terms = model_table(spark, [model] if model else [])
-    return publish(terms, output_folder(spark, output, "growth_linear_model"))
+    return publish(terms, output, "growth_linear_model")
 
 
 def growth_backtest(
@@ -66,7 +68,8 @@ def growth_backtest(
     errors = tests.groupBy("cutoff").agg(*error_measures(TARGET, "predicted"))
 
     sizes = [(cutoff, models[cutoff].n_rows if cutoff in models else 0) for cutoff in cutoffs]
-    report = literal_frame(spark, sizes, cutoff="int", n_train="bigint").join(errors, "cutoff", "left")
+    trained = literal_frame(spark, sizes, cutoff="int", n_train="bigint")
+    report = trained.join(errors, "cutoff", "left")
     return report.selectExpr(
         "cutoff",
         "n_train",
@@ -78,15 +81,17 @@ def growth_backtest(
 def customer_autoregression(
     spark: SparkSession, source: Source, penalty: float = 0.001, min_rows: int = 12
 ) -> DataFrame:
-    """Fit each beer customer's seasonal difference on its last three values, and predict the next."""
+    """Fit each beer customer's seasonal difference on its last three values; predict the next."""
     current, *earlier = MONTHLY_LAGS
     latest = [F.max_by(name, "id_periodo").alias(name) for name in MONTHLY_LAGS[:-1]]
-    fits = ridge_by_group(beer_panel(spark, source), ["id_cliente"], earlier, current, penalty, latest)
+    panel = beer_panel(spark, source)
+    fits = ridge_by_group(panel, ["id_cliente"], earlier, current, penalty, carry=latest)
+    forecast = " + ".join(f"weights[{i}] * {name}" for i, name in enumerate(MONTHLY_LAGS[:-1]))
     return fits.where(F.col("n") >= min_rows).selectExpr(
         "id_cliente",
         "n",
         *(f"weights[{i}] AS phi{i + 1}" for i in range(len(earlier))),
-        " + ".join(f"weights[{i}] * {x}" for i, x in enumerate(MONTHLY_LAGS[:-1])) + " AS next_value",
+        f"{forecast} AS next_value",
     )
 
 
@@ -105,8 +110,8 @@ def smoothed_volume_forecast(spark: SparkSession, source: Source) -> DataFrame:
 def customer_month_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Separate each beer customer's size from each month's market level.
 
-    A month's volume is modelled as the customer's ``factor`` times the month's. Customer factors are
-    shrunk towards 1, which also makes the split unique.
+    A month's volume is modelled as the customer's ``factor`` times the month's. Customer factors
+    are shrunk towards 1, which also makes the split unique.
     """
     purchases = beer_months(spark, source).where(is_finite("volumen")).where("volumen > 0")
     logs = purchases.withColumn("size", F.log("volumen"))
@@ -127,7 +132,7 @@ def customer_clusters(
     log_volume = F.log(F.least("volumen", F.lit(sys.float_info.max)))
     customers = materialize(behaviour.withColumn("log_volumen", log_volume))
     clustering = fit_clusters(customers, ["recency", "frequency", "log_volumen"], k)
-    publish(clustering.to_frame(spark), output_folder(spark, output, "customer_clusters"))
+    publish(clustering.to_frame(spark), output, "customer_clusters")
     return customers.select(*behaviour.columns, clustering.nearest().alias("cluster"))
 
 

@@ -6,20 +6,21 @@ counted twice. Sales are always summed per customer before they meet a dimension
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hectoscope.functions.numeric import net_sum
-from hectoscope.functions.periods import is_month, year_of
+from hectoscope.functions.periods import is_month, month_number, year_of
 from hectoscope.operators.joins import join_summary
-from hectoscope.operators.ranking import count_below
-from hectoscope.operators.summary import summarize
+from hectoscope.operators.ranking import count_below, running_totals
+from hectoscope.operators.summary import frequency_table, summarize
 from hectoscope.plans.datasets import BEER, NON_ALCOHOLIC, read_sales
 from hectoscope.plans.enrichment import customer_attributes, one_row_per_key
-from hectoscope.plans.features import customer_volumes
+from hectoscope.plans.features import CUSTOMER_PANEL, beer_months, customer_volumes
 from hectoscope.sources.scratch import materialize
 from hectoscope.sources.staging import DISTRICTS, Source, read_table
 
+CATEGORY_YEAR = ("id_categoria", "sale_year")
 DEFAULT_YEAR = 2024
 SCORE_LEVELS = 5
 
@@ -41,14 +42,9 @@ def purchase_behaviour(spark: SparkSession, source: Source, year: int) -> DataFr
 
 def segment_volume_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report yearly volume and distinct customers by segment and channel, with all subtotals."""
-    sales = read_sales(spark, source, BEER, NON_ALCOHOLIC).where(is_month("id_periodo"))
-    year = ["id_categoria", "sale_year"]
-    by_customer = (
-        sales.withColumn("sale_year", year_of("id_periodo"))
-        .groupBy(*year, "id_cliente")
-        .agg(F.count("*").alias("n_rows"), net_sum("liq_um").alias("volumen"))
-        .join(customer_attributes(spark, source, "segmento", "canal"), "id_cliente", "left")
-    )
+    attributes = customer_attributes(spark, source, "segmento", "canal")
+    by_customer = _customer_years(spark, source).join(attributes, "id_cliente", "left")
+    year = list(CATEGORY_YEAR)
     levels = [[*year, "segmento", "canal"], [*year, "segmento"], [*year, "canal"], year]
     totals = by_customer.groupingSets(levels, *levels[0]).agg(
         F.expr("array('segmento_canal', 'segmento', 'canal', 'total')[grouping_id()] AS level"),
@@ -60,7 +56,9 @@ def segment_volume_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return totals.select(*year, "level", "segmento", "canal", "n_rows", "n_customers", "volumen")
 
 
-def district_penetration(spark: SparkSession, source: Source, year: int = DEFAULT_YEAR) -> DataFrame:
+def district_penetration(
+    spark: SparkSession, source: Source, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Rank districts by a year's beer volume per 1,000 inhabitants, to find the underserved."""
     demand = (
         customer_attributes(spark, source, "id_barrio")
@@ -88,12 +86,18 @@ def peer_volume_gap(spark: SparkSession, source: Source, year: int = DEFAULT_YEA
     """
     group = ["canal", "id_comuna"]
     buyers = _yearly_volumes(spark, source, year).where("volumen > 0")
-    buyers = materialize(buyers.join(customer_attributes(spark, source, *group).dropna(), "id_cliente"))
+    placed = customer_attributes(spark, source, *group).dropna()
+    buyers = materialize(buyers.join(placed, "id_cliente"))
     volumes = buyers.groupBy(*group, F.col("volumen").alias("value")).agg(F.count("*").alias("n"))
     peers = summarize(volumes, group, {"peer_p75": 0.75})
     peers = peers.selectExpr(*group, "count + n_infinite AS n_peers", "peer_p75")
     return join_summary(buyers, peers, group).selectExpr(
-        "id_cliente", *group, "volumen", "n_peers", "peer_p75", "greatest(peer_p75 - volumen, 0D) AS gap"
+        "id_cliente",
+        *group,
+        "volumen",
+        "n_peers",
+        "peer_p75",
+        "greatest(peer_p75 - volumen, 0D) AS gap",
     )
 
 
@@ -115,6 +119,64 @@ def rfv_scores(spark: SparkSession, source: Source, year: int = DEFAULT_YEAR) ->
     )
 
 
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow the beer customers that first bought in each month: how many still buy, and how much.
+
+    One row per ``cohort`` and later month with a buyer; ``age`` counts the months between them.
+    """
+    purchases = beer_months(spark, source).where("volumen > 0 AND NOT isnan(volumen)")
+    months = (
+        purchases.withColumn("cohort", CUSTOMER_PANEL.over("min(id_periodo)"))
+        .groupBy("cohort", "id_periodo")
+        .agg(F.count("*").alias("n_buyers"), F.sum("volumen").alias("volumen"))
+    )
+    # All of a cohort buys in its first month, so that month has the most buyers.
+    sized = months.selectExpr("*", "max(n_buyers) OVER (PARTITION BY cohort) AS n_customers")
+    return sized.select(
+        "cohort",
+        "id_periodo",
+        (month_number("id_periodo") - month_number("cohort")).alias("age"),
+        "n_customers",
+        "n_buyers",
+        F.expr("n_buyers / n_customers AS retention"),
+        "volumen",
+    )
+
+
+def volume_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how much each category's yearly volume depends on its largest customers.
+
+    Over the customers with a positive net volume: the Gini coefficient, and the shares of the
+    largest one and of the largest 1% and 10%, rounded up to whole customers.
+    """
+    buyers = _customer_years(spark, source).where("id_cliente IS NOT NULL AND volumen > 0")
+    volumes = frequency_table(buyers, CATEGORY_YEAR, "volumen")
+    ranked = running_totals(volumes, CATEGORY_YEAR, ["value"])
+
+    def top_share(percent: int) -> Column:
+        larger, places = "n_total - n_before - n", f"(n_total * {percent} + 99) DIV 100"
+        among_top = f"greatest(0, least(n, {places} - ({larger})))"
+        return F.expr(f"sum(value * {among_top}) / sum(value * n) AS top_{percent}_pct_share")
+
+    # The mean difference between two customers, from how many lie below and above each volume.
+    differences = "sum(value * n * (2 * n_before + n - n_total))"
+    return ranked.groupBy(*CATEGORY_YEAR).agg(
+        F.sum("n").alias("n_customers"),
+        F.expr("sum(value * n) AS volumen"),
+        F.expr(f"{differences} / (sum(n) * sum(value * n)) AS gini"),
+        F.expr("max(value) / sum(value * n) AS largest_share"),
+        top_share(1),
+        top_share(10),
+    )
+
+
+def _customer_years(spark: SparkSession, source: Source) -> DataFrame:
+    sales = read_sales(spark, source, BEER, NON_ALCOHOLIC).where(is_month("id_periodo"))
+    by_customer = sales.withColumn("sale_year", year_of("id_periodo"))
+    by_customer = by_customer.groupBy(*CATEGORY_YEAR, "id_cliente")
+    return by_customer.agg(F.count("*").alias("n_rows"), net_sum("liq_um").alias("volumen"))
+
+
 def _beer_sales_of(spark: SparkSession, source: Source, year: int) -> DataFrame:
     in_year = F.col("id_periodo").between(year * 100 + 1, year * 100 + 12)
     return read_sales(spark, source, BEER).where(in_year)

@@ -12,9 +12,9 @@ from hectoscope.functions.frames import Datasets, stacked
 from hectoscope.functions.numeric import nan_to_null
 from hectoscope.operators.quality import fill_counts
 from hectoscope.session import in_parallel
-from hectoscope.sources.commits import CommitLog
+from hectoscope.sources.commits import new_result
 from hectoscope.sources.jdbc import Database
-from hectoscope.sources.scratch import output_folder, write_parquet
+from hectoscope.sources.scratch import write_parquet
 from hectoscope.sources.staging import (
     CUSTOMERS,
     DISTRICTS,
@@ -23,8 +23,10 @@ from hectoscope.sources.staging import (
     SALES,
     SCHEMAS,
     Source,
+    has_table,
     read_table,
     register_views,
+    table_path,
 )
 
 # Values of id_categoria, by the name that their datasets carry.
@@ -86,13 +88,34 @@ def scan_database_sales(spark: SparkSession, source: Database | None = None) ->
     return read_sales(spark, source or Database.from_config(spark), BEER, NON_ALCOHOLIC)
 
 
+def stage_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Copy the staging tables to Parquet, into a folder that other jobs can take as their source.
+
+    Most jobs pass over the sales several times, which a database should be spared. The copy is
+    partitioned by category, so each sales dataset reads only its own files.
+    """
+    names = [name for name in SCHEMAS if has_table(spark, source, name)]
+
+    def copy(name: str) -> None:
+        layout = ["id_categoria"] if name == SALES else []
+        table = read_table(spark, source, name)
+        # Without rows there would be no partition, and so no file to carry the schema.
+        table.write.parquet(table_path(folder, name), partitionBy=[] if table.isEmpty() else layout)
+
+    with new_result(spark, output, "stage_tables") as folder:
+        in_parallel(spark, [partial(copy, name) for name in names])
+    copies = {name: read_table(spark, folder, name) for name in names}
+    counts = {name: table.selectExpr("count(*) AS n_rows") for name, table in copies.items()}
+    return stacked(counts, "tabla").withColumn("source", F.lit(folder))
+
+
 def extract_datasets(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store each dataset in its own folder, and report its shape, types and filled counts.
 
     NaN becomes null and nothing else changes. The figures are those of the stored copies.
     """
     datasets = read_datasets(spark, source)
-    with CommitLog(spark, output_folder(spark, output, "extract_datasets")).commit() as folder:
+    with new_result(spark, output, "extract_datasets") as folder:
         writes = [
             partial(write_parquet, nan_to_null(df), f"{folder}/{name}")
             for name, df in datasets.items()

@@ -12,6 +12,7 @@ from hectoscope.functions.numeric import nan_to_null, net_sum
 from hectoscope.operators.joins import lookup_join
 from hectoscope.operators.panel import Panel
 from hectoscope.plans.datasets import BEER, CATEGORIES, NON_ALCOHOLIC, read_sales
+from hectoscope.sources.scratch import materialize, stored_bytes
 from hectoscope.sources.staging import (
     CUSTOMERS,
     DISTRICTS,
@@ -40,8 +41,10 @@ class Dimensions:
     @classmethod
     def read(cls, spark: SparkSession, source: Source) -> Dimensions:
         """The dimensions of a source, with NaN as null."""
-        tables = (CUSTOMERS, DISTRICTS, INDICATORS)
-        return cls(*(nan_to_null(read_table(spark, source, table)) for table in tables))
+        tables = (read_table(spark, source, name) for name in (CUSTOMERS, DISTRICTS, INDICATORS))
+        # A copy of a database table has a size, without which it could never be broadcast.
+        sized = (materialize(df) if stored_bytes(df) is None else df for df in tables)
+        return cls(*map(nan_to_null, sized))
 
     def deduplicated(self) -> Dimensions:
         """The dimensions with one row for each key that is not null."""
@@ -66,7 +69,7 @@ class Dimensions:
 
 
 def one_row_per_key(dimension: DataFrame) -> DataFrame:
-    """Collapse a dimension on its first column. Each attribute takes its smallest non-null value."""
+    """Collapse a dimension on its first column. Each attribute takes its smallest value."""
     key, *attributes = dimension.columns
     keyed = dimension.where(f"{key} IS NOT NULL").groupBy(key)
     return keyed.agg(*(F.expr(f"min({name}) AS {name}") for name in attributes))
@@ -93,7 +96,8 @@ def enriched_monthly_dataset(spark: SparkSession, source: Source, category: int)
 
 def monthly_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Net volume per customer and month, for beer and for non-alcoholic drinks."""
-    return CATEGORY_PANEL.totals(read_sales(spark, source, BEER, NON_ALCOHOLIC), "liq_um", "volumen")
+    sales = read_sales(spark, source, BEER, NON_ALCOHOLIC)
+    return CATEGORY_PANEL.totals(sales, "liq_um", "volumen")
 
 
 def enrich_sales(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,9 +117,9 @@ def enrich_monthly(
 def join_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the sales that lose or multiply attributes in each of the three dimension joins.
 
-    A sale's ``status`` in a dimension is no_key, unmatched, single or multiple. Null matches nothing
-    here. Its district keys are those of its customer's rows. Sales are summed by key before any
-    join, so the audit costs one scan and no shuffle of single sales.
+    A sale's ``status`` in a dimension is no_key, unmatched, single or multiple. Null matches
+    nothing here. Its district keys are those of its customer's rows. Sales are summed by key before
+    any join, so the audit costs one scan and no shuffle of single sales.
     """
     dimensions = Dimensions.read(spark, source)
 
@@ -138,10 +142,11 @@ def join_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
         "dimension",
     )
 
+    both_keys = "stack(2, true, id_cliente, false, bigint(id_periodo))"
     reaches = f"if(by_customer, array('{CUSTOMERS}', '{DISTRICTS}'), array('{INDICATORS}'))"
     totals = (
         read_sales(spark, source, BEER, NON_ALCOHOLIC)
-        .selectExpr("*", "stack(2, true, id_cliente, false, bigint(id_periodo)) AS (by_customer, key)")
+        .selectExpr("*", f"{both_keys} AS (by_customer, key)")
         .groupBy("id_categoria", "by_customer", "key")
         .agg(F.count("*").alias("n_rows"), net_sum("liq_um").alias("volumen"))
         .selectExpr("*", f"explode({reaches}) AS dimension")

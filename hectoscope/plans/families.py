@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hectoscope.functions.periods import is_month, year_of
-from hectoscope.operators.density import binned_kernel_density, kernel_density
-from hectoscope.operators.joins import join_summary
+from hectoscope.operators.density import APPROXIMATE, row_density
+from hectoscope.operators.joins import null_safe_join
 from hectoscope.operators.outliers import box_figures, with_fences
 from hectoscope.operators.series import drift
 from hectoscope.operators.sketches import approx_outliers
@@ -49,7 +49,7 @@ def mix_stats(spark: SparkSession, source: Source) -> DataFrame:
     Sales without a family form the last group.
     """
     volumes = frequency_table(read_sales(spark, source).where("liq_um > 0"), FAMILY, "liq_um")
-    figures = join_summary(summarize(volumes, FAMILY), modes(volumes, FAMILY), FAMILY)
+    figures = null_safe_join(summarize(volumes, FAMILY), modes(volumes, FAMILY), FAMILY, "inner")
     return figures.selectExpr(
         "tipo_mix",
         "min AS min_liq_um",
@@ -71,8 +71,7 @@ def kde_by_group(
     spark: SparkSession, source: Source, low: float = 0.0, high: float = ORDINARY_SALE
 ) -> DataFrame:
     """Estimate each family's density of volumes between ``low`` and ``high``, each on its own."""
-    volumes = frequency_table(_between(spark, source, low, high), FAMILY, "liq_um")
-    curves = kernel_density(volumes, summarize(volumes, FAMILY), FAMILY, CURVE_MARGIN)
+    curves = row_density(_between(spark, source, low, high), FAMILY, "liq_um", CURVE_MARGIN)
     return curves.select(*FAMILY, "i", "x", "density")
 
 
@@ -83,18 +82,20 @@ def approx_kde(
     dated = _between(spark, source, low, high).where(is_month("id_periodo"))
     group = [*FAMILY, "sale_year"]
     yearly = dated.withColumn("sale_year", year_of("id_periodo"))
-    curves = binned_kernel_density(yearly, group, "liq_um", CURVE_MARGIN)
+    curves = row_density(yearly, group, "liq_um", CURVE_MARGIN, APPROXIMATE)
     return curves.select(*group, "i", "x", "bandwidth", "density")
 
 
-def approx_iqr_outliers(spark: SparkSession, source: Source, rank_error: float = 0.005) -> DataFrame:
+def approx_iqr_outliers(
+    spark: SparkSession, source: Source, rank_error: float = 0.005
+) -> DataFrame:
     """Find quartiles and outlier counts per family and month, with a guaranteed rank error."""
     sales = _with_family(spark, source).where("id_periodo IS NOT NULL")
     return approx_outliers(sales, [*FAMILY, "id_periodo"], "liq_um", rank_error)
 
 
 def iterative_outlier_trim(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each family's typical range by trimming its positive volumes until no outlier is left."""
+    """Find each family's typical range by trimming positive volumes until no outlier is left."""
     positive = _with_family(spark, source).where("liq_um > 0")
     return trim_outliers(frequency_table(positive, FAMILY, "liq_um"), FAMILY)
 

@@ -18,8 +18,8 @@ from hectoscope.operators.quality import key_repeats
 from hectoscope.plans.datasets import BEER, NON_ALCOHOLIC, read_sales
 from hectoscope.plans.enrichment import Dimensions
 from hectoscope.session import in_parallel
-from hectoscope.sources.commits import CommitLog, publish
-from hectoscope.sources.scratch import materialize, output_folder, spread, write_parquet
+from hectoscope.sources.commits import new_result
+from hectoscope.sources.scratch import materialize, spread, write_parquet
 from hectoscope.sources.staging import Source
 
 logger = logging.getLogger(__name__)
@@ -64,11 +64,11 @@ def with_features(volumes: DataFrame, panel: Panel = CUSTOMER_PANEL) -> DataFram
     """Extend a panel of net ``volumen`` by all other :data:`FEATURES`.
 
     ``volumen_sem`` is the volume of the semester that ends at the row, and ``_ar1``, ``_ar2`` and
-    ``_fut`` are that of the two semesters before and the one after. ``_dif<k>`` is a difference over
-    k rows. ``ar_mes<i>`` and ``ar<i>`` lag the monthly and the semester difference. The target is
-    the next semester's volume minus this one's. ``compra`` marks a net purchase and ``F_12m`` counts
-    them over a year. ``R`` is not a recency: it counts the purchases that remain from the latest one
-    on, and is 12 after more than a year without any.
+    ``_fut`` are that of the two semesters before and the one after. ``_dif<k>`` is a difference
+    over k rows. ``ar_mes<i>`` and ``ar<i>`` lag the monthly and the semester difference. The target
+    is the next semester's volume minus this one's. ``compra`` marks a net purchase and ``F_12m``
+    counts them over a year. ``R`` is not a recency: it counts the purchases that remain from the
+    latest one on, and is 12 after more than a year without any.
     """
     purchases = spread(volumes, *panel.entity).selectExpr("*", _PURCHASE)
     totals = purchases.withColumns(
@@ -149,12 +149,15 @@ def check_features(profiler: Profiler) -> DataFrame:
 def feature_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build and store the beer feature table: volumes, lags, purchases, target and context.
 
-    A repeated dimension key multiplies rows. They are counted and logged, not removed.
+    It is saved as ``features``. A repeated dimension key multiplies rows. They are not removed, but
+    counted for each customer and period in ``surplus``, and their total is logged.
     """
-    table = publish(feature_rows(spark, source), output_folder(spark, output, "feature_table"))
-    surplus = surplus_rows(table)
-    level = logging.WARNING if surplus else logging.INFO
-    logger.log(level, "the feature table has %d surplus rows on %s", surplus, PANEL_KEY)
+    with new_result(spark, output, "feature_table") as folder:
+        table = write_parquet(feature_rows(spark, source), f"{folder}/features")
+        by_key = table.groupBy(*PANEL_KEY).agg(F.expr("count(*) - 1 AS surplus_rows"))
+        repeated = write_parquet(by_key.where("surplus_rows > 0"), f"{folder}/surplus")
+    if surplus := repeated.agg(F.sum("surplus_rows")).first()[0]:
+        logger.warning("the feature table has %d surplus rows on %s", surplus, PANEL_KEY)
     return table
 
 
@@ -206,7 +209,7 @@ def calendar_feature_table(
     features = with_features(dense_panel(spark, source)).drop("volumen_sem_fut", "R")
     features = CUSTOMER_PANEL.with_months_since(features, "compra", YEAR, "recency_months")
     rows = Dimensions.read(spark, source).deduplicated().attach_to_panel(features)
-    with CommitLog(spark, output_folder(spark, output, "calendar_feature_table")).commit() as folder:
+    with new_result(spark, output, "calendar_feature_table") as folder:
         table = write_parquet(rows, folder)
         if surplus := surplus_rows(table):
             raise RuntimeError(f"{surplus} rows repeat a {PANEL_KEY}; the table was not replaced")

@@ -28,8 +28,8 @@ from hectoscope.plans.features import (
     beer_panel,
     target_known_at,
 )
-from hectoscope.sources.commits import CommitLog
-from hectoscope.sources.scratch import materialize, output_folder, write_parquet
+from hectoscope.sources.commits import new_result
+from hectoscope.sources.scratch import materialize, write_parquet
 from hectoscope.sources.staging import Source
 
 logger = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ INPUTS = {
 
 
 def model_rows(spark: SparkSession, source: Source, as_of: int | None = None) -> DataFrame:
-    """One stored row per beer customer and period, with :data:`INPUTS` and what is to be learned."""
+    """One stored row per beer customer and period, with :data:`INPUTS` and the labels."""
 
     def trailing_mean(value: str, rows: int | str) -> Column:
         return CUSTOMER_PANEL.over(f"avg({value})", f"ROWS {rows} PRECEDING")
@@ -104,10 +104,11 @@ def growth_nonlinear_model(
 ) -> DataFrame:
     """Learn next-semester growth from what was known at ``train_until``; test it on later months.
 
-    Saves the ``model`` and its ``test_error`` beside that of predicting 0, and returns the test rows.
+    Saves the ``model`` and its ``test_error`` beside that of predicting 0, and returns the test
+    rows.
     """
     rows = model_rows(spark, source)
-    with CommitLog(spark, output_folder(spark, output, "growth_nonlinear_model")).commit() as folder:
+    with new_result(spark, output, "growth_nonlinear_model") as folder:
         model = _train(rows, "relative_growth", train_until, folder)
         tests = model.predict(_test_rows(rows, train_until))
         tests = tests.selectExpr(*PANEL_KEY, "actual", "prediction * scale AS predicted")
@@ -126,7 +127,7 @@ def growth_classifier(
     Saves the ``model`` and its area under the ROC curve as ``test_quality``; returns the test rows.
     """
     rows = model_rows(spark, source)
-    with CommitLog(spark, output_folder(spark, output, "growth_classifier")).commit() as folder:
+    with new_result(spark, output, "growth_classifier") as folder:
         model = _train(rows, "grew", train_until, folder)
         tests = model.predict(_test_rows(rows, train_until))
         tests = tests.selectExpr(*PANEL_KEY, "grew", "prediction AS probability")
@@ -143,7 +144,7 @@ def growth_potential_ranking(
     saved model gives.
     """
     rows = model_rows(spark, source, as_of)
-    with CommitLog(spark, output_folder(spark, output, "growth_potential_ranking")).commit() as folder:
+    with new_result(spark, output, "growth_potential_ranking") as folder:
         _train(rows, "relative_growth", as_of, folder)
         scored = Forest.load(spark, f"{folder}/model").predict(_current_rows(rows, as_of))
         scored = scored.selectExpr(
@@ -161,12 +162,12 @@ def growth_drivers(
     """Explain the growth model: which inputs move its predictions, overall and for each customer.
 
     In ``scope`` customer, ``contribution`` is the hectolitres of predicted growth that a feature
-    adds against a typical customer-month of the same scale, and ``relative_contribution`` is that as
-    a share of the customer's usual semester. In ``scope`` overall both are mean absolute values
+    adds against a typical customer-month of the same scale, and ``relative_contribution`` is that
+    as a share of the customer's usual semester. In ``scope`` overall both are mean absolute values
     over the current customers. ``rank`` 1 is the feature with the largest relative effect.
     """
     rows = model_rows(spark, source, as_of)
-    with CommitLog(spark, output_folder(spark, output, "growth_drivers")).commit() as folder:
+    with new_result(spark, output, "growth_drivers") as folder:
         model = _train(rows, "relative_growth", as_of, folder)
         explained = model.explain(_current_rows(rows, as_of), ["id_cliente", "scale"]).selectExpr(
             "id_cliente",
@@ -182,8 +183,8 @@ def growth_drivers(
     strongest_first = Window.partitionBy("scope", "id_cliente").orderBy(
         F.abs("relative_contribution").desc(), "feature"
     )
-    drivers = stacked({"customer": by_customer, "overall": overall}, "scope")
-    return drivers.withColumn("rank", F.row_number().over(strongest_first))
+    both = stacked({"customer": by_customer, "overall": overall}, "scope")
+    return both.withColumn("rank", F.row_number().over(strongest_first))
 
 
 def _train(rows: DataFrame, label: str, until: int, folder: str) -> Forest:

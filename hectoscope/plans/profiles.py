@@ -16,12 +16,12 @@ from hectoscope.operators.missing import missing_correlations, missing_patterns,
 from hectoscope.operators.profiler import Profiler
 from hectoscope.operators.rows import notable_rows, repeated_rows
 from hectoscope.operators.sketches import approx_heavy_hitters
-from hectoscope.operators.text import text_lengths, top_tokens
+from hectoscope.operators.text import text_lengths, top_tokens, variant_spellings
 from hectoscope.plans.datasets import BEER, read_datasets, read_sales, read_sales_datasets
 from hectoscope.plans.enrichment import enriched_monthly_dataset, enriched_sales_datasets
 from hectoscope.plans.univariate import numeric_profiler
 from hectoscope.sources.reports import publish_report
-from hectoscope.sources.scratch import materialize, output_folder
+from hectoscope.sources.scratch import materialize
 from hectoscope.sources.staging import (
     CUSTOMERS,
     DISTRICTS,
@@ -38,8 +38,7 @@ CONTEXT_MEASURES = (*list(SCHEMAS[DISTRICTS])[1:], *list(SCHEMAS[INDICATORS])[1:
 def profile_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build and save the full profile of each of the five datasets, and return its overview."""
     sections = _profiler(spark, source).profile_sections()
-    folder = output_folder(spark, output, "profile_report")
-    return publish_report(spark, sections, folder).read("overview")
+    return publish_report(spark, sections, output, "profile_report").read("overview")
 
 
 def profile_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,6 +71,11 @@ def profile_text_tokens(spark: SparkSession, source: Source) -> DataFrame:
     return top_tokens(_text_counts(spark, source))
 
 
+def spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """List the stray spellings that split a family, segment or channel, with the usual one."""
+    return variant_spellings(_text_counts(spark, source))
+
+
 def profile_correlations(spark: SparkSession, source: Source, category: int = BEER) -> DataFrame:
     """Correlate every two numeric columns of the enriched monthly sales, by value and by rank."""
     return correlations(enriched_monthly_dataset(spark, source, category))
@@ -125,5 +129,6 @@ def _profiler(spark: SparkSession, source: Source) -> Profiler:
 
 
 def _text_counts(spark: SparkSession, source: Source) -> DataFrame:
-    datasets = {"clientes": read_table(spark, source, CUSTOMERS)} | read_sales_datasets(spark, source)
+    customers = {"clientes": read_table(spark, source, CUSTOMERS)}
+    datasets = customers | read_sales_datasets(spark, source)
     return value_counts(narrowed(datasets, text_columns))

@@ -56,7 +56,7 @@ class SalesTable:
     """The sales history as a stored table that deliveries are merged into."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = TableStore(spark, folder, {"sales": [ROW_KEY]})
+        self._store = TableStore(spark, folder)
 
     def start_from(self, history: DataFrame) -> None:
         """Store the history, unless an earlier run has done so."""
@@ -68,7 +68,7 @@ class SalesTable:
     def merge(self, deliveries: DataFrame) -> None:
         """Insert new sales and replace restated ones. Only those rows are written."""
         with self._store.transaction("merge"):
-            self._store.upsert("sales", newer_versions(deliveries, self.read()))
+            self._store.upsert("sales", newer_versions(deliveries, self.read()), [ROW_KEY])
 
     def read(self) -> DataFrame:
         """The current version of every sale; ``id_entrega`` is null where that is the history's."""
@@ -84,21 +84,22 @@ class FeatureStore:
     def __init__(self, history: DataFrame, dimensions: Dimensions, folder: str):
         self._history = history
         self._dimensions = dimensions
-        keys = {"features": ["id_cliente"], "versions": [ROW_KEY]}
-        self._store = TableStore(history.sparkSession, folder, keys)
+        self._store = TableStore(history.sparkSession, folder)
 
     def build(self) -> None:
         """Store the features of the history, unless an earlier run has done so."""
         if not self._store.has("features"):
             with self._store.transaction("history"):
-                self._store.replace("features", build_feature_table(self._history, self._dimensions))
+                features = build_feature_table(self._history, self._dimensions)
+                self._store.replace("features", features)
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Replace the rows of every customer that gains, loses or changes a beer sale."""
         held = self._store.read("versions") if self._store.has("versions") else None
         with self._store.transaction("refresh"):
-            arrived = self._store.upsert("versions", newer_versions(deliveries, held))
-            moved = replaced_versions(self._history, held, arrived).unionByName(arrived.drop(VERSION))
+            arrived = self._store.upsert("versions", newer_versions(deliveries, held), [ROW_KEY])
+            replaced = replaced_versions(self._history, held, arrived)
+            moved = replaced.unionByName(arrived.drop(VERSION))
             touched = moved.where(f"id_categoria = {BEER}").select("id_cliente").dropna()
             touched = materialize(touched.distinct())
             current = overlay(self._history, self._store.read("versions"))
@@ -108,7 +109,7 @@ class FeatureStore:
                 # Summing first leaves a few rows per customer to shuffle, and so no hot key.
                 volumes = customer_volumes(current).join(touched, "id_cliente")
             rebuilt = self._dimensions.attach_to_panel(with_features(volumes))
-            self._store.upsert("features", rebuilt, cleared=touched)
+            self._store.upsert("features", rebuilt, ["id_cliente"], cleared=touched)
 
     def read(self) -> DataFrame:
         """The feature table as of the last finished refresh."""

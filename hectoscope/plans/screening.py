@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hectoscope.functions.frames import literal_frame
 from hectoscope.operators.correlation import correlations
-from hectoscope.operators.joins import join_summary
+from hectoscope.operators.joins import null_safe_join
 from hectoscope.operators.panel import Panel
 from hectoscope.operators.series import autocorrelations
 from hectoscope.operators.summary import frequency_table, summarize
@@ -41,7 +41,7 @@ DIFFERENCED_SERIES = ("volumen", "volumen_dif1", "volumen_dif1_dif12")
 
 
 def feature_target_correlations(spark: SparkSession, source: Source) -> DataFrame:
-    """Screen the backward-looking features by linear and rank correlation with the growth target."""
+    """Screen the backward-looking features by linear and rank correlation with the target."""
     labelled = beer_panel(spark, source).where(f"{TARGET} IS NOT NULL")
     figures = correlations(labelled, [(feature, TARGET) for feature in SCREENED_FEATURES])
     return figures.selectExpr("col_a AS feature", "n", "pearson", "spearman")
@@ -65,7 +65,7 @@ def growth_by_segment(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("n").alias("n_rows"),
         F.expr("sum(if(value > 0, n, 0)) / sum(n) AS share_growing"),
     )
-    return join_summary(summarize(targets, group), counts, group).selectExpr(
+    return null_safe_join(summarize(targets, group), counts, group, "inner").selectExpr(
         *group,
         "n_customers",
         "n_rows",

@@ -11,5 +11,5 @@ FROM features
 LEFT JOIN $customer_attributes USING (id_cliente)
 LEFT JOIN (SELECT id_barrio, min(COLUMNS(* EXCLUDE id_barrio)) FROM $districts GROUP BY id_barrio)
     USING (id_barrio)
-LEFT JOIN (SELECT id_periodo, min(COLUMNS(* EXCLUDE id_periodo)) FROM $indicators GROUP BY id_periodo)
+LEFT JOIN (SELECT id_periodo, min(COLUMNS(* EXCLUDE id_periodo)) FROM $indicators GROUP BY ALL)
     USING (id_periodo)

@@ -1,5 +1,5 @@
 -- The districts with NaN as null.
-SELECT * REPLACE (if(isnan(indice_gse), NULL, indice_gse) AS indice_gse,
-                  if(isnan(superficie_km2), NULL, superficie_km2) AS superficie_km2,
-                  if(isnan(densidad_hab), NULL, densidad_hab) AS densidad_hab)
+SELECT * REPLACE (if(indice_gse::TEXT LIKE '%nan', NULL, indice_gse) AS indice_gse,
+                  if(superficie_km2::TEXT LIKE '%nan', NULL, superficie_km2) AS superficie_km2,
+                  if(densidad_hab::TEXT LIKE '%nan', NULL, densidad_hab) AS densidad_hab)
 FROM info_distritos

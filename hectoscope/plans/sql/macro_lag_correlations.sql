@@ -5,7 +5,7 @@ WITH totals AS (
 ),
 figures AS (
     SELECT indicator, id_periodo // 100 * 12 + id_periodo % 100 AS month, min(x) AS x
-    FROM datos_macro UNPIVOT (x FOR indicator IN (uf, dolar, ipc, imacec, tpm, tasa_desempleo))
+    FROM $indicators UNPIVOT (x FOR indicator IN (uf, dolar, ipc, imacec, tpm, tasa_desempleo))
     WHERE isfinite(x) AND id_periodo % 100 BETWEEN 1 AND 12
     GROUP BY ALL
 ),

@@ -10,7 +10,8 @@ sides AS (
 ),
 fractions AS (
     SELECT *, count(*) FILTER (now) OVER up_to / count(*) FILTER (now) OVER both_years
-            - count(*) FILTER (NOT now) OVER up_to / count(*) FILTER (NOT now) OVER both_years AS gap
+            - count(*) FILTER (NOT now) OVER up_to / count(*) FILTER (NOT now) OVER both_years
+           AS gap
     FROM sides
     WINDOW both_years AS (PARTITION BY id_categoria, tipo_mix, sale_year),
            up_to AS (PARTITION BY id_categoria, tipo_mix, sale_year ORDER BY x)

@@ -54,7 +54,7 @@ def invalid_periods(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def period_mix_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """Count rows and sum volume per period code, category and family. Null is a group of its own."""
+    """Count rows and sum volume per period code, category and family. Null is a group too."""
     return _period_mix_totals(spark, source).orderBy(F.asc_nulls_last("periodo"))
 
 
@@ -69,7 +69,9 @@ def trend_series(spark: SparkSession, source: Source) -> DataFrame:
     if codes := [row.periodo for row in strays.take(MAX_CODES_IN_LOG)]:
         logger.warning("the trends leave out period codes that are no month, such as %s", codes)
 
-    cases = ", ".join(f"'{name}', if({rows}, double({y}), null)" for name, (rows, y) in TRENDS.items())
+    cases = ", ".join(
+        f"'{name}', if({rows}, double({figure}), null)" for name, (rows, figure) in TRENDS.items()
+    )
     return (
         totals.where(is_month("periodo"))
         .selectExpr("*", f"stack({len(TRENDS)}, {cases}) AS (series, value)")

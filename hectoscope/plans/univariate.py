@@ -16,12 +16,13 @@ from hectoscope.operators.profiler import OUTLIER_BUDGET, Profiler
 from hectoscope.operators.quality import fill_counts
 from hectoscope.plans.datasets import read_datasets
 from hectoscope.session import in_parallel
-from hectoscope.sources.commits import CommitLog
+from hectoscope.sources.commits import new_result
 from hectoscope.sources.reports import FORMAT_OPTIONS, Report, publish_report
-from hectoscope.sources.scratch import materialize, output_folder
+from hectoscope.sources.scratch import materialize
 from hectoscope.sources.staging import DISTRICTS, INDICATORS, ROW_KEY, SALES, Source, read_table
 
 CHARTED_TABLES = (DISTRICTS, INDICATORS, SALES)
+VOLUME = ("liq_um",)
 
 
 def describe_numeric(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,8 +50,7 @@ def univariate_report(spark: SparkSession, source: Source, output: str | None =
     """Save each dataset's description, outliers and chart figures, and return the description."""
     profiler = numeric_profiler(spark, source)
     sections = profiler.description_sections() + profiler.chart_sections()
-    folder = output_folder(spark, output, "univariate_report")
-    return publish_report(spark, sections, folder).read("desc")
+    return publish_report(spark, sections, output, "univariate_report").read("desc")
 
 
 def report_sink(
@@ -66,11 +66,11 @@ def report_sink(
     profiler = Profiler(read_datasets(spark, source, keyed=True), ROW_KEY)
     names, builds = zip(*profiler.review_sections(), *profiler.description_sections())
     tables = in_parallel(spark, [lambda build=build: materialize(build()) for build in builds])
-    with CommitLog(spark, output_folder(spark, output, "report_sink")).commit() as folder:
+    with new_result(spark, output, "report_sink") as folder:
         reports = [Report(spark, f"{folder}/{name}", name) for name in formats]
         in_parallel(
             spark,
-            [partial(report.write, *section) for section in zip(names, tables) for report in reports],
+            [partial(report.write, *named) for named in zip(names, tables) for report in reports],
         )
     return union_all(
         report.contents().withColumn("format", F.lit(report.file_format)) for report in reports
@@ -84,7 +84,7 @@ def measure_columns(spark: SparkSession, source: Source, extra: Sequence[str] =
 
 
 def histogram(
-    spark: SparkSession, source: Source, extra: Sequence[str] = ("liq_um",), bins: int = density.BINS
+    spark: SparkSession, source: Source, extra: Sequence[str] = VOLUME, bins: int = density.BINS
 ) -> DataFrame:
     """Count the values of each measure, and of the columns in ``extra``, in equal bins."""
     cells = numeric_cells(_measures(spark, source, extra))
@@ -92,13 +92,15 @@ def histogram(
 
 
 def kde(
-    spark: SparkSession, source: Source, extra: Sequence[str] = ("liq_um",), bins: int = density.BINS
+    spark: SparkSession, source: Source, extra: Sequence[str] = VOLUME, bins: int = density.BINS
 ) -> DataFrame:
     """Estimate each measure's density curve, with a version scaled to its histogram."""
-    return _by_table(Profiler(_measures(spark, source, extra)).densities(extra, bins))
+    cells = numeric_cells(_measures(spark, source, extra))
+    curves = density.row_density(cells, COLUMN_KEY, "value")
+    return _by_table(density.histogram_overlay(curves, COLUMN_KEY, bins))
 
 
-def box_stats(spark: SparkSession, source: Source, extra: Sequence[str] = ("liq_um",)) -> DataFrame:
+def box_stats(spark: SparkSession, source: Source, extra: Sequence[str] = VOLUME) -> DataFrame:
     """Give the box-plot figures of each measure: quartiles, whiskers and outlier count."""
     return _by_table(Profiler(_measures(spark, source, extra)).boxes(extra))
 

@@ -8,6 +8,7 @@ An output folder takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +16,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from hectoscope.sources import files
-from hectoscope.sources.scratch import write_parquet
+from hectoscope.sources.scratch import output_folder, write_parquet
+
+logger = logging.getLogger(__name__)
 
 
 class CommitLog:
@@ -58,7 +61,15 @@ def current_folder(spark: SparkSession, output: str) -> str:
     return folders[-1]
 
 
-def publish(df: DataFrame, output: str) -> DataFrame:
+@contextmanager
+def new_result(spark: SparkSession, output: str | None, job: str) -> Iterator[str]:
+    """A folder to write to, which replaces the result in ``output`` if the block ends well."""
+    with CommitLog(spark, output_folder(spark, output, job)).commit() as folder:
+        yield folder
+    logger.info("%s saved its result in %s", job, folder)
+
+
+def publish(df: DataFrame, output: str | None, job: str) -> DataFrame:
     """Make ``df`` the current result of ``output`` and return it as read back."""
-    with CommitLog(df.sparkSession, output).commit() as folder:
+    with new_result(df.sparkSession, output, job) as folder:
         return write_parquet(df, folder)

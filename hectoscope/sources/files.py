@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file and not a folder."""
+    system, target = _resolve(spark, path)
+    return system.exists(target) and system.getFileStatus(target).isFile()
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When ``path`` last changed, in milliseconds since the epoch."""
     system, target = _resolve(spark, path)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from hectoscope.functions.frames import literal_frame, union_all
 from hectoscope.session import in_parallel
 from hectoscope.sources import files
-from hectoscope.sources.commits import CommitLog
+from hectoscope.sources.commits import new_result
 
 # Options under which each format gives back what was written: null apart from empty text, outer
 # spaces, quotes and line breaks. CSV spells null as \N, so that text alone would not survive.
@@ -102,9 +102,11 @@ class Report:
         return reader.load(list(part.locations.values()), self.file_format, part.schema)
 
 
-def publish_report(spark: SparkSession, sections: Iterable[Section], output: str) -> Report:
+def publish_report(
+    spark: SparkSession, sections: Iterable[Section], output: str | None, job: str
+) -> Report:
     """Write the sections in Parquet and make them the current result of ``output``."""
-    with CommitLog(spark, output).commit() as folder:
+    with new_result(spark, output, job) as folder:
         report = Report(spark, folder)
         report.write_all(sections)
     return report

@@ -15,6 +15,10 @@ from hectoscope.functions.columns import quoted
 from hectoscope.settings import parse_bytes, setting
 from hectoscope.sources.files import NewFolder
 
+# Spark takes a table of unknown size to be exabytes large.
+_UNKNOWN_SIZE = 2**60
+
+# Bytes of costly input that justify a task, and bytes at which Spark starts one by itself.
 _WORTH_A_TASK = 64 * 2**10
 _FILLS_A_CORE = 4 * 2**20
 
@@ -83,14 +87,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows to be sent to every executor."""
-    return parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+def stored_bytes(table: DataFrame) -> int | None:
+    """A table's size in storage, or ``None`` if Spark cannot tell, as for one in a database."""
+    size = estimated_bytes(table)
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is known to be small enough to send to every executor."""
-    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+    """Whether ``df`` is known to be within the session's limit for sending to every executor."""
+    limit = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(df) <= parse_bytes(limit)
 
 
 def fits_task(df: DataFrame) -> bool:

@@ -120,15 +120,15 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     Raises :class:`SchemaError` if a declared column is absent or of another type. A database has
     types of its own, so its columns are cast as long as they are of the right kind.
     """
+    declared = SCHEMAS[name]
     if isinstance(source, str):
         path = table_path(source, name)
         version = (path, files.modified_at(spark, path))
         if version not in _verified:
-            _verify(name, dict(spark.read.parquet(path).dtypes), SCHEMAS[name])
+            _verify(name, dict(spark.read.parquet(path).dtypes), declared)
             _verified.add(version)
-        return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+        return spark.read.schema(ddl(declared)).parquet(path).selectExpr(*declared)
 
-    declared = SCHEMAS[name]
     stored = read_as_stored(spark, source, name)
     if isinstance(source, Database):
         found = {field.name.lower(): _kind(field.dataType) for field in stored.schema}
@@ -140,12 +140,15 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A staging table as a stream of the Parquet files that arrive in it."""
+    if not isinstance(folder, str):
+        raise TypeError(f"only a folder of Parquet files can be streamed, not {folder!r}")
     path = table_path(folder, name)
     batch_bytes = parse_bytes(setting(spark, "stream.maxBytesPerBatch"))
-    # The file source takes a folder or a pattern. As a pattern, the table may also be one file.
-    pattern = f"{path[:-1]}[{path[-1]}]"
+    if files.is_file(spark, path):
+        # The file source takes a folder or a pattern, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return reader.parquet(path).selectExpr(*SCHEMAS[name])
 
 
 def register_views(spark: SparkSession, source: Source) -> None:

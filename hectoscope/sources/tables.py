@@ -1,49 +1,42 @@
-"""Parquet tables that take appends and upserts, several tables in one atomic step.
+"""Parquet tables that take appends or upserts, several tables in one atomic step.
 
-An upsert writes only the changed rows, so its cost follows the batch and not the table. Reading
-merges the change sets over the last whole copy; after ``spark.hectoscope.maxChangeSets`` of them
-the next write makes a new whole copy.
+A write stores only the rows that changed, and reading merges these change sets over the last whole
+copy. Once they are many and a good part of the table's size, a new whole copy is written, so the
+total that is written stays proportional to what arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from hectoscope.settings import setting
 from hectoscope.sources import files
 from hectoscope.sources.commits import CommitLog
+from hectoscope.sources.scratch import estimated_bytes, write_parquet
 
-_CHANGE_FIELDS = [StructField("_removed", BooleanType()), StructField("_change", IntegerType())]
+# The size of the change sets, relative to the whole copy, from which a rewrite is worth its cost.
+REWRITE_SHARE = 0.2
 
 
-@dataclass(frozen=True)
-class _Parts:
-    """Where a table's rows are: its last whole copy and the change sets written since."""
+class _Parts(NamedTuple):
+    """A table's last whole copy, and the paths and rows of the change sets written since."""
 
-    schema: StructType
-    whole: str
-    changes: tuple[str, ...] = ()
+    whole: DataFrame
+    paths: tuple[str, ...] = ()
+    changes: DataFrame | None = None
 
 
 class TableStore:
-    """The tables that one job keeps in its output folder.
+    """The tables that one job keeps in its output folder. Each takes appends or upserts."""
 
-    ``keys`` names the key columns, never null, of each table that takes upserts. Any other table
-    takes appends.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, keys: Mapping[str, Sequence[str]] | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.log = CommitLog(spark, root)
-        self._keys = dict(keys or {})
         self._tables: dict[str, _Parts | None] = {}
         self._folder: str | None = None
 
@@ -56,11 +49,11 @@ class TableStore:
         parts = self._parts(table)
         if parts is None:
             raise FileNotFoundError(f"no table {table} in {self.log.root}")
-        return self._merged(table, parts)
+        return _merged(parts)
 
     @contextmanager
     def transaction(self, label: str = "change") -> Iterator[None]:
-        """Publish the writes in the block, one per table, together when it ends, or none of them."""
+        """Publish the writes in the block, one per table, together when it ends, or none."""
         try:
             with self.log.commit(label) as self._folder:
                 yield
@@ -72,41 +65,50 @@ class TableStore:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        self._tables[table] = _Parts(rows.schema, self._write(rows, table, "whole"))
+        self._tables[table] = _Parts(write_parquet(rows, self._path(table, "whole")))
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table without keys."""
+        """Add ``rows`` to the table."""
         if self.has(table):
             self._add_changes(table, rows)
         else:
             self.replace(table, rows)
 
-    def upsert(self, table: str, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
-        """Replace all rows of each key in ``rows`` or ``cleared``, and return ``rows`` as stored."""
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace all rows of each key in ``rows`` or ``cleared``; return ``rows`` as stored.
+
+        The key columns must not be null. Their names are stored with the change set, so a reader
+        need not know them.
+        """
         parts = self._parts(table)
         if parts is None:
             return self.replace(table, rows)
         changes = rows.withColumn("_removed", F.lit(False))
         if cleared is not None:
-            removals = cleared.select(*self._keys[table], F.lit(True).alias("_removed"))
+            removals = cleared.select(*key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        stored = self._add_changes(table, changes.withColumn("_change", F.lit(len(parts.changes))))
+        number = F.lit(len(parts.paths)).alias("_change", metadata={"key": list(key)})
+        stored = self._add_changes(table, changes.select("*", number))
         return stored.where("NOT _removed").select(*rows.columns)
 
-    def _write(self, rows: DataFrame, table: str, part: str) -> str:
+    def _path(self, table: str, part: str) -> str:
         if self._folder is None:
             raise RuntimeError("tables can only be written inside a transaction")
-        path = f"{self._folder}/{table}/{part}"
-        rows.write.parquet(path)
-        return path
-
-    def _add_changes(self, table: str, changes: DataFrame) -> DataFrame:
-        path, before = self._write(changes, table, "changes"), self._parts(table)
-        self._tables[table] = _Parts(before.schema, before.whole, (*before.changes, path))
-        if len(before.changes) >= int(setting(self.spark, "maxChangeSets")):
+        return f"{self._folder}/{table}/{part}"
+
+    def _add_changes(self, table: str, rows: DataFrame) -> DataFrame:
+        whole, earlier, _ = self._parts(table)
+        paths = (*earlier, self._path(table, "changes"))
+        stored = write_parquet(rows, paths[-1])
+        changes = self.spark.read.schema(rows.schema).parquet(*paths)
+        self._tables[table] = _Parts(whole, paths, changes)
+        many = len(paths) >= int(setting(self.spark, "changeSetsBeforeRewrite"))
+        if many and estimated_bytes(changes) >= REWRITE_SHARE * estimated_bytes(whole):
             self.replace(table, self.read(table))
-        return self.spark.read.schema(changes.schema).parquet(path)
+        return stored
 
     def _parts(self, table: str) -> _Parts | None:
         if table not in self._tables:
@@ -114,25 +116,43 @@ class TableStore:
         return self._tables[table]
 
     def _find_parts(self, table: str) -> _Parts | None:
-        changes: list[str] = []
+        paths: tuple[str, ...] = ()
         for folder in reversed(self.log.folders):
             written = files.list_names(self.spark, f"{folder}/{table}")
             if "whole" in written:
-                whole = f"{folder}/{table}/whole"
-                return _Parts(self.spark.read.parquet(whole).schema, whole, tuple(changes[::-1]))
+                whole = self.spark.read.parquet(f"{folder}/{table}/whole")
+                return _Parts(whole, paths, self.spark.read.parquet(*paths) if paths else None)
             if "changes" in written:
-                changes.append(f"{folder}/{table}/changes")
+                paths = (f"{folder}/{table}/changes", *paths)
         return None
 
-    def _merged(self, table: str, parts: _Parts) -> DataFrame:
-        if table not in self._keys or not parts.changes:
-            return self.spark.read.schema(parts.schema).parquet(parts.whole, *parts.changes)
-        key = list(self._keys[table])
-        whole = self.spark.read.schema(parts.schema).parquet(parts.whole)
-        changes = self.spark.read.schema(StructType(parts.schema.fields + _CHANGE_FIELDS))
-        changes = newest = changes.parquet(*parts.changes)
-        if len(parts.changes) > 1:
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_change")))
-            newest = changes.withColumn("_age", age).where("_age = 1")
-        untouched = whole.join(changes.select(*key), key, "left_anti").select(*whole.columns)
-        return untouched.unionByName(newest.where("NOT _removed").select(*whole.columns))
+
+def _merged(parts: _Parts) -> DataFrame:
+    whole, paths, changes = parts
+    if changes is None:
+        return whole
+    if "_change" not in changes.columns:
+        return whole.unionByName(changes)
+    key, newest = changes.schema["_change"].metadata["key"], changes
+    if len(paths) > 1:
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_change")))
+        newest = changes.withColumn("_age", age).where("_age = 1")
+    untouched = whole.join(changes.select(*key), key, "left_anti").select(*whole.columns)
+    return untouched.unionByName(newest.where("NOT _removed").select(*whole.columns))
+
+
+def superseded_folders(spark: SparkSession, output: str) -> list[str]:
+    """The finished writes in any job's output folder that its current result no longer uses.
+
+    The library leaves them in place. They may be deleted once no reader has them open.
+    """
+    log = CommitLog(spark, output)
+    if log.has("run"):
+        return [folder for folder in log.folders[:-1] if files.exists(spark, folder)]
+    superseded, rewritten = [], set()
+    for folder in reversed(log.folders):
+        tables = set(files.list_names(spark, folder))
+        if tables and tables <= rewritten:
+            superseded.append(folder)
+        rewritten |= {name for name in tables if files.exists(spark, f"{folder}/{name}/whole")}
+    return superseded[::-1]

@@ -25,14 +25,15 @@ _MAGNITUDE = """CASE WHEN isnan(liq_um) THEN null
                      ELSE rint(log2(abs(liq_um)) / 16) END AS magnitude"""
 
 
-def stream_restated_trends(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_restated_trends(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Keep rows and volume per period, category and family right under restatements.
 
     The totals start from the history. A batch takes the versions that it replaces out of their
     groups and adds the new ones; repeats and older versions do neither.
     """
-    folder = output_folder(spark, output, "stream_restated_trends")
-    store = TableStore(spark, folder, {"versions": [ROW_KEY]})
+    store = TableStore(spark, output_folder(spark, output, "stream_restated_trends"))
     history = read_sales(spark, source)
     if not store.has("subtotals"):
         with store.transaction("history"):
@@ -40,7 +41,7 @@ def stream_restated_trends(spark: SparkSession, source: str, output: str | None
 
     def apply_batch(batch: DataFrame) -> None:
         held = store.read("versions") if store.has("versions") else None
-        arrived = store.upsert("versions", newer_versions(batch, held))
+        arrived = store.upsert("versions", newer_versions(batch, held), [ROW_KEY])
         leaving = _entries(replaced_versions(history, held, arrived), -1)
         entries = union_all([store.read("subtotals"), leaving, _entries(arrived, 1)])
         store.replace("totals", _totals(store.replace("subtotals", _subtotals(entries))))

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hectoscope.settings import setting
 from hectoscope.sources.scratch import scratch_scope
 from hectoscope.sources.tables import TableStore
 
+# Without a watermark the state of an aggregate only grows, so it must not live on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore."
+_ROCKSDB = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
+
 
 def run_stream(
     stream: DataFrame,
@@ -35,13 +46,9 @@ def run_stream(
         with scratch_scope(store.spark), store.transaction(f"batch_{number}"):
             apply_batch(batch)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.log.root}/_progress")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
+    with _state_on_disk(store.spark):
+        query = writer.option("checkpointLocation", f"{store.log.root}/_progress").start()
     try:
         query.awaitTermination()
     finally:
@@ -52,3 +59,17 @@ def run_stream(
         with scratch_scope(store.spark), store.transaction("empty"):
             apply_batch(store.spark.createDataFrame([], stream.schema))
     return store.read(result)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Make RocksDB the default inside the block. A stream copies the settings when it starts."""
+    with _starting:
+        unset = [key for key in _ROCKSDB if spark.conf.get(_STATE_STORE + key, None) is None]
+        for key in unset:
+            spark.conf.set(_STATE_STORE + key, _ROCKSDB[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(_STATE_STORE + key)

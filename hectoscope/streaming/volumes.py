@@ -35,14 +35,15 @@ def latest_features(volumes: DataFrame) -> DataFrame:
 def stream_monthly_volume(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep a table of rows and net volume per category, customer and period current."""
     key = ["id_categoria", *PANEL_KEY]
-    store = TableStore(spark, output_folder(spark, output, "stream_monthly_volume"), {"totals": key})
-    sales = stream_table(spark, source, SALES).where(F.col("id_categoria").isin(BEER, NON_ALCOHOLIC))
+    store = TableStore(spark, output_folder(spark, output, "stream_monthly_volume"))
+    sales = stream_table(spark, source, SALES)
     totals = (
-        sales.where("id_cliente IS NOT NULL AND id_periodo IS NOT NULL")
+        sales.where(F.col("id_categoria").isin(BEER, NON_ALCOHOLIC))
+        .where("id_cliente IS NOT NULL AND id_periodo IS NOT NULL")
         .groupBy(*key)
         .agg(F.count("*").alias("n_rows"), net_sum("liq_um").alias("volumen"))
     )
-    return run_stream(totals, store, partial(store.upsert, "totals"), "totals", "update")
+    return run_stream(totals, store, partial(store.upsert, "totals", key=key), "totals", "update")
 
 
 def stream_customer_features(
@@ -53,13 +54,12 @@ def stream_customer_features(
     A late sale can change any period, so the customers that a batch touches are worked out anew
     from their stored monthly volumes. The others are left as they are.
     """
-    keys = {"volumes": PANEL_KEY, "features": ["id_cliente"]}
-    store = TableStore(spark, output_folder(spark, output, "stream_customer_features"), keys)
+    store = TableStore(spark, output_folder(spark, output, "stream_customer_features"))
 
     def apply_batch(changed: DataFrame) -> None:
-        changed = store.upsert("volumes", changed)
+        changed = store.upsert("volumes", changed, PANEL_KEY)
         touched = store.read("volumes").join(changed, "id_cliente", "left_semi")
-        store.upsert("features", latest_features(touched))
+        store.upsert("features", latest_features(touched), ["id_cliente"])
 
     volumes = customer_volumes(stream_table(spark, source, SALES))
     return run_stream(volumes, store, apply_batch, "features", "update")

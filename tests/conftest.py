@@ -17,7 +17,7 @@ from tests.support import AS_IF_LARGE, settings, write_source
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     # On tables this small the optimising compiler costs more time than it saves.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "local[*]",
         {
@@ -26,7 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

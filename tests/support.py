@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -73,7 +73,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_rows(result: DataFrame | pa.Table, expected: Sequence[Sequence]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """Check that the rows are the expected ones in any order, doubles up to rounding."""
     found, wanted = rows_of(result), sorted(map(tuple, expected), key=_sort_key)
     assert len(found) == len(wanted)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hectoscope.functions.frames import literal_frame
-from hectoscope.operators.density import binned_kernel_density, histogram, kernel_density
+from hectoscope.operators.density import APPROXIMATE, histogram, kernel_density, row_density
 from hectoscope.operators.outliers import box_figures, first_outliers, outlier_summary
 from hectoscope.operators.ranking import count_below, running_totals
 from hectoscope.operators.summary import frequency_table, median_deviations, modes, summarize
@@ -59,7 +59,8 @@ def test_a_worked_description(spark):
 
 def test_figures_need_enough_values_and_are_zero_for_a_constant(spark):
     groups = {str(n): [0.1] * n + [None, nan, inf] for n in range(1, 5)}
-    summary = summarize(values_of(spark, groups), G).select("count", "mean", "std", "skew", "kurtosis")
+    summary = summarize(values_of(spark, groups), G)
+    summary = summary.select("count", "mean", "std", "skew", "kurtosis")
     assert sorted(map(tuple, summary.collect())) == [
         (1, 0.1, None, None, None),
         (2, 0.1, 0.0, None, None),
@@ -96,7 +97,8 @@ def test_quartiles_of_any_values_equal_those_of_numpy(spark, samples):
 def test_no_task_sorts_a_large_group_alone(spark):
     df = spark.range(40_000).selectExpr("'all' AS g", "id AS value", "2L AS n")
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}):
-        ranked = running_totals(df, G, ["value"]).withColumn("task", F.spark_partition_id()).toPandas()
+        ranked = running_totals(df, G, ["value"])
+        ranked = ranked.withColumn("task", F.spark_partition_id()).toPandas()
     assert (ranked.n_before == 2 * ranked.value).all() and (ranked.n_total == 80_000).all()
     assert ranked.task.value_counts().max() < len(ranked) / 3
 
@@ -117,7 +119,8 @@ def test_worked_fences_and_whiskers(spark):
     values = values_of(spark, ONE_OUTLIER | {"short whisker": [0, 0, 0, 8]})
     summary = summarize(values, G)
     fences = outlier_summary(values, summary, G).where("g = 'a'")
-    assert_rows(fences.select("lower", "upper", "outliers", "pct_outliers"), [(-1.5, 8.5, 1, 16.67)])
+    figures = fences.select("lower", "upper", "outliers", "pct_outliers")
+    assert_rows(figures, [(-1.5, 8.5, 1, 16.67)])
     assert_rows(
         box_figures(values, summary, G).select("g", "whisker_low", "whisker_high", "n_outliers"),
         [("a", 1.0, 5.0, 1), ("short whisker", 0.0, 2.0, 1)],
@@ -163,7 +166,8 @@ def test_a_worked_density_and_none_for_a_constant(spark):
     values = values_of(spark, {"a": [1, 2, 3], "constant": [2, 2]})
     curve = kernel_density(values, summarize(values, G), G, points=3).collect()
     (middle,) = [point for point in curve if point.i == 1]
-    assert (middle.x, middle.bandwidth, middle.density) == pytest.approx((2, 0.802742, 0.318156), 1e-5)
+    assert middle.x == 2
+    assert (middle.bandwidth, middle.density) == pytest.approx((0.802742, 0.318156), 1e-5)
 
 
 def test_densities_are_exact_far_out_in_the_tails(spark, any_size):
@@ -175,11 +179,12 @@ def test_densities_are_exact_far_out_in_the_tails(spark, any_size):
     np.testing.assert_allclose(curve.density, np.where(wanted < 1e-300, 0, wanted), rtol=1e-9)
 
 
-def test_binned_densities_stay_within_their_error(spark):
+def test_approximate_densities_stay_within_their_error(spark):
     rng = np.random.default_rng(3)
     spike = np.append(rng.normal(5.02, 0.002, 6000), [0.01, 9.99])
     groups = {"smooth": rng.gamma(2, 1, 6000), "spike": spike, "pair": np.array([1.0, 2.0])}
-    curves = binned_kernel_density(frame(spark, groups | {"one": [1, 1, nan]}), G, "x").toPandas()
+    rows = frame(spark, groups | {"one": [1, 1, nan]})
+    curves = row_density(rows, G, "x", 3.0, APPROXIMATE).toPandas()
     assert set(curves.g) == set(groups)
     for g, curve in curves.groupby("g"):
         wanted = true_density(groups[g], curve.x)

@@ -41,7 +41,8 @@ def test_distinct_counts_of_the_staging_tables(spark, source):
 
 
 def test_distinct_counts_beyond_what_a_sketch_holds_exactly(spark):
-    df = spark.range(400_000, numPartitions=5).selectExpr("id", "string(id % 50000) AS t", "'' AS e")
+    columns = ["id", "string(id % 50000) AS t", "'' AS e"]
+    df = spark.range(400_000, numPartitions=5).selectExpr(*columns)
     found = {row.col: row.approx_nunique for row in approx_distinct_counts({"d": df}).collect()}
     assert near(found["id"], 400_000) and near(found["t"], 50_000) and found["e"] == 1
 

@@ -116,6 +116,7 @@ def test_negative_extremes_go_by_magnitude(spark, tmp_path):
 def test_trends_report_the_codes_that_they_leave_out(spark, tmp_path, caplog):
     source = write_source(tmp_path, venta_historica=beer_sales((1, 202401, 2.0), (1, 202413, 3.0)))
     with caplog.at_level(logging.WARNING):
-        assert_rows(trends.trend_series(spark, source).select("series", "value"), [("volume_1", 2.0)])
+        points = trends.trend_series(spark, source)
+    assert_rows(points.select("series", "value"), [("volume_1", 2.0)])
     assert "202413" in caplog.text
     assert_rows(trends.invalid_periods(spark, source), [(202413, 1)])

@@ -26,7 +26,7 @@ def panel(larger_sample):
 def test_the_forest_beats_predicting_no_growth(spark, larger_sample, panel, tmp_path):
     tests = growth.growth_nonlinear_model(spark, larger_sample, str(tmp_path))
     held_out = panel[panel.id_periodo > 202312].dropna(subset=TARGET)
-    assert_rows(tests.drop("predicted"), list(held_out[[*PANEL_KEY, TARGET]].itertuples(index=False)))
+    assert_rows(tests.drop("predicted"), held_out[[*PANEL_KEY, TARGET]].itertuples(index=False))
     rows = tests.toPandas()
     error, error_of_zero = (rows.actual - rows.predicted).abs().mean(), rows.actual.abs().mean()
     assert error <= 0.9 * error_of_zero
@@ -36,7 +36,8 @@ def test_the_forest_beats_predicting_no_growth(spark, larger_sample, panel, tmp_
     assert_rows(reported, [(error, error_of_zero)])
     inputs = growth.model_rows(spark, larger_sample).join(tests, list(PANEL_KEY), "left_semi")
     again = Forest.load(spark, f"{folder}/model").predict(inputs)
-    assert_same_table(again.selectExpr(*tests.columns[:3], "prediction * scale AS predicted"), tests)
+    again = again.selectExpr(*PANEL_KEY, "actual", "prediction * scale AS predicted")
+    assert_same_table(again, tests)
 
 
 def test_the_classifier_ranks_growing_customers_higher(spark, larger_sample, tmp_path):
@@ -63,7 +64,8 @@ def test_the_ranking_foresees_later_growth(spark, larger_sample, panel):
 
 def test_no_input_depends_on_a_later_period(spark, awkward, tmp_path):
     tables = awkward_tables()
-    tables["venta_historica"] = [row for row in tables["venta_historica"] if (row[3] or 0) <= 202306]
+    history = tables["venta_historica"]
+    tables["venta_historica"] = [row for row in history if (row[3] or 0) <= 202306]
     tables["datos_macro"] = [row for row in tables["datos_macro"] if (row[0] or 0) <= 202306]
     inputs = [*PANEL_KEY, "scale", *growth.INPUTS]
     then = growth.model_rows(spark, write_source(tmp_path, **tables)).select(*inputs)

@@ -12,7 +12,8 @@ from tests.support import AS_IF_LARGE, assert_rows, plan_of, settings
 
 def test_null_keys_match_and_repeated_keys_multiply(spark, any_size):
     rows = literal_frame(spark, [(1,)] * 900 + [(2,), (None,)], k="int")
-    lookup = literal_frame(spark, [(1, "a"), (1, "b"), (None, "n"), (2**40, "x")], k="bigint", v="string")
+    entries = [(1, "a"), (1, "b"), (None, "n"), (2**40, "x")]
+    lookup = literal_frame(spark, entries, k="bigint", v="string")
     matched = [(1, "a"), (1, "b")] * 900 + [(None, "n")]
     assert_rows(lookup_join(rows, lookup, ["k"]), [*matched, (2, None)])
     assert_rows(lookup_join(rows, lookup, ["k"], "inner"), matched)
@@ -24,7 +25,7 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, hot):
     lookup = spark.range(90_000).selectExpr("id AS k", "id AS v")
     with settings(spark, AS_IF_LARGE | {"spark.hectoscope.maxRowsPerKey": "1000"}):
         joined = lookup_join(rows, lookup, ["k"])
-        per_task = [row.n for row in joined.groupBy(F.spark_partition_id()).count().toDF("p", "n").collect()]
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 90_000
     assert max(per_task) < 20_000
 

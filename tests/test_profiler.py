@@ -50,7 +50,7 @@ def test_pairwise_correlations_equal_those_of_pandas(spark, any_size, monkeypatc
     wanted = []
     for a, b in ((a, b) for a in table for b in table if a < b):
         both = table[[a, b]].replace(inf, nan).dropna()
-        figures = (both.corr().iloc[0, 1], both.rank().corr().iloc[0, 1]) if len(both) else (None, None)
+        figures = [x.corr().iloc[0, 1] if len(both) else None for x in (both, both.rank())]
         wanted.append((a, b, len(both), *figures))
     assert_rows(correlations(df), wanted)
     assert_rows(linear_correlations(df), [row[:4] for row in wanted])
@@ -69,7 +69,8 @@ def test_a_grid_spans_only_the_rows_of_its_pair(spark):
 
 
 def test_repeated_keys_count_surplus_rows_and_equate_nulls(spark):
-    rows = [(1, None, nan), (1, None, None), (1, None, None), (1, 2, 1.0), (3, 3, 1.0), (3, 3, None)]
+    rows = [(1, None, nan), (1, None, None), (1, None, None)]
+    rows += [(1, 2, 1.0), (3, 3, 1.0), (3, 3, None)]
     df = literal_frame(spark, rows, a="int", b="int", x="double")
     assert_rows(key_repeats(df, ["a", "b"]), [(6, 3, 2, 1)])
 
@@ -81,7 +82,7 @@ def test_all_but_the_first_row_of_a_key_are_flagged(spark, any_size):
 
 
 @pytest.fixture(scope="module")
-def report(spark, tmp_path_factory):
+def report(spark):
     """Columns of every type, with names that clash with the profile's own or need quoting."""
     schema = """value double, n int, `a.b c` decimal(6,2), dataset string, row boolean, day date,
                 tags map<string, int>, `q``r` float"""
@@ -96,7 +97,7 @@ def report(spark, tmp_path_factory):
     profiler = Profiler(datasets)
     sections = profiler.review_sections() + profiler.description_sections()
     sections += profiler.chart_sections() + profiler.profile_sections()
-    return publish_report(spark, sections, str(tmp_path_factory.mktemp("profile")))
+    return publish_report(spark, sections, None, "mixed_tables")
 
 
 def test_the_overview_covers_any_schema(report):
@@ -120,7 +121,8 @@ def test_text_is_measured_in_code_points(report):
     lengths = report.read("text_lengths").where("col = 'dataset'").drop("dataset", "col")
     assert_rows(lengths, [(4, 1, 0, 7, 4.75, 6.0)])
     words = report.read("text_tokens").where("col = 'dataset' AND kind = 'word'")
-    assert_rows(words.select("rank", "token", "n"), [(1, "dos", 3), (2, "uno", 2), (3, "\U0001f37a", 1)])
+    wanted = [(1, "dos", 3), (2, "uno", 2), (3, "\U0001f37a", 1)]
+    assert_rows(words.select("rank", "token", "n"), wanted)
 
 
 def test_missing_patterns_name_their_columns_in_order(report):

@@ -10,7 +10,7 @@ from hectoscope.jobs import JOBS
 from hectoscope.operators.frequencies import value_counts
 from hectoscope.plans.datasets import read_sales
 from hectoscope.plans.features import feature_rows
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, write_source
 
 # Jobs that are one plan from the scan to the result, and so can be inspected without running.
 SINGLE_PLAN_JOBS = [
@@ -52,9 +52,10 @@ def test_the_feature_table_reads_four_columns_and_sorts_once(spark, sample):
     assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (2, 1)
 
 
-def test_a_large_customer_table_does_not_shuffle_the_panel_again(spark, larger_sample):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
-        plan = plan_of(feature_rows(spark, larger_sample.replace("sf0.01", "sf0.1")))
+def test_a_large_customer_table_does_not_shuffle_the_panel_again(spark, tmp_path):
+    customers = [(i, 1, 1, "ALTO", "BAR", None) for i in range(20_000)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        plan = plan_of(feature_rows(spark, write_source(tmp_path, base_clientes=customers)))
     assert "SortMergeJoin [id_cliente" in plan
     assert plan.count("Exchange hashpartitioning") == 3
 
@@ -78,4 +79,5 @@ def test_all_columns_are_counted_in_one_scan_and_one_shuffle(spark, sample):
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample):
-    assert re.search("WindowGroupLimit .*Partial", plan_of(JOBS["profile_text_tokens"](spark, sample)))
+    plan = plan_of(JOBS["profile_text_tokens"](spark, sample))
+    assert re.search("WindowGroupLimit .*Partial", plan)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from math import nan
 from pathlib import Path
 
@@ -9,10 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hectoscope.plans import catalog, datasets, negatives
+from hectoscope.plans import catalog, datasets, enrichment, negatives
 from hectoscope.sources import statistics
 from hectoscope.sources.jdbc import Database
-from hectoscope.sources.staging import SALES, CatalogSchema, SchemaError, read_table
+from hectoscope.sources.staging import SALES, SCHEMAS, CatalogSchema, SchemaError, read_table
+from hectoscope.streaming import volumes
 from tests.support import (
     arrow_table,
     assert_rows,
@@ -45,8 +47,9 @@ def database_url(spark):
 def test_absent_and_mistyped_columns_are_named_in_the_error(spark, tmp_path):
     source = write_source(tmp_path)
     wrong = arrow_table(SALES, []).drop_columns(["tipo_mix", "liq_um"])
-    pq.write_table(wrong.append_column("liq_um", pa.array([], pa.string())), f"{source}/{SALES}.parquet")
-    with pytest.raises(SchemaError, match="tipo_mix is absent; column liq_um is string, not double"):
+    wrong = wrong.append_column("liq_um", pa.array([], pa.string()))
+    pq.write_table(wrong, f"{source}/{SALES}.parquet")
+    with pytest.raises(SchemaError, match="tipo_mix is absent; .* liq_um is string, not double"):
         datasets.extract_datasets(spark, source)
 
 
@@ -58,9 +61,10 @@ def test_undeclared_columns_are_left_out(spark, tmp_path):
 
 def test_jobs_run_on_catalog_tables(spark, awkward):
     spark.sql("CREATE SCHEMA staging")
-    read_table(spark, awkward, SALES).write.partitionBy("id_categoria").saveAsTable(f"staging.{SALES}")
+    sales = read_table(spark, awkward, SALES)
+    sales.write.partitionBy("id_categoria").saveAsTable(f"staging.{SALES}")
     source = CatalogSchema("staging")
-    assert_same_table(negatives.negative_rows(spark, source), negatives.negative_rows(spark, awkward))
+    assert_same_table(negatives.negative_rows(spark, source), sales.where("liq_um < 0"))
     assert [row.tabla for row in catalog.table_inventory(spark, source).collect()] == [SALES]
 
 
@@ -81,6 +85,16 @@ def test_other_jobs_run_on_the_database_too(spark, database_url):
     assert_rows(database.query(spark, f"SELECT COUNT(*) AS n FROM stg.{SALES}"), [(6,)])
 
 
+def test_a_staged_copy_serves_as_a_source_and_prunes_by_category(spark, awkward):
+    (copy,) = {row.source for row in datasets.stage_tables(spark, awkward).collect()}
+    for name in SCHEMAS:
+        assert_same_table(read_table(spark, copy, name), read_table(spark, awkward, name))
+    plan = plan_of(datasets.scan_sales(spark, copy))
+    assert re.search(r"PartitionFilters: \[[^]]*id_categoria", plan)
+    streamed = volumes.stream_monthly_volume(spark, copy).drop("n_rows")
+    assert_same_table(streamed, enrichment.monthly_volume(spark, awkward))
+
+
 def test_credentials_come_from_the_settings_and_stay_out_of_logs(spark):
     # The address and the password are made up for the test.
     config = {"url": "jdbc:postgresql://db.invalid/sales", "password": "made-up", "schema": "raw"}

@@ -13,7 +13,7 @@ from hectoscope.session import in_parallel
 from hectoscope.sources.commits import CommitLog, current_folder, publish
 from hectoscope.sources.reports import FORMAT_OPTIONS, Report
 from hectoscope.sources.scratch import materialize, scratch_scope, shared_folder
-from hectoscope.sources.tables import TableStore
+from hectoscope.sources.tables import TableStore, superseded_folders
 from tests.support import assert_rows, assert_same_table, settings
 
 
@@ -23,16 +23,17 @@ def pairs(spark, *rows):
 
 def test_a_result_replaces_the_earlier_one_and_touches_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
-    first = publish(pairs(spark, (1, "old")), str(tmp_path))
-    publish(pairs(spark, (2, "new")), str(tmp_path))
+    first = publish(pairs(spark, (1, "old")), str(tmp_path), "pairs")
+    publish(pairs(spark, (2, "new")), str(tmp_path), "pairs")
     assert_rows(spark.read.parquet(current_folder(spark, str(tmp_path))), [(2, "new")])
     assert_rows(first, [(1, "old")])
     assert (tmp_path / "notes.txt").read_text() == "mine"
+    assert superseded_folders(spark, str(tmp_path)) == CommitLog(spark, str(tmp_path)).folders[:1]
 
 
 @pytest.mark.parametrize("stop", [RuntimeError, KeyboardInterrupt])
 def test_a_run_that_stops_halfway_is_never_seen(spark, tmp_path, stop):
-    publish(pairs(spark, (1, "old")), str(tmp_path))
+    publish(pairs(spark, (1, "old")), str(tmp_path), "pairs")
     with pytest.raises(stop), CommitLog(spark, str(tmp_path)).commit() as folder:
         pairs(spark, (2, "half")).write.parquet(folder)
         raise stop
@@ -44,22 +45,24 @@ def test_a_folder_without_a_finished_run_has_no_result(spark, tmp_path):
         current_folder(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("change_sets", ["50", "1"], ids=["merged on read", "written out whole"])
+@pytest.mark.parametrize("change_sets", ["50", "2"], ids=["merged on read", "written out whole"])
 def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, change_sets):
-    store = TableStore(spark, str(tmp_path), {"t": ["k"]})
+    store = TableStore(spark, str(tmp_path))
     steps = [
         (pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")), None),
         (pairs(spark, (1, "f"), (5, "g")), pairs(spark, (1, None), (2, None), (3, None))),
         (pairs(spark, (5, "h"), (5, "i"), (3, "back")), None),
         (pairs(spark), None),
     ]
-    with settings(spark, {"spark.hectoscope.maxChangeSets": change_sets}):
+    with settings(spark, {"spark.hectoscope.changeSetsBeforeRewrite": change_sets}):
         for rows, cleared in steps:
             with store.transaction():
-                store.upsert("t", rows, cleared)
+                store.upsert("t", rows, ["k"], cleared)
     wanted = [(1, "f"), (3, "back"), (4, "e"), (5, "h"), (5, "i")]
     assert_rows(store.read("t"), wanted)
-    assert_rows(TableStore(spark, str(tmp_path), {"t": ["k"]}).read("t"), wanted)
+    assert_rows(TableStore(spark, str(tmp_path)).read("t"), wanted)
+    unused = store.log.folders[:2] if change_sets == "2" else []
+    assert superseded_folders(spark, str(tmp_path)) == unused
 
 
 def test_tables_change_together_or_not_at_all(spark, tmp_path):

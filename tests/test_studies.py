@@ -47,13 +47,15 @@ def sections_in(folder):
 
 
 def test_the_full_study_saves_every_report(spark, awkward, tmp_path):
-    lines = {row.dataset: row for row in studies.eda_full_run(spark, awkward, str(tmp_path)).collect()}
+    listed = studies.eda_full_run(spark, awkward, str(tmp_path))
+    lines = {row.dataset: row for row in listed.collect()}
 
     shapes = defined(awkward, "profile_overview").select([0, 1, 2, 5])
     derived = {"dataset_cervezas": defined(awkward, "feature_table")}
     for name, code in {"cervezas": 1, "analcoholicos": 3}.items():
         own = pc.field("id_categoria") == code
-        sales, monthly = (defined(awkward, job).filter(own) for job in ("enrich_sales", "enrich_monthly"))
+        sales = defined(awkward, "enrich_sales").filter(own)
+        monthly = defined(awkward, "enrich_monthly").filter(own)
         derived[f"df_full_{name}"] = sales.drop_columns("row_id")
         derived[f"df_full_{name}_mensual"] = monthly.drop_columns("id_categoria")
     wanted = rows_of(shapes) + [
