@@ -25,7 +25,8 @@ from hectoscope.sources.staging import Source
 logger = logging.getLogger(__name__)
 
 CUSTOMER_PANEL = Panel(("id_cliente",), "id_periodo")
-FAMILY_PANEL = Panel(("id_categoria", "id_cliente", "tipo_mix"), "id_periodo")
+# The customer leads, because Spark sorts fastest when the first key tells most rows apart.
+FAMILY_PANEL = Panel(("id_cliente", "id_categoria", "tipo_mix"), "id_periodo")
 PANEL_KEY = ("id_cliente", "id_periodo")
 FEATURE_DATASET = "dataset_cervezas"
 
@@ -170,7 +171,8 @@ def feature_table_check(spark: SparkSession, source: Source) -> DataFrame:
 def family_panel_features(spark: SparkSession, source: Source) -> DataFrame:
     """Build the features per category, customer and product family, without context."""
     sales = read_sales(spark, source, BEER, NON_ALCOHOLIC)
-    return with_features(FAMILY_PANEL.totals(sales, "liq_um", "volumen"), FAMILY_PANEL)
+    features = with_features(FAMILY_PANEL.totals(sales, "liq_um", "volumen"), FAMILY_PANEL)
+    return features.select("id_categoria", "id_cliente", "tipo_mix", "id_periodo", *FEATURES)
 
 
 def scoring_snapshot(spark: SparkSession, source: Source, as_of: int = DEFAULT_AS_OF) -> DataFrame:

@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT 'venta_historica' AS tabla, count(*) AS n_rows, count(COLUMNS(*)) FROM $sales
     UNION ALL BY NAME
     SELECT 'venta_entregas' AS tabla, count(*) AS n_rows, count(COLUMNS(*))
-    FROM (SELECT * REPLACE (if(liq_um::TEXT LIKE '%nan', NULL, liq_um) AS liq_um) FROM venta_entregas)
+    FROM (SELECT * REPLACE (if(liq_um::TEXT LIKE '%nan', NULL, liq_um) AS liq_um)
+          FROM venta_entregas)
     UNION ALL BY NAME
     SELECT 'base_clientes' AS tabla, count(*) AS n_rows, count(COLUMNS(*)) FROM base_clientes
     UNION ALL BY NAME

@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report generates several hundred classes; the default cache of 100 would keep recompiling.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, generated code is compiled twice and looks up classes slowly.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
