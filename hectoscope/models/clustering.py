@@ -76,6 +76,7 @@ def fit_clusters(df: DataFrame, columns: Sequence[str], k: int, seed: int = 0) -
     if n_rows == 0:
         return scaling
     point = array_to_vector(F.array(*map(F.expr, scaling.coordinates())))
-    learner = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed)
+    # The block solver fails where there are fewer distinct points than clusters.
+    learner = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, solver="row")
     model = learner.fit(df.select(point.alias("features")))
     return Clustering(columns, means, scales, sorted(c.tolist() for c in model.clusterCenters()))

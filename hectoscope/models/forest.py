@@ -80,10 +80,11 @@ class Forest:
         """Learn inputs and trees from rows with a finite label. Pass a stored table."""
         texts = [name for name in names if name in text_columns(train)]
         numbers = [label, *(name for name in names if name not in texts)]
+        averages = train.select(*(F.avg(finite(name)).alias(name) for name in numbers))
         means, *levels = in_parallel(
             train.sparkSession,
             [
-                train.select(*(F.avg(finite(name)).alias(name) for name in numbers)).first,
+                averages.select(*(finite(name).alias(name) for name in numbers)).first,
                 *(partial(_level_means, train, name, label) for name in texts),
             ],
         )

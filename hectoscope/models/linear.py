@@ -87,6 +87,8 @@ def _solve(moments: Sequence[Row], features: Sequence[str]) -> LinearModel:
     mean = np.array([row.mean for row in moments])
     varies = np.array([row.varies for row in moments])
     covariance = np.array([row.covariances for row in moments]) * np.outer(varies, varies)
+    if not np.isfinite(covariance).all():
+        raise OverflowError("a linear model needs inputs whose squares are finite")
     scale = np.where(varies, np.sqrt(np.diag(covariance)), 1.0)
     correlation = covariance / np.outer(scale, scale)
     standardised = np.linalg.lstsq(correlation[:-1, :-1], correlation[:-1, -1], _COLLINEAR)[0]

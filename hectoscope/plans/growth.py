@@ -29,7 +29,7 @@ from hectoscope.plans.features import (
     target_known_at,
 )
 from hectoscope.sources.commits import new_result
-from hectoscope.sources.scratch import materialize, write_parquet
+from hectoscope.sources.scratch import cleans_up, materialize, write_parquet
 from hectoscope.sources.staging import Source
 
 logger = logging.getLogger(__name__)
@@ -83,7 +83,8 @@ def model_rows(spark: SparkSession, source: Source, as_of: int | None = None) ->
     )
     # A dormant customer may come back, so it keeps a quarter of its former size as its scale.
     usual = SEMESTER * F.greatest(finite("year_mean"), F.abs(finite("history_mean")) / 4)
-    scaled = history.withColumn("scale", F.greatest(usual, F.lit(MIN_SCALE)))
+    scale = F.greatest(finite("usual"), F.lit(MIN_SCALE))
+    scaled = history.withColumn("usual", usual).withColumn("scale", scale)
     rows = Dimensions.read(spark, source).deduplicated().attach_to_panel(scaled)
     limit = MAX_RELATIVE_GROWTH
     return materialize(
@@ -96,6 +97,7 @@ def model_rows(spark: SparkSession, source: Source, as_of: int | None = None) ->
     )
 
 
+@cleans_up
 def growth_nonlinear_model(
     spark: SparkSession,
     source: Source,
@@ -104,18 +106,20 @@ def growth_nonlinear_model(
 ) -> DataFrame:
     """Learn next-semester growth from what was known at ``train_until``; test it on later months.
 
-    Saves the ``model`` and its ``test_error`` beside that of predicting 0, and returns the test
-    rows.
+    Saves the ``model``, its ``predictions`` for the test rows, and their ``test_error`` beside that
+    of predicting 0. Returns the predictions.
     """
     rows = model_rows(spark, source)
     with new_result(spark, output, "growth_nonlinear_model") as folder:
         model = _train(rows, "relative_growth", train_until, folder)
         tests = model.predict(_test_rows(rows, train_until))
         tests = tests.selectExpr(*PANEL_KEY, "actual", "prediction * scale AS predicted")
+        tests = write_parquet(tests, f"{folder}/predictions")
         _report(tests.select(*error_measures("actual", "predicted")), f"{folder}/test_error")
     return tests
 
 
+@cleans_up
 def growth_classifier(
     spark: SparkSession,
     source: Source,
@@ -124,17 +128,20 @@ def growth_classifier(
 ) -> DataFrame:
     """Learn the probability that a customer grows next semester; test it on later months.
 
-    Saves the ``model`` and its area under the ROC curve as ``test_quality``; returns the test rows.
+    Saves the ``model``, its ``predictions`` for the test rows, and their area under the ROC curve
+    as ``test_quality``. Returns the predictions.
     """
     rows = model_rows(spark, source)
     with new_result(spark, output, "growth_classifier") as folder:
         model = _train(rows, "grew", train_until, folder)
         tests = model.predict(_test_rows(rows, train_until))
         tests = tests.selectExpr(*PANEL_KEY, "grew", "prediction AS probability")
+        tests = write_parquet(tests, f"{folder}/predictions")
         _report(ranking_quality(tests, "grew", "probability"), f"{folder}/test_quality")
     return tests
 
 
+@cleans_up
 def growth_potential_ranking(
     spark: SparkSession, source: Source, output: str | None = None, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -156,6 +163,7 @@ def growth_potential_ranking(
         return write_parquet(ranking, f"{folder}/ranking")
 
 
+@cleans_up
 def growth_drivers(
     spark: SparkSession, source: Source, output: str | None = None, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from hectoscope.plans.datasets import BEER, read_datasets, read_sales, read_sale
 from hectoscope.plans.enrichment import enriched_monthly_dataset, enriched_sales_datasets
 from hectoscope.plans.univariate import numeric_profiler
 from hectoscope.sources.reports import publish_report
-from hectoscope.sources.scratch import materialize
+from hectoscope.sources.scratch import cleans_up, materialize
 from hectoscope.sources.staging import (
     CUSTOMERS,
     DISTRICTS,
@@ -35,6 +35,7 @@ from hectoscope.sources.staging import (
 CONTEXT_MEASURES = (*list(SCHEMAS[DISTRICTS])[1:], *list(SCHEMAS[INDICATORS])[1:])
 
 
+@cleans_up
 def profile_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build and save the full profile of each of the five datasets, and return its overview."""
     sections = _profiler(spark, source).profile_sections()

@@ -17,7 +17,7 @@ from hectoscope.functions.numeric import nan_to_null
 from hectoscope.plans.datasets import BEER, read_sales
 from hectoscope.plans.enrichment import Dimensions
 from hectoscope.plans.features import build_feature_table, customer_volumes, with_features
-from hectoscope.sources.scratch import fits_broadcast, materialize, output_folder
+from hectoscope.sources.scratch import cleans_up, fits_broadcast, materialize, output_folder
 from hectoscope.sources.staging import DELIVERIES, ROW_KEY, SALE_COLUMNS, Source, read_table
 from hectoscope.sources.tables import TableStore
 
@@ -121,13 +121,14 @@ def sales_upsert(spark: SparkSession, source: Source, output: str | None = None)
     table = SalesTable(spark, output_folder(spark, output, "sales_upsert"))
     table.start_from(read_sales(spark, source))
     deliveries = read_table(spark, source, DELIVERIES)
-    month = F.expr("trunc(date(emitido_en), 'month')")
-    for (first_day,) in sorted(deliveries.select(month).distinct().collect()):
-        start = F.lit(first_day)
+    months = deliveries.selectExpr("string(trunc(date(emitido_en), 'month'))").distinct()
+    for (first_day,) in sorted(months.collect()):
+        start = F.lit(first_day).cast("date")
         table.merge(_issued(deliveries, start, F.add_months(start, 1)))
     return table.read()
 
 
+@cleans_up
 def feature_table_refresh(
     spark: SparkSession,
     source: Source,

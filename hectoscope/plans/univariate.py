@@ -18,7 +18,7 @@ from hectoscope.plans.datasets import read_datasets
 from hectoscope.session import in_parallel
 from hectoscope.sources.commits import new_result
 from hectoscope.sources.reports import FORMAT_OPTIONS, Report, publish_report
-from hectoscope.sources.scratch import materialize
+from hectoscope.sources.scratch import cleans_up, materialize
 from hectoscope.sources.staging import DISTRICTS, INDICATORS, ROW_KEY, SALES, Source, read_table
 
 CHARTED_TABLES = (DISTRICTS, INDICATORS, SALES)
@@ -46,6 +46,7 @@ def outlier_rows(spark: SparkSession, source: Source, budget: int = OUTLIER_BUDG
     return numeric_profiler(spark, source).outlier_rows(budget)
 
 
+@cleans_up
 def univariate_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Save each dataset's description, outliers and chart figures, and return the description."""
     profiler = numeric_profiler(spark, source)
@@ -53,6 +54,7 @@ def univariate_report(spark: SparkSession, source: Source, output: str | None =
     return publish_report(spark, sections, output, "univariate_report").read("desc")
 
 
+@cleans_up
 def report_sink(
     spark: SparkSession,
     source: Source,

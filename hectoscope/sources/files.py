@@ -71,3 +71,9 @@ class NewFolder:
         """Remove the folder and whatever was written to it."""
         system, target = _resolve(self._spark, self.path)
         system.delete(target, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the Spark application's process ends."""
+        system, target = _resolve(self._spark, self.path)
+        system.mkdirs(target)
+        system.deleteOnExit(target)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ _FILLS_A_CORE = 4 * 2**20
 
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_until_exit: dict[str, NewFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,16 +64,36 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a :func:`scratch_scope`. What it returns must read only what it has saved."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a frame that reads it.
 
     Unlike a cache, the table survives lost executors, cuts the lineage, and has a known size.
-    Outside a :func:`scratch_scope` it stays, as a checkpoint would.
+    Outside a :func:`scratch_scope` it stays until the application ends.
     """
-    folder = _scope.get() or f"{shared_folder(df.sparkSession)}/scratch"
+    folder = _scope.get() or _application_scratch(df.sparkSession)
     return write_parquet(df, f"{folder}/{uuid.uuid4().hex}")
 
 
+def _application_scratch(spark: SparkSession) -> str:
+    parent = f"{shared_folder(spark)}/scratch"
+    with _lock:
+        if parent not in _until_exit:
+            _until_exit[parent] = NewFolder(spark, parent, "application")
+            _until_exit[parent].discard_at_exit()
+        return _until_exit[parent].path
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a path that is still free and return a frame that reads it back."""
     df.write.parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import inf
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,7 +16,7 @@ from hectoscope.plans import baselines
 from hectoscope.plans.baselines import LINEAR_FEATURES
 from hectoscope.plans.features import MONTHLY_LAGS, TARGET
 from hectoscope.sources.commits import current_folder
-from tests.support import assert_rows, months, run_sql
+from tests.support import assert_rows, beer_sales, months, run_sql, write_source
 
 
 def table(source, name):
@@ -124,6 +126,12 @@ def test_clusters_are_tight_settled_and_saved(spark, larger_sample, tmp_path):
     assert again.where(saved.nearest() != again.cluster).isEmpty()
 
 
+def test_equal_customers_share_a_cluster_even_if_clusters_stay_empty(spark, tmp_path):
+    sales = beer_sales((1, 202403, 2.0), (2, 202403, 2.0), (3, 202403, inf))
+    customers = baselines.customer_clusters(spark, write_source(tmp_path, venta_historica=sales))
+    assert_rows(customers.select("id_cliente", "cluster"), [(1, 0), (2, 0), (3, 1)])
+
+
 @pytest.mark.parametrize(
     "job",
     [baselines.growth_linear_model, baselines.customer_month_effects, baselines.customer_clusters],
