@@ -14,25 +14,20 @@ from hectoscope.sources.scratch import fits_task, materialize
 
 
 def running_totals(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    counts: Sequence[str] = ("n",),
-    totals: Sequence[str] = (),
+    df: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str] = ("n",)
 ) -> DataFrame:
     """Add ``<count>_before``, its sum over the group's earlier rows, and ``<count>_total``.
 
-    ``counts`` are columns that are never null or negative. The columns in ``totals`` may be
-    anything and only get the group's total. ``order`` is ascending and should tell a group's rows
-    apart, as the values of a frequency table do. Pass a stored table, so that its size is known.
+    ``counts`` are columns that are never null or negative. ``order`` is ascending and should tell a
+    group's rows apart, as the values of a frequency table do. Pass a stored table, so that its size
+    is known.
 
-    A window sorts each group in one task, so it is used only if the whole table is small. A larger
-    one is cut into ranges of about equal size. Each range sums its own rows and adds the total of
-    the ranges before it, so no task sees more than a range, however large a group is.
+    Unless the table is small, it is cut into ranges of about equal size. Each range sums its own
+    rows and adds the total of the ranges before it, so no task sees more than a range, however
+    large a group is.
     """
-    summed = [*counts, *totals]
     if fits_task(df):
-        return df.selectExpr("*", *_window_sums(by, order, counts, summed))
+        return window_totals(df, by, order, counts)
 
     ordering = list(map(quoted, [*by, *order]))
     ranged = df.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
@@ -42,14 +37,35 @@ def running_totals(
 
     part = [*by, "_range"]
     pieces = ranged.groupBy(*map(quoted, part)).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in summed),
+        *(F.expr(f"sum({name}) AS {name}") for name in counts),
         *(F.expr(f"min({name}_in_task) AS {name}_start") for name in counts),
     )
-    offsets = pieces.selectExpr("*", *_window_sums(by, ["_range"], counts, summed)).drop(*summed)
+    offsets = window_totals(pieces, by, ["_range"], counts).drop(*counts)
     return join_summary(ranged, offsets, part).selectExpr(
         *map(quoted, df.columns),
         *(f"{name}_before + {name}_in_task - {name}_start AS {name}_before" for name in counts),
-        *(f"{name}_total" for name in summed),
+        *(f"{name}_total" for name in counts),
+    )
+
+
+def window_totals(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    counts: Sequence[str],
+    totals: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`running_totals` for groups that are known to be small, each sorted in one task.
+
+    The columns in ``totals`` only get the group's total.
+    """
+    window = f"PARTITION BY {', '.join(map(quoted, by))} ORDER BY {', '.join(map(quoted, order))}"
+    earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return df.selectExpr(
+        "*",
+        *(f"nvl(sum({name}) OVER ({earlier}), 0) AS {name}_before" for name in counts),
+        *(f"sum({name}) OVER ({whole}) AS {name}_total" for name in [*counts, *totals]),
     )
 
 
@@ -85,17 +101,6 @@ def top_k(
     return df.withColumn(name, position).where(F.col(name) <= k)
 
 
-def _window_sums(
-    by: Sequence[str], order: Sequence[str], running: Sequence[str], whole: Sequence[str]
-) -> list[str]:
-    window = f"PARTITION BY {', '.join(map(quoted, by))} ORDER BY {', '.join(map(quoted, order))}"
-    up_to = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return [
-        *(f"nvl(sum({name}) OVER ({up_to} 1 PRECEDING), 0) AS {name}_before" for name in running),
-        *(f"sum({name}) OVER ({up_to} UNBOUNDED FOLLOWING) AS {name}_total" for name in whole),
-    ]
-
-
 def _sum_within_tasks(df: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Add ``<count>_in_task``, its sum over the task's earlier rows, without a window's shuffle."""
 

@@ -14,38 +14,46 @@ from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import quoted
 from hectoscope.functions.numeric import finite, is_finite
-from hectoscope.operators.joins import join_summary
-from hectoscope.operators.ranking import running_totals
-from hectoscope.sources.scratch import materialize
+from hectoscope.operators.joins import join_summary, lookup_join, null_safe_join
+from hectoscope.operators.ranking import running_totals, window_totals
+from hectoscope.sources.scratch import fits_task, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_AGGREGATES = (
-    "sum(w) AS count",
-    "sum(if(value IS NULL OR isnan(value), n, 0)) AS n_missing",
-    "sum(if(abs(value) = double('inf'), n, 0)) AS n_infinite",
-    "sum(if(x = 0, n, 0)) AS n_zeros",
-    "sum(if(x < 0, n, 0)) AS n_negative",
-    "min(x) AS min",
-    "max(x) AS max",
-    "max(mass_total) AS total",
-    "try_divide(sum(w * d * d), sum(w)) AS m2",
-    "try_divide(sum(w * d * d * d), sum(w)) AS m3",
-    "try_divide(sum(w * d * d * d * d), sum(w)) AS m4",
-)
-
-# Sample statistics from the central moments of k values, with the usual corrections for bias.
+# Each figure's aggregate function, which also merges partial results, and what it is applied to.
+# A row stands for w finite values x at the distance d from their group's mean.
+_FIGURES = {
+    "count": ("sum", "w"),
+    "n_missing": ("sum", "if(value IS NULL OR isnan(value), n, 0)"),
+    "n_infinite": ("sum", "if(abs(value) = double('inf'), n, 0)"),
+    "n_zeros": ("sum", "if(x = 0, n, 0)"),
+    "n_negative": ("sum", "if(x < 0, n, 0)"),
+    "min": ("min", "x"),
+    "max": ("max", "x"),
+    "total": ("sum", "mass"),
+    "s2": ("sum", "w * d * d"),
+    "s3": ("sum", "w * d * d * d"),
+    "s4": ("sum", "w * d * d * d * d"),
+}
+_DISTANCE = "x - try_divide(mass_total, w_total) AS d"
+
+# Sample statistics of k values, with the usual corrections for bias.
 _STATISTICS = (
     "if(min = max, min, try_divide(total, k)) AS mean",
-    "CASE WHEN k < 2 THEN null WHEN min = max THEN 0D ELSE m2 * k / (k - 1) END AS variance",
-    "CASE WHEN k < 2 THEN null WHEN min = max THEN 0D ELSE sqrt(m2 * k / (k - 1)) END AS std",
+    "CASE WHEN k < 2 THEN null WHEN min = max THEN 0D ELSE s2 / (k - 1) END AS variance",
+    "sqrt(variance) AS std",
     """CASE WHEN k < 3 THEN null WHEN min = max THEN 0D
-       ELSE try_divide(m3, pow(m2, 1.5)) * sqrt(k * (k - 1)) / (k - 2) END AS skew""",
+       ELSE try_divide(s3 / k, pow(s2 / k, 1.5)) * sqrt(k * (k - 1)) / (k - 2) END AS skew""",
     """CASE WHEN k < 4 THEN null WHEN min = max THEN 0D
-       ELSE ((k + 1) * (try_divide(m4, m2 * m2) - 3) + 6) * (k - 1) / ((k - 2) * (k - 3))
+       ELSE ((k + 1) * (try_divide(k * s4, s2 * s2) - 3) + 6) * (k - 1) / ((k - 2) * (k - 3))
        END AS kurtosis""",
 )
 
+# A number that never falls as x grows. It steps at every 4,096th of the group's range, which parts
+# close values such as ids, and at every 0.3% of x, which parts the bulk beside a long tail.
+_BUCKET = """nvl(floor(try_divide(x / 2 - low / 2, high / 2 - low / 2) * 4096), 0)
+             + if(x = 0, 0, signum(x) * floor(256 * (1075 + log2(abs(x))))) AS bucket"""
+
 
 def frequency_table(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """The stored frequency table of one column's finite values within each group."""
@@ -69,27 +77,18 @@ def quantile(position: str, value: str, before: str, weight: str) -> Column:
 def summarize(
     values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """One row per group of a frequency table, describing its finite values.
+    """One row per group of a stored frequency table, describing its finite values.
 
     The columns are ``count``, ``n_missing``, ``n_infinite``, ``n_zeros``, ``n_negative``, ``min``,
     ``max``, ``total``, ``mean``, ``variance``, ``std``, ``skew``, ``kurtosis`` (in excess of the
     normal), and one for each of ``quantiles``. A figure that needs more values than the group has
     is null. Moments are taken around the mean, so large ids lose no precision.
     """
-    weighted = values.withColumn("x", finite("value")).selectExpr(
-        *map(quoted, by), "value", "n", "if(x IS NULL, 0L, n) AS w", "x * n AS mass"
-    )
-    ranked = running_totals(weighted, by, ["value"], ["w"], totals=["mass"])
-    ranked = ranked.selectExpr(
-        "*", "if(w > 0, value, null) AS x", "x - try_divide(mass_total, w_total) AS d"
-    )
-    cuts = (
-        quantile(f"{p!r}D * (w_total - 1)", "x", "w_before", "w").alias(name)
-        for name, p in quantiles.items()
-    )
-    moments = ranked.groupBy(*map(quoted, by)).agg(*map(F.expr, _AGGREGATES), *cuts)
-    described = moments.selectExpr("*", "double(count) AS k").selectExpr("*", *_STATISTICS)
-    return described.drop("k", "m2", "m3", "m4")
+    rows = values.select(*map(quoted, by), "value", "n", finite("value").alias("x"))
+    rows = rows.selectExpr("*", "if(x IS NULL, 0L, n) AS w", "x * n AS mass")
+    figures = (_by_sorting if fits_task(values) else _by_selection)(rows, by, quantiles)
+    described = figures.selectExpr("*", "double(count) AS k").selectExpr("*", *_STATISTICS)
+    return described.drop("k", "s2", "s3", "s4")
 
 
 def modes(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -103,3 +102,49 @@ def median_deviations(values: DataFrame, summary: DataFrame, by: Sequence[str])
     centred = join_summary(values, summary.select(*keys, "median"), by)
     distances = materialize(centred.selectExpr(*keys, "abs(value - median) AS value", "n"))
     return summarize(distances, by, {"mad": 0.5}).select(*keys, "mad")
+
+
+def _aggregates() -> list[Column]:
+    return [F.expr(f"{function}({term}) AS {name}") for name, (function, term) in _FIGURES.items()]
+
+
+def _by_sorting(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """For a small table: sort each group, and take all its figures in the same stage."""
+    ranked = window_totals(rows, by, ["x"], ["w"], totals=["mass"]).selectExpr("*", _DISTANCE)
+    cuts = (
+        quantile(f"{p!r}D * (w_total - 1)", "x", "w_before", "w").alias(name)
+        for name, p in quantiles.items()
+    )
+    return ranked.groupBy(*map(quoted, by)).agg(*_aggregates(), *cuts)
+
+
+def _by_selection(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """For a large table: count narrow buckets, and sort only those in which a quantile falls."""
+    keys, part = list(map(quoted, by)), [*by, "bucket"]
+    spans = rows.groupBy(*keys).agg(
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
+        F.sum("w").alias("w_total"),
+        F.sum("mass").alias("mass_total"),
+    )
+    bucketed = lookup_join(rows, materialize(spans), by, "inner")
+    bucketed = bucketed.selectExpr("*", _DISTANCE, _BUCKET)
+    buckets = materialize(bucketed.groupBy(*keys, "bucket").agg(*_aggregates()))
+
+    positions = {name: f"{p!r}D * (count_total - 1)" for name, p in quantiles.items()}
+    holds_one = " OR ".join(
+        f"count_before <= ceil({position}) AND floor({position}) < count_before + count"
+        for position in positions.values()
+    )
+    wanted = running_totals(buckets.select(*keys, "bucket", "count"), by, ["bucket"], ["count"])
+    candidates = join_summary(bucketed, wanted.where(holds_one), part)
+    candidates = candidates.select(*keys, "bucket", "x", "w", "count_before", "count_total")
+    ranked = running_totals(materialize(candidates), part, ["x"], ["w"])
+    cuts = (
+        quantile(position, "x", "count_before + w_before", "w").alias(name)
+        for name, position in positions.items()
+    )
+
+    merged = (F.expr(f"{function}({name}) AS {name}") for name, (function, _) in _FIGURES.items())
+    moments = buckets.groupBy(*keys).agg(*merged)
+    return null_safe_join(moments, ranked.groupBy(*keys).agg(*cuts), by, "left")

@@ -89,7 +89,7 @@ def peer_volume_gap(spark: SparkSession, source: Source, year: int = DEFAULT_YEA
     placed = customer_attributes(spark, source, *group).dropna()
     buyers = materialize(buyers.join(placed, "id_cliente"))
     volumes = buyers.groupBy(*group, F.col("volumen").alias("value")).agg(F.count("*").alias("n"))
-    peers = summarize(volumes, group, {"peer_p75": 0.75})
+    peers = summarize(materialize(volumes), group, {"peer_p75": 0.75})
     peers = peers.selectExpr(*group, "count + n_infinite AS n_peers", "peer_p75")
     return join_summary(buyers, peers, group).selectExpr(
         "id_cliente",

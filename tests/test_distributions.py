@@ -86,11 +86,13 @@ def test_summaries_equal_those_of_pandas(spark, any_size):
     )
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.floats(-1e6, 1e6, width=32), min_size=1), min_size=8, max_size=8))
-def test_quartiles_of_any_values_equal_those_of_numpy(spark, samples):
+@pytest.mark.parametrize("sort_limit", ["4m", "0"], ids=["by sorting", "by selection"])
+@hypothesis_settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(samples=st.lists(st.lists(st.floats(-1e6, 1e6, width=32), min_size=1), min_size=12))
+def test_quartiles_of_any_values_equal_those_of_numpy(spark, samples, sort_limit):
     groups = {str(i): xs for i, xs in enumerate(samples)}
-    summary = summarize(values_of(spark, groups), G).select("g", "q1", "median", "q3")
+    with settings(spark, {"spark.hectoscope.maxSortBytes": sort_limit}):
+        summary = summarize(values_of(spark, groups), G).select("g", "q1", "median", "q3")
     assert_rows(summary, [(g, *np.percentile(xs, [25, 50, 75])) for g, xs in groups.items()])
 
 
