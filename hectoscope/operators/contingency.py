@@ -6,11 +6,11 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import quoted
-from hectoscope.functions.numeric import equal_width_bin, finite
+from hectoscope.functions.numeric import finite
 from hectoscope.operators.pairs import ColumnPairs, Pair, reduce_chunks, shared_rows, unpack
 
 GRID_BINS = 10
@@ -62,33 +62,33 @@ def associations(
     A pair uses the rows in which both have a level; V is null if either has fewer than two there.
     """
     chosen = ColumnPairs((a, b) for a in categorical for b in [*categorical, *ranges] if a != b)
-    indexes, inputs, levels = chosen.indexes, [], []
-    for i, name in enumerate(chosen.names):
-        if name in ranges:
-            low, high = (F.lit(end).cast("double") for end in ranges[name])
-            inputs += [finite(name).alias(f"x{i}"), low.alias(f"lo{i}"), high.alias(f"hi{i}")]
-            levels.append(equal_width_bin(f"x{i}", f"lo{i}", f"hi{i}", bins).alias(f"c{i}"))
-        else:
-            # A category only needs a name, and 64 bits tell a hundred of them apart.
-            inputs.append(F.expr(f"{quoted(name)} AS x{i}"))
-            levels.append(F.expr(f"if(x{i} IS NULL, null, xxhash64(x{i})) AS c{i}"))
+    indexes, spans = chosen.indexes, [ranges.get(name) for name in chosen.names]
+
+    def as_number(name: str) -> Column:
+        # A category only needs a name, and 64 bits tell a hundred of them apart.
+        hashed = F.expr(f"if({quoted(name)} IS NULL, null, xxhash64({quoted(name)}))")
+        return (finite(name) if name in ranges else hashed).alias(f"c{chosen.names.index(name)}")
 
     def cells(chunk: pa.Table) -> Iterator[tuple]:
-        encoded = [column.combine_chunks().dictionary_encode() for column in chunk.columns]
-        names = [column.dictionary.to_pylist() for column in encoded]
-        codes, present = unpack([column.indices for column in encoded])
+        values, present = unpack(chunk.columns)
+        levels, codes = zip(
+            *(
+                (range(bins), _bins(x, *span, bins)) if span else np.unique(x, return_inverse=True)
+                for x, span in zip(values, spans)
+            )
+        )
         for pair, a, b, rows in shared_rows(present, indexes):
             for x, y, n in _cross_counts(codes[a][rows], codes[b][rows]):
-                yield pair, names[a][x], names[b][y], n
+                yield pair, levels[a][x], levels[b][y], n
 
-    observed = _added_up(reduce_chunks(df.select(*inputs).select(*levels), cells, _CELL))
+    observed = _added_up(reduce_chunks(df.select(*map(as_number, chosen.names)), cells, _CELL))
     return chosen.complete(_cramers_v(observed), ["n", "levels_a", "levels_b"])
 
 
 def _bins(values: np.ndarray, low: float, high: float, bins: int) -> np.ndarray:
     if low == high:
         return np.full(values.size, bins // 2)
-    return np.fmin(bins - 1, (values - low) * bins / (high - low)).astype(np.int64)
+    return np.fmin(bins - 1, (values - low) * bins / (high - low)).clip(0).astype(np.int64)
 
 
 def _cross_counts(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[int, int, int]]:

@@ -22,6 +22,7 @@ from hectoscope.functions.columns import (
 from hectoscope.functions.frames import Datasets, literal_rows, session_of, stacked, union_all
 from hectoscope.functions.numeric import finite
 from hectoscope.operators.ranking import top_k
+from hectoscope.sources.scratch import fits_task
 
 COLUMN_KEY = ("dataset", "col")
 
@@ -101,7 +102,8 @@ def top_values(counts: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
     Ties go to the smaller value. ``share`` is taken of all the dataset's rows.
     """
     kinds = "if(value_text IS NULL, array('common', 'smallest', 'largest'), array('common'))"
-    listed = counts.where(_PRESENT).selectExpr(
+    values = counts.where(_PRESENT)
+    listed = (values if fits_task(values) else _contenders(values, k)).selectExpr(
         *COLUMN_KEY, *_SLOTS, "n", f"explode({kinds}) AS kind"
     )
     order = [
@@ -118,6 +120,27 @@ def top_values(counts: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _contenders(values: DataFrame, k: int) -> DataFrame:
+    """Leave out values that cannot make any top-``k`` list, so that few have to be sorted.
+
+    The values are dealt into ``k`` lanes. One that is worse than the best of every lane has ``k``
+    ahead of it. One that occurs once can only be common if it is also among the smallest.
+    """
+    numbers = values.selectExpr("*", f"{_NUMBER} AS number")
+    lanes = numbers.groupBy(*COLUMN_KEY, F.pmod(F.xxhash64(*_SLOTS), k)).agg(
+        F.max("n").alias("often"), F.min("number").alias("small"), F.max("number").alias("large")
+    )
+    bars = lanes.groupBy(*COLUMN_KEY).agg(
+        F.expr(f"count(*) < {k} AS few"),
+        F.expr("greatest(min(often), 2) AS often"),
+        F.max("small").alias("small"),
+        F.min("large").alias("large"),
+    )
+    # One row per column.
+    judged = numbers.join(F.broadcast(bars), list(COLUMN_KEY))
+    return judged.where("few OR n >= often OR number <= small OR number >= large")
+
+
 def _by_slot(df: DataFrame) -> dict[str, list[str]]:
     numeric = numeric_columns(df)
     return {

@@ -2,23 +2,21 @@
 
 The ranks differ from partner to partner, since each is missing in other rows. Ranking once per pair
 would sort the table hundreds of times. Instead the rows are cut into blocks, each block lists its
-distinct values with a count for every partner, and the ranks are worked out on those lists and sent
-back to the blocks. A value that fills a third of the table comes once per block.
+distinct values with a count for every partner, and the ranks are worked out on those listings and
+sent back to the blocks. A value that fills a third of the table comes once per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hectoscope.functions.frames import union_all
 from hectoscope.operators.joins import lookup_join
 from hectoscope.operators.pairs import unpack
-from hectoscope.operators.ranking import running_totals
 from hectoscope.settings import parse_bytes, setting
 from hectoscope.sources.scratch import materialize, spread
 
@@ -26,8 +24,9 @@ from hectoscope.sources.scratch import materialize, spread
 MAX_BLOCK_ROWS = 2**16
 MAX_BLOCK_RANKS = 2**24
 
-# A distinct value of the column ``id`` in a block, with one figure for each partner of the column.
-_LISTING = "block bigint, id bigint, key bigint, figures array<double>"
+# A distinct value of the column ``id`` in a block. ``figures`` packs one double for each partner of
+# the column, at first a count and later a rank; Spark moves bytes far faster than an array.
+_LISTING = "block bigint, id bigint, key bigint, figures binary"
 
 
 def blocks_and_ranks(
@@ -46,90 +45,109 @@ def blocks_and_ranks(
     counts = blocks.groupBy("block").applyInArrow(lambda b: _count_values(b, partners), _LISTING)
 
     limit = parse_bytes(setting(table.sparkSession, "maxArrowGroupBytes"))
-
-    def fits(column: int, n_values: int) -> bool:
-        return n_values * 8 * (len(partners[column]) + 4) <= limit
-
-    n_rows = rows.count()
-    if all(fits(column, n_rows) for column in range(len(partners))):
-        return blocks, _rank_in_tasks(counts)
-
-    counts = materialize(counts)
-    large = [column for column, n in counts.groupBy("id").count().collect() if not fits(column, n)]
-    ranks = [_rank_in_tasks(counts.where(~F.col("id").isin(large)))]
-    for width in {len(partners[column]) for column in large}:
-        alike = [column for column in large if len(partners[column]) == width]
-        ranks.append(_rank_in_ranges(counts.where(F.col("id").isin(alike)), width))
-    return blocks, union_all(ranks)
+    value_bytes = [8 * (len(others) + 4) for others in partners]
+    if rows.count() * max(value_bytes) > limit:
+        counts = materialize(counts)
+        sizes = [n * value_bytes[column] for column, n in counts.groupBy("id").count().collect()]
+        if max(sizes, default=0) > limit:
+            # Ranges come from a sample and are only roughly equal, so they aim at half the limit.
+            return blocks, _rank_ranges(counts, n_ranges=1 + 2 * sum(sizes) // limit)
+    return blocks, _rank_columns(spread(counts, "id"))
 
 
 class BlockRanks:
     """Inside a task, the ranks of one block's values."""
 
     def __init__(self, values: Sequence[np.ndarray], listing: pa.Table):
-        figures = listing["figures"].combine_chunks()
-        ids, keys = listing["id"].to_numpy(), listing["key"].to_numpy()
-        self._ranks, offsets = figures.values.to_numpy(), figures.offsets.to_numpy()
-        self._starts = {}
-        for i in np.unique(ids):
-            own = np.flatnonzero(ids == i)
-            own = own[np.argsort(keys[own])]
-            found = np.searchsorted(keys[own], _sort_keys(values[i]))
-            self._starts[i] = offsets[own].take(found, mode="clip")
+        self._ranks, self._places = {}, {}
+        for column, own in _by_column(listing):
+            bases = _matrix(own["base"]) if "base" in own.column_names else 0
+            self._ranks[column] = (_matrix(own["figures"]) + bases).T.copy()
+            self._places[column] = np.searchsorted(own["key"].to_numpy(), _keys(values[column]))
 
     def of(self, column: int, partner_slot: int, rows: np.ndarray) -> np.ndarray:
         """The ranks in ``rows`` of a column against the partner at that place in its list."""
-        return self._ranks[self._starts[column][rows] + partner_slot]
-
-
-def _sort_keys(values: np.ndarray) -> np.ndarray:
-    """Integers in the order of the values, so that one key column serves both numeric types."""
-    if values.dtype == np.int64:
-        return values
-    magnitude = np.abs(values).view(np.int64)
-    return np.where(values < 0, -magnitude, magnitude)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel().astype(np.float64, copy=False))
+        return self._ranks[column][partner_slot][self._places[column][rows]]
 
 
 def _count_values(block: pa.Table, partners: Sequence[Sequence[int]]) -> pa.Table:
     values, present = unpack(block.drop_columns("block").columns)
     listings = []
     for i, others in enumerate(partners):
-        keys, which = np.unique(_sort_keys(values[i][present[i]]), return_inverse=True)
-        counts = np.bincount(which)
+        keys, which = np.unique(_keys(values[i][present[i]]), return_inverse=True)
         # Counting the rows that a partner lacks is cheaper, as they are usually few.
         lacking = [np.bincount(which[~present[j][present[i]]], minlength=len(keys)) for j in others]
-        shared = _as_lists((counts - np.array(lacking)).T)
+        shared = (np.bincount(which) - np.array(lacking)).T
         ids = {"block": block["block"][: len(keys)], "id": np.full(len(keys), i)}
-        listings.append(pa.table({**ids, "key": keys, "figures": shared}))
+        listings.append(pa.table({**ids, "key": keys, "figures": _packed(shared)}))
     return pa.concat_tables(listings)
 
 
-def _rank_in_tasks(counts: DataFrame) -> DataFrame:
-    """Turn counts into ranks for columns whose listings are known to fit in a task."""
+def _rank_columns(counts: DataFrame) -> DataFrame:
+    """Turn counts into ranks where each column's listing is known to fit in a task."""
 
     def rank(listing: pa.Table) -> pa.Table:
-        listing = listing.sort_by("key")
-        keys, figures = listing["key"].to_numpy(), listing["figures"].combine_chunks()
-        _, starts, copies = np.unique(keys, return_index=True, return_counts=True)
-        totals = np.add.reduceat(figures.flatten().to_numpy().reshape(len(keys), -1), starts)
-        ranks = totals.cumsum(axis=0) - (totals + totals.sum(axis=0)) / 2
-        return listing.set_column(3, "figures", _as_lists(ranks.repeat(copies, axis=0)))
-
-    return spread(counts, "id").groupBy("id").applyInArrow(rank, _LISTING)
-
-
-def _rank_in_ranges(counts: DataFrame, width: int) -> DataFrame:
-    """Turn counts into ranks with no limit on a column's distinct values or on the blocks."""
-    weights = [f"w{slot}" for slot in range(width)]
-    sums = (F.expr(f"sum(figures[{slot}]) AS {w}") for slot, w in enumerate(weights))
-    by_value = materialize(counts.groupBy("id", "key").agg(*sums))
-    centred = (f"{w}_before + ({w} - {w}_total) / 2 AS {w}" for w in weights)
-    ranks = running_totals(by_value, ["id"], ["key"], weights).selectExpr("id", "key", *centred)
-    return lookup_join(counts.drop("figures"), ranks, ["id", "key"], "inner").select(
-        "block", "id", "key", F.array(*weights).alias("figures")
-    )
+        return _ranked(listing.sort_by("key"))
+
+    return counts.groupBy("id").applyInArrow(rank, _LISTING)
+
+
+def _rank_ranges(counts: DataFrame, n_ranges: int) -> DataFrame:
+    """Turn counts into ranks with no limit on a column's distinct values or on the blocks.
+
+    The listings are cut into ranges. A range's first and last value may go on in its neighbours, so
+    a column has up to three lumps there: those two, and all values between. A value's centred rank
+    is its rank within its lump plus, as ``base``, the lump's rank among the column's lumps.
+    """
+
+    def rank_lumps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches, first_lump = list(batches), 3 * TaskContext.get().partitionId()
+        for _, own in _by_column(pa.Table.from_batches(batches)) if batches else ():
+            keys = own["key"].to_numpy()
+            numbers = first_lump + (keys > keys[0]) * (1 + (keys == keys[-1]))
+            for number in np.unique(numbers):
+                lump = own.append_column("lump", [numbers]).filter(numbers == number)
+                total = _packed(_matrix(lump["figures"]).sum(axis=0, keepdims=True))
+                whole = lump[:1].set_column(0, "block", [[-1]]).set_column(3, "figures", total)
+                yield from pa.concat_tables([whole, _ranked(lump)]).to_batches()
+
+    ranges = counts.repartitionByRange(n_ranges, "id", "key", "block")
+    local = materialize(ranges.mapInArrow(rank_lumps, f"{_LISTING}, lump bigint"))
+    lumps = local.where("block < 0").selectExpr("lump AS block", "id", "key", "figures")
+    bases = materialize(_rank_columns(lumps).selectExpr("id", "block AS lump", "figures AS base"))
+    return lookup_join(local.where("block >= 0"), bases, ["id", "lump"], "inner")
+
+
+def _ranked(listing: pa.Table) -> pa.Table:
+    """One column's counts, sorted by key, replaced by their centred mean ranks."""
+    _, starts, copies = np.unique(listing["key"].to_numpy(), return_index=True, return_counts=True)
+    totals = np.add.reduceat(_matrix(listing["figures"]), starts)
+    ranks = totals.cumsum(axis=0) - (totals + totals.sum(axis=0)) / 2
+    return listing.set_column(3, "figures", _packed(ranks.repeat(copies, axis=0)))
+
+
+def _by_column(listing: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    listing = listing.take(np.lexsort((listing["key"].to_numpy(), listing["id"].to_numpy())))
+    runs = np.unique(listing["id"].to_numpy(), return_index=True, return_counts=True)
+    return ((column, listing.slice(start, length)) for column, start, length in zip(*runs))
+
+
+def _keys(values: np.ndarray) -> np.ndarray:
+    """Integers in the order of the values, so that one key column serves both numeric types."""
+    if values.dtype == np.int64:
+        return values
+    magnitude = np.abs(values).view(np.int64)
+    return np.where(values < 0, -magnitude, magnitude)
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    data = pa.py_buffer(matrix.astype(np.float64, copy=False).tobytes())
+    rows = pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, data])
+    return rows.cast(pa.binary())
+
+
+def _matrix(packed: pa.ChunkedArray) -> np.ndarray:
+    width = len(packed[0].as_py())
+    rows = packed.combine_chunks().cast(pa.binary(width))
+    data = rows.buffers()[1].slice(rows.offset * width, len(rows) * width)
+    return np.frombuffer(data, np.float64).reshape(len(rows), -1)

@@ -11,8 +11,8 @@ PREFIX = "spark.hectoscope."
 DEFAULTS = {
     # Largest stored table whose groups may each be sorted by a single task.
     "maxSortBytes": "4m",
-    # Most memory that one group may take in a Python task.
-    "maxArrowGroupBytes": "128m",
+    # Largest group that is handed to Python in one piece; working on it takes a few times as much.
+    "maxArrowGroupBytes": "64m",
     # Rows of one join key beyond which the key is spread over several tasks.
     "maxRowsPerKey": "250000",
     # Independent Spark actions that a report runs at the same time.

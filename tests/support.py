@@ -27,7 +27,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.hectoscope.maxSortBytes": "0",
-    "spark.hectoscope.maxArrowGroupBytes": "0",
+    "spark.hectoscope.maxArrowGroupBytes": "16k",
     "spark.hectoscope.maxRowsPerKey": "100",
 }
 

@@ -152,7 +152,8 @@ def test_trimming_equals_a_plain_loop(spark, any_size):
             kept, passes = kept[inside], passes + 1
         wanted.append((g, len(xs), len(kept), passes, kept.min(), kept.max(), kept.mean()))
     assert max(row[3] for row in wanted) > 1
-    assert_rows(trim_outliers(values_of(spark, groups), G), wanted)
+    with settings(spark, {"spark.hectoscope.maxArrowGroupBytes": "1k"}):
+        assert_rows(trim_outliers(values_of(spark, groups), G), wanted)
 
 
 def test_histograms_keep_empty_bins_and_widen_a_constant(spark):

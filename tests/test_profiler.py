@@ -68,6 +68,13 @@ def test_a_grid_spans_only_the_rows_of_its_pair(spark):
     assert_rows(interactions(df, [("x", "y")]), [("x", "y", 0, 5, 1), ("x", "y", 9, 5, 1)])
 
 
+def test_top_values_of_a_column_whose_values_are_nearly_all_distinct(spark, any_size):
+    df = spark.range(500).selectExpr("if(id >= 498, 400, id) AS x")
+    lists = Profiler({"d": df}).frequencies().select("kind", "rank", "value_integer")
+    wanted = {"common": [400, *range(9)], "smallest": range(10), "largest": range(497, 487, -1)}
+    assert_rows(lists, [(kind, *top) for kind, xs in wanted.items() for top in enumerate(xs, 1)])
+
+
 def test_repeated_keys_count_surplus_rows_and_equate_nulls(spark):
     rows = [(1, None, nan), (1, None, None), (1, None, None)]
     rows += [(1, 2, 1.0), (3, 3, 1.0), (3, 3, None)]
