@@ -22,7 +22,7 @@ from hectoscope.functions.columns import (
 from hectoscope.functions.frames import Datasets, literal_rows, session_of, stacked, union_all
 from hectoscope.functions.numeric import finite
 from hectoscope.operators.ranking import top_k
-from hectoscope.sources.scratch import fits_task
+from hectoscope.sizing import fits_task
 
 COLUMN_KEY = ("dataset", "col")
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import quoted
 from hectoscope.settings import setting
-from hectoscope.sources.scratch import fits_broadcast, materialize
+from hectoscope.sizing import fits_broadcast
+from hectoscope.sources.scratch import materialize
 
 # The sample only decides how widely each key is spread. Every row is joined either way.
 KEY_SAMPLE_FRACTION = 0.01

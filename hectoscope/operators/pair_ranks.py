@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from hectoscope.operators.joins import lookup_join
 from hectoscope.operators.pairs import unpack
 from hectoscope.settings import parse_bytes, setting
-from hectoscope.sources.scratch import materialize, spread
+from hectoscope.sizing import spread
+from hectoscope.sources.scratch import materialize
 
 # A block has at most this many rows, and fewer if its ranks could exceed this many numbers.
 MAX_BLOCK_ROWS = 2**16

@@ -22,6 +22,7 @@ from hectoscope.operators.frequencies import (
     top_values,
     value_counts,
 )
+from hectoscope.operators.joins import measured
 from hectoscope.operators.pairs import numeric_pairs
 from hectoscope.operators.summary import QUARTILES, median_deviations, summarize
 from hectoscope.session import in_parallel
@@ -106,6 +107,7 @@ class Profiler:
         Rows are labelled and ordered by the row key, or by their first column if there is none.
         """
         fences = {name: {} for name in self.datasets}
+        # The summary has one row per column.
         for row in outliers.with_fences(self._summary()).collect():
             fences[row.dataset][row.col] = (row.lower, row.upper)
 
@@ -262,9 +264,6 @@ class Profiler:
     def _values(self) -> DataFrame:
         return numeric_values(self._counts())
 
-    def _totals(self) -> DataFrame:
-        return column_totals(self._counts())
-
     def _duplicates(self) -> DataFrame:
         surplus = "coalesce(sum(n - 1), 0) AS duplicate_rows"
         return self._each(lambda name: self._repeated(name).selectExpr(surplus))
@@ -273,6 +272,10 @@ class Profiler:
     def _counts(self) -> DataFrame:
         return materialize(value_counts(self.datasets))
 
+    @_shared
+    def _totals(self) -> DataFrame:
+        return measured(column_totals(self._counts()))
+
     @_shared
     def _summary(self) -> DataFrame:
         return materialize(summarize(self._values(), COLUMN_KEY, QUANTILES))

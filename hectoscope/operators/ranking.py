@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import ddl, quoted
 from hectoscope.operators.joins import join_summary, lookup_join, measured
-from hectoscope.sources.scratch import fits_task, materialize
+from hectoscope.sizing import fits_task
+from hectoscope.sources.scratch import materialize
 
 
 def running_totals(

@@ -16,7 +16,8 @@ from hectoscope.functions.columns import quoted
 from hectoscope.functions.numeric import finite, is_finite
 from hectoscope.operators.joins import join_summary, lookup_join, null_safe_join
 from hectoscope.operators.ranking import running_totals, window_totals
-from hectoscope.sources.scratch import fits_task, materialize
+from hectoscope.sizing import fits_task
+from hectoscope.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

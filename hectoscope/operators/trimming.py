@@ -20,7 +20,8 @@ from hectoscope.operators.outliers import FENCE_WIDTH, with_fences
 from hectoscope.operators.ranking import running_totals
 from hectoscope.operators.summary import quantile
 from hectoscope.settings import parse_bytes, setting
-from hectoscope.sources.scratch import fits_task, materialize
+from hectoscope.sizing import fits_task
+from hectoscope.sources.scratch import materialize
 
 _RESULT = {
     "n_start": "bigint",

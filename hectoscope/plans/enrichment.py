@@ -12,7 +12,8 @@ from hectoscope.functions.numeric import nan_to_null, net_sum
 from hectoscope.operators.joins import lookup_join
 from hectoscope.operators.panel import Panel
 from hectoscope.plans.datasets import BEER, CATEGORIES, NON_ALCOHOLIC, read_sales
-from hectoscope.sources.scratch import materialize, stored_bytes
+from hectoscope.sizing import stored_bytes
+from hectoscope.sources.scratch import materialize
 from hectoscope.sources.staging import (
     CUSTOMERS,
     DISTRICTS,

@@ -18,8 +18,9 @@ from hectoscope.operators.quality import key_repeats
 from hectoscope.plans.datasets import BEER, NON_ALCOHOLIC, read_sales
 from hectoscope.plans.enrichment import Dimensions
 from hectoscope.session import in_parallel
+from hectoscope.sizing import spread
 from hectoscope.sources.commits import new_result
-from hectoscope.sources.scratch import materialize, spread, write_parquet
+from hectoscope.sources.scratch import materialize, write_parquet
 from hectoscope.sources.staging import Source
 
 logger = logging.getLogger(__name__)

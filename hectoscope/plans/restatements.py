@@ -17,7 +17,8 @@ from hectoscope.functions.numeric import nan_to_null
 from hectoscope.plans.datasets import BEER, read_sales
 from hectoscope.plans.enrichment import Dimensions
 from hectoscope.plans.features import build_feature_table, customer_volumes, with_features
-from hectoscope.sources.scratch import cleans_up, fits_broadcast, materialize, output_folder
+from hectoscope.sizing import fits_broadcast
+from hectoscope.sources.scratch import cleans_up, materialize, output_folder
 from hectoscope.sources.staging import DELIVERIES, ROW_KEY, SALE_COLUMNS, Source, read_table
 from hectoscope.sources.tables import TableStore
 
@@ -78,7 +79,8 @@ class SalesTable:
 class FeatureStore:
     """A stored feature table, with the delivered versions that it has taken in.
 
-    The history stays where it is. A refresh rebuilds only the customers that a batch touches.
+    The history stays where it is. A refresh rebuilds only the customers that a batch touches, so
+    the others keep the attributes that the dimensions had when they were last built.
     """
 
     def __init__(self, history: DataFrame, dimensions: Dimensions, folder: str):
@@ -102,19 +104,21 @@ class FeatureStore:
             moved = replaced.unionByName(arrived.drop(VERSION))
             touched = moved.where(f"id_categoria = {BEER}").select("id_cliente").dropna()
             touched = materialize(touched.distinct())
-            current = overlay(self._history, self._store.read("versions"))
-            if fits_broadcast(touched):
-                volumes = customer_volumes(current.join(F.broadcast(touched), "id_cliente", "semi"))
-            else:
-                # Summing first leaves a few rows per customer to shuffle, and so no hot key.
-                volumes = customer_volumes(current).join(touched, "id_cliente")
-            rebuilt = self._dimensions.attach_to_panel(with_features(volumes))
-            self._store.upsert("features", rebuilt, ["id_cliente"], cleared=touched)
+            self._store.upsert("features", self._rebuilt(touched), ["id_cliente"], cleared=touched)
 
     def read(self) -> DataFrame:
         """The feature table as of the last finished refresh."""
         return self._store.read("features")
 
+    def _rebuilt(self, customers: DataFrame) -> DataFrame:
+        history = self._history
+        if fits_broadcast(customers):
+            history = history.join(F.broadcast(customers), "id_cliente", "left_semi")
+        # Many customers are picked out after summing, when none of them can be a hot key.
+        volumes = customer_volumes(overlay(history, self._store.read("versions")))
+        volumes = volumes.join(customers, "id_cliente", "left_semi")
+        return self._dimensions.attach_to_panel(with_features(volumes))
+
 
 def sales_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge new, late and restated sales into the stored history, one month of issue at a time."""

@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and the size checks that they allow."""
+"""Intermediate tables in the cluster's shared folder."""
 
 from __future__ import annotations
 
@@ -12,17 +12,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hectoscope.functions.columns import quoted
-from hectoscope.settings import parse_bytes, setting
 from hectoscope.sources.files import NewFolder
 
-# Spark takes a table of unknown size to be exabytes large.
-_UNKNOWN_SIZE = 2**60
-
-# Bytes of costly input that justify a task, and bytes at which Spark starts one by itself.
-_WORTH_A_TASK = 64 * 2**10
-_FILLS_A_CORE = 4 * 2**20
-
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _until_exit: dict[str, NewFolder] = {}
@@ -98,41 +89,3 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a path that is still free and return a frame that reads it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size for ``df`` without running it.
-
-    That is the size in storage for a table. Filters and aggregates are assumed to keep every row
-    and joins to multiply them, so the figure errs upwards unless ``df`` explodes arrays.
-    """
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def stored_bytes(table: DataFrame) -> int | None:
-    """A table's size in storage, or ``None`` if Spark cannot tell, as for one in a database."""
-    size = estimated_bytes(table)
-    return size if size < _UNKNOWN_SIZE else None
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is known to be within the session's limit for sending to every executor."""
-    limit = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return estimated_bytes(df) <= parse_bytes(limit)
-
-
-def fits_task(df: DataFrame) -> bool:
-    """Whether all of ``df``, and so any group in it, is small enough for one task to sort."""
-    return estimated_bytes(df) <= parse_bytes(setting(df.sparkSession, "maxSortBytes"))
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a small table to several cores, by ``keys``, ahead of work that is costly per row.
-
-    Spark sizes tasks by bytes, so it would hand a few megabytes to a single one however long they
-    take. A large table fills the cluster anyway and is left as it is.
-    """
-    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    if size > cores * _FILLS_A_CORE:
-        return df
-    return df.repartition(min(cores, 2 + size // _WORTH_A_TASK), *map(quoted, keys))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hectoscope.functions.columns import ddl, quoted
 from hectoscope.functions.frames import literal_frame
+from hectoscope.sizing import estimated_bytes
 from hectoscope.sources import files
 from hectoscope.sources.commits import CommitLog
-from hectoscope.sources.scratch import estimated_bytes, shared_folder
+from hectoscope.sources.scratch import shared_folder
 from hectoscope.sources.staging import Source, read_table, table_path
 
 logger = logging.getLogger(__name__)

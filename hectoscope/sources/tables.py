@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hectoscope.settings import setting
+from hectoscope.sizing import estimated_bytes
 from hectoscope.sources import files
 from hectoscope.sources.commits import CommitLog
-from hectoscope.sources.scratch import estimated_bytes, write_parquet
+from hectoscope.sources.scratch import write_parquet
 
 # The size of the change sets, relative to the whole copy, from which a rewrite is worth its cost.
 REWRITE_SHARE = 0.2

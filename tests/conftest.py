@@ -25,6 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.maxMetadataStringLength": "2000",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
         },
