@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +28,9 @@ FOREST_SETTINGS = {
     "seed": 0,
 }
 
+# Labels are learned in steps that are a power of two, so that their sums are exact in any order.
+LABEL_STEPS = 2**10
+
 # A text input keeps this many of its most frequent levels, if they have enough rows to be trusted.
 MAX_LEVELS = 30
 MIN_LEVEL_ROWS = 30
@@ -76,31 +80,29 @@ class Forest:
     trees: RandomForestRegressionModel | None
 
     @classmethod
-    def fit(cls, train: DataFrame, names: Sequence[str], label: str) -> Forest:
-        """Learn inputs and trees from rows with a finite label. Pass a stored table."""
-        texts = [name for name in names if name in text_columns(train)]
-        numbers = [label, *(name for name in names if name not in texts)]
-        averages = train.select(*(F.avg(finite(name)).alias(name) for name in numbers))
-        means, *levels = in_parallel(
-            train.sparkSession,
-            [
-                averages.select(*(finite(name).alias(name) for name in numbers)).first,
-                *(partial(_level_means, train, name, label) for name in texts),
-            ],
-        )
-        inputs = [
-            Input(name, means[label] or 0.0, levels[texts.index(name)])
-            if name in texts
-            else Input(name, means[name] or 0.0)
-            for name in names
-        ]
-        if means[label] is None:
+    def fit(cls, train: DataFrame, keys: Sequence[str], names: Sequence[str], label: str) -> Forest:
+        """Learn the inputs ``names`` and the trees from a stored table with a finite label.
+
+        ``keys`` identify a row. The trees draw their samples by position, so the rows are first put
+        in an order of their own: the same rows give the same model on any cluster.
+        """
+        n_rows, inputs = _learn_inputs(train, names, label)
+        if n_rows == 0:
             return cls(inputs, None)
-        features = array_to_vector(_encoded(inputs)).alias("_features")
-        learner = RandomForestRegressor(featuresCol="_features", **FOREST_SETTINGS)
+        # Each task sends histograms of a fixed size, so tasks grow in both number and length.
+        keys, tasks = list(map(quoted, keys)), 1 + math.isqrt(n_rows) // 48
+        examples = (
+            train.repartition(tasks, *keys)
+            .sortWithinPartitions(*keys)
+            .select(
+                array_to_vector(_encoded(inputs)).alias("_features"),
+                (F.rint(column(label) * LABEL_STEPS) / LABEL_STEPS).alias("label"),
+            )
+        )
         # The learner reads its input three times before it caches a binned copy.
-        examples = train.select(features, column(label).alias("label")).persist()
+        examples.persist()
         try:
+            learner = RandomForestRegressor(featuresCol="_features", **FOREST_SETTINGS)
             return cls(inputs, learner.fit(examples))
         finally:
             examples.unpersist()
@@ -169,6 +171,18 @@ def _encoded(inputs: Sequence[Input]) -> Column:
     return F.array(*(x.encoded() for x in inputs))
 
 
+def _learn_inputs(train: DataFrame, names: Sequence[str], label: str) -> tuple[int, list[Input]]:
+    texts = [name for name in names if name in text_columns(train)]
+    numbers = [label, *(name for name in names if name not in texts)]
+    averages = train.select(F.count("*"), *(F.avg(finite(name)) for name in numbers))
+    passes = [averages.first, *(partial(_level_means, train, name, label) for name in texts)]
+    (n_rows, *means), *levels = in_parallel(train.sparkSession, passes)
+    typical = {name: x if x and math.isfinite(x) else 0.0 for name, x in zip(numbers, means)}
+    levels = dict(zip(texts, levels))
+    inputs = [Input(name, typical.get(name, typical[label]), levels.get(name)) for name in names]
+    return n_rows, inputs
+
+
 def _level_means(train: DataFrame, name: str, label: str) -> dict[str, float]:
     levels = train.groupBy(column(name).alias("level"))
     levels = levels.agg(F.count("*").alias("n"), F.avg(column(label)).alias("mean"))

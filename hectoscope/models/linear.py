@@ -31,13 +31,9 @@ class LinearModel:
         terms = (column(name) * weight for name, weight in self.coefficients.items())
         return sum(terms, F.lit(self.intercept))
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The model as a table with one row per term, which :meth:`from_frame` reads back."""
-        return model_table(spark, [self])
-
     @classmethod
     def from_frame(cls, terms: DataFrame) -> LinearModel:
-        """The model that :meth:`to_frame` wrote."""
+        """The model whose terms :func:`model_table` listed."""
         rows = terms.collect()
         weights = {row.term: row.coefficient for row in rows}
         return cls(weights.pop("intercept"), weights, rows[0].n_rows, rows[0].r2)

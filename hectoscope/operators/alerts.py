@@ -60,5 +60,5 @@ def _raised(figures: DataFrame, rules: Mapping[str, tuple[str, str]]) -> DataFra
         f"'{alert}', if({condition}, double({value}), null)"
         for alert, (condition, value) in rules.items()
     )
-    judged = figures.selectExpr("dataset", "col", f"stack({len(rules)}, {cases}) AS (alert, value)")
-    return judged.where("value IS NOT NULL")
+    tested = figures.selectExpr("dataset", "col", f"stack({len(rules)}, {cases}) AS (alert, value)")
+    return tested.where("value IS NOT NULL")

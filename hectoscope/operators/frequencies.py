@@ -137,8 +137,8 @@ def _contenders(values: DataFrame, k: int) -> DataFrame:
         F.min("large").alias("large"),
     )
     # One row per column.
-    judged = numbers.join(F.broadcast(bars), list(COLUMN_KEY))
-    return judged.where("few OR n >= often OR number <= small OR number >= large")
+    checked = numbers.join(F.broadcast(bars), list(COLUMN_KEY))
+    return checked.where("few OR n >= often OR number <= small OR number >= large")
 
 
 def _by_slot(df: DataFrame) -> dict[str, list[str]]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import NUMERIC_FAMILIES, charted_columns, numeric_columns
-from hectoscope.functions.frames import Datasets, literal_frame, session_of, stacked
+from hectoscope.functions.frames import Datasets, literal_frame, narrowed, session_of, stacked
 from hectoscope.operators import contingency, density, missing, outliers, quality, rows, text
 from hectoscope.operators.alerts import alerts
 from hectoscope.operators.correlation import correlations, linear_correlations
@@ -62,14 +62,18 @@ class Profiler:
         self.spark = session_of(datasets)
         self.datasets = {name: df.drop(row_key) if row_key else df for name, df in datasets.items()}
         self._keyed = dict(datasets)
-        self._row_keys = {
-            name: row_key if row_key in df.columns else None for name, df in datasets.items()
-        }
+        self._row_key = row_key
         self._focus = focus
         self._guard = threading.Lock()
         self._locks = defaultdict(threading.Lock)
         self._results = {}
 
+    def only_numeric(self) -> Profiler:
+        """A profiler that reads just the numeric columns, and labels rows as this one does."""
+        narrow = Profiler(self._keyed, self._row_key, self._focus)
+        narrow.datasets = narrowed(self.datasets, numeric_columns) or self.datasets
+        return narrow
+
     def dictionary(self) -> DataFrame:
         """Type, distinct values and percentage missing of every column."""
         return quality.dictionary(self._totals())
@@ -113,10 +117,10 @@ class Profiler:
 
         def sample(name: str, df: DataFrame) -> DataFrame:
             per_column = max(1, budget // max(1, len(fences[name])))
-            label = self._row_keys[name] or df.columns[0]
+            label = self._key_of(name) or df.columns[0]
             return outliers.first_outliers(df, label, fences[name], per_column)
 
-        return stacked({name: sample(name, df) for name, df in self._keyed.items()})
+        return stacked({name: sample(name, self._keyed[name]) for name in self.datasets})
 
     def histograms(self, extra: Sequence[str] = (), bins: int = density.BINS) -> DataFrame:
         """Histograms of the charted columns, and of those named in ``extra``."""
@@ -202,7 +206,7 @@ class Profiler:
 
     def notable_rows(self, dataset: str) -> DataFrame:
         """One dataset's first, last and most repeated rows."""
-        key = self._row_keys[dataset]
+        key = self._key_of(dataset)
         return rows.notable_rows(self._keyed[dataset], self._repeated(dataset), key)
 
     def alerts(self, correlate: Callable[[str], DataFrame] | None = None) -> DataFrame:
@@ -249,6 +253,9 @@ class Profiler:
             ("alerts", partial(self.alerts, self.correlations)),
         ]
 
+    def _key_of(self, dataset: str) -> str | None:
+        return self._row_key if self._row_key in self._keyed[dataset].columns else None
+
     def _each(self, build: Callable[[str], DataFrame], names: Sequence[str] = ()) -> DataFrame:
         names = list(names or self.datasets)
         results = in_parallel(self.spark, [partial(build, name) for name in names])
@@ -290,4 +297,4 @@ class Profiler:
 
     @_shared
     def _repeated(self, dataset: str) -> DataFrame:
-        return materialize(rows.repeated_rows(self._keyed[dataset], self._row_keys[dataset]))
+        return materialize(rows.repeated_rows(self._keyed[dataset], self._key_of(dataset)))

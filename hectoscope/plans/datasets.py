@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hectoscope.functions.frames import Datasets, stacked
 from hectoscope.functions.numeric import nan_to_null
+from hectoscope.operators.profiler import Profiler
 from hectoscope.operators.quality import fill_counts
 from hectoscope.session import in_parallel
 from hectoscope.sources.commits import new_result
@@ -24,6 +25,7 @@ from hectoscope.sources.staging import (
     SCHEMAS,
     Source,
     has_table,
+    read_as_stored,
     read_table,
     register_views,
     table_path,
@@ -37,6 +39,9 @@ CATEGORIES = {"cervezas": BEER, "analcoholicos": NON_ALCOHOLIC}
 # The staging table behind each dimension dataset.
 DIMENSIONS = {"clientes": CUSTOMERS, "barrios": DISTRICTS, "macro_vars": INDICATORS}
 
+# The names that the volume has in sales and in feature tables.
+VOLUME_COLUMNS = ("liq_um", "volumen")
+
 FAMILY_RANGE_STATEMENT = """
     SELECT row_id, tipo_mix, liq_um
     FROM venta_historica
@@ -63,6 +68,12 @@ def read_datasets(spark: SparkSession, source: Source, keyed: bool = False) -> D
     return dimensions | {name: df if keyed else df.drop(ROW_KEY) for name, df in sales.items()}
 
 
+def dataset_profiler(spark: SparkSession, source: Source, tables: Sequence[str] = ()) -> Profiler:
+    """A profiler of the five datasets, or else of any named tables of the source."""
+    named = {name: read_as_stored(spark, source, name) for name in tables}
+    return Profiler(named or read_datasets(spark, source, keyed=True), ROW_KEY, VOLUME_COLUMNS)
+
+
 def scan_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """List the rows of the three dimensions as one table, null in the columns of the other two."""
     columns = {col: dtype for table in DIMENSIONS.values() for col, dtype in SCHEMAS[table].items()}

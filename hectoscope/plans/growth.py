@@ -198,7 +198,7 @@ def growth_drivers(
 def _train(rows: DataFrame, label: str, until: int, folder: str) -> Forest:
     """Fit on the rows whose target was fully known in the month ``until``, and save the model."""
     known = rows.where((F.col("known_at") <= until) & is_finite("actual"))
-    model = Forest.fit(known, list(INPUTS), label)
+    model = Forest.fit(known, PANEL_KEY, list(INPUTS), label)
     model.save(rows.sparkSession, f"{folder}/model")
     return model
 

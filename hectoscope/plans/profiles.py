@@ -17,9 +17,8 @@ from hectoscope.operators.profiler import Profiler
 from hectoscope.operators.rows import notable_rows, repeated_rows
 from hectoscope.operators.sketches import approx_heavy_hitters
 from hectoscope.operators.text import text_lengths, top_tokens, variant_spellings
-from hectoscope.plans.datasets import BEER, read_datasets, read_sales, read_sales_datasets
+from hectoscope.plans.datasets import BEER, dataset_profiler, read_sales, read_sales_datasets
 from hectoscope.plans.enrichment import enriched_monthly_dataset, enriched_sales_datasets
-from hectoscope.plans.univariate import numeric_profiler
 from hectoscope.sources.reports import publish_report
 from hectoscope.sources.scratch import cleans_up, materialize
 from hectoscope.sources.staging import (
@@ -36,30 +35,35 @@ CONTEXT_MEASURES = (*list(SCHEMAS[DISTRICTS])[1:], *list(SCHEMAS[INDICATORS])[1:
 
 
 @cleans_up
-def profile_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Build and save the full profile of each of the five datasets, and return its overview."""
-    sections = _profiler(spark, source).profile_sections()
+def profile_report(
+    spark: SparkSession, source: Source, output: str | None = None, tables: Sequence[str] = ()
+) -> DataFrame:
+    """Build and save the full profile of each of the five datasets, and return its overview.
+
+    ``tables`` names any tables of the source to take in place of the five datasets.
+    """
+    sections = dataset_profiler(spark, source, tables).profile_sections()
     return publish_report(spark, sections, output, "profile_report").read("overview")
 
 
 def profile_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Give each dataset's rows, columns, missing cells and repeated rows."""
-    return _profiler(spark, source).overview()
+    return dataset_profiler(spark, source).overview()
 
 
 def profile_numeric(spark: SparkSession, source: Source) -> DataFrame:
     """Give the extended statistics of every numeric column of the five datasets."""
-    return numeric_profiler(spark, source).numeric()
+    return dataset_profiler(spark, source).only_numeric().numeric()
 
 
 def profile_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     """List every column's ten most common values, and a numeric one's ten smallest and largest."""
-    return _profiler(spark, source).frequencies()
+    return dataset_profiler(spark, source).frequencies()
 
 
 def profile_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Flag constant, unique, many-valued, missing, zero, skewed and correlated columns."""
-    return _profiler(spark, source).alerts()
+    return dataset_profiler(spark, source).alerts()
 
 
 def profile_text_lengths(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,10 +129,6 @@ def approx_frequent_values(
     return approx_heavy_hitters(read_sales(spark, source), columns, min_share, error)
 
 
-def _profiler(spark: SparkSession, source: Source) -> Profiler:
-    return Profiler(read_datasets(spark, source, keyed=True), ROW_KEY, focus=["liq_um"])
-
-
 def _text_counts(spark: SparkSession, source: Source) -> DataFrame:
     customers = {"clientes": read_table(spark, source, CUSTOMERS)}
     datasets = customers | read_sales_datasets(spark, source)

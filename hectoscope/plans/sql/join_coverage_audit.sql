@@ -1,6 +1,6 @@
 WITH sold AS (FROM $sales WHERE id_categoria IN (1, 3)),
 homes AS (SELECT DISTINCT id_cliente, id_barrio FROM base_clientes WHERE id_barrio IS NOT NULL),
-judged AS (
+checked AS (
     SELECT id_categoria, liq_um, 'base_clientes' AS dimension, id_cliente IS NOT NULL AS has_key,
            (SELECT count(*) FROM base_clientes c WHERE c.id_cliente = s.id_cliente) AS matches
     FROM sold s
@@ -19,5 +19,5 @@ SELECT id_categoria, dimension,
        CASE WHEN NOT has_key THEN 'no_key' WHEN matches = 0 THEN 'unmatched'
             WHEN matches = 1 THEN 'single' ELSE 'multiple' END AS status,
        count(*) AS n_rows, coalesce(sum(liq_um), 0) AS volumen
-FROM judged
+FROM checked
 GROUP BY ALL

@@ -8,18 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import charted_columns, numeric_columns
+from hectoscope.functions.columns import charted_columns
 from hectoscope.functions.frames import Datasets, narrowed, union_all
 from hectoscope.operators import density
 from hectoscope.operators.frequencies import COLUMN_KEY, numeric_cells
 from hectoscope.operators.profiler import OUTLIER_BUDGET, Profiler
 from hectoscope.operators.quality import fill_counts
-from hectoscope.plans.datasets import read_datasets
+from hectoscope.plans.datasets import dataset_profiler, read_datasets
 from hectoscope.session import in_parallel
 from hectoscope.sources.commits import new_result
 from hectoscope.sources.reports import FORMAT_OPTIONS, Report, publish_report
 from hectoscope.sources.scratch import cleans_up, materialize
-from hectoscope.sources.staging import DISTRICTS, INDICATORS, ROW_KEY, SALES, Source, read_table
+from hectoscope.sources.staging import DISTRICTS, INDICATORS, SALES, Source, read_table
 
 CHARTED_TABLES = (DISTRICTS, INDICATORS, SALES)
 VOLUME = ("liq_um",)
@@ -27,29 +27,34 @@ VOLUME = ("liq_um",)
 
 def describe_numeric(spark: SparkSession, source: Source) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of every numeric column."""
-    return numeric_profiler(spark, source).description().drop("skew", "kurtosis")
+    return dataset_profiler(spark, source).only_numeric().description().drop("skew", "kurtosis")
 
 
 def skew_kurtosis(spark: SparkSession, source: Source) -> DataFrame:
     """Give the bias-corrected skewness and excess kurtosis of every numeric column."""
-    description = numeric_profiler(spark, source).description()
+    description = dataset_profiler(spark, source).only_numeric().description()
     return description.select(*COLUMN_KEY, "count", "skew", "kurtosis")
 
 
 def iqr_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Count the values outside the interquartile fences in every numeric column."""
-    return numeric_profiler(spark, source).outliers()
+    return dataset_profiler(spark, source).only_numeric().outliers()
 
 
 def outlier_rows(spark: SparkSession, source: Source, budget: int = OUTLIER_BUDGET) -> DataFrame:
     """Sample the first outliers of each numeric column, about ``budget`` per dataset."""
-    return numeric_profiler(spark, source).outlier_rows(budget)
+    return dataset_profiler(spark, source).only_numeric().outlier_rows(budget)
 
 
 @cleans_up
-def univariate_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Save each dataset's description, outliers and chart figures, and return the description."""
-    profiler = numeric_profiler(spark, source)
+def univariate_report(
+    spark: SparkSession, source: Source, output: str | None = None, tables: Sequence[str] = ()
+) -> DataFrame:
+    """Save each dataset's description, outliers and chart figures, and return the description.
+
+    ``tables`` names any tables of the source to take in place of the five datasets.
+    """
+    profiler = dataset_profiler(spark, source, tables).only_numeric()
     sections = profiler.description_sections() + profiler.chart_sections()
     return publish_report(spark, sections, output, "univariate_report").read("desc")
 
@@ -65,7 +70,7 @@ def report_sink(
 
     Each section is computed once for all formats. Returns the rows found in every folder.
     """
-    profiler = Profiler(read_datasets(spark, source, keyed=True), ROW_KEY)
+    profiler = dataset_profiler(spark, source)
     names, builds = zip(*profiler.review_sections(), *profiler.description_sections())
     tables = in_parallel(spark, [lambda build=build: materialize(build()) for build in builds])
     with new_result(spark, output, "report_sink") as folder:
@@ -107,11 +112,6 @@ def box_stats(spark: SparkSession, source: Source, extra: Sequence[str] = VOLUME
     return _by_table(Profiler(_measures(spark, source, extra)).boxes(extra))
 
 
-def numeric_profiler(spark: SparkSession, source: Source) -> Profiler:
-    """A profiler of the five datasets that reads only their numeric columns."""
-    return Profiler(narrowed(read_datasets(spark, source, keyed=True), numeric_columns), ROW_KEY)
-
-
 def _measures(spark: SparkSession, source: Source, extra: Sequence[str]) -> Datasets:
     tables = {name: read_table(spark, source, name) for name in CHARTED_TABLES}
     return narrowed(tables, partial(charted_columns, extra=extra))

@@ -44,7 +44,7 @@ def stream_enrich_sales(spark: SparkSession, source: str, output: str | None = N
 def stream_outlier_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Raise an alert for each delivery whose volume lies outside its family's historical fences.
 
-    The fences are stored on the first run and stay as they are, so a restart judges alike.
+    The fences are stored on the first run and stay as they are, so a restart uses the same.
     """
     store = TableStore(spark, output_folder(spark, output, "stream_outlier_alerts"))
     if not store.has("fences"):
@@ -100,9 +100,9 @@ def stream_delivery_quality(
         store.append("seen", marked.where("seen IS NULL").select("id_entrega"))
 
     messages = stream_table(spark, source, DELIVERIES)
-    judged = messages.withColumn("issue_date", F.to_date("emitido_en")).withColumns(findings)
-    judged = judged.select("id_entrega", "issue_date", *findings)
-    return run_stream(judged, store, apply_batch, "daily")
+    checked = messages.withColumn("issue_date", F.to_date("emitido_en")).withColumns(findings)
+    checked = checked.select("id_entrega", "issue_date", *findings)
+    return run_stream(checked, store, apply_batch, "daily")
 
 
 def _not_yet_in(store: TableStore, table: str, batch: DataFrame) -> DataFrame:

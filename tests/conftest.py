@@ -50,7 +50,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
-    """Realistic tables with about 100,000 sales, enough to judge a model or an estimate."""
+    """Realistic tables with about 100,000 sales, enough to test a model or an estimate."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -15,7 +15,16 @@ from hectoscope.plans import growth
 from hectoscope.plans.features import PANEL_KEY, TARGET
 from hectoscope.sources.commits import current_folder
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, assert_same_table, beer_sales, months, run_sql, write_source
+from tests.support import (
+    AS_IF_LARGE,
+    assert_rows,
+    assert_same_table,
+    beer_sales,
+    months,
+    run_sql,
+    settings,
+    write_source,
+)
 
 
 @pytest.fixture(scope="module")
@@ -62,17 +71,29 @@ def test_the_ranking_foresees_later_growth(spark, larger_sample, panel):
     assert later.predicted_growth.rank().corr(later[TARGET].rank()) >= 0.25
 
 
-def test_no_input_depends_on_a_later_period(spark, awkward, tmp_path):
+@pytest.fixture
+def until_june_2023(tmp_path):
     tables = awkward_tables()
     history = tables["venta_historica"]
-    tables["venta_historica"] = [row for row in history if (row[3] or 0) <= 202306]
+    tables["venta_historica"] = [row for row in history[::-1] if (row[3] or 0) <= 202306]
     tables["datos_macro"] = [row for row in tables["datos_macro"] if (row[0] or 0) <= 202306]
+    return write_source(tmp_path, **tables)
+
+
+def test_no_input_depends_on_a_later_period(spark, awkward, until_june_2023):
     inputs = [*PANEL_KEY, "scale", *growth.INPUTS]
-    then = growth.model_rows(spark, write_source(tmp_path, **tables)).select(*inputs)
+    then = growth.model_rows(spark, until_june_2023).select(*inputs)
     now = growth.model_rows(spark, awkward).where("id_periodo <= 202306").select(*inputs)
     assert_same_table(then, now)
 
 
+def test_a_past_ranking_can_be_replayed_exactly(spark, awkward, until_june_2023):
+    then = growth.growth_potential_ranking(spark, until_june_2023, as_of=202306)
+    with settings(spark, AS_IF_LARGE):
+        now = growth.growth_potential_ranking(spark, awkward, as_of=202306)
+    assert_same_table(then, now)
+
+
 def test_dirty_tables_are_explained_for_each_customer_and_overall(spark, awkward):
     explained = growth.growth_drivers(spark, awkward).toPandas()
     assert np.isfinite(explained.contribution).all()
@@ -99,7 +120,8 @@ def test_contributions_add_up_and_find_the_inputs_that_matter(spark):
         for i, (x, kind) in enumerate(zip(rng.normal(size=800), "ab" * 400))
     ]
     types = {"id": "int", "signal": "double", "noise": "double", "kind": "string", "y": "double"}
-    model = Forest.fit(literal_frame(spark, rows, **types), ["signal", "noise", "kind"], "y")
+    train = literal_frame(spark, rows, **types)
+    model = Forest.fit(train, ["id"], ["signal", "noise", "kind"], "y")
     cases = literal_frame(spark, [*rows[:40], (-1, nan, None, "unseen", 0.0)], **types)
     predictions = model.predict(cases).toPandas().set_index("id").prediction.sort_index()
     parts = model.explain(cases, ["id"]).toPandas()

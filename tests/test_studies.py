@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -108,6 +109,16 @@ def test_a_second_report_leaves_no_section_of_the_first(spark, awkward, empty, t
     assert sections_in(f"{current}/csv/clientes") == {"schema", "desc"}
 
 
+def test_any_table_of_a_source_can_be_described(spark, tmp_path):
+    prices = pa.table({"shop": list("abcdef"), "price": [1, 2, 3, 4, 5, 100]})
+    pq.write_table(prices, tmp_path / "prices.parquet")
+    output = str(tmp_path / "out")
+    described = univariate.univariate_report(spark, str(tmp_path), output, tables=["prices"])
+    assert_rows(described.select("dataset", "col", "median"), [("prices", "price", 3.5)])
+    saved = pq.read_table(f"{current_folder(spark, output)}/prices/out_rows")
+    assert_rows(saved, [("prices", "price", 1, "f", 100.0)])
+
+
 def test_validation_stores_every_sale_once_and_unchanged(spark, awkward, tmp_path):
     audit.sales_validation(spark, awkward, str(tmp_path))
     folder = current_folder(spark, str(tmp_path))
