@@ -165,10 +165,16 @@ def growth_potential_ranking(
 
 @cleans_up
 def growth_drivers(
-    spark: SparkSession, source: Source, output: str | None = None, as_of: int = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    as_of: int = DEFAULT_AS_OF,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """Explain the growth model: which inputs move its predictions, overall and for each customer.
 
+    The model is read from the folder ``saved_model``, or else learned just as for the ranking.
+
     In ``scope`` customer, ``contribution`` is the hectolitres of predicted growth that a feature
     adds against a typical customer-month of the same scale, and ``relative_contribution`` is that
     as a share of the customer's usual semester. In ``scope`` overall both are mean absolute values
@@ -176,7 +182,10 @@ def growth_drivers(
     """
     rows = model_rows(spark, source, as_of)
     with new_result(spark, output, "growth_drivers") as folder:
-        model = _train(rows, "relative_growth", as_of, folder)
+        if saved_model:
+            model = Forest.load(spark, saved_model)
+        else:
+            model = _train(rows, "relative_growth", as_of, folder)
         explained = model.explain(_current_rows(rows, as_of), ["id_cliente", "scale"]).selectExpr(
             "id_cliente",
             "feature",

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
@@ -122,11 +123,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """
     declared = SCHEMAS[name]
     if isinstance(source, str):
-        path = table_path(source, name)
-        version = (path, files.modified_at(spark, path))
-        if version not in _verified:
-            _verify(name, dict(spark.read.parquet(path).dtypes), declared)
-            _verified.add(version)
+        path = _verified_path(spark, source, name)
         return spark.read.schema(ddl(declared)).parquet(path).selectExpr(*declared)
 
     stored = read_as_stored(spark, source, name)
@@ -142,12 +139,15 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A staging table as a stream of the Parquet files that arrive in it."""
     if not isinstance(folder, str):
         raise TypeError(f"only a folder of Parquet files can be streamed, not {folder!r}")
-    path = table_path(folder, name)
-    batch_bytes = parse_bytes(setting(spark, "stream.maxBytesPerBatch"))
+    path = _verified_path(spark, folder, name)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(ddl(SCHEMAS[name])).options(
+        maxBytesPerTrigger=parse_bytes(setting(spark, "stream.maxBytesPerBatch")),
+        # By default a file that is moved in with a date over a week old would be skipped.
+        maxFileAge="36500d",
+    )
     return reader.parquet(path).selectExpr(*SCHEMAS[name])
 
 
@@ -158,6 +158,20 @@ def register_views(spark: SparkSession, source: Source) -> None:
             read_table(spark, source, name).createOrReplaceTempView(name)
 
 
+def _verified_path(spark: SparkSession, folder: str, name: str) -> str:
+    path = table_path(folder, name)
+    version = (path, files.modified_at(spark, path))
+    if version not in _verified:
+        try:
+            _verify(name, dict(spark.read.parquet(path).dtypes), SCHEMAS[name])
+            _verified.add(version)
+        except AnalysisException as error:
+            # A folder in which no file has arrived yet is an empty table.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+    return path
+
+
 def _kind(data_type: DataType) -> str:
     family = type_family(data_type)
     return "numeric" if family in NUMERIC_FAMILIES else family

@@ -69,12 +69,9 @@ class TableStore:
         self._tables[table] = _Parts(write_parquet(rows, self._path(table, "whole")))
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        if self.has(table):
-            self._add_changes(table, rows)
-        else:
-            self.replace(table, rows)
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, and return them as stored."""
+        return self._add_changes(table, rows) if self.has(table) else self.replace(table, rows)
 
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None

@@ -75,14 +75,14 @@ def stream_delivery_quality(
     """
     store = TableStore(spark, output_folder(spark, output, "stream_delivery_quality"))
     defects = sale_defects()
-    last_on_time = F.add_months(F.trunc("issue_date", "month"), 1 - LATE_MONTHS)
+    earliest_on_time = F.add_months(F.trunc("issue_date", "month"), 1 - LATE_MONTHS)
     findings = {
         "n_deliveries": F.lit(True),
         "n_negative": defects["negative_volume"],
         "n_missing_volume": defects["missing_volume"],
         "n_missing_key": defects["missing_key"],
         "n_invalid_period": defects["invalid_period"],
-        "n_late": first_day("id_periodo") < last_on_time,
+        "n_late": first_day("id_periodo") < earliest_on_time,
     }
 
     def apply_batch(batch: DataFrame) -> None:

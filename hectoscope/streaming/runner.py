@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from hectoscope.settings import setting
+from hectoscope.sources import files
 from hectoscope.sources.scratch import scratch_scope
 from hectoscope.sources.tables import TableStore
 
@@ -35,6 +36,9 @@ def run_stream(
     progress is kept in the store's folder. Each batch is one transaction that carries the batch's
     number, so a batch that Spark repeats after a stop is recognised and not stored twice.
     """
+    progress = f"{store.log.root}/_progress"
+    if store.log.has("batch_0") and not files.exists(store.spark, progress):
+        raise FileNotFoundError(f"{progress} is gone, so new batches cannot be told from old ones")
     interval = setting(store.spark, "stream.interval")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
@@ -48,7 +52,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
     with _state_on_disk(store.spark):
-        query = writer.option("checkpointLocation", f"{store.log.root}/_progress").start()
+        query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:

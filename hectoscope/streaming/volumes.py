@@ -1,8 +1,7 @@
 """Customer-month volumes and the features that follow from them, kept current as sales arrive.
 
-Spark's streaming aggregate holds the running totals. It sums each batch before it shuffles, so a
-customer with a large share of the sales costs no more than any other, and it emits only the totals
-that changed.
+Each batch is summed by customer and month before it is shuffled, so a customer with a large share
+of the sales costs no more than any other.
 """
 
 from __future__ import annotations
@@ -33,7 +32,11 @@ def latest_features(volumes: DataFrame) -> DataFrame:
 
 
 def stream_monthly_volume(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep a table of rows and net volume per category, customer and period current."""
+    """Keep a table of rows and net volume per category, customer and period current.
+
+    A streaming aggregate holds the running totals and emits those that changed, so a batch never
+    reads the stored table.
+    """
     key = ["id_categoria", *PANEL_KEY]
     store = TableStore(spark, output_folder(spark, output, "stream_monthly_volume"))
     sales = stream_table(spark, source, SALES)
@@ -52,14 +55,17 @@ def stream_customer_features(
     """Keep each beer customer's latest rolling volume, growth and purchase frequency current.
 
     A late sale can change any period, so the customers that a batch touches are worked out anew
-    from their stored monthly volumes. The others are left as they are.
+    from the monthly sums that every batch has stored. The others are left as they are.
     """
     store = TableStore(spark, output_folder(spark, output, "stream_customer_features"))
 
-    def apply_batch(changed: DataFrame) -> None:
-        changed = store.upsert("volumes", changed, PANEL_KEY)
-        touched = store.read("volumes").join(changed, "id_cliente", "left_semi")
-        store.upsert("features", latest_features(touched), ["id_cliente"])
+    def apply_batch(batch: DataFrame) -> None:
+        arrived = store.append("batch_sums", customer_volumes(batch))
+        touched = arrived.select("id_cliente").distinct()
+        sums = store.read("batch_sums").join(touched, "id_cliente", "left_semi")
+        volumes = sums.groupBy(*PANEL_KEY).agg(F.sum("volumen").alias("volumen"))
+        store.upsert("features", latest_features(volumes), ["id_cliente"])
 
-    volumes = customer_volumes(stream_table(spark, source, SALES))
-    return run_stream(volumes, store, apply_batch, "features", "update")
+    beer = stream_table(spark, source, SALES).where(F.col("id_categoria") == BEER)
+    needed = beer.select("id_categoria", *PANEL_KEY, "liq_um")
+    return run_stream(needed, store, apply_batch, "features")

@@ -94,8 +94,13 @@ def test_a_past_ranking_can_be_replayed_exactly(spark, awkward, until_june_2023)
     assert_same_table(then, now)
 
 
-def test_dirty_tables_are_explained_for_each_customer_and_overall(spark, awkward):
-    explained = growth.growth_drivers(spark, awkward).toPandas()
+def test_dirty_tables_are_explained_for_each_customer_and_overall(spark, awkward, tmp_path):
+    first = growth.growth_drivers(spark, awkward, str(tmp_path))
+    saved = f"{current_folder(spark, str(tmp_path))}/model"
+    again = growth.growth_drivers(spark, awkward, saved_model=saved)
+    assert_same_table(again.drop("rank"), first.drop("rank"))
+
+    explained = first.toPandas()
     assert np.isfinite(explained.contribution).all()
     for _, rows in explained.groupby(["scope", "id_cliente"], dropna=False):
         assert set(rows.feature) == set(growth.INPUTS)

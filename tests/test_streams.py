@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -44,10 +46,12 @@ class Arrivals:
         for name, rows in tables.items():
             pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
 
-    def send(self):
+    def send(self, days_old=0):
         part = next(self._parts)
         rows = arrow_table(self._streamed, self._rows[part::3])
-        pq.write_table(rows, self._inbox / f"{part}.parquet")
+        file, written = self._inbox / f"{part}.parquet", time.time() - days_old * 86_400
+        pq.write_table(rows, file)
+        os.utime(file, (written, written))
 
 
 def stop_at(monkeypatch, label, stored):
@@ -74,7 +78,7 @@ def test_a_stream_survives_stops_on_either_side_of_a_commit(spark, tmp_path, mon
                 stop_at(patch, "batch_1", stored)
                 with pytest.raises(StreamingQueryException, match="stopped for the test"):
                     job(spark, arrivals.source, output)
-        arrivals.send()
+        arrivals.send(days_old=30)
         result = job(spark, arrivals.source, output)
     assert sum("batch_" in folder for folder in CommitLog(spark, output).folders) == 3
     assert_same_table(result, run_sql(arrivals.source, sql_definition(job.__name__)))
@@ -88,6 +92,13 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     assert_same_table(deliveries.stream_delivery_quality(spark, arrivals.source, output), wanted)
 
 
+def test_a_stream_refuses_to_resume_without_its_progress(spark, awkward, tmp_path):
+    with CommitLog(spark, str(tmp_path)).commit("batch_0"):
+        pass
+    with pytest.raises(FileNotFoundError, match="_progress"):
+        deliveries.stream_delivery_quality(spark, awkward, str(tmp_path))
+
+
 def test_batches_can_be_merged_in_any_order_and_again(spark, awkward, tmp_path):
     delivered = read_table(spark, awkward, DELIVERIES)
     newer, older = delivered.where("id_entrega >= 150"), delivered.where("id_entrega < 150")
