@@ -7,15 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import quoted
+from hectoscope.functions.columns import quoted, text_columns
 from hectoscope.settings import setting
-from hectoscope.sizing import fits_broadcast
+from hectoscope.sizing import broadcast_limit, fits_broadcast, stored_bytes
 from hectoscope.sources.scratch import materialize
 
 # The sample only decides how widely each key is spread. Every row is joined either way.
 KEY_SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 10_000
 
+# Relative to the broadcast limit: a table too small to be worth measuring, and the text that a
+# table within the limit may unpack to.
+NEGLIGIBLE_SHARE = 0.01
+USUAL_COMPRESSION = 10
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
@@ -55,6 +60,23 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
+def truly_sized(table: DataFrame) -> DataFrame:
+    """A source table in a form whose size says what a broadcast of it would take.
+
+    A table in a database has no size at all. In Parquet, long text that repeats takes next to no
+    room, so gigabytes can pass for a few megabytes. Both are copied without compression.
+    """
+    size, limit = stored_bytes(table), broadcast_limit(table.sparkSession)
+    if size is not None:
+        if not limit * NEGLIGIBLE_SHARE < size <= limit:
+            return table
+        lengths = (f"nvl(octet_length({quoted(name)}), 0)" for name in text_columns(table))
+        text_bytes = table.selectExpr(f"nvl(sum({' + '.join(['0L', *lengths])}), 0)").first()[0]
+        if text_bytes <= limit * USUAL_COMPRESSION:
+            return table
+    return materialize(table, **{"compression": "none", "parquet.enable.dictionary": "false"})
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach each group's summary to its rows. Rows of a group without one are left out."""
     return lookup_join(rows, measured(summary), by, "inner")

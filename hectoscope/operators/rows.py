@@ -9,6 +9,7 @@ from hectoscope.functions.columns import column, columns_of, quoted
 from hectoscope.functions.frames import stacked
 from hectoscope.functions.numeric import nan_to_null
 from hectoscope.operators.ranking import top_k
+from hectoscope.sizing import fits_task
 
 
 def repeated_rows(df: DataFrame, row_key: str | None = None) -> DataFrame:
@@ -29,7 +30,8 @@ def notable_rows(
     the struct ``row``, with ``n`` for how often it comes.
     """
     key = f"row.{quoted(row_key)}" if row_key else "row"
-    rows = _comparable(df).selectExpr("struct(*) AS row", "1L AS n")
+    ends = _near_the_ends(df, row_key, k) if row_key and not fits_task(df) else df
+    rows = _comparable(ends).selectExpr("struct(*) AS row", "1L AS n")
     # A sort with a limit keeps k rows in each task; nothing else is sorted or shuffled.
     lists = {
         "first": rows.orderBy(key).limit(k),
@@ -40,6 +42,20 @@ def notable_rows(
     return top_k(stacked(lists, "kind"), ["kind"], order, k).select("kind", "rank", "row", "n")
 
 
+def _near_the_ends(df: DataFrame, row_key: str, k: int) -> DataFrame:
+    """At least the ``k`` first and last rows, by a filter that lets the scan skip most files.
+
+    Only the keys are read to find it. They are dealt into ``k`` lanes, and a key that is above the
+    lowest of every lane has ``k`` before it.
+    """
+    key = column(row_key)
+    lanes = df.groupBy(F.pmod(F.xxhash64(key), k)).agg(F.min(key), F.max(key)).dropna().collect()
+    if len(lanes) < k:
+        return df
+    _, lowest, highest = zip(*lanes)
+    return df.where(key.isNull() | (key <= max(lowest)) | (key >= min(highest)))
+
+
 def _comparable(df: DataFrame) -> DataFrame:
     """NaN as null, and nested values, which may have no order, as text."""
     nested = {name: column(name).cast("string") for name in columns_of(df, "other")}

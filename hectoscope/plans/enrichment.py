@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from hectoscope.functions.frames import Datasets, stacked
 from hectoscope.functions.numeric import nan_to_null, net_sum
-from hectoscope.operators.joins import lookup_join
+from hectoscope.operators.joins import lookup_join, truly_sized
 from hectoscope.operators.panel import Panel
 from hectoscope.plans.datasets import BEER, CATEGORIES, NON_ALCOHOLIC, read_sales
-from hectoscope.sizing import stored_bytes
-from hectoscope.sources.scratch import materialize
 from hectoscope.sources.staging import (
     CUSTOMERS,
     DISTRICTS,
@@ -43,9 +41,7 @@ class Dimensions:
     def read(cls, spark: SparkSession, source: Source) -> Dimensions:
         """The dimensions of a source, with NaN as null."""
         tables = (read_table(spark, source, name) for name in (CUSTOMERS, DISTRICTS, INDICATORS))
-        # A copy of a database table has a size, without which it could never be broadcast.
-        sized = (materialize(df) if stored_bytes(df) is None else df for df in tables)
-        return cls(*map(nan_to_null, sized))
+        return cls(*(nan_to_null(truly_sized(table)) for table in tables))
 
     def deduplicated(self) -> Dimensions:
         """The dimensions with one row for each key that is not null."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hectoscope.functions.columns import quoted
 from hectoscope.settings import parse_bytes, setting
@@ -30,10 +30,14 @@ def stored_bytes(table: DataFrame) -> int | None:
     return size if size < _UNKNOWN_SIZE else None
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest size at which the session allows a table to be sent to every executor."""
+    return parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is known to be within the session's limit for sending to every executor."""
-    limit = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return estimated_bytes(df) <= parse_bytes(limit)
+    """Whether ``df`` is known to be within the :func:`broadcast_limit`."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def fits_task(df: DataFrame) -> bool:

@@ -66,14 +66,14 @@ def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **options: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a frame that reads it.
 
     Unlike a cache, the table survives lost executors, cuts the lineage, and has a known size.
     Outside a :func:`scratch_scope` it stays until the application ends.
     """
     folder = _scope.get() or _application_scratch(df.sparkSession)
-    return write_parquet(df, f"{folder}/{uuid.uuid4().hex}")
+    return write_parquet(df, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
 def _application_scratch(spark: SparkSession) -> str:
@@ -85,7 +85,7 @@ def _application_scratch(spark: SparkSession) -> str:
         return _until_exit[parent].path
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``df`` to a path that is still free and return a frame that reads it back."""
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

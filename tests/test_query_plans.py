@@ -60,6 +60,15 @@ def test_a_large_customer_table_does_not_shuffle_the_panel_again(spark, tmp_path
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_customers_that_only_look_small_when_compressed_are_not_broadcast(spark, tmp_path):
+    customers = [(i, 1, 1, "ALTO", "BAR", "a long remark " * 300) for i in range(3000)]
+    source = write_source(tmp_path, base_clientes=customers)
+    assert (tmp_path / "base_clientes.parquet").stat().st_size < 50_000
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        for rows in (feature_rows(spark, source), JOBS["enrich_sales"](spark, source)):
+            assert re.search(r"SortMergeJoin \[(coalesce\()?id_cliente", plan_of(rows))
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

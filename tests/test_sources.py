@@ -10,10 +10,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hectoscope.functions.numeric import nan_to_null
 from hectoscope.plans import catalog, datasets, enrichment, negatives
+from hectoscope.plans.features import feature_rows
 from hectoscope.sources import statistics
 from hectoscope.sources.jdbc import Database
-from hectoscope.sources.staging import SALES, SCHEMAS, CatalogSchema, SchemaError, read_table
+from hectoscope.sources.staging import (
+    CUSTOMERS,
+    DISTRICTS,
+    INDICATORS,
+    SALES,
+    SCHEMAS,
+    CatalogSchema,
+    SchemaError,
+    read_table,
+)
 from hectoscope.streaming import volumes
 from tests.support import (
     arrow_table,
@@ -85,6 +96,14 @@ def test_other_jobs_run_on_the_database_too(spark, database_url):
     assert_rows(database.query(spark, f"SELECT COUNT(*) AS n FROM stg.{SALES}"), [(6,)])
 
 
+def test_the_feature_table_can_be_built_straight_from_a_database(spark, sample):
+    url = "jdbc:derby:memory:whole"
+    for name in (SALES, CUSTOMERS, DISTRICTS, INDICATORS):
+        table = nan_to_null(read_table(spark, sample, name))
+        table.write.jdbc(f"{url};create=true", f"stg.{name}")
+    assert_same_table(feature_rows(spark, Database(url)), feature_rows(spark, sample))
+
+
 def test_a_staged_copy_serves_as_a_source_and_prunes_by_category(spark, awkward):
     (copy,) = {row.source for row in datasets.stage_tables(spark, awkward).collect()}
     for name in SCHEMAS:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from hectoscope.plans.restatements import FeatureStore, SalesTable
 from hectoscope.sources import files
 from hectoscope.sources.commits import CommitLog, current_folder
 from hectoscope.sources.staging import DELIVERIES, SALES, read_table
+from hectoscope.sources.tables import TableStore
 from hectoscope.streaming import deliveries, restated, volumes
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_rows, assert_same_table, run_sql, settings
@@ -49,9 +51,10 @@ class Arrivals:
     def send(self, days_old=0):
         part = next(self._parts)
         rows = arrow_table(self._streamed, self._rows[part::3])
-        file, written = self._inbox / f"{part}.parquet", time.time() - days_old * 86_400
-        pq.write_table(rows, file)
-        os.utime(file, (written, written))
+        hidden, written = self._inbox / f"_{part}", time.time() - days_old * 86_400
+        pq.write_table(rows, hidden)
+        os.utime(hidden, (written, written))
+        hidden.rename(self._inbox / f"{part}.parquet")
 
 
 def stop_at(monkeypatch, label, stored):
@@ -92,6 +95,25 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     assert_same_table(deliveries.stream_delivery_quality(spark, arrivals.source, output), wanted)
 
 
+def test_with_an_interval_a_stream_keeps_running_and_can_be_read_meanwhile(spark, tmp_path):
+    arrivals, output = Arrivals(tmp_path / "source", SALES), str(tmp_path / "out")
+    every_moment = {"spark.hectoscope.stream.interval": "100 milliseconds"}
+    with settings(spark, every_moment), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(volumes.stream_monthly_volume, spark, arrivals.source, output)
+        try:
+            for label in ("batch_0", "batch_1"):
+                arrivals.send()
+                deadline = time.monotonic() + 300
+                while not CommitLog(spark, output).has(label):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+            wanted = run_sql(arrivals.source, sql_definition("stream_monthly_volume"))
+            assert_same_table(TableStore(spark, output).read("totals"), wanted)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_stream_refuses_to_resume_without_its_progress(spark, awkward, tmp_path):
     with CommitLog(spark, str(tmp_path)).commit("batch_0"):
         pass
