@@ -23,9 +23,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     job, options = JOBS[args.job], dict(args.options)
-    parameters = list(inspect.signature(job).parameters)[2:]
-    if unknown := sorted(set(options) - set(parameters)):
-        parser.error(f"{args.job} has no parameter {', '.join(unknown)}; it takes {parameters}")
+    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    for name, value in options.items():
+        if name not in parameters:
+            parser.error(f"{args.job} has no parameter {name}; it takes {list(parameters)}")
+        if isinstance(parameters[name].default, tuple) and not isinstance(value, list):
+            options[name] = [value]
     saves_itself = "output" in parameters
     if saves_itself:
         options.setdefault("output", args.output)

@@ -36,6 +36,7 @@ def interactions(df: DataFrame, pairs: Sequence[Pair], bins: int = GRID_BINS) ->
                 shared = values[side][rows]
                 yield pair, side, float(shared.min()), float(shared.max())
 
+    # Two spans per pair come back, and go out again with the tasks of the second pass.
     by_axis = reduce_chunks(table, extremes, _SPAN).groupBy("pair", "side")
     spans = {row[:2]: row[2:] for row in by_axis.agg(F.min("low"), F.max("high")).collect()}
 

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hectoscope.functions.frames import Datasets, literal, stacked
+from hectoscope.functions.frames import literal
 from hectoscope.functions.numeric import nan_to_null, null_flag_sql, null_flags
 
 
-def pattern_counts(datasets: Datasets) -> DataFrame:
-    """``n_rows`` per dataset and pattern: ``missing`` has a 1 or 0 for each of ``columns``."""
+def pattern_counts(df: DataFrame, dataset: Column) -> DataFrame:
+    """``n_rows`` per dataset and pattern: ``missing`` has a 1 or 0 for each of ``columns``.
 
-    def counted(df: DataFrame) -> DataFrame:
-        names = sorted(df.columns)
-        flags = null_flags(names)
-        packed = nan_to_null(df).select(*(word.alias(name) for name, word in flags.items()))
-        unpacked = f"transform(sequence(0, {len(names) - 1}), i -> {null_flag_sql(flags, 'i')})"
-        counts = packed.groupBy(*flags).agg(F.count("*").alias("n_rows"))
-        return counts.select(
-            literal(names, "array<string>").alias("columns"),
-            F.expr(unpacked).alias("missing"),
-            "n_rows",
-        )
-
-    return stacked({dataset: counted(df) for dataset, df in datasets.items()})
+    ``dataset`` names the dataset of a row, so one pass can serve several that share a table.
+    """
+    names = sorted(df.columns)
+    flags = null_flags(names)
+    words = (word.alias(name) for name, word in flags.items())
+    packed = nan_to_null(df).select(dataset.alias("dataset"), *words)
+    counts = packed.groupBy(*packed.columns).agg(F.count("*").alias("n_rows"))
+    unpacked = f"transform(sequence(0, {len(names) - 1}), i -> {null_flag_sql(flags, 'i')})"
+    return counts.select(
+        "dataset",
+        literal(names, "array<string>").alias("columns"),
+        F.expr(unpacked).alias("missing"),
+        "n_rows",
+    )
 
 
 def missing_patterns(patterns: DataFrame) -> DataFrame:

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import NUMERIC_FAMILIES, charted_columns, numeric_columns
-from hectoscope.functions.frames import Datasets, literal_frame, narrowed, session_of, stacked
+from hectoscope.functions.frames import (
+    Datasets,
+    literal_frame,
+    narrowed,
+    session_of,
+    stacked,
+    union_all,
+)
 from hectoscope.operators import contingency, density, missing, outliers, quality, rows, text
 from hectoscope.operators.alerts import alerts
 from hectoscope.operators.correlation import correlations, linear_correlations
@@ -293,7 +300,8 @@ class Profiler:
 
     @_shared
     def _patterns(self) -> DataFrame:
-        return materialize(missing.pattern_counts(self.datasets))
+        counts = (missing.pattern_counts(df, F.lit(name)) for name, df in self.datasets.items())
+        return materialize(union_all(counts))
 
     @_shared
     def _repeated(self, dataset: str) -> DataFrame:

@@ -107,14 +107,12 @@ def stage_tables(spark: SparkSession, source: Source, output: str | None = None)
     """
     names = [name for name in SCHEMAS if has_table(spark, source, name)]
 
-    def copy(name: str) -> None:
+    def copy(name: str, folder: str) -> None:
         layout = ["id_categoria"] if name == SALES else []
-        table = read_table(spark, source, name)
-        # Without rows there would be no partition, and so no file to carry the schema.
-        table.write.parquet(table_path(folder, name), partitionBy=[] if table.isEmpty() else layout)
+        read_table(spark, source, name).write.parquet(table_path(folder, name), partitionBy=layout)
 
     with new_result(spark, output, "stage_tables") as folder:
-        in_parallel(spark, [partial(copy, name) for name in names])
+        in_parallel(spark, [partial(copy, name, folder) for name in names])
     copies = {name: read_table(spark, folder, name) for name in names}
     counts = {name: table.selectExpr("count(*) AS n_rows") for name, table in copies.items()}
     return stacked(counts, "tabla").withColumn("source", F.lit(folder))

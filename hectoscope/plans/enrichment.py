@@ -23,6 +23,9 @@ from hectoscope.sources.staging import (
 
 CATEGORY_PANEL = Panel(("id_categoria", "id_cliente"), "id_periodo")
 
+# The name of each category's enriched sales.
+ENRICHED_DATASETS = {code: f"df_full_{name}" for name, code in CATEGORIES.items()}
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -77,13 +80,13 @@ def customer_attributes(spark: SparkSession, source: Source, *names: str) -> Dat
     return one_row_per_key(read_table(spark, source, CUSTOMERS).select("id_cliente", *names))
 
 
-def enriched_sales_datasets(spark: SparkSession, source: Source) -> Datasets:
-    """Each category's enriched sales as a dataset of its own."""
-    dimensions = Dimensions.read(spark, source)
-    return {
-        f"df_full_{name}": dimensions.attach_to_sales(read_sales(spark, source, code).drop(ROW_KEY))
-        for name, code in CATEGORIES.items()
-    }
+def enriched_datasets(spark: SparkSession, source: Source) -> Datasets:
+    """Each category's enriched sales and enriched monthly totals, as datasets of their own."""
+    dimensions, datasets = Dimensions.read(spark, source), {}
+    for code, name in ENRICHED_DATASETS.items():
+        datasets[name] = dimensions.attach_to_sales(read_sales(spark, source, code).drop(ROW_KEY))
+        datasets[f"{name}_mensual"] = enriched_monthly_dataset(spark, source, code)
+    return datasets
 
 
 def enriched_monthly_dataset(spark: SparkSession, source: Source, category: int) -> DataFrame:

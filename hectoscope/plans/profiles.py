@@ -17,8 +17,14 @@ from hectoscope.operators.profiler import Profiler
 from hectoscope.operators.rows import notable_rows, repeated_rows
 from hectoscope.operators.sketches import approx_heavy_hitters
 from hectoscope.operators.text import text_lengths, top_tokens, variant_spellings
-from hectoscope.plans.datasets import BEER, dataset_profiler, read_sales, read_sales_datasets
-from hectoscope.plans.enrichment import enriched_monthly_dataset, enriched_sales_datasets
+from hectoscope.plans.datasets import (
+    BEER,
+    NON_ALCOHOLIC,
+    dataset_profiler,
+    read_sales,
+    read_sales_datasets,
+)
+from hectoscope.plans.enrichment import ENRICHED_DATASETS, enrich_sales, enriched_monthly_dataset
 from hectoscope.sources.reports import publish_report
 from hectoscope.sources.scratch import cleans_up, materialize
 from hectoscope.sources.staging import (
@@ -101,12 +107,12 @@ def profile_interactions(spark: SparkSession, source: Source, category: int = BE
 
 def profile_missing_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Count which combinations of columns are missing together in the enriched sales."""
-    return missing_patterns(materialize(pattern_counts(enriched_sales_datasets(spark, source))))
+    return missing_patterns(materialize(_enriched_patterns(spark, source)))
 
 
 def profile_missing_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how the absence of one column goes with that of another in the enriched sales."""
-    return missing_correlations(pattern_counts(enriched_sales_datasets(spark, source)))
+    return missing_correlations(_enriched_patterns(spark, source))
 
 
 def profile_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -129,6 +135,12 @@ def approx_frequent_values(
     return approx_heavy_hitters(read_sales(spark, source), columns, min_share, error)
 
 
+def _enriched_patterns(spark: SparkSession, source: Source) -> DataFrame:
+    name = F.when(F.col("id_categoria") == BEER, ENRICHED_DATASETS[BEER])
+    name = name.otherwise(ENRICHED_DATASETS[NON_ALCOHOLIC])
+    return pattern_counts(enrich_sales(spark, source).drop(ROW_KEY), name)
+
+
 def _text_counts(spark: SparkSession, source: Source) -> DataFrame:
     customers = {"clientes": read_table(spark, source, CUSTOMERS)}
     datasets = customers | read_sales_datasets(spark, source)

@@ -8,17 +8,19 @@ sides AS (
     UNION ALL
     SELECT * REPLACE (sale_year + 1 AS sale_year), false FROM volumes
 ),
+counts AS (
+    SELECT * EXCLUDE now, count(*) FILTER (now) AS this, count(*) FILTER (NOT now) AS last
+    FROM sides GROUP BY ALL
+),
 fractions AS (
-    SELECT *, count(*) FILTER (now) OVER up_to / count(*) FILTER (now) OVER both_years
-            - count(*) FILTER (NOT now) OVER up_to / count(*) FILTER (NOT now) OVER both_years
-           AS gap
-    FROM sides
+    SELECT *, sum(this) OVER up_to / sum(this) OVER both_years
+            - sum(last) OVER up_to / sum(last) OVER both_years AS gap
+    FROM counts
     WINDOW both_years AS (PARTITION BY id_categoria, tipo_mix, sale_year),
            up_to AS (PARTITION BY id_categoria, tipo_mix, sale_year ORDER BY x)
 )
-SELECT id_categoria, tipo_mix, sale_year, count(*) FILTER (now) AS n,
-       count(*) FILTER (NOT now) AS n_prev, max(abs(gap)) AS ks_distance,
-       avg(x) FILTER (now) - avg(x) FILTER (NOT now) AS mean_change
+SELECT id_categoria, tipo_mix, sale_year, sum(this)::BIGINT AS n, sum(last)::BIGINT AS n_prev,
+       max(abs(gap)) AS ks_distance, sum(x * this) / n - sum(x * last) / n_prev AS mean_change
 FROM fractions
-GROUP BY ALL
+GROUP BY id_categoria, tipo_mix, sale_year
 HAVING n > 0 AND n_prev > 0

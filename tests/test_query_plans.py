@@ -18,6 +18,7 @@ SINGLE_PLAN_JOBS = [
     "enrich_sales",
     "enrich_monthly",
     "join_coverage_audit",
+    "profile_missing_correlations",
     "family_panel_features",
     "scoring_snapshot",
     "dense_panel",

@@ -135,6 +135,12 @@ def test_the_command_line_passes_parameters_and_saves(spark, awkward, tmp_path,
     assert "ONLY ONE" in capsys.readouterr().out
 
 
+def test_the_command_line_takes_one_value_for_a_list(spark, awkward, capsys):
+    cli.main(["table_inventory", "--source", awkward, "--set", "tables=datos_macro"])
+    shown = capsys.readouterr().out
+    assert "datos_macro" in shown and "base_clientes" not in shown
+
+
 def test_the_command_line_names_an_unknown_parameter(awkward, capsys):
     with pytest.raises(SystemExit):
         cli.main(["mix_stats", "--source", awkward, "--set", "colour=red"])
