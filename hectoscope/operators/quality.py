@@ -50,29 +50,39 @@ def most_missing(fills: DataFrame, k: int = 10) -> DataFrame:
     return top.select("dataset", "rank", "col", "null_pct")
 
 
-def non_negative_domain(df: DataFrame, name: str) -> DataFrame:
-    """One row: the negative values in a column that should have none, and its extremes."""
-    return nan_to_null(df.select(quoted(name))).select(
-        F.expr(f"count_if({quoted(name)} < 0) AS n_negative"),
-        F.min(quoted(name)).alias(f"min_{name}"),
-        F.max(quoted(name)).alias(f"max_{name}"),
+def non_negative_domain(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: the negative values in a column that should have none, and its extremes."""
+    return (
+        nan_to_null(df)
+        .groupBy(*map(quoted, by))
+        .agg(
+            F.expr(f"count_if({quoted(name)} < 0) AS n_negative"),
+            F.min(quoted(name)).alias(f"min_{name}"),
+            F.max(quoted(name)).alias(f"max_{name}"),
+        )
     )
 
 
-def key_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that says how far ``key`` is from being a key. Null equals null, and NaN is null.
+def key_repeats(df: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group: how far ``key`` is from being a key. Null equals null, and NaN is null.
 
     ``duplicates`` counts the rows beyond the first of each key, ``repeated_keys`` the keys with
     several rows, and ``conflicting_keys`` those whose rows differ in some other column.
     """
-    others = ", ".join(quoted(name) for name in df.columns if name not in key)
+    full_key = [*key, *by]
+    others = ", ".join(quoted(name) for name in df.columns if name not in full_key)
     differ = f"min(struct({others})) <> max(struct({others}))" if others else "false"
-    groups = nan_to_null(df).groupBy(*map(quoted, key))
-    return groups.agg(F.count("*").alias("_rows"), F.expr(f"{differ} AS _differ")).selectExpr(
-        "coalesce(sum(_rows), 0) AS n_rows",
-        "coalesce(sum(_rows - 1), 0) AS duplicates",
-        "count_if(_rows > 1) AS repeated_keys",
-        "count_if(_differ) AS conflicting_keys",
+    return (
+        nan_to_null(df)
+        .groupBy(*map(quoted, full_key))
+        .agg(F.count("*").alias("_rows"), F.expr(f"{differ} AS _differ"))
+        .groupBy(*map(quoted, by))
+        .agg(
+            F.expr("coalesce(sum(_rows), 0) AS n_rows"),
+            F.expr("coalesce(sum(_rows - 1), 0) AS duplicates"),
+            F.expr("count_if(_rows > 1) AS repeated_keys"),
+            F.expr("count_if(_differ) AS conflicting_keys"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hectoscope.functions.frames import Datasets, stacked
+from hectoscope.functions.frames import Datasets, literal_frame, stacked
 from hectoscope.functions.numeric import nan_to_null
 from hectoscope.operators.profiler import Profiler
 from hectoscope.operators.quality import fill_counts
@@ -35,6 +35,7 @@ from hectoscope.sources.staging import (
 BEER = 1
 NON_ALCOHOLIC = 3
 CATEGORIES = {"cervezas": BEER, "analcoholicos": NON_ALCOHOLIC}
+SALES_DATASETS = {f"ventas_{name}": code for name, code in CATEGORIES.items()}
 
 # The staging table behind each dimension dataset.
 DIMENSIONS = {"clientes": CUSTOMERS, "barrios": DISTRICTS, "macro_vars": INDICATORS}
@@ -58,7 +59,14 @@ def read_sales(spark: SparkSession, source: Source, *categories: int) -> DataFra
 
 def read_sales_datasets(spark: SparkSession, source: Source) -> Datasets:
     """The two sales datasets, still with their row key."""
-    return {f"ventas_{name}": read_sales(spark, source, code) for name, code in CATEGORIES.items()}
+    return {name: read_sales(spark, source, code) for name, code in SALES_DATASETS.items()}
+
+
+def per_sales_dataset(by_category: DataFrame) -> DataFrame:
+    """Figures per ``id_categoria`` as one row per sales ``dataset``; null for one without rows."""
+    spark = by_category.sparkSession
+    names = literal_frame(spark, SALES_DATASETS.items(), dataset="string", id_categoria="int")
+    return names.join(by_category, "id_categoria", "left").drop("id_categoria")
 
 
 def read_datasets(spark: SparkSession, source: Source, keyed: bool = False) -> Datasets:

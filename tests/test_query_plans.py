@@ -14,6 +14,7 @@ from tests.support import plan_of, settings, write_source
 
 # Jobs that are one plan from the scan to the result, and so can be inspected without running.
 SINGLE_PLAN_JOBS = [
+    "domain_check",
     "monthly_volume",
     "enrich_sales",
     "enrich_monthly",
