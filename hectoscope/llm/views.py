@@ -6,7 +6,9 @@ import bisect
 import string
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,10 @@ from hectoscope.llm.arrays import list_array, utf8_texts
 
 VIEWS = ("content", "metadata")
 
+# A beginning that several of a text's words share stands for a word family, whose members may each
+# be too rare to learn. It counts once it has this share of the text's distinct words.
+_STEM_BYTES, _STEM_SHARE = (4, 6), 0.008
+
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _MARKS = string.punctuation.encode()
 _PLAIN_WORDS = bytes.maketrans(_UPPER + _MARKS, _LOWER + b" " * len(_MARKS))
@@ -62,10 +68,14 @@ def view_features(texts: pa.Array, fields: pa.Array) -> dict[str, pa.Array]:
 
 
 def _content(text: bytes) -> list[int]:
-    """What the text says and how: its distinct words, their variety and its kinds of characters."""
+    """What the text says and how: its words and stems, their variety, its kinds of characters."""
     words = text.translate(_PLAIN_WORDS).split()
     distinct, n_words = dict.fromkeys(words), max(len(words), 1)
     features = list(map(zlib.crc32, distinct))
+    often = max(2, _STEM_SHARE * len(distinct))
+    for length in _STEM_BYTES:
+        stems = Counter(map(itemgetter(slice(length)), distinct))
+        features += [zlib.crc32(stem, length) for stem, n in stems.items() if n >= often]
     features += _VARIETY(len(distinct) / n_words) + _WORD_LENGTH(len(text) / n_words)
     features += _GROWTH(np.log1p(len(distinct)) / np.log1p(n_words))
     shares = _CLASS_MATRIX @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
