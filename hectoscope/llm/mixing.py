@@ -124,8 +124,9 @@ def mix_sources(
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources by code point, null last, take the weights in turn."""
-    sources = docs.select("source").distinct().selectExpr("*", "isnull(source) AS last", "1L AS n")
-    ranked = running_totals(materialize(sources), ["n"], ["last", "source"])
+    sources = materialize(docs.select("source").distinct())
+    sources = sources.selectExpr("source", "0 AS all", "isnull(source) AS last", "1L AS n")
+    ranked = running_totals(sources, ["all"], ["last", "source"])
     weight = F.lit(list(map(float, cycle)))[(F.col("n_before") % len(cycle)).cast("int")]
     return ranked.select("source", weight.alias("weight"))
 

@@ -64,7 +64,7 @@ def shuffle_into_shards(
             document = records["document"].take(order)
             return pa.table({"slot": slot, "document": document, "shard": shard.astype(np.int32)})
 
-        schema = rows.selectExpr("0L AS slot", "document", "0 AS shard").schema.toNullable()
+        schema = rows.selectExpr("0L AS slot", "document", "0 AS shard").schema
         scattered = rows.select(bucket, *ROW_KEY, "document").groupBy("bucket")
         shuffled = scattered.cogroup(places.groupBy("bucket")).applyInArrow(shuffle, schema)
         shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
