@@ -1,16 +1,18 @@
 """Output folders that change all at once or not at all.
 
-Each run writes into a new numbered subfolder and then creates an empty marker of the same name in
-``_commits``. Readers follow the markers, so they never see the work of a run that stopped halfway,
-and a result stays readable while its replacement is being written. Earlier results are not deleted.
-An output folder takes one writer at a time.
+Each run writes into a new subfolder and then names it in the next numbered marker in ``_commits``.
+Readers follow the markers, so they never see the work of a run that stopped halfway, and a result
+stays readable while its replacement is being written. Earlier results are not deleted.
+
+A marker can be created only once, so of two writers that started from the same state the second
+fails. That rests on a rename which refuses to overwrite; object stores only check just before.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,51 +22,91 @@ from hectoscope.sources.scratch import output_folder, write_parquet
 
 logger = logging.getLogger(__name__)
 
+_FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>\w+)-[0-9a-f]{16}")
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has committed to the output folder since this one opened it."""
 
-class CommitLog:
-    """The finished writes to one output folder, oldest first."""
+
+class CommitLog(Sequence[str]):
+    """The folders of the finished writes to one output folder, oldest first."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A marker's number, until the marker has been read; from then on the folder that it names.
         self._names = files.list_names(spark, f"{self.root}/_commits")
 
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def __getitem__(self, number: int) -> str:
+        return f"{self.root}/{self._name(number)}"
+
     @property
     def folders(self) -> list[str]:
         """The folder of every finished write."""
-        return [f"{self.root}/{name}" for name in self._names]
+        return list(self)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(name.split("-")[1] == label for name in self._names)
+        return any(self._label(number) == label for number in range(len(self)))
+
+    def ends_with(self, label: str) -> bool:
+        """Whether the latest finished write has this label."""
+        return bool(self) and self._label(-1) == label
+
+    def unfinished(self, abandoned_only: bool = False) -> list[str]:
+        """The folders of writes that were begun and not committed, as a killed process leaves them.
+
+        One is certainly abandoned once another write has taken its number.
+        """
+        begun = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.root)))
+        names = {x[0] for x in begun if not abandoned_only or int(x["number"]) < len(self)}
+        return sorted({f"{self.root}/{name}" for name in names} - set(self))
 
     @contextmanager
     def commit(self, label: str = "run") -> Iterator[str]:
-        """Give a new folder to write to, and publish it if the block ends without an error."""
+        """Give a new folder to write to. It is published if the block ends well, else removed."""
         if not re.fullmatch(r"\w+", label):
             raise ValueError(f"a label takes letters, digits and underscores only: {label!r}")
-        folder = files.NewFolder(self.spark, self.root, f"{len(self._names):08d}-{label}")
+        number = f"{len(self):08d}"
+        folder = files.NewFolder(self.spark, self.root, f"{number}-{label}")
         try:
             yield folder.path
-        except Exception:
+        except BaseException:
             folder.discard()
             raise
-        files.create_empty(self.spark, f"{self.root}/_commits/{folder.name}")
+        if not folder.announce(f"{self.root}/_commits/{number}"):
+            folder.discard()
+            raise ConcurrentWriteError(f"another writer has made commit {number} of {self.root}")
         self._names.append(folder.name)
 
+    def _name(self, number: int) -> str:
+        if (marker := self._names[number]).isdigit():
+            self._names[number] = files.read_line(self.spark, f"{self.root}/_commits/{marker}")
+        return self._names[number]
+
+    def _label(self, number: int) -> str:
+        return _FOLDER_NAME.fullmatch(self._name(number))["label"]
+
 
 def current_folder(spark: SparkSession, output: str) -> str:
     """The folder that holds the latest finished result saved to ``output``."""
-    folders = CommitLog(spark, output).folders
-    if not folders:
+    log = CommitLog(spark, output)
+    if not log:
         raise FileNotFoundError(f"no finished run in {output}")
-    return folders[-1]
+    return log[-1]
 
 
 @contextmanager
 def new_result(spark: SparkSession, output: str | None, job: str) -> Iterator[str]:
     """A folder to write to, which replaces the result in ``output`` if the block ends well."""
-    with CommitLog(spark, output_folder(spark, output, job)).commit() as folder:
+    log = CommitLog(spark, output_folder(spark, output, job))
+    if output and (leftovers := log.unfinished()):
+        logger.warning("%s ignores what unfinished runs have written: %s", job, leftovers)
+    with log.commit() as folder:
         yield folder
     logger.info("%s saved its result in %s", job, folder)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -40,10 +42,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it exists. Readers see it whole or not at all."""
+def read_line(spark: SparkSession, path: str) -> str:
+    """The first line of an ASCII file."""
     system, target = _resolve(spark, path)
-    system.create(target, False).close()
+    with closing(system.open(target)) as stream:
+        return stream.readLine()
 
 
 class NewFolder:
@@ -67,6 +70,27 @@ class NewFolder:
         if not system.rename(_resolve(self._spark, f"{self.path}/{child}")[1], target):
             raise OSError(f"could not move {self.path}/{child} to {destination}")
 
+    def announce(self, marker: str) -> bool:
+        """Write this folder's name to the file ``marker``; false if that names another already.
+
+        Readers see the file whole or not at all.
+        """
+        system, draft = _resolve(self._spark, f"{self.path}/_marker")
+        with closing(system.create(draft)) as stream:
+            stream.writeBytes(self.name)
+        target = _resolve(self._spark, marker)[1]
+        system.mkdirs(target.getParent())
+        # Unlike the file system's own rename, that of a file context never overwrites.
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        no_options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+        try:
+            context.rename(system.makeQualified(draft), system.makeQualified(target), no_options)
+        except Py4JJavaError:
+            if not system.exists(target):
+                raise
+        return read_line(self._spark, marker) == self.name
+
     def discard(self) -> None:
         """Remove the folder and whatever was written to it."""
         system, target = _resolve(self._spark, self.path)

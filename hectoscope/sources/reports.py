@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hectoscope.functions.columns import column, text_columns
 from hectoscope.functions.frames import literal_frame, union_all
 from hectoscope.session import in_parallel
 from hectoscope.sources import files
 from hectoscope.sources.commits import new_result
 
 # Options under which each format gives back what was written: null apart from empty text, outer
-# spaces, quotes and line breaks. CSV spells null as \N, so that text alone would not survive.
+# spaces, quotes and line breaks. CSV spells null as \N, so such a text gets one more backslash.
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -57,7 +58,8 @@ class Report:
     def write(self, section: str, rows: DataFrame) -> None:
         """Write a section for all its datasets in one Spark job. No rows means no folder."""
         staging = files.NewFolder(self.spark, self.folder, f"_{section}")
-        writer = rows.withColumn("_folder", F.col("dataset")).write.partitionBy("_folder")
+        cells = self._respelled(rows, r"\\$0")
+        writer = cells.withColumn("_folder", F.col("dataset")).write.partitionBy("_folder")
         writer.options(**FORMAT_OPTIONS[self.file_format]).save(staging.path, self.file_format)
         locations = {}
         for child in files.list_names(self.spark, staging.path):
@@ -99,7 +101,14 @@ class Report:
 
     def _load(self, part: _Written) -> DataFrame:
         reader = self.spark.read.options(**FORMAT_OPTIONS[self.file_format])
-        return reader.load(list(part.locations.values()), self.file_format, part.schema)
+        cells = reader.load(list(part.locations.values()), self.file_format, part.schema)
+        return self._respelled(cells, "$1")
+
+    def _respelled(self, rows: DataFrame, replacement: str) -> DataFrame:
+        """For CSV, rewrite texts of backslashes and an N; ``$1`` has one backslash less."""
+        texts = text_columns(rows) if self.file_format == "csv" else []
+        respelled = {x: F.regexp_replace(column(x), r"\A\\(\\*N)\z", replacement) for x in texts}
+        return rows.withColumns(respelled) if respelled else rows
 
 
 def publish_report(

@@ -72,8 +72,12 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
     Unlike a cache, the table survives lost executors, cuts the lineage, and has a known size.
     Outside a :func:`scratch_scope` it stays until the application ends.
     """
-    folder = _scope.get() or _application_scratch(df.sparkSession)
-    return write_parquet(df, f"{folder}/{uuid.uuid4().hex}", **options)
+    return write_parquet(df, scratch_folder(df.sparkSession), **options)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A free path whose content lasts as long as a scratch table does."""
+    return f"{_scope.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
 
 
 def _application_scratch(spark: SparkSession) -> str:
