@@ -44,6 +44,12 @@ def type_family(data_type: T.DataType) -> str:
     return next(matches, "other")
 
 
+def type_kind(data_type: T.DataType) -> str:
+    """The :func:`type_family`, with ``numeric`` for both families of numbers."""
+    family = type_family(data_type)
+    return "numeric" if family in NUMERIC_FAMILIES else family
+
+
 def columns_of(df: DataFrame, *families: str) -> list[str]:
     """Names of the columns whose type is in one of ``families``, in table order."""
     return [field.name for field in df.schema if type_family(field.dataType) in families]

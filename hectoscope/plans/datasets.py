@@ -15,7 +15,7 @@ from hectoscope.operators.quality import fill_counts
 from hectoscope.session import in_parallel
 from hectoscope.sources.commits import new_result
 from hectoscope.sources.jdbc import Database
-from hectoscope.sources.scratch import write_parquet
+from hectoscope.sources.scratch import materialize, write_parquet
 from hectoscope.sources.staging import (
     CUSTOMERS,
     DISTRICTS,
@@ -40,8 +40,8 @@ SALES_DATASETS = {f"ventas_{name}": code for name, code in CATEGORIES.items()}
 # The staging table behind each dimension dataset.
 DIMENSIONS = {"clientes": CUSTOMERS, "barrios": DISTRICTS, "macro_vars": INDICATORS}
 
-# The names that the volume has in sales and in feature tables.
-VOLUME_COLUMNS = ("liq_um", "volumen")
+# The staging tables without which there is no study.
+STUDY_TABLES = (SALES, *DIMENSIONS.values())
 
 FAMILY_RANGE_STATEMENT = """
     SELECT row_id, tipo_mix, liq_um
@@ -50,6 +50,15 @@ FAMILY_RANGE_STATEMENT = """
 """
 FAMILY_RANGE_PARAMETERS = {"family": "GASEOSAS", "low": 0, "high": 10}
 
+MONTHLY_SALES_STATEMENT = """
+    SELECT "id_periodo" AS periodo, "id_categoria", CAST(COUNT(*) AS BIGINT) AS cantidad_ventas,
+           CAST(COUNT(DISTINCT "id_cliente") AS BIGINT) AS n_customers,
+           CAST(COUNT(CASE WHEN "liq_um" < 0 THEN 1 END) AS BIGINT) AS n_negative,
+           SUM("liq_um") AS venta_hecto_litros
+    FROM stg.venta_historica
+    GROUP BY "id_periodo", "id_categoria"
+"""
+
 
 def read_sales(spark: SparkSession, source: Source, *categories: int) -> DataFrame:
     """The sales history as stored: of the given categories, or all of it if none is given."""
@@ -76,10 +85,16 @@ def read_datasets(spark: SparkSession, source: Source, keyed: bool = False) -> D
     return dimensions | {name: df if keyed else df.drop(ROW_KEY) for name, df in sales.items()}
 
 
-def dataset_profiler(spark: SparkSession, source: Source, tables: Sequence[str] = ()) -> Profiler:
-    """A profiler of the five datasets, or else of any named tables of the source."""
-    named = {name: read_as_stored(spark, source, name) for name in tables}
-    return Profiler(named or read_datasets(spark, source, keyed=True), ROW_KEY, VOLUME_COLUMNS)
+def dataset_profiler(
+    spark: SparkSession, source: Source, tables: Sequence[str] = (), row_key: str | None = None
+) -> Profiler:
+    """A profiler of the five datasets, or else of any named tables of the source.
+
+    Every column of a named table is data, unless it is named as the ``row_key``.
+    """
+    if not tables:
+        return Profiler(read_datasets(spark, source, keyed=True), ROW_KEY)
+    return Profiler({name: read_as_stored(spark, source, name) for name in tables}, row_key)
 
 
 def scan_dimensions(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,20 +122,28 @@ def scan_database_sales(spark: SparkSession, source: Database | None = None) ->
     return read_sales(spark, source or Database.from_config(spark), BEER, NON_ALCOHOLIC)
 
 
+def copy_tables(spark: SparkSession, source: Source, names: Sequence[str], folder: str) -> None:
+    """Make a new ``folder`` a source of the named tables, the sales partitioned by category."""
+
+    def copy(name: str) -> None:
+        layout = ["id_categoria"] if name == SALES else []
+        read_table(spark, source, name).write.parquet(table_path(folder, name), partitionBy=layout)
+
+    in_parallel(spark, [partial(copy, name) for name in names])
+
+
 def stage_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Copy the staging tables to Parquet, into a folder that other jobs can take as their source.
 
     Most jobs pass over the sales several times, which a database should be spared. The copy is
-    partitioned by category, so each sales dataset reads only its own files.
+    partitioned by category, so each sales dataset reads only its own files. Only the deliveries may
+    be absent; a source that lacks another table leaves the earlier copy current.
     """
     names = [name for name in SCHEMAS if has_table(spark, source, name)]
-
-    def copy(name: str, folder: str) -> None:
-        layout = ["id_categoria"] if name == SALES else []
-        read_table(spark, source, name).write.parquet(table_path(folder, name), partitionBy=layout)
-
+    if absent := [name for name in STUDY_TABLES if name not in names]:
+        raise FileNotFoundError(f"{source} lacks the tables {', '.join(absent)}")
     with new_result(spark, output, "stage_tables") as folder:
-        in_parallel(spark, [partial(copy, name, folder) for name in names])
+        copy_tables(spark, source, names, folder)
     copies = {name: read_table(spark, folder, name) for name in names}
     counts = {name: table.selectExpr("count(*) AS n_rows") for name, table in copies.items()}
     return stacked(counts, "tabla").withColumn("source", F.lit(folder))
@@ -154,3 +177,18 @@ def sql_query(
     """
     register_views(spark, source)
     return spark.sql(statement, args=dict(parameters))
+
+
+def database_statement(
+    spark: SparkSession, source: Database | None = None, statement: str = MONTHLY_SALES_STATEMENT
+) -> DataFrame:
+    """Have the database run a query in its own dialect, so that only the answer leaves it.
+
+    It runs once, now, and the answer is stored with its column names in lower case. Without a
+    ``source``, the connection comes from the session's settings. The default statement gives the
+    rows, customers, negative rows and volume of each month and category.
+    """
+    # Spark encloses the statement in brackets, which a semicolon or a last comment would break.
+    query = statement.strip().removesuffix(";") + "\n/* end */"
+    answer = (source or Database.from_config(spark)).query(spark, query)
+    return materialize(answer.toDF(*map(str.lower, answer.columns)))

@@ -77,7 +77,8 @@ def one_row_per_key(dimension: DataFrame) -> DataFrame:
 
 def customer_attributes(spark: SparkSession, source: Source, *names: str) -> DataFrame:
     """One row per customer with the named attributes."""
-    return one_row_per_key(read_table(spark, source, CUSTOMERS).select("id_cliente", *names))
+    customers = read_table(spark, source, CUSTOMERS).select("id_cliente", *names)
+    return one_row_per_key(truly_sized(customers))
 
 
 def enriched_datasets(spark: SparkSession, source: Source) -> Datasets:

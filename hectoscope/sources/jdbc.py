@@ -1,12 +1,12 @@
-"""Reading from a relational database over JDBC."""
+"""Reading from a relational database over JDBC, and asking it about its tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from hectoscope.settings import PREFIX
@@ -16,6 +16,29 @@ CONFIG_PREFIX = PREFIX + "jdbc."
 # Without a fetch size, PostgreSQL sends a task its whole result at once.
 FETCH_ROWS = 10_000
 
+# The JDBC types of each kind. PostgreSQL reports its booleans as BIT.
+_KINDS = {
+    "text": "CHAR VARCHAR LONGVARCHAR CLOB NCHAR NVARCHAR LONGNVARCHAR NCLOB".split(),
+    "numeric": "TINYINT SMALLINT INTEGER BIGINT REAL FLOAT DOUBLE NUMERIC DECIMAL".split(),
+    "temporal": "DATE TIME TIMESTAMP TIME_WITH_TIMEZONE TIMESTAMP_WITH_TIMEZONE".split(),
+    "boolean": "BOOLEAN BIT".split(),
+}
+
+
+class DatabaseColumn(NamedTuple):
+    """A column's name in lower case, its name as SQL must spell it, and the kind of its type."""
+
+    name: str
+    identifier: str
+    kind: str
+
+
+class DatabaseTable(NamedTuple):
+    """A table's full name as SQL must spell it, and its columns in order."""
+
+    identifier: str
+    columns: Sequence[DatabaseColumn]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -50,36 +73,104 @@ class Database:
         """The result of a statement in the database's own dialect, over one connection."""
         return self._reader(spark).option("query", statement).load()
 
-    def table(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
-        """A table, read in ranges of the integer column ``split_by`` if one is named.
+    def table(self, spark: SparkSession, name: str, split_by: Sequence[str] = ()) -> DataFrame:
+        """A table, read in ranges of the first of the integer columns ``split_by`` that it has.
 
         The outer ranges are open and the first takes the nulls, so every row comes exactly once.
         Filters and column selections on the result are sent to the database.
         """
-        qualified = f"{self.schema}.{name}" if self.schema else name
-        reader = self._reader(spark).option("dbtable", qualified)
-        if split_by is not None and self.connections > 1:
-            bounds = f'SELECT MIN("{split_by}") AS lo, MAX("{split_by}") AS hi FROM {qualified}'
-            low, high = self.query(spark, bounds).first()
+        table = self.describe(spark, name)
+        reader = self._reader(spark).option("dbtable", table.identifier)
+        key = next((own for name in split_by for own in table.columns if own.name == name), None)
+        if key is not None and self.connections > 1:
+            bounds = f"MIN({key.identifier}) AS lo, MAX({key.identifier}) AS hi"
+            low, high = self.query(spark, f"SELECT {bounds} FROM {table.identifier}").first()
             if low is not None:
                 reader = reader.options(
-                    partitionColumn=split_by,
+                    partitionColumn=key.name,
                     lowerBound=int(low),
                     upperBound=int(high),
                     numPartitions=self.connections,
                 )
         return reader.load()
 
-    def has_table(self, spark: SparkSession, name: str) -> bool:
-        """Whether the table exists. Any other failure, such as a refused login, is raised."""
-        try:
-            self.table(spark, name)
-        except (Py4JJavaError, PySparkException) as error:
-            if name.lower() not in str(error).lower():
-                raise
-            return False
-        return True
+    def counts(
+        self, spark: SparkSession, table: DatabaseTable, columns: Sequence[DatabaseColumn] = ()
+    ) -> list[int]:
+        """The table's rows and then the nulls in each of ``columns``, counted by the database."""
+        nulls = (f"CASE WHEN {column.identifier} IS NULL THEN 1 END" for column in columns)
+        counts = ", ".join(f"COUNT({what}) AS n{i}" for i, what in enumerate(["*", *nulls]))
+        return list(map(int, self.query(spark, f"SELECT {counts} FROM {table.identifier}").first()))
+
+    def describe(self, spark: SparkSession, name: str) -> DatabaseTable:
+        """One of the :meth:`tables`."""
+        table = self.tables(spark).get(name.lower())
+        if table is None:
+            raise LookupError(f"the database has no table {name} in its schema {self.schema}")
+        return table
+
+    def tables(self, spark: SparkSession) -> dict[str, DatabaseTable]:
+        """The schema's tables and views by their names in lower case, from the database's catalog.
+
+        A table is listed whether or not it may be read. A schema that is absent is an error.
+        """
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            mark = catalog.getIdentifierQuoteString().strip()
+            schema = self._stored_schema(catalog) if self.schema else connection.getSchema()
+
+            def identifier(*names: str | None) -> str:
+                return ".".join(mark + x.replace(mark, 2 * mark) + mark for x in names if x)
+
+            # The schema is a pattern to these calls, so they may list those of other schemas too.
+            listed = catalog.getTables(connection.getCatalog(), schema, "%", None)
+            tables = {
+                name: DatabaseTable(identifier(schema, name), [])
+                for owner, name, sort in _rows(listed, "TABLE_SCHEM", "TABLE_NAME", "TABLE_TYPE")
+                if owner == schema and sort and sort.endswith(("TABLE", "VIEW"))
+            }
+            listed = catalog.getColumns(connection.getCatalog(), schema, "%", "%")
+            fields = "TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME", "DATA_TYPE"
+            kinds = _kinds_by_code(spark)
+            for owner, table, name, code in _rows(listed, *fields):
+                if owner == schema and table in tables:
+                    own = DatabaseColumn(name.lower(), identifier(name), kinds.get(code, "other"))
+                    tables[table].columns.append(own)
+        named = {name.lower(): table for name, table in tables.items()}
+        if len(named) < len(tables):
+            raise LookupError(f"some tables differ only in the case of their names: {list(tables)}")
+        return named
+
+    def _stored_schema(self, catalog) -> str:
+        names = [name for (name,) in _rows(catalog.getSchemas(), "TABLE_SCHEM")]
+        for spelling in (self.schema, self.schema.lower(), self.schema.upper()):
+            if spelling in names:
+                return spelling
+        raise LookupError(f"the database has no schema {self.schema}")
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        if "driver" in self.options:
+            jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self.options["driver"])
+        manager = spark._jvm.java.sql.DriverManager
+        with closing(manager.getConnection(self.url, properties)) as connection:
+            yield connection
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": str(FETCH_ROWS), **self.options, "url": self.url}
         return spark.read.format("jdbc").options(**options)
+
+
+def _rows(result_set, *names: str) -> Iterator[list[str]]:
+    with closing(result_set):
+        while result_set.next():
+            yield [result_set.getString(name) for name in names]
+
+
+def _kinds_by_code(spark: SparkSession) -> dict[str, str]:
+    codes = spark._jvm.java.sql.Types
+    return {str(getattr(codes, name)): kind for kind, names in _KINDS.items() for name in names}

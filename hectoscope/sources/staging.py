@@ -6,16 +6,20 @@ A source is a folder that holds ``<table>.parquet`` for each table, a :class:`Ca
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from hectoscope.functions.columns import NUMERIC_FAMILIES, ddl, type_family
+from hectoscope.functions.columns import ddl, type_kind
+from hectoscope.session import in_parallel
 from hectoscope.settings import parse_bytes, setting
+from hectoscope.sizing import estimated_bytes
 from hectoscope.sources import files
+from hectoscope.sources.footers import one_file_per_schema
 from hectoscope.sources.jdbc import Database
 
 SALES = "venta_historica"
@@ -24,7 +28,8 @@ CUSTOMERS = "base_clientes"
 DISTRICTS = "info_distritos"
 INDICATORS = "datos_macro"
 
-# Names a sale. It is not a business column, so audits and profiles leave it out.
+# Names a sale. It is not a business column, so audits and profiles leave it out, and the history
+# may do without it unless a job has to tell its rows apart.
 ROW_KEY = "row_id"
 
 SALE_COLUMNS = {
@@ -72,6 +77,9 @@ SCHEMAS = {
     },
 }
 
+# The tables that grow, and the columns by which a database can hand them out in ranges.
+_SPLIT_BY = {SALES: [ROW_KEY, "id_cliente"], DELIVERIES: ["id_entrega"], CUSTOMERS: ["id_cliente"]}
+
 
 class SchemaError(ValueError):
     """A staging table lacks a declared column or holds it in another type."""
@@ -86,8 +94,8 @@ class CatalogSchema:
 
 Source = str | CatalogSchema | Database
 
-# Parquet tables whose footers were found to match, by path and time of last change.
-_verified: set[tuple[str, int]] = set()
+# For each Parquet table: the state in which its footers were last found to match, and its columns.
+_verified: dict[str, tuple[tuple, Mapping[str, str]]] = {}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -98,7 +106,7 @@ def table_path(folder: str, name: str) -> str:
 def has_table(spark: SparkSession, source: Source, name: str) -> bool:
     """Whether the source holds a table of that name."""
     if isinstance(source, Database):
-        return source.has_table(spark, name)
+        return name.lower() in source.tables(spark)
     if isinstance(source, CatalogSchema):
         return spark.catalog.tableExists(f"{source.name}.{name}")
     return files.exists(spark, table_path(source, name))
@@ -107,9 +115,7 @@ def has_table(spark: SparkSession, source: Source, name: str) -> bool:
 def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Any table of the source, with the columns and types that its own metadata gives."""
     if isinstance(source, Database):
-        # Sales, deliveries and customers grow, so they are read in ranges of their first column.
-        split_by = next(iter(SCHEMAS[name])) if name in (SALES, DELIVERIES, CUSTOMERS) else None
-        return source.table(spark, name, split_by)
+        return source.table(spark, name, _SPLIT_BY.get(name, ()))
     if isinstance(source, CatalogSchema):
         return spark.table(f"{source.name}.{name}")
     return spark.read.parquet(table_path(source, name))
@@ -118,37 +124,66 @@ def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A staging table with its declared schema and its values as stored, NaN included.
 
-    Raises :class:`SchemaError` if a declared column is absent or of another type. A database has
-    types of its own, so its columns are cast as long as they are of the right kind.
+    Raises :class:`SchemaError` if a declared column is absent or of another type, in any one file
+    of a Parquet table. Only the history's row key may be absent, and then from all its files. A
+    database has types of its own, so its columns are cast as long as they are of the right kind.
     """
-    declared = SCHEMAS[name]
     if isinstance(source, str):
-        path = _verified_path(spark, source, name)
-        return spark.read.schema(ddl(declared)).parquet(path).selectExpr(*declared)
+        path = table_path(source, name)
+        changed = files.modified_at(spark, path)
+        table = spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+        uris = sorted(table.inputFiles())
+        state = changed, hash(tuple(uris)), len(uris) > 1 and estimated_bytes(table)
+        if path not in _verified or _verified[path][0] != state:
+            _verified[path] = state, _verify_files(spark, name, path, uris)
+        return table.selectExpr(*_verified[path][1])
 
     stored = read_as_stored(spark, source, name)
+    declared = _declared(name, ROW_KEY in map(str.lower, stored.columns))
     if isinstance(source, Database):
-        found = {field.name.lower(): _kind(field.dataType) for field in stored.schema}
-        _verify(name, found, {col: _kind(DataType.fromDDL(t)) for col, t in declared.items()})
+        found = {field.name.lower(): type_kind(field.dataType) for field in stored.schema}
+        _verify(name, found, {col: type_kind(DataType.fromDDL(t)) for col, t in declared.items()})
     else:
         _verify(name, dict(stored.dtypes), declared)
     return stored.selectExpr(*(f"CAST({col} AS {t}) AS {col}" for col, t in declared.items()))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A staging table as a stream of the Parquet files that arrive in it."""
-    if not isinstance(folder, str):
-        raise TypeError(f"only a folder of Parquet files can be streamed, not {folder!r}")
-    path = _verified_path(spark, folder, name)
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(ddl(SCHEMAS[name])).options(
-        maxBytesPerTrigger=parse_bytes(setting(spark, "stream.maxBytesPerBatch")),
-        # By default a file that is moved in with a date over a week old would be skipped.
-        maxFileAge="36500d",
-    )
-    return reader.parquet(path).selectExpr(*SCHEMAS[name])
+def keyed(sales: DataFrame) -> DataFrame:
+    """``sales``, for a job that must tell their rows apart and so cannot do without the row key."""
+    if ROW_KEY not in sales.columns:
+        raise SchemaError(f"this job needs the column {ROW_KEY}, which {SALES} does not have")
+    return sales
+
+
+class Inbox:
+    """A staging table in which Parquet files keep arriving."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        if not isinstance(folder, str):
+            raise TypeError(f"only a folder of Parquet files can be streamed, not {folder!r}")
+        self._spark, self._name, self._path = spark, name, table_path(folder, name)
+        self._seen: set[str] = set()
+        self.verify_arrivals()
+
+    def verify_arrivals(self) -> None:
+        """Raise :class:`SchemaError` if a file that is new since the last call does not match."""
+        table = self._spark.read.schema(ddl(SCHEMAS[self._name])).parquet(self._path)
+        present = set(table.inputFiles())
+        _verify_files(self._spark, self._name, self._path, sorted(present - self._seen))
+        self._seen = present
+
+    def stream(self) -> DataFrame:
+        """The rows of the files, with the table's declared schema."""
+        path = self._path
+        if files.is_file(self._spark, path):
+            # The file source takes a folder or a pattern, so a single file is named by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        reader = self._spark.readStream.schema(ddl(SCHEMAS[self._name])).options(
+            maxBytesPerTrigger=parse_bytes(setting(self._spark, "stream.maxBytesPerBatch")),
+            # By default a file that is moved in with a date over a week old would be skipped.
+            maxFileAge="36500d",
+        )
+        return reader.parquet(path).selectExpr(*SCHEMAS[self._name])
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
@@ -158,23 +193,26 @@ def register_views(spark: SparkSession, source: Source) -> None:
             read_table(spark, source, name).createOrReplaceTempView(name)
 
 
-def _verified_path(spark: SparkSession, folder: str, name: str) -> str:
-    path = table_path(folder, name)
-    version = (path, files.modified_at(spark, path))
-    if version not in _verified:
-        try:
-            _verify(name, dict(spark.read.parquet(path).dtypes), SCHEMAS[name])
-            _verified.add(version)
-        except AnalysisException as error:
-            # A folder in which no file has arrived yet is an empty table.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-    return path
+def _declared(name: str, has_row_key: bool) -> Mapping[str, str]:
+    return SALE_COLUMNS if name == SALES and not has_row_key else SCHEMAS[name]
+
+
+def _verify_files(
+    spark: SparkSession, name: str, path: str, uris: Sequence[str]
+) -> Mapping[str, str]:
+    """Check files of a Parquet table, and return the declared columns that they have."""
 
+    def columns(uri: str) -> dict[str, str]:
+        # With the base path, the columns that are folder names count too.
+        return dict(spark.read.options(**base).parquet(unquote(uri)).dtypes)
 
-def _kind(data_type: DataType) -> str:
-    family = type_family(data_type)
-    return "numeric" if family in NUMERIC_FAMILIES else family
+    base = {} if files.is_file(spark, path) else {"basePath": path}
+    samples = one_file_per_schema(spark, uris)
+    schemas = in_parallel(spark, [partial(columns, uri) for uri in samples])
+    declared = _declared(name, not schemas or any(ROW_KEY in found for found in schemas))
+    for uri, found in zip(samples, schemas):
+        _verify(f"{name} in {uri}", found, declared)
+    return declared
 
 
 def _verify(table: str, found: Mapping[str, str], declared: Mapping[str, str]) -> None:

@@ -14,8 +14,10 @@ from hectoscope.functions.frames import literal_frame
 from hectoscope.sizing import estimated_bytes
 from hectoscope.sources import files
 from hectoscope.sources.commits import CommitLog
+from hectoscope.sources.footers import one_file_per_schema
+from hectoscope.sources.jdbc import Database
 from hectoscope.sources.scratch import shared_folder
-from hectoscope.sources.staging import Source, read_table, table_path
+from hectoscope.sources.staging import Source, read_as_stored, read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -40,10 +42,11 @@ def column_statistics(
     folder = folder or f"{shared_folder(spark)}/statistics"
     log = CommitLog(spark, f"{folder}/{name}/{_fingerprint(table, source, name)}")
     if refresh or not log.folders:
-        n_rows, *filled = _filled_counts(table, source, name)
+        no_files = isinstance(source, str) and not table.inputFiles()
+        n_rows, filled = (0, {}) if no_files else filled_counts(spark, source, name)
         rows = [
-            (col, position, dtype, n_rows, n_rows - n)
-            for position, ((col, dtype), n) in enumerate(zip(table.dtypes, filled), start=1)
+            (col, position, dtype, n_rows, n_rows - filled.get(col, 0))
+            for position, (col, dtype) in enumerate(table.dtypes, start=1)
         ]
         with log.commit() as path:
             literal_frame(spark, rows, **_COLUMNS).write.parquet(path)
@@ -57,16 +60,31 @@ def _fingerprint(table: DataFrame, source: Source, name: str) -> str:
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:24]
 
 
-def _filled_counts(table: DataFrame, source: Source, name: str) -> list[int]:
-    """The row count and each column's non-null count, from Parquet footers where they have them."""
-    counts = ["count(*)", *(f"count({quoted(col)})" for col in table.columns)]
-    if isinstance(source, str):
+def filled_counts(spark: SparkSession, source: Source, name: str) -> tuple[int, dict[str, int]]:
+    """A table's rows, and each column's values, NaN included, by the column's name in lower case.
+
+    A database counts them itself, and Parquet files give them from their footers if they can.
+    """
+    if isinstance(source, Database):
+        table = source.describe(spark, name)
+        n_rows, *nulls = source.counts(spark, table, table.columns)
+        return n_rows, {column.name: n_rows - n for column, n in zip(table.columns, nulls)}
+
+    def counted(session: SparkSession) -> tuple[int, dict[str, int]]:
+        table = read_as_stored(session, source, name)
+        counts = (f"count({quoted(col)})" for col in table.columns)
+        n_rows, *filled = table.selectExpr("count(*)", *counts).first()
+        return n_rows, dict(zip(map(str.lower, table.columns), filled))
+
+    # Spark finds a column in a footer by its position, so all files must have the same schema.
+    uris = read_as_stored(spark, source, name).inputFiles() if isinstance(source, str) else []
+    if len(one_file_per_schema(spark, uris)) == 1:
         # A session of its own keeps these reader settings away from the caller's queries.
-        footers = table.sparkSession.newSession()
+        footers = spark.newSession()
         footers.conf.set("spark.sql.sources.useV1SourceList", "")
         footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
         try:
-            return list(read_table(footers, source, name).selectExpr(*counts).first())
+            return counted(footers)
         except (Py4JJavaError, PySparkException):
             logger.info("the footers of %s hold no null counts; scanning it instead", name)
-    return list(table.selectExpr(*counts).first())
+    return counted(spark)

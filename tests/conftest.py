@@ -45,13 +45,13 @@ def any_size(request, spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic tables with about 10,000 sales."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _test_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
     """Realistic tables with about 100,000 sales, enough to test a model or an estimate."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +62,9 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))
+
+
+def _test_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

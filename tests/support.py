@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -93,6 +94,21 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def metered(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the rows that its stages have ``read`` and ``shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+    first, totals = context.dagScheduler().nextJobId(), Counter()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    # Spark forgets stages that it skipped first, and those that ran only when they are old.
+    for stage in filter(tracker.getStageInfo, {n for job in jobs if job for n in job.stageIds}):
+        figures = context.statusStore().lastStageAttempt(stage)
+        totals.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from math import nan
 from pathlib import Path
 
@@ -11,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from hectoscope.functions.numeric import nan_to_null
-from hectoscope.plans import catalog, datasets, enrichment, negatives
+from hectoscope.plans import audit, catalog, datasets, enrichment, negatives
 from hectoscope.plans.features import feature_rows
 from hectoscope.sources import statistics
+from hectoscope.sources.commits import current_folder
 from hectoscope.sources.jdbc import Database
 from hectoscope.sources.staging import (
     CUSTOMERS,
@@ -25,12 +27,14 @@ from hectoscope.sources.staging import (
     SchemaError,
     read_table,
 )
+from hectoscope.sources.tables import superseded_folders
 from hectoscope.streaming import volumes
 from tests.support import (
     arrow_table,
     assert_rows,
     assert_same_table,
     beer_sales,
+    metered,
     plan_of,
     settings,
     write_source,
@@ -154,7 +158,92 @@ def test_null_statistics_are_gathered_once_per_version(spark, tmp_path, monkeypa
     store(None, nan, 1.0)
     assert volume_nulls() == (3, 1, 33.33)
     with monkeypatch.context() as patch:
-        patch.delattr(statistics, "_filled_counts")
+        patch.delattr(statistics, "filled_counts")
         assert volume_nulls() == (3, 1, 33.33)
     store(None, None, None, 1.0)
     assert volume_nulls() == (4, 3, 75.0)
+
+
+def test_a_mistyped_source_leaves_the_earlier_copy_current(spark, empty, tmp_path):
+    output = str(tmp_path / "copy")
+    copy = datasets.stage_tables(spark, empty, output).first().source
+    with pytest.raises(FileNotFoundError, match=f"lacks the tables {SALES}"):
+        datasets.stage_tables(spark, str(tmp_path / "mistyped"), output)
+    assert current_folder(spark, output) == copy and superseded_folders(spark, output) == []
+
+
+@pytest.mark.parametrize("lost", ["liq_um", "row_id"])
+def test_every_file_of_a_table_must_have_its_columns(spark, tmp_path, lost):
+    source, sales = tmp_path / "a b", arrow_table(SALES, beer_sales((1, 202401, 2.0)))
+    (source / f"{SALES}.parquet").mkdir(parents=True)
+    for number, rows in enumerate([sales, sales.select(sales.column_names[::-1])]):
+        pq.write_table(rows, source / f"{SALES}.parquet/{number}.parquet")
+    assert_rows(enrichment.monthly_volume(spark, str(source)), [(1, 1, 202401, 4.0)])
+    pq.write_table(sales.drop_columns(lost), source / f"{SALES}.parquet/2.parquet")
+    with pytest.raises(SchemaError, match=f"2.parquet .* {lost} is absent"):
+        enrichment.monthly_volume(spark, str(source))
+
+
+def test_only_jobs_that_tell_sales_apart_need_the_row_key(spark, tmp_path):
+    source, sales = write_source(tmp_path), beer_sales((1, 202401, 2.0), (1, 202402, 3.0))
+    pq.write_table(arrow_table(SALES, sales).drop_columns("row_id"), f"{source}/{SALES}.parquet")
+    assert_rows(feature_rows(spark, source).select("volumen_sem"), [(2.0,), (5.0,)])
+    assert catalog.null_estimates(spark, source).count() == 6
+    with pytest.raises(SchemaError, match="needs the column row_id"):
+        audit.sales_validation(spark, source)
+
+
+@pytest.fixture(scope="module")
+def guarded(spark):
+    """A database whose user ``analyst`` may read only some tables. The users are made up."""
+    url = "jdbc:derby:memory:guarded"
+    statements = [
+        "CREATE TABLE stg.datos_macro (id_periodo INT, due DATE, final BOOLEAN, note CLOB)",
+        "INSERT INTO stg.datos_macro VALUES (1, NULL, TRUE, ''), (NULL, NULL, FALSE, NULL)",
+        "CREATE TABLE stg.base_clientes (id_cliente DECIMAL(20))",
+        "CREATE TABLE other.hidden (x INT)",
+        "GRANT SELECT ON stg.datos_macro TO analyst",
+    ]
+    system, rights = spark._jvm.java.lang.System, "derby.database.sqlAuthorization"
+    system.setProperty(rights, "true")
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as owner:
+        system.clearProperty(rights)
+        for statement in statements:
+            owner.createStatement().execute(statement)
+    return url
+
+
+def test_a_database_is_audited_where_it_lies(spark, guarded):
+    wanted = [(CUSTOMERS, "id_cliente", 1, "numeric", 0, 0), (INDICATORS, "note", 4, "text", 2, 1)]
+    wanted += [(INDICATORS, "id_periodo", 1, "numeric", 2, 1)]
+    wanted += [(INDICATORS, "due", 2, "temporal", 2, 2), (INDICATORS, "final", 3, "boolean", 2, 0)]
+    assert_rows(catalog.database_catalog_audit(spark, Database(guarded)), wanted)
+    inventory = catalog.table_inventory(spark, Database(guarded)).collect()
+    assert [row[:2] for row in inventory] == [(INDICATORS, 2), (CUSTOMERS, 0)]
+
+
+def test_a_forbidden_table_or_an_absent_schema_is_an_error(spark, guarded, tmp_path):
+    catalog.database_catalog_audit(spark, Database(guarded), str(tmp_path))
+    earlier = current_folder(spark, str(tmp_path))
+    analyst = Database(guarded, options={"user": "analyst"})
+    with pytest.raises(Exception, match="does not have SELECT permission"):
+        catalog.table_inventory(spark, analyst)
+    with pytest.raises(RuntimeError, match="cannot read .*BASE_CLIENTES"):
+        catalog.database_catalog_audit(spark, analyst, str(tmp_path))
+    with pytest.raises(LookupError, match="no schema raw"):
+        catalog.database_catalog_audit(spark, Database(guarded, "raw"), str(tmp_path))
+    assert current_folder(spark, str(tmp_path)) == earlier
+
+
+def test_only_answers_and_counts_leave_the_database(spark, database_url, tmp_path):
+    database = Database(database_url)
+    with metered(spark) as rows:
+        estimates = catalog.null_estimates(spark, database, statistics=str(tmp_path))
+    assert rows["read"] < len(DATABASE_ROWS)
+    assert [row.approx_n_nulos for row in estimates.collect()] == [0, 1, 1, 1, 1, 1, 1]
+    answer = datasets.database_statement(spark, database).where("id_categoria = 3")
+    assert_rows(answer, [(202401, 3, 2, 1, 2, -3.0)])
+    counted = f"SELECT COUNT(*) AS N FROM stg.{SALES} -- all of them"
+    assert datasets.database_statement(spark, database, counted).first().asDict() == {"n": 6}
+    with pytest.raises(Exception, match="NOWHERE' does not exist"):
+        datasets.database_statement(spark, database, "SELECT * FROM stg.nowhere;")
