@@ -123,14 +123,9 @@ def beer_months(spark: SparkSession, source: Source) -> DataFrame:
     return customer_volumes(read_sales(spark, source).where(is_month("id_periodo")))
 
 
-def build_feature_table(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The rows of the feature table for the given sales."""
-    return dimensions.attach_to_panel(with_features(customer_volumes(sales)))
-
-
 def feature_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of the feature table for a source, without storing them."""
-    return build_feature_table(read_sales(spark, source), Dimensions.read(spark, source))
+    return Dimensions.read(spark, source).attach_to_panel(beer_panel(spark, source))
 
 
 def surplus_rows(table: DataFrame) -> int:

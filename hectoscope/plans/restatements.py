@@ -14,23 +14,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hectoscope.functions.numeric import nan_to_null
+from hectoscope.operators.balances import balances, entries, total
 from hectoscope.plans.datasets import BEER, read_sales
 from hectoscope.plans.enrichment import Dimensions
-from hectoscope.plans.features import build_feature_table, customer_volumes, with_features
-from hectoscope.sizing import fits_broadcast
+from hectoscope.plans.features import PANEL_KEY, with_features
 from hectoscope.sources.scratch import cleans_up, materialize, output_folder
-from hectoscope.sources.staging import DELIVERIES, ROW_KEY, SALE_COLUMNS, Source, read_table
+from hectoscope.sources.staging import DELIVERIES, ROW_KEY, SALE_COLUMNS, Source, keyed, read_table
 from hectoscope.sources.tables import TableStore
 
 VERSION = "id_entrega"
 
+_IN_PANEL = f"id_categoria = {BEER} AND id_cliente IS NOT NULL AND id_periodo IS NOT NULL"
 
-def newer_versions(deliveries: DataFrame, held: DataFrame | None) -> DataFrame:
-    """The newest delivery of each sale, unless ``held`` has that version or a later one."""
-    newest = F.max_by(F.struct(*SALE_COLUMNS, VERSION), VERSION).alias("newest")
-    versions = nan_to_null(deliveries).groupBy(ROW_KEY).agg(newest).select(ROW_KEY, "newest.*")
-    if held is None:
-        return versions
+
+def newest_versions(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` and the number of each sale's newest delivery."""
+    newest = F.max_by(F.struct(*columns, VERSION), VERSION).alias("newest")
+    return nan_to_null(deliveries).groupBy(ROW_KEY).agg(newest).select(ROW_KEY, "newest.*")
+
+
+def newer_than(versions: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``versions``, except where ``held`` has the same or a later one of that sale."""
     known = held.where(f"{VERSION} IS NOT NULL").selectExpr(
         f"{ROW_KEY} AS held_row", f"{VERSION} AS held_version"
     )
@@ -38,19 +42,33 @@ def newer_versions(deliveries: DataFrame, held: DataFrame | None) -> DataFrame:
     return versions.join(known, outdated, "left_anti")
 
 
-def overlay(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """``sales`` with ``versions`` replacing or adding rows."""
-    kept = sales.join(versions.select(ROW_KEY), ROW_KEY, "left_anti")
-    return kept.unionByName(versions.select(*sales.columns))
+def first_versions(history: DataFrame) -> DataFrame:
+    """The history's rows as versions that any delivery replaces."""
+    return nan_to_null(keyed(history)).selectExpr("*", f"bigint(null) AS {VERSION}")
 
 
-def replaced_versions(history: DataFrame, held: DataFrame | None, arrived: DataFrame) -> DataFrame:
-    """The versions, held or from the history, that were current for the sales in ``arrived``."""
+class VersionLedger:
+    """Some ``columns`` of every sale's current version, in a store that has :attr:`INDEX`.
+
+    The history is copied once. From then on a batch reads only the pages of the sales it delivers.
+    """
 
-    def restated(sales: DataFrame) -> DataFrame:
-        return sales.join(arrived.select(ROW_KEY), ROW_KEY, "left_semi")
+    INDEX = {"versions": ROW_KEY}
 
-    return restated(history) if held is None else overlay(restated(history), restated(held))
+    def __init__(self, store: TableStore, columns: Sequence[str]):
+        self._store, self._columns = store, columns
+
+    def start_from(self, history: DataFrame) -> DataFrame:
+        """Store the history, and return it as stored."""
+        versions = first_versions(history).select(ROW_KEY, *self._columns, VERSION)
+        return self._store.replace("versions", versions)
+
+    def record(self, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take in a batch; return the versions that it replaces, and those that it brings."""
+        newest = materialize(newest_versions(deliveries, self._columns))
+        held = materialize(self._store.lookup("versions", newest))
+        arrived = self._store.upsert("versions", newer_than(newest, held), [ROW_KEY])
+        return held.join(arrived.select(ROW_KEY), ROW_KEY, "left_semi"), arrived
 
 
 class SalesTable:
@@ -62,14 +80,14 @@ class SalesTable:
     def start_from(self, history: DataFrame) -> None:
         """Store the history, unless an earlier run has done so."""
         if not self._store.has("sales"):
-            rows = nan_to_null(history).selectExpr("*", f"bigint(null) AS {VERSION}")
             with self._store.transaction("history"):
-                self._store.replace("sales", rows)
+                self._store.replace("sales", first_versions(history))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert new sales and replace restated ones. Only those rows are written."""
+        versions = newer_than(newest_versions(deliveries, list(SALE_COLUMNS)), self.read())
         with self._store.transaction("merge"):
-            self._store.upsert("sales", newer_versions(deliveries, self.read()), [ROW_KEY])
+            self._store.upsert("sales", versions, [ROW_KEY])
 
     def read(self) -> DataFrame:
         """The current version of every sale; ``id_entrega`` is null where that is the history's."""
@@ -77,46 +95,45 @@ class SalesTable:
 
 
 class FeatureStore:
-    """A stored feature table, with the delivered versions that it has taken in.
+    """A stored feature table, with the sales' versions and the monthly balances behind it.
 
-    The history stays where it is. A refresh rebuilds only the customers that a batch touches, so
-    the others keep the attributes that the dimensions had when they were last built.
+    A refresh reads and rebuilds only the customers that a batch touches, so the others keep the
+    attributes that the dimensions had when they were last built.
     """
 
     def __init__(self, history: DataFrame, dimensions: Dimensions, folder: str):
         self._history = history
         self._dimensions = dimensions
-        self._store = TableStore(history.sparkSession, folder)
+        indexed = VersionLedger.INDEX | {"balances": "id_cliente"}
+        self._store = TableStore(history.sparkSession, folder, indexed)
+        self._ledger = VersionLedger(self._store, ["id_categoria", *PANEL_KEY, "liq_um"])
 
     def build(self) -> None:
         """Store the features of the history, unless an earlier run has done so."""
         if not self._store.has("features"):
             with self._store.transaction("history"):
-                features = build_feature_table(self._history, self._dimensions)
-                self._store.replace("features", features)
+                # No other sale of the history has anything to take out when it is restated.
+                sales = self._ledger.start_from(self._history.where(_IN_PANEL))
+                months = self._store.replace("balances", balances(_entries(sales, 1), PANEL_KEY))
+                self._store.replace("features", self._features(months))
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Replace the rows of every customer that gains, loses or changes a beer sale."""
-        held = self._store.read("versions") if self._store.has("versions") else None
         with self._store.transaction("refresh"):
-            arrived = self._store.upsert("versions", newer_versions(deliveries, held), [ROW_KEY])
-            replaced = replaced_versions(self._history, held, arrived)
-            moved = replaced.unionByName(arrived.drop(VERSION))
-            touched = moved.where(f"id_categoria = {BEER}").select("id_cliente").dropna()
-            touched = materialize(touched.distinct())
-            self._store.upsert("features", self._rebuilt(touched), ["id_cliente"], cleared=touched)
+            replaced, arrived = self._ledger.record(deliveries)
+            changes = materialize(_entries(replaced, -1).unionByName(_entries(arrived, 1)))
+            touched = materialize(changes.select("id_cliente").distinct())
+            before = self._store.lookup("balances", touched)
+            months = balances(before.unionByName(changes), PANEL_KEY)
+            months = self._store.upsert("balances", months, ["id_cliente"], cleared=touched)
+            self._store.upsert("features", self._features(months), ["id_cliente"], cleared=touched)
 
     def read(self) -> DataFrame:
         """The feature table as of the last finished refresh."""
         return self._store.read("features")
 
-    def _rebuilt(self, customers: DataFrame) -> DataFrame:
-        history = self._history
-        if fits_broadcast(customers):
-            history = history.join(F.broadcast(customers), "id_cliente", "left_semi")
-        # Many customers are picked out after summing, when none of them can be a hot key.
-        volumes = customer_volumes(overlay(history, self._store.read("versions")))
-        volumes = volumes.join(customers, "id_cliente", "left_semi")
+    def _features(self, months: DataFrame) -> DataFrame:
+        volumes = months.groupBy(*PANEL_KEY).agg(F.zeroifnull(total()).alias("volumen"))
         return self._dimensions.attach_to_panel(with_features(volumes))
 
 
@@ -152,6 +169,10 @@ def feature_table_refresh(
     return store.read()
 
 
+def _entries(sales: DataFrame, sign: int) -> DataFrame:
+    return entries(sales.where(_IN_PANEL), PANEL_KEY, "liq_um", sign)
+
+
 def _issued(deliveries: DataFrame, start: Column | None, end: Column | None) -> DataFrame:
     if start is not None:
         deliveries = deliveries.where(F.col("emitido_en") >= start.cast("timestamp_ntz"))

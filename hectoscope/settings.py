@@ -17,8 +17,8 @@ DEFAULTS = {
     "maxRowsPerKey": "250000",
     # Independent Spark actions that a report runs at the same time.
     "concurrentActions": "8",
-    # Change sets that a stored table gathers at least before it is written out whole again.
-    "changeSetsBeforeRewrite": "50",
+    # Change sets that a stored table gathers before some are merged or it is written out whole.
+    "changeSetsBeforeRewrite": "12",
     # Input that one micro-batch reads at most; a batch always takes at least one file.
     "stream.maxBytesPerBatch": "256g",
     # Pause between micro-batches, such as "5 minutes". If empty, a stream stops once caught up.

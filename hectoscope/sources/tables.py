@@ -1,19 +1,23 @@
 """Parquet tables that take appends or upserts, several tables in one atomic step.
 
 A write stores only the rows that changed, and reading merges these change sets over the last whole
-copy. Once they are many and a good part of the table's size, a new whole copy is written, so the
-total that is written stays proportional to what arrives.
+copy. Once they are many, the small ones are merged into one, and once they are a good part of the
+table a new whole copy is written. So what is written stays about proportional to what arrives.
+
+An indexed table is kept in the order of one integer column, in small pages. Looking some keys up
+then reads the pages that hold them, however large the table is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hectoscope.functions.frames import union_all
 from hectoscope.settings import setting
 from hectoscope.sizing import estimated_bytes
 from hectoscope.sources import files
@@ -23,34 +27,41 @@ from hectoscope.sources.scratch import write_parquet
 # The size of the change sets, relative to the whole copy, from which a rewrite is worth its cost.
 REWRITE_SHARE = 0.2
 
-
-class _Parts(NamedTuple):
-    """A table's last whole copy, and the paths and rows of the change sets written since."""
-
-    whole: DataFrame
-    paths: tuple[str, ...] = ()
-    changes: DataFrame | None = None
+ROWS_PER_PAGE = 1000
+# A lookup tells Parquet about this many ranges of keys, chosen by merging at most that many.
+MOST_KEY_RANGES, MOST_KEY_CELLS = 64, 4096
 
 
 class TableStore:
-    """The tables that one job keeps in its output folder. Each takes appends or upserts."""
+    """The tables that one job keeps in its output folder. Each takes appends or upserts.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``indexed`` names the tables that are to be looked up, each with its column.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, indexed: Mapping[str, str] | None = None):
         self.spark = spark
         self.log = CommitLog(spark, root)
-        self._tables: dict[str, _Parts | None] = {}
+        self._indexed = indexed or {}
+        # Each table's whole copy, followed by its change sets from the oldest on.
+        self._tables: dict[str, list[DataFrame]] = {}
         self._folder: str | None = None
 
     def has(self, table: str) -> bool:
         """Whether the table has been written."""
-        return self._parts(table) is not None
+        return bool(self._parts(table))
 
     def read(self, table: str) -> DataFrame:
         """The table as it stands. Later writes do not change the frame that is returned."""
-        parts = self._parts(table)
-        if parts is None:
+        if not self.has(table):
             raise FileNotFoundError(f"no table {table} in {self.log.root}")
-        return _merged(parts)
+        return _merged(self._parts(table))
+
+    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of an indexed table with the values that the stored table ``keys`` has."""
+        column = self._indexed[table]
+        near = _covering_ranges(keys, column)
+        candidates = _merged([part.where(near) for part in self._parts(table)])
+        return candidates.join(keys.select(column), column, "left_semi")
 
     @contextmanager
     def transaction(self, label: str = "change") -> Iterator[None]:
@@ -66,7 +77,7 @@ class TableStore:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        self._tables[table] = _Parts(write_parquet(rows, self._path(table, "whole")))
+        self._tables[table] = [self._write(table, "whole", rows)]
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -81,76 +92,112 @@ class TableStore:
         The key columns must not be null. Their names are stored with the change set, so a reader
         need not know them.
         """
-        parts = self._parts(table)
-        if parts is None:
+        if not self.has(table):
             return self.replace(table, rows)
         changes = rows.withColumn("_removed", F.lit(False))
         if cleared is not None:
             removals = cleared.select(*key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        number = F.lit(len(parts.paths)).alias("_change", metadata={"key": list(key)})
+        number = F.lit(len(self.log)).alias("_change", metadata={"key": list(key)})
         stored = self._add_changes(table, changes.select("*", number))
         return stored.where("NOT _removed").select(*rows.columns)
 
-    def _path(self, table: str, part: str) -> str:
+    def _write(self, table: str, part: str, rows: DataFrame) -> DataFrame:
         if self._folder is None:
             raise RuntimeError("tables can only be written inside a transaction")
-        return f"{self._folder}/{table}/{part}"
+        path, column = f"{self._folder}/{table}/{part}", self._indexed.get(table)
+        if column is None:
+            return write_parquet(rows, path)
+        ranged = rows if part == "changes" else rows.repartitionByRange(column)
+        pages = {"parquet.page.row.count.limit": str(ROWS_PER_PAGE)}
+        return write_parquet(ranged.sortWithinPartitions(column), path, **pages)
 
     def _add_changes(self, table: str, rows: DataFrame) -> DataFrame:
-        whole, earlier, _ = self._parts(table)
-        paths = (*earlier, self._path(table, "changes"))
-        stored = write_parquet(rows, paths[-1])
-        changes = self.spark.read.schema(rows.schema).parquet(*paths)
-        self._tables[table] = _Parts(whole, paths, changes)
-        many = len(paths) >= int(setting(self.spark, "changeSetsBeforeRewrite"))
-        if many and estimated_bytes(changes) >= REWRITE_SHARE * estimated_bytes(whole):
-            self.replace(table, self.read(table))
+        stored = self._write(table, "changes", rows)
+        parts = self._tables[table] = [*self._parts(table), stored]
+        if len(parts) > max(int(setting(self.spark, "changeSetsBeforeRewrite")), 2):
+            sizes = list(map(estimated_bytes, parts))
+            if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
+                self.replace(table, self.read(table))
+            else:
+                # A set is merged only with newer ones that together reach its size, so a row is
+                # rewritten no more often than its set doubles.
+                small = (i for i in range(1, len(parts)) if sizes[i] <= sum(sizes[i + 1 :]))
+                first = min(next(small, len(parts)), len(parts) - 2)
+                parts[first:] = [self._write(table, f"merged_{first}", _newest(parts[first:]))]
         return stored
 
-    def _parts(self, table: str) -> _Parts | None:
+    def _parts(self, table: str) -> list[DataFrame]:
         if table not in self._tables:
-            self._tables[table] = self._find_parts(table)
+            self._tables[table] = list(map(self.spark.read.parquet, _live_paths(self.log, table)))
         return self._tables[table]
 
-    def _find_parts(self, table: str) -> _Parts | None:
-        paths: tuple[str, ...] = ()
-        for folder in reversed(self.log.folders):
-            written = files.list_names(self.spark, f"{folder}/{table}")
-            if "whole" in written:
-                whole = self.spark.read.parquet(f"{folder}/{table}/whole")
-                return _Parts(whole, paths, self.spark.read.parquet(*paths) if paths else None)
-            if "changes" in written:
-                paths = (f"{folder}/{table}/changes", *paths)
-        return None
-
-
-def _merged(parts: _Parts) -> DataFrame:
-    whole, paths, changes = parts
-    if changes is None:
-        return whole
-    if "_change" not in changes.columns:
-        return whole.unionByName(changes)
-    key, newest = changes.schema["_change"].metadata["key"], changes
-    if len(paths) > 1:
-        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_change")))
-        newest = changes.withColumn("_age", age).where("_age = 1")
-    untouched = whole.join(changes.select(*key), key, "left_anti").select(*whole.columns)
-    return untouched.unionByName(newest.where("NOT _removed").select(*whole.columns))
-
 
 def superseded_folders(spark: SparkSession, output: str) -> list[str]:
-    """The finished writes in any job's output folder that its current result no longer uses.
+    """The writes in any job's output folder that its current result does not use and never will.
 
-    The library leaves them in place. They may be deleted once no reader has them open.
+    These are replaced results, and what killed runs left. The library leaves them in place. They
+    may be deleted once no reader has them open.
     """
     log = CommitLog(spark, output)
-    if log.has("run"):
-        return [folder for folder in log.folders[:-1] if files.exists(spark, folder)]
-    superseded, rewritten = [], set()
-    for folder in reversed(log.folders):
-        tables = set(files.list_names(spark, folder))
-        if tables and tables <= rewritten:
-            superseded.append(folder)
-        rewritten |= {name for name in tables if files.exists(spark, f"{folder}/{name}/whole")}
-    return superseded[::-1]
+    present = [folder for folder in log if files.exists(spark, folder)]
+    if log.ends_with("run"):
+        live = {log[-1]}
+    else:
+        tables = {table for folder in present for table in files.list_names(spark, folder)}
+        live = {path.rsplit("/", 2)[0] for table in tables for path in _live_paths(log, table)}
+    return sorted({*present, *log.unfinished(abandoned_only=True)} - live)
+
+
+def _live_paths(log: CommitLog, table: str) -> list[str]:
+    """Where the table's last whole copy lies, and the change sets that apply to it."""
+    writes = []
+    for folder in reversed(log):
+        # A write that was merged at once left two parts, of which the merged one sorts last.
+        if part := max(files.list_names(log.spark, f"{folder}/{table}"), default=None):
+            writes.append((part, f"{folder}/{table}/{part}"))
+            if part == "whole":
+                break
+    paths = []
+    for part, path in reversed(writes):
+        first = int(part.removeprefix("merged_")) if part.startswith("merged_") else len(paths)
+        paths[first:] = [path]
+    return paths
+
+
+def _newest(change_sets: Sequence[DataFrame]) -> DataFrame:
+    """The change sets as one: all appended rows, or each key's rows from its latest upsert."""
+    changes = union_all(change_sets)
+    if len(change_sets) == 1 or "_change" not in changes.columns:
+        return changes
+    age = F.rank().over(Window.partitionBy(*_key(changes)).orderBy(F.desc("_change")))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _merged(parts: Sequence[DataFrame]) -> DataFrame:
+    whole, *change_sets = parts
+    if not change_sets or "_change" not in change_sets[0].columns:
+        return union_all(parts)
+    key = _key(change_sets[0])
+    untouched = whole.join(union_all(change_sets).select(*key), key, "left_anti")
+    current = _newest(change_sets).where("NOT _removed")
+    return untouched.select(*whole.columns).union(current.select(*whole.columns))
+
+
+def _key(changes: DataFrame) -> list[str]:
+    return changes.schema["_change"].metadata["key"]
+
+
+def _covering_ranges(keys: DataFrame, column: str) -> Column:
+    """A condition of bounded size that all ``keys`` meet, without the widest gaps among them."""
+    cells = [f"shiftright(bigint({column}), {bits})" for bits in range(0, 64, 6)]
+    levels = keys.selectExpr(f"posexplode(array({', '.join(cells)}))").groupBy("pos")
+    counts = levels.agg(F.approx_count_distinct("col", 0.2)).collect()
+    finest = min((level for level, count in counts if count <= MOST_KEY_CELLS), default=0)
+    spans = sorted(keys.groupBy(F.expr(cells[finest])).agg(F.min(column), F.max(column)).collect())
+    if not spans:
+        return F.lit(False)
+    widest_first = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][2] - spans[i][1])
+    cuts = [0, *sorted(widest_first[: MOST_KEY_RANGES - 1]), len(spans)]
+    ranges = ((spans[first][1], spans[end - 1][2]) for first, end in pairwise(cuts))
+    return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in ranges))

@@ -17,7 +17,7 @@ from hectoscope.plans.datasets import BEER, NON_ALCOHOLIC
 from hectoscope.plans.enrichment import Dimensions
 from hectoscope.plans.families import FAMILY, family_fences
 from hectoscope.sources.scratch import materialize, output_folder
-from hectoscope.sources.staging import DELIVERIES, stream_table
+from hectoscope.sources.staging import DELIVERIES, Inbox
 from hectoscope.sources.tables import TableStore
 from hectoscope.streaming.runner import run_stream
 
@@ -32,13 +32,14 @@ def stream_enrich_sales(spark: SparkSession, source: str, output: str | None = N
     """
     store = TableStore(spark, output_folder(spark, output, "stream_enrich_sales"))
     dimensions = Dimensions.read(spark, source)
-    deliveries = stream_table(spark, source, DELIVERIES).drop("emitido_en")
+    inbox = Inbox(spark, source, DELIVERIES)
+    deliveries = inbox.stream().drop("emitido_en")
     deliveries = deliveries.where(F.col("id_categoria").isin(BEER, NON_ALCOHOLIC))
 
     def apply_batch(batch: DataFrame) -> None:
         store.append("enriched", dimensions.attach_to_sales(_not_yet_in(store, "enriched", batch)))
 
-    return run_stream(deliveries, store, apply_batch, "enriched")
+    return run_stream(inbox, deliveries, store, apply_batch, "enriched")
 
 
 def stream_outlier_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -60,9 +61,9 @@ def stream_outlier_alerts(spark: SparkSession, source: str, output: str | None =
         )
         store.append("alerts", _not_yet_in(store, "alerts", alerts))
 
-    deliveries = stream_table(spark, source, DELIVERIES)
-    deliveries = deliveries.select("id_entrega", "row_id", *FAMILY, "liq_um")
-    return run_stream(deliveries, store, apply_batch, "alerts")
+    inbox = Inbox(spark, source, DELIVERIES)
+    deliveries = inbox.stream().select("id_entrega", "row_id", *FAMILY, "liq_um")
+    return run_stream(inbox, deliveries, store, apply_batch, "alerts")
 
 
 def stream_delivery_quality(
@@ -99,10 +100,10 @@ def stream_delivery_quality(
         store.replace("daily", daily)
         store.append("seen", marked.where("seen IS NULL").select("id_entrega"))
 
-    messages = stream_table(spark, source, DELIVERIES)
-    checked = messages.withColumn("issue_date", F.to_date("emitido_en")).withColumns(findings)
+    inbox = Inbox(spark, source, DELIVERIES)
+    checked = inbox.stream().withColumn("issue_date", F.to_date("emitido_en")).withColumns(findings)
     checked = checked.select("id_entrega", "issue_date", *findings)
-    return run_stream(checked, store, apply_batch, "daily")
+    return run_stream(inbox, checked, store, apply_batch, "daily")
 
 
 def _not_yet_in(store: TableStore, table: str, batch: DataFrame) -> DataFrame:

@@ -6,23 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hectoscope.functions.frames import union_all
-from hectoscope.functions.numeric import finite
-from hectoscope.plans.datasets import read_sales
-from hectoscope.plans.restatements import newer_versions, replaced_versions
+from hectoscope.operators.balances import balances, entries, total
+from hectoscope.plans.restatements import VersionLedger
 from hectoscope.sources.scratch import output_folder
-from hectoscope.sources.staging import DELIVERIES, ROW_KEY, stream_table
+from hectoscope.sources.staging import DELIVERIES, SALES, Inbox, read_table
 from hectoscope.sources.tables import TableStore
 from hectoscope.streaming.runner import run_stream
 
 GROUP = ("id_periodo", "id_categoria", "tipo_mix")
-
-# Taking a huge volume out of a floating-point sum does not bring back the digits that it swamped,
-# and an infinite one cannot be taken out at all. So each group is summed in classes of similar
-# magnitude, and a class goes away, rounding errors and all, with its last row. Missing volumes have
-# a null class and infinite ones a class of their own.
-_MAGNITUDE = """CASE WHEN isnan(liq_um) THEN null
-                     WHEN liq_um = 0 OR abs(liq_um) = double('inf') THEN liq_um
-                     ELSE rint(log2(abs(liq_um)) / 16) END AS magnitude"""
+TOTALS = ("periodo", "id_categoria", "tipo_mix", "cantidad_ventas", "venta_hecto_litros")
 
 
 def stream_restated_trends(
@@ -30,38 +22,24 @@ def stream_restated_trends(
 ) -> DataFrame:
     """Keep rows and volume per period, category and family right under restatements.
 
-    The totals start from the history. A batch takes the versions that it replaces out of their
-    groups and adds the new ones; repeats and older versions do neither.
+    The totals start from the history, which only the first run reads. A batch takes the versions
+    that it replaces out of their groups and adds the new ones; repeats and older versions do
+    neither.
     """
-    store = TableStore(spark, output_folder(spark, output, "stream_restated_trends"))
-    history = read_sales(spark, source)
-    if not store.has("subtotals"):
+    folder = output_folder(spark, output, "stream_restated_trends")
+    store = TableStore(spark, folder, VersionLedger.INDEX)
+    ledger, inbox = VersionLedger(store, [*GROUP, "liq_um"]), Inbox(spark, source, DELIVERIES)
+    if not store.has("balances"):
         with store.transaction("history"):
-            store.replace("subtotals", _subtotals(_entries(history, 1)))
+            history = ledger.start_from(read_table(spark, source, SALES))
+            store.replace("balances", balances(entries(history, GROUP, "liq_um"), GROUP))
 
     def apply_batch(batch: DataFrame) -> None:
-        held = store.read("versions") if store.has("versions") else None
-        arrived = store.upsert("versions", newer_versions(batch, held), [ROW_KEY])
-        leaving = _entries(replaced_versions(history, held, arrived), -1)
-        entries = union_all([store.read("subtotals"), leaving, _entries(arrived, 1)])
-        store.replace("totals", _totals(store.replace("subtotals", _subtotals(entries))))
-
-    return run_stream(stream_table(spark, source, DELIVERIES), store, apply_batch, "totals")
-
-
-def _entries(sales: DataFrame, sign: int) -> DataFrame:
-    volume = (finite("liq_um") * sign).alias("volume")
-    return sales.select(*GROUP, F.expr(_MAGNITUDE), F.expr(f"{sign}L AS n"), volume)
-
-
-def _subtotals(entries: DataFrame) -> DataFrame:
-    classes = entries.groupBy(*GROUP, "magnitude")
-    return classes.agg(F.sum("n").alias("n"), F.sum("volume").alias("volume")).where("n > 0")
-
-
-def _totals(subtotals: DataFrame) -> DataFrame:
-    totals = subtotals.groupBy(*GROUP).agg(
-        F.sum("n").alias("cantidad_ventas"),
-        F.expr("sum(coalesce(volume, magnitude)) AS venta_hecto_litros"),
-    )
-    return totals.withColumnRenamed("id_periodo", "periodo")
+        replaced, arrived = ledger.record(batch)
+        changes = entries(replaced, GROUP, "liq_um", sign=-1), entries(arrived, GROUP, "liq_um")
+        current = balances(union_all([store.read("balances"), *changes]), GROUP)
+        groups = store.replace("balances", current).groupBy(*GROUP)
+        totals = groups.agg(F.sum("n"), total())
+        store.replace("totals", totals.toDF(*TOTALS))
+
+    return run_stream(inbox, inbox.stream(), store, apply_batch, "totals")

@@ -6,11 +6,13 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from hectoscope.settings import setting
 from hectoscope.sources import files
 from hectoscope.sources.scratch import scratch_scope
+from hectoscope.sources.staging import Inbox, SchemaError
 from hectoscope.sources.tables import TableStore
 
 # Without a watermark the state of an aggregate only grows, so it must not live on the heap.
@@ -24,6 +26,7 @@ _starting = threading.Lock()
 
 
 def run_stream(
+    inbox: Inbox,
     stream: DataFrame,
     store: TableStore,
     apply_batch: Callable[[DataFrame], object],
@@ -35,15 +38,24 @@ def run_stream(
     The stream stops when it has caught up, unless ``spark.hectoscope.stream.interval`` is set. Its
     progress is kept in the store's folder. Each batch is one transaction that carries the batch's
     number, so a batch that Spark repeats after a stop is recognised and not stored twice.
+
+    ``stream`` reads from ``inbox``. A file there that does not match its schema stops the stream
+    before any batch with it is stored.
     """
     progress = f"{store.log.root}/_progress"
-    if store.log.has("batch_0") and not files.exists(store.spark, progress):
+    if not files.exists(store.spark, progress) and store.log.has("batch_0"):
         raise FileNotFoundError(f"{progress} is gone, so new batches cannot be told from old ones")
     interval = setting(store.spark, "stream.interval")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    mismatches: list[SchemaError] = []
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if store.log.has(f"batch_{number}"):
+        try:
+            inbox.verify_arrivals()
+        except SchemaError as error:
+            mismatches.append(error)
+            raise
+        if store.log.ends_with(f"batch_{number}"):
             # A streaming aggregate only saves its state when its output is consumed.
             batch.write.format("noop").mode("append").save()
             return
@@ -55,6 +67,10 @@ def run_stream(
         query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if mismatches:
+            raise mismatches[0] from None
+        raise
     finally:
         query.stop()
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hectoscope.functions.numeric import net_sum
 from hectoscope.plans.datasets import BEER, NON_ALCOHOLIC
 from hectoscope.plans.features import CUSTOMER_PANEL, PANEL_KEY, customer_volumes, with_features
-from hectoscope.sources.scratch import output_folder
-from hectoscope.sources.staging import SALES, stream_table
+from hectoscope.sources.scratch import materialize, output_folder
+from hectoscope.sources.staging import SALES, Inbox
 from hectoscope.sources.tables import TableStore
 from hectoscope.streaming.runner import run_stream
 
@@ -39,14 +39,16 @@ def stream_monthly_volume(spark: SparkSession, source: str, output: str | None =
     """
     key = ["id_categoria", *PANEL_KEY]
     store = TableStore(spark, output_folder(spark, output, "stream_monthly_volume"))
-    sales = stream_table(spark, source, SALES)
+    inbox = Inbox(spark, source, SALES)
     totals = (
-        sales.where(F.col("id_categoria").isin(BEER, NON_ALCOHOLIC))
+        inbox.stream()
+        .where(F.col("id_categoria").isin(BEER, NON_ALCOHOLIC))
         .where("id_cliente IS NOT NULL AND id_periodo IS NOT NULL")
         .groupBy(*key)
         .agg(F.count("*").alias("n_rows"), net_sum("liq_um").alias("volumen"))
     )
-    return run_stream(totals, store, partial(store.upsert, "totals", key=key), "totals", "update")
+    store_batch = partial(store.upsert, "totals", key=key)
+    return run_stream(inbox, totals, store, store_batch, "totals", "update")
 
 
 def stream_customer_features(
@@ -55,17 +57,19 @@ def stream_customer_features(
     """Keep each beer customer's latest rolling volume, growth and purchase frequency current.
 
     A late sale can change any period, so the customers that a batch touches are worked out anew
-    from the monthly sums that every batch has stored. The others are left as they are.
+    from their stored monthly sums. The others are neither read nor written.
     """
-    store = TableStore(spark, output_folder(spark, output, "stream_customer_features"))
+    folder = output_folder(spark, output, "stream_customer_features")
+    store, inbox = TableStore(spark, folder, {"volumes": "id_cliente"}), Inbox(spark, source, SALES)
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = store.append("batch_sums", customer_volumes(batch))
-        touched = arrived.select("id_cliente").distinct()
-        sums = store.read("batch_sums").join(touched, "id_cliente", "left_semi")
-        volumes = sums.groupBy(*PANEL_KEY).agg(F.sum("volumen").alias("volumen"))
+        volumes = materialize(customer_volumes(batch))
+        if store.has("volumes"):
+            sums = store.lookup("volumes", volumes).unionByName(volumes)
+            volumes = sums.groupBy(*PANEL_KEY).agg(F.sum("volumen").alias("volumen"))
+        volumes = store.upsert("volumes", volumes, ["id_cliente"])
         store.upsert("features", latest_features(volumes), ["id_cliente"])
 
-    beer = stream_table(spark, source, SALES).where(F.col("id_categoria") == BEER)
+    beer = inbox.stream().where(F.col("id_categoria") == BEER)
     needed = beer.select("id_categoria", *PANEL_KEY, "liq_um")
-    return run_stream(needed, store, apply_batch, "features")
+    return run_stream(inbox, needed, store, apply_batch, "features")

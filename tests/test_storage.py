@@ -10,7 +10,7 @@ import pytest
 
 from hectoscope.functions.frames import literal_frame
 from hectoscope.session import in_parallel
-from hectoscope.sources.commits import CommitLog, current_folder, publish
+from hectoscope.sources.commits import CommitLog, ConcurrentWriteError, current_folder, publish
 from hectoscope.sources.reports import FORMAT_OPTIONS, Report
 from hectoscope.sources.scratch import materialize, scratch_scope, shared_folder
 from hectoscope.sources.tables import TableStore, superseded_folders
@@ -38,6 +38,42 @@ def test_a_run_that_stops_halfway_is_never_seen(spark, tmp_path, stop):
         pairs(spark, (2, "half")).write.parquet(folder)
         raise stop
     assert_rows(spark.read.parquet(current_folder(spark, str(tmp_path))), [(1, "old")])
+    assert len(list(tmp_path.glob("0*"))) == 1
+
+
+def test_what_a_killed_run_left_is_listed(spark, tmp_path):
+    left = tmp_path / "00000000-run-0123456789abcdef"
+    left.mkdir()
+    assert CommitLog(spark, str(tmp_path)).unfinished() == [str(left)]
+    assert superseded_folders(spark, str(tmp_path)) == []
+    publish(pairs(spark, (1, "new")), str(tmp_path), "pairs")
+    assert superseded_folders(spark, str(tmp_path)) == [str(left)]
+
+
+def test_the_second_of_two_writers_fails(spark, tmp_path):
+    first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    with pytest.raises(ConcurrentWriteError), second.transaction():
+        second.upsert("t", pairs(spark, (1, "second")), ["k"])
+        with first.transaction():
+            first.upsert("t", pairs(spark, (1, "first")), ["k"])
+    assert_rows(TableStore(spark, str(tmp_path)).read("t"), [(1, "first")])
+    assert len(list(tmp_path.glob("0*"))) == 1
+
+
+def test_small_change_sets_are_merged_without_rewriting_the_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), indexed={"t": "k"})
+    with store.transaction():
+        store.replace("t", spark.range(50_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    with settings(spark, {"spark.hectoscope.changeSetsBeforeRewrite": "3"}):
+        for n in range(7):
+            with store.transaction():
+                store.upsert("t", pairs(spark, (n % 2, str(n))), ["k"], pairs(spark, (n + 2, None)))
+    reopened = TableStore(spark, str(tmp_path), indexed={"t": "k"})
+    used = {str(Path(uri[len("file://") :]).parents[2]) for uri in reopened.read("t").inputFiles()}
+    assert store.log[0] in used and len(used) <= 3 and reopened.read("t").count() == 49_993
+    assert superseded_folders(spark, str(tmp_path)) == sorted(set(store.log) - used)
+    assert_rows(reopened.lookup("t", spark.range(-3, 9).toDF("k")), [(0, "6"), (1, "5")])
+    assert reopened.lookup("t", spark.range(9, 10**5, 7).toDF("k")).count() == 7142
 
 
 def test_a_folder_without_a_finished_run_has_no_result(spark, tmp_path):
@@ -84,7 +120,7 @@ def test_every_format_gives_back_what_was_written(spark, tmp_path, file_format):
     texts = ["", None, " padded ", 'a,"b"\\', "two\nlines\r\nthree\t", "\U0001f37a", "null", "#1"]
     numbers = [0.1 + 0.2, None, 1e-300, -inf, inf, nan, -0.0, 2.0**70]
     rows = [("one", 2**62 + i, text, x) for i, (text, x) in enumerate(zip(texts, numbers))]
-    rows.append(("two", None, None, None))
+    rows += [("two", None, text, None) for text in (None, r"\N", r"\\N")]
     table = literal_frame(spark, rows, dataset="string", n="bigint", text="string", x="double")
     report = Report(spark, str(tmp_path), file_format)
     report.write_all([("full", lambda: table), ("void", lambda: table.where("n < 0"))])
@@ -92,7 +128,7 @@ def test_every_format_gives_back_what_was_written(spark, tmp_path, file_format):
     assert report.read("void").isEmpty()
     assert_rows(
         report.contents(),
-        [("one", "full", 8, f"{tmp_path}/one/full"), ("two", "full", 1, f"{tmp_path}/two/full")],
+        [("one", "full", 8, f"{tmp_path}/one/full"), ("two", "full", 3, f"{tmp_path}/two/full")],
     )
     assert sorted(path.name for path in tmp_path.iterdir()) == ["one", "two"]
 

@@ -6,6 +6,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -18,11 +19,21 @@ from hectoscope.plans.enrichment import Dimensions
 from hectoscope.plans.restatements import FeatureStore, SalesTable
 from hectoscope.sources import files
 from hectoscope.sources.commits import CommitLog, current_folder
-from hectoscope.sources.staging import DELIVERIES, SALES, read_table
+from hectoscope.sources.staging import DELIVERIES, SALES, SchemaError, read_table
 from hectoscope.sources.tables import TableStore
 from hectoscope.streaming import deliveries, restated, volumes
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_rows, assert_same_table, run_sql, settings
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    assert_same_table,
+    beer_sales,
+    metered,
+    months,
+    run_sql,
+    settings,
+    write_source,
+)
 
 STREAMED_TABLES = {
     volumes.stream_monthly_volume: SALES,
@@ -59,15 +70,15 @@ class Arrivals:
 
 def stop_at(monkeypatch, label, stored):
     """Make the commit with this label fail just before or just after it takes effect."""
-    create_marker = files.create_empty
+    announce = files.NewFolder.announce
 
-    def interrupted(spark, path):
-        if stored or label not in path:
-            create_marker(spark, path)
-        if label in path:
+    def interrupted(folder, marker):
+        announced = (stored or label not in folder.name) and announce(folder, marker)
+        if label in folder.name:
             raise RuntimeError("stopped for the test")
+        return announced
 
-    monkeypatch.setattr(files, "create_empty", interrupted)
+    monkeypatch.setattr(files.NewFolder, "announce", interrupted)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
@@ -141,3 +152,55 @@ def test_a_refresh_writes_only_the_customers_that_it_touches(spark, awkward, tmp
         changes = spark.read.parquet(f"{current_folder(spark, str(tmp_path))}/features/changes")
         assert_rows(changes.select("id_cliente"), rewritten)
     assert_same_table(store.read(), others)
+
+
+def test_a_file_without_a_column_stops_a_running_stream(spark, tmp_path):
+    arrivals, output = Arrivals(tmp_path / "source", SALES), str(tmp_path / "out")
+    arrivals.send()
+    every_moment = {"spark.hectoscope.stream.interval": "100 milliseconds"}
+    with settings(spark, every_moment), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(volumes.stream_customer_features, spark, arrivals.source, output)
+        try:
+            while not CommitLog(spark, output).has("batch_0"):
+                assert not running.done()
+                time.sleep(0.2)
+            narrow = arrow_table(SALES, beer_sales((1, 202401, 2.0))).drop_columns("liq_um")
+            pq.write_table(narrow, tmp_path / "narrow")
+            (tmp_path / "narrow").rename(f"{arrivals.source}/{SALES}.parquet/narrow.parquet")
+            with pytest.raises(SchemaError, match="narrow.parquet .* liq_um is absent"):
+                running.result(timeout=300)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert len(CommitLog(spark, output)) == 1
+
+
+@pytest.mark.parametrize("job", ["refresh", "restated trends", "customer features"])
+def test_a_small_batch_reads_as_little_of_a_tenfold_history(spark, tmp_path, job):
+    batch = [(i, datetime(2025, 1, 1), 700 * i, 1, 60 * i, 202501, "LAGER", 7, 2.0) for i in (1, 2)]
+
+    def rows_read(n_customers):
+        sales = [(c, month, 1.5) for c in range(n_customers) for month in months(202301, 24)]
+        history = random.Random(1).sample(beer_sales(*sales), len(sales))
+        folder, output = tmp_path / str(n_customers), str(tmp_path / f"out{n_customers}")
+        if job == "refresh":
+            source = write_source(folder, venta_historica=history, venta_entregas=batch)
+            store = FeatureStore(read_sales(spark, source), Dimensions.read(spark, source), output)
+            store.build()
+            with metered(spark) as rows:
+                store.refresh(read_table(spark, source, DELIVERIES))
+            return rows["read"]
+
+        for name, rows in {SALES: history, DELIVERIES: []}.items():
+            (folder / f"{name}.parquet").mkdir(parents=True)
+            pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet/0.parquet")
+        stream, name, late = restated.stream_restated_trends, DELIVERIES, batch
+        if job == "customer features":
+            stream, name, late = volumes.stream_customer_features, SALES, [x[2:] for x in batch]
+        stream(spark, str(folder), output)
+        pq.write_table(arrow_table(name, late), folder / f"{name}.parquet/1.parquet")
+        with metered(spark) as rows:
+            stream(spark, str(folder), output)
+        return rows["read"]
+
+    assert rows_read(10_000) <= 1.5 * rows_read(1_000) < 12_000
