@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import quoted
+from hectoscope.functions.columns import ddl, quoted
 from hectoscope.functions.numeric import finite
-from hectoscope.operators.pairs import ColumnPairs, Pair, reduce_chunks, shared_rows, unpack
+from hectoscope.operators.blocks import Blocks, opened
+from hectoscope.operators.pairs import (
+    ColumnPairs,
+    Pair,
+    numbers_table,
+    reduce_chunks,
+    shared_rows,
+    unpack,
+)
 
 GRID_BINS = 10
 MAX_CATEGORIES = 100
 
-_SPAN = {"pair": "bigint", "side": "bigint", "low": "double", "high": "double"}
 _CELL = dict.fromkeys(["pair", "x", "y", "n"], "bigint")
 
 
@@ -24,33 +32,34 @@ def interactions(df: DataFrame, pairs: Sequence[Pair], bins: int = GRID_BINS) ->
     """Rows ``n`` in each non-empty cell ``(bin_x, bin_y)`` of a grid over each pair of columns.
 
     A pair uses the rows in which both values are finite, and its grid spans just those rows. A
-    constant axis has the middle bin. ``df`` is read twice.
+    constant axis has the middle bin. ``df`` is read once.
     """
-    chosen = ColumnPairs(pairs)
-    table, indexes = chosen.finite_values(df), chosen.indexes
+    return block_interactions(Blocks.store(df, ColumnPairs(pairs)), bins)
 
-    def extremes(chunk: pa.Table) -> Iterator[tuple]:
-        values, present = unpack(chunk.columns)
-        for pair, a, b, rows in shared_rows(present, indexes):
-            for side in (a, b):
-                shared = values[side][rows]
-                yield pair, side, float(shared.min()), float(shared.max())
 
-    # Two spans per pair come back, and go out again with the tasks of the second pass.
-    by_axis = reduce_chunks(table, extremes, _SPAN).groupBy("pair", "side")
-    spans = {row[:2]: row[2:] for row in by_axis.agg(F.min("low"), F.max("high")).collect()}
+def block_interactions(blocks: Blocks, bins: int = GRID_BINS) -> DataFrame:
+    """:func:`interactions` of the pairs whose columns are stored as ``blocks``."""
+    indexes, spans = blocks.pairs.indexes, blocks.spans
 
-    def cells(chunk: pa.Table) -> Iterator[tuple]:
-        values, present = unpack(chunk.columns)
+    def cells(values: Sequence[np.ndarray], present: np.ndarray) -> Iterator[tuple]:
         for pair, a, b, rows in shared_rows(present, indexes):
-            x, y = (_bins(values[side][rows], *spans[pair, side], bins) for side in (a, b))
+            x, y = (_bins(values[side][rows], *spans[pair, side][1:], bins) for side in (a, b))
             yield from ((pair, *cell) for cell in _cross_counts(x, y))
 
-    counts = _added_up(reduce_chunks(table, cells, _CELL))
-    named = counts.join(chosen.labels(df.sparkSession), "pair")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, values, present in chain.from_iterable(map(opened, batches)):
+            yield from numbers_table(cells(values, present), _CELL).to_batches()
+
+    counts = _added_up(blocks.table.mapInArrow(count, ddl(_CELL)))
+    named = counts.join(blocks.pairs.labels(counts.sparkSession), "pair")
     return named.selectExpr("col_a", "col_b", "int(x) AS bin_x", "int(y) AS bin_y", "n")
 
 
+def categorical_among(levels: Mapping[str, int]) -> list[str]:
+    """Of text columns with their numbers of distinct values, those that count as categorical."""
+    return [name for name, count in levels.items() if count <= MAX_CATEGORIES]
+
+
 def associations(
     df: DataFrame,
     categorical: Sequence[str],

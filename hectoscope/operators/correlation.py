@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import ddl
-from hectoscope.operators.pair_ranks import BlockRanks, blocks_and_ranks
+from hectoscope.functions.frames import literal_frame
+from hectoscope.operators.blocks import Blocks, opened
+from hectoscope.operators.pair_ranks import BlockRanks, block_ranks, rank_slots
 from hectoscope.operators.pairs import (
     ColumnPairs,
     Pair,
@@ -21,6 +23,7 @@ from hectoscope.operators.pairs import (
     unpack,
 )
 from hectoscope.operators.sketches import MERGE_LANE
+from hectoscope.sizing import spread
 
 # A pair's moments in some rows: their number, the means, and the sums of products around the means.
 _PRODUCTS = ("xx", "yy", "xy")
@@ -49,30 +52,28 @@ def correlations(df: DataFrame, pairs: Sequence[Pair] | None = None) -> DataFram
     constant. ``df`` is read once.
     """
     chosen = ColumnPairs(numeric_pairs(df) if pairs is None else pairs)
-    if not chosen.pairs:
-        return linear_correlations(df, []).selectExpr("*", "double(null) AS spearman")
+    return block_correlations(Blocks.store(df, chosen))
 
-    indexes, schema = chosen.indexes, _MOMENTS | _RANK_PRODUCTS
-    partners, slots = [[] for _ in chosen.names], []
-    for a, b in indexes:
-        slots.append((len(partners[a]), len(partners[b])))
-        partners[a].append(b)
-        partners[b].append(a)
+
+def block_correlations(blocks: Blocks) -> DataFrame:
+    """:func:`correlations` of the pairs whose columns are stored as ``blocks``."""
+    indexes, slots, schema = blocks.pairs.indexes, rank_slots(blocks), _MOMENTS | _RANK_PRODUCTS
 
     def moments(block: pa.Table, listing: pa.Table) -> pa.Table:
-        values, present = unpack(block.drop_columns("block").columns)
-        ranks, figures = BlockRanks(values, listing), []
+        ((_, values, present),) = opened(block)
+        ranks, figures = BlockRanks(values, listing, slots), []
         for pair, a, b, rows in shared_rows(present, indexes):
-            rx, ry = ranks.of(a, slots[pair][0], rows), ranks.of(b, slots[pair][1], rows)
+            rx, ry = ranks.of(a, b, rows), ranks.of(b, a, rows)
             figures.append((pair, *_moments(values[a][rows], values[b][rows]), *_products(rx, ry)))
         return numbers_table(figures, schema)
 
-    blocks, listings = blocks_and_ranks(chosen.finite_values(df), partners)
-    by_block = blocks.groupBy("block").cogroup(listings.groupBy("block"))
-    figures = _merge(by_block.applyInArrow(moments, ddl(schema))).selectExpr(
-        "pair", "n", _correlation("", "pearson"), _correlation("rank_", "spearman")
-    )
-    return chosen.complete(figures, ["n"])
+    parts = literal_frame(blocks.table.sparkSession, [], **schema)
+    if blocks.spans:
+        listings = block_ranks(blocks, slots).groupBy("block")
+        by_block = spread(blocks.table, "block").groupBy("block").cogroup(listings)
+        parts = by_block.applyInArrow(moments, ddl(schema))
+    coefficients = _correlation("", "pearson"), _correlation("rank_", "spearman")
+    return blocks.pairs.complete(_merge(parts).selectExpr("pair", "n", *coefficients), ["n"])
 
 
 def _products(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:

@@ -6,19 +6,11 @@ values and text statistics. Values keep their type, so large ids do not collide
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import chain
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hectoscope.functions.columns import (
-    NUMERIC_FAMILIES,
-    columns_of,
-    numeric_columns,
-    quoted,
-    type_family,
-)
+from hectoscope.functions.columns import NUMERIC_FAMILIES, numeric_columns, quoted, type_family
 from hectoscope.functions.frames import Datasets, literal_rows, session_of, stacked, union_all
 from hectoscope.functions.numeric import finite
 from hectoscope.operators.ranking import top_k
@@ -33,12 +25,8 @@ _DESCRIPTORS = {
     "dtype": "string",
     "family": "string",
 }
-# The columns that hold a value, each with the conversion that leads into it.
-_SLOTS = {
-    "value_text": "string({})",
-    "value_integer": "bigint({})",
-    "value_double": "nanvl(double({}), null)",
-}
+# The columns that hold a value, and their types.
+_SLOTS = {"value_text": "string", "value_integer": "bigint", "value_double": "double"}
 _PRESENT = " OR ".join(f"{slot} IS NOT NULL" for slot in _SLOTS)
 _NUMBER = "coalesce(value_double, double(value_integer))"
 
@@ -47,19 +35,19 @@ def value_counts(datasets: Datasets) -> DataFrame:
     """One row per dataset, column and distinct value, with its number of rows ``n``.
 
     The value is in ``value_integer``, ``value_double`` or, for any other type, ``value_text``.
+    A decimal is in the last two, so that every digit counts, and a time has its microseconds since
+    1970 beside its text.
     Every column also has one row without a value, which counts its null and NaN cells and may count
     0, so the columns of an empty dataset are still listed.
     """
     descriptors, cells = [], []
     for dataset, df in datasets.items():
-        slots = _by_slot(df)
-        cells.append(_cells(df, slots, first_id=len(descriptors)))
-        fields = {field.name: (i, field.dataType) for i, field in enumerate(df.schema, start=1)}
-        for name in chain.from_iterable(slots.values()):
-            position, dtype = fields[name]
-            descriptors.append((dataset, name, position, dtype.simpleString(), type_family(dtype)))
+        cells.append(_cells(df, first_id=len(descriptors)))
+        for position, field in enumerate(df.schema, start=1):
+            kind = field.dataType.simpleString(), type_family(field.dataType)
+            descriptors.append((dataset, field.name, position, *kind))
     every_column = session_of(datasets).range(len(descriptors), numPartitions=1)
-    empty = (f"{conversion.format('null')} AS {slot}" for slot, conversion in _SLOTS.items())
+    empty = (f"{dtype}(null) AS {slot}" for slot, dtype in _SLOTS.items())
     cells.append(every_column.selectExpr("int(id) AS id", *empty, "0L AS n"))
 
     counts = union_all(cells).groupBy("id", *_SLOTS).agg(F.sum("n").alias("n"))
@@ -97,25 +85,27 @@ def numeric_cells(datasets: Datasets) -> DataFrame:
 
 
 def top_values(counts: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
-    """Each column's ``k`` most common values, and a numeric one's ``k`` smallest and largest.
+    """Each column's ``k`` most common values, and the smallest and largest numbers or times.
 
     Ties go to the smaller value. ``share`` is taken of all the dataset's rows.
     """
-    kinds = "if(value_text IS NULL, array('common', 'smallest', 'largest'), array('common'))"
+    kinds = f"if({_NUMBER} IS NULL, array('common'), array('common', 'smallest', 'largest'))"
     values = counts.where(_PRESENT)
     listed = (values if fits_task(values) else _contenders(values, k)).selectExpr(
         *COLUMN_KEY, *_SLOTS, "n", f"explode({kinds}) AS kind"
     )
+    # A column's decimals have one scale, so those that share a double go by their digits.
+    digits = "try_cast(replace(nvl2(value_double, value_text, null), '.', '') AS DECIMAL(38))"
+    sizes = ["value_integer", "value_double", digits]
     order = [
         F.expr("if(kind = 'common', n, 0)").desc(),
-        F.expr("if(kind = 'largest', value_integer, 0)").desc(),
-        F.expr("if(kind = 'largest', value_double, 0)").desc(),
-        *_SLOTS,
+        *(F.expr(f"if(kind = 'largest', {size}, 0)").desc() for size in sizes),
+        *map(F.expr, [*sizes, "value_text"]),
     ]
     top = top_k(listed, [*COLUMN_KEY, "kind"], order, k)
     # One row per column, whatever the size of the data.
-    sizes = F.broadcast(totals.select(*COLUMN_KEY, "n_rows"))
-    return top.join(sizes, list(COLUMN_KEY)).selectExpr(
+    n_rows = F.broadcast(totals.select(*COLUMN_KEY, "n_rows"))
+    return top.join(n_rows, list(COLUMN_KEY)).selectExpr(
         *COLUMN_KEY, "kind", "rank", *_SLOTS, "n", "n / n_rows AS share"
     )
 
@@ -141,23 +131,33 @@ def _contenders(values: DataFrame, k: int) -> DataFrame:
     return checked.where("few OR n >= often OR number <= small OR number >= large")
 
 
-def _by_slot(df: DataFrame) -> dict[str, list[str]]:
-    numeric = numeric_columns(df)
-    return {
-        "value_text": [name for name in df.columns if name not in numeric],
-        "value_integer": columns_of(df, "integer"),
-        "value_double": columns_of(df, "fractional"),
-    }
-
-
-def _cells(df: DataFrame, slots: Mapping[str, Sequence[str]], first_id: int) -> DataFrame:
+def _slot_values(field: T.StructField) -> dict[str, str]:
+    """SQL for what a column puts in each slot that it uses."""
+    value, family = quoted(field.name), type_family(field.dataType)
+    text = {"value_text": f"string({value})"}
+    if family == "integer":
+        return {"value_integer": f"bigint({value})"}
+    if isinstance(field.dataType, T.DecimalType):
+        return text | {"value_double": f"double({value})"}
+    if family == "fractional":
+        return {"value_double": f"nanvl(double({value}), null)"}
+    if isinstance(field.dataType, T.TimestampType):
+        return text | {"value_integer": f"unix_micros({value})"}
+    if family == "temporal":
+        # Subtracting, unlike timestampdiff, never goes through the session's time zone.
+        span = f"CAST({value} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'"
+        return text | {"value_integer": f"bigint(CAST({span} AS DECIMAL(19, 6)) * 1000000)"}
+    return text
+
+
+def _cells(df: DataFrame, first_id: int) -> DataFrame:
     """One row per cell. Indexing an array of each type generates far less code than ``stack``."""
-    arrays, lookups, start = [], [], 0
-    for slot, names in slots.items():
-        # The closing null gives an array its type even where the dataset has no such column.
-        values = ", ".join(_SLOTS[slot].format(value) for value in [*map(quoted, names), "null"])
-        arrays.append(f"array({values}) AS {slot}")
-        lookups.append(f"get({slot}, i - {start}) AS {slot}")
-        start += len(names)
-    numbered = df.selectExpr(*arrays).selectExpr("*", f"explode(sequence(0, {start - 1})) AS i")
+    columns = list(map(_slot_values, df.schema))
+    arrays = (
+        f"array({', '.join(own.get(slot, f'{dtype}(null)') for own in columns)}) AS {slot}"
+        for slot, dtype in _SLOTS.items()
+    )
+    positions = f"explode(sequence(0, {len(columns) - 1})) AS i"
+    lookups = (f"get({slot}, i) AS {slot}" for slot in _SLOTS)
+    numbered = df.selectExpr(*arrays).selectExpr("*", positions)
     return numbered.selectExpr(f"{first_id} + i AS id", *lookups, "1L AS n")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,16 @@ def pattern_counts(df: DataFrame, dataset: Column) -> DataFrame:
     words = (word.alias(name) for name, word in flags.items())
     packed = nan_to_null(df).select(dataset.alias("dataset"), *words)
     counts = packed.groupBy(*packed.columns).agg(F.count("*").alias("n_rows"))
-    unpacked = f"transform(sequence(0, {len(names) - 1}), i -> {null_flag_sql(flags, 'i')})"
+    return unpacked_patterns(counts, names)
+
+
+def unpacked_patterns(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """:func:`pattern_counts` from ``n_rows`` by ``dataset`` and the null flags of ``names``."""
+    flag = null_flag_sql(null_flags(names), "i")
     return counts.select(
         "dataset",
         literal(names, "array<string>").alias("columns"),
-        F.expr(unpacked).alias("missing"),
+        F.expr(f"transform(sequence(0, {len(names) - 1}), i -> {flag}) AS missing"),
         "n_rows",
     )
 

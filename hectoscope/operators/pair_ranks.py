@@ -1,130 +1,177 @@
 """Exact mean ranks of each column among the rows that it shares with each of its partners.
 
 The ranks differ from partner to partner, since each is missing in other rows. Ranking once per pair
-would sort the table hundreds of times. Instead the rows are cut into blocks, each block lists its
-distinct values with a count for every partner, and the ranks are worked out on those listings and
-sent back to the blocks. A value that fills a third of the table comes once per block.
+would sort the table hundreds of times. Instead each block of rows lists its distinct values where
+it lies, with a count for every partner, and the ranks are worked out on those listings and sent
+back to the blocks. Partners that are present in the same rows share one count and one rank. A value
+that fills a third of the table comes once per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+import zlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from hectoscope.operators.blocks import Blocks, in_chunks, opened
 from hectoscope.operators.joins import lookup_join
-from hectoscope.operators.pairs import unpack
 from hectoscope.settings import parse_bytes, setting
 from hectoscope.sizing import spread
 from hectoscope.sources.scratch import materialize
 
-# A block has at most this many rows, and fewer if its ranks could exceed this many numbers.
-MAX_BLOCK_ROWS = 2**16
-MAX_BLOCK_RANKS = 2**24
-
-# A distinct value of the column ``id`` in a block. ``figures`` packs one double for each partner of
-# the column, at first a count and later a rank; Spark moves bytes far faster than an array.
-_LISTING = "block bigint, id bigint, key bigint, figures binary"
-
-
-def blocks_and_ranks(
-    table: DataFrame, partners: Sequence[Sequence[int]]
-) -> tuple[DataFrame, DataFrame]:
-    """The table's rows with a ``block`` number, and the ranks that each block needs.
-
-    ``partners[i]`` lists the columns that column ``i`` is paired with. Ranks are centred on 0, so
-    plain sums of their products give the correlation. :class:`BlockRanks` looks them up.
-    """
-    block_rows = max(1, min(MAX_BLOCK_ROWS, MAX_BLOCK_RANKS // sum(map(len, partners))))
-    # The numbers are stored, so a retried task cannot put a row in another block.
-    block = f"monotonically_increasing_id() DIV {block_rows} AS block"
-    rows = materialize(table.selectExpr("*", block))
-    blocks = spread(rows, "block")
-    counts = blocks.groupBy("block").applyInArrow(lambda b: _count_values(b, partners), _LISTING)
-
-    limit = parse_bytes(setting(table.sparkSession, "maxArrowGroupBytes"))
-    value_bytes = [8 * (len(others) + 4) for others in partners]
-    if rows.count() * max(value_bytes) > limit:
-        counts = materialize(counts)
-        sizes = [n * value_bytes[column] for column, n in counts.groupBy("id").count().collect()]
-        if max(sizes, default=0) > limit:
-            # Ranges come from a sample and are only roughly equal, so they aim at half the limit.
-            return blocks, _rank_ranges(counts, n_ranges=1 + 2 * sum(sizes) // limit)
-    return blocks, _rank_columns(spread(counts, "id"))
+# A run of ``size`` ascending values of the column ``id`` in a block, from ``key`` on. ``keys``
+# packs them, and ``figures`` some integers for each: first counts, later twice the centred ranks.
+# In a run of several values these are differences from the value before, and both are deflated.
+_LISTING = "block bigint, id bigint, key bigint, size bigint, keys binary, figures binary"
+
+# For each column and partner: the place of their figure among those of the column.
+Slots = Sequence[Mapping[int, int]]
+
+
+def rank_slots(blocks: Blocks) -> Slots:
+    """Give partners one slot if the counts of the pairs prove that they leave the same rows."""
+    n_rows = {}
+    for (pair, _), (n, _, _) in blocks.spans.items():
+        a, b = blocks.pairs.indexes[pair]
+        n_rows[a, b] = n_rows[b, a] = n
+    n_present, slots = blocks.n_present, [{} for _ in blocks.pairs.names]
+    for a, b in sorted(n_rows):
+        alike = (
+            slot
+            for other, slot in slots[a].items()
+            if n_rows[a, b] == n_rows[a, other] == n_present[a]
+            or n_rows.get((b, other)) == n_present[b] == n_present[other]
+        )
+        slots[a][b] = next(alike, len(set(slots[a].values())))
+    return slots
+
+
+def block_ranks(blocks: Blocks, slots: Slots) -> DataFrame:
+    """The ranks that each ``block`` needs. :class:`BlockRanks` looks them up."""
+    partners = [list({slot: b for b, slot in own.items()}.values()) for own in slots]
+    limit = parse_bytes(setting(blocks.table.sparkSession, "maxArrowGroupBytes"))
+    most_values = max(limit // (8 * max(map(len, partners)) + 64), 16)
+    fits = max(blocks.n_listed) <= most_values
+
+    def listings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, values, present in chain.from_iterable(map(opened, batches)):
+            for column, others in enumerate(partners):
+                if others and present[column].any():
+                    keys, counts = _count_values(values[column], present[column], present[others])
+                    # Values that are to be sorted across tasks each need a row of their own.
+                    sizes = np.array([len(keys)]) if fits else np.ones(len(keys), np.int64)
+                    yield _listing(np.full(len(sizes), block), column, sizes, keys, counts)
+
+    counts = blocks.table.mapInArrow(listings, _LISTING)
+    if fits:
+        return _rank_columns(spread(counts, "id"))
+    return _rank_ranges(counts, sum(blocks.n_listed), most_values)
 
 
 class BlockRanks:
-    """Inside a task, the ranks of one block's values."""
+    """Inside a task, the ranks of one block's values: centred on 0, and doubled."""
 
-    def __init__(self, values: Sequence[np.ndarray], listing: pa.Table):
-        self._ranks, self._places = {}, {}
+    def __init__(self, values: Sequence[np.ndarray], listing: pa.Table, slots: Slots):
+        self._ranks, self._places, self._slots = {}, {}, slots
         for column, own in _by_column(listing):
-            bases = _matrix(own["base"]) if "base" in own.column_names else 0
-            self._ranks[column] = (_matrix(own["figures"]) + bases).T.copy()
-            self._places[column] = np.searchsorted(own["key"].to_numpy(), _keys(values[column]))
+            sizes, keys, ranks = _unpacked(own)
+            if "bases" in own.column_names:
+                bases = _integers(own["bases"], sizes).reshape(len(keys), -1, ranks.shape[1])
+                ranks += bases.sum(axis=1)
+            self._ranks[column] = ranks.T.astype(np.float64, order="C")
+            self._places[column] = np.searchsorted(keys, _keys(values[column]))
 
-    def of(self, column: int, partner_slot: int, rows: np.ndarray) -> np.ndarray:
-        """The ranks in ``rows`` of a column against the partner at that place in its list."""
-        return self._ranks[column][partner_slot][self._places[column][rows]]
+    def of(self, column: int, partner: int, rows: np.ndarray) -> np.ndarray:
+        """The ranks in ``rows`` of a column against one of its partners."""
+        return self._ranks[column][self._slots[column][partner]][self._places[column][rows]]
 
 
-def _count_values(block: pa.Table, partners: Sequence[Sequence[int]]) -> pa.Table:
-    values, present = unpack(block.drop_columns("block").columns)
-    listings = []
-    for i, others in enumerate(partners):
-        keys, which = np.unique(_keys(values[i][present[i]]), return_inverse=True)
-        # Counting the rows that a partner lacks is cheaper, as they are usually few.
-        lacking = [np.bincount(which[~present[j][present[i]]], minlength=len(keys)) for j in others]
-        shared = (np.bincount(which) - np.array(lacking)).T
-        ids = {"block": block["block"][: len(keys)], "id": np.full(len(keys), i)}
-        listings.append(pa.table({**ids, "key": keys, "figures": _packed(shared)}))
-    return pa.concat_tables(listings)
+def _count_values(
+    values: np.ndarray, present: np.ndarray, partners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    keys, which = np.unique(_keys(values[present]), return_inverse=True)
+    # Counting the rows that a partner lacks is cheaper, as they are usually few.
+    lacking = [np.bincount(which[~own[present]], minlength=len(keys)) for own in partners]
+    return keys, (np.bincount(which) - np.array(lacking)).T
 
 
 def _rank_columns(counts: DataFrame) -> DataFrame:
     """Turn counts into ranks where each column's listing is known to fit in a task."""
+    return counts.groupBy("id").applyInArrow(lambda own: pa.table(_ranked(own)), _LISTING)
 
-    def rank(listing: pa.Table) -> pa.Table:
-        return _ranked(listing.sort_by("key"))
 
-    return counts.groupBy("id").applyInArrow(rank, _LISTING)
-
-
-def _rank_ranges(counts: DataFrame, n_ranges: int) -> DataFrame:
+def _rank_ranges(counts: DataFrame, n_values: int, most_values: int) -> DataFrame:
     """Turn counts into ranks with no limit on a column's distinct values or on the blocks.
 
-    The listings are cut into ranges. A range's first and last value may go on in its neighbours, so
-    a column has up to three lumps there: those two, and all values between. A value's centred rank
-    is its rank within its lump plus, as ``base``, the lump's rank among the column's lumps.
+    The values are sorted, and each task takes its own in chunks. A chunk's first and last value may
+    go on in its neighbours, so a column has up to three lumps there: those two, and all values
+    between. A value's centred rank is its rank within its lump plus, in ``bases``, the lump's rank
+    among the column's lumps. These are a far shorter listing, which is ranked in the same way.
     """
 
     def rank_lumps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches, first_lump = list(batches), 3 * TaskContext.get().partitionId()
-        for _, own in _by_column(pa.Table.from_batches(batches)) if batches else ():
+        number = TaskContext.get().partitionId() << 32
+        for column, own in chain.from_iterable(map(_by_column, in_chunks(batches, most_values))):
             keys = own["key"].to_numpy()
-            numbers = first_lump + (keys > keys[0]) * (1 + (keys == keys[-1]))
-            for number in np.unique(numbers):
-                lump = own.append_column("lump", [numbers]).filter(numbers == number)
-                total = _packed(_matrix(lump["figures"]).sum(axis=0, keepdims=True))
-                whole = lump[:1].set_column(0, "block", [[-1]]).set_column(3, "figures", total)
-                yield from pa.concat_tables([whole, _ranked(lump)]).to_batches()
-
-    ranges = counts.repartitionByRange(n_ranges, "id", "key", "block")
+            places = (keys > keys[0]) * (1 + (keys == keys[-1]))
+            for place in np.unique(places):
+                lump, number = own.filter(places == place), number + 1
+                sizes, lump_keys, figures = _unpacked(lump)
+                whole = _listing([-1], column, sizes[:1], lump_keys[:1], figures.sum(axis=0)[None])
+                for part in (whole, _ranked(lump)):
+                    yield part.append_column("lump", np.full(len(part), number))
+
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["id", "key", "block"]
+    ranges = counts.repartitionByRange(min(math.ceil(n_values / most_values), 4 * tasks), *order)
+    ranges = ranges.sortWithinPartitions(*order)
     local = materialize(ranges.mapInArrow(rank_lumps, f"{_LISTING}, lump bigint"))
-    lumps = local.where("block < 0").selectExpr("lump AS block", "id", "key", "figures")
-    bases = materialize(_rank_columns(lumps).selectExpr("id", "block AS lump", "figures AS base"))
-    return lookup_join(local.where("block >= 0"), bases, ["id", "lump"], "inner")
-
 
-def _ranked(listing: pa.Table) -> pa.Table:
-    """One column's counts, sorted by key, replaced by their centred mean ranks."""
-    _, starts, copies = np.unique(listing["key"].to_numpy(), return_index=True, return_counts=True)
-    totals = np.add.reduceat(_matrix(listing["figures"]), starts)
-    ranks = totals.cumsum(axis=0) - (totals + totals.sum(axis=0)) / 2
-    return listing.set_column(3, "figures", _packed(ranks.repeat(copies, axis=0)))
+    lumps = materialize(local.where("block < 0").selectExpr("lump AS block", *counts.columns[1:]))
+    n_lumps = [count for _, count in lumps.groupBy("id").count().collect()]
+    if max(n_lumps) <= most_values:
+        bases = _rank_columns(lumps).selectExpr("block AS lump", "figures AS bases")
+    else:
+        ranked = _rank_ranges(lumps, sum(n_lumps), most_values)
+        bases = ranked.selectExpr("block AS lump", "concat(figures, bases) AS bases")
+    return lookup_join(local.where("block >= 0"), materialize(bases), ["lump"]).drop("lump")
+
+
+def _ranked(listing: pa.Table) -> pa.RecordBatch:
+    """One column's counts replaced by twice their centred mean ranks."""
+    sizes, keys, counts = _unpacked(listing)
+    order = np.argsort(keys, kind="stable")
+    _, starts, copies = np.unique(keys[order], return_index=True, return_counts=True)
+    totals = np.add.reduceat(counts[order], starts)
+    counts[order] = (2 * totals.cumsum(axis=0) - totals - totals.sum(axis=0)).repeat(copies, axis=0)
+    return _listing(listing["block"].to_numpy(), listing["id"][0].as_py(), sizes, keys, counts)
+
+
+def _listing(
+    blocks: Sequence[int], column: int, sizes: np.ndarray, keys: np.ndarray, figures: np.ndarray
+) -> pa.RecordBatch:
+    starts = sizes.cumsum() - sizes
+    steps = np.diff(figures, axis=0, prepend=0)
+    steps[starts] = figures[starts]
+    names = {"block": blocks, "id": np.full(len(sizes), column), "key": keys[starts], "size": sizes}
+    return pa.record_batch(names | {"keys": _packed(keys, sizes), "figures": _packed(steps, sizes)})
+
+
+def _unpacked(listing: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sizes of one column's runs, and their keys and figures end to end."""
+    sizes = listing["size"].to_numpy()
+    keys = _integers(listing["keys"], sizes)
+    steps = _integers(listing["figures"], sizes).reshape(len(keys), -1)
+    sums, starts = steps.cumsum(axis=0), sizes.cumsum() - sizes
+    return sizes, keys, sums - (sums[starts] - steps[starts]).repeat(sizes, axis=0)
 
 
 def _by_column(listing: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -141,14 +188,20 @@ def _keys(values: np.ndarray) -> np.ndarray:
     return np.where(values < 0, -magnitude, magnitude)
 
 
-def _packed(matrix: np.ndarray) -> pa.Array:
-    data = pa.py_buffer(matrix.astype(np.float64, copy=False).tobytes())
-    rows = pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, data])
-    return rows.cast(pa.binary())
+def _packed(integers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    offsets = np.r_[0, sizes.cumsum() * integers[0].nbytes].astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(integers.tobytes())]
+    runs = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    return _recoded(runs, sizes, partial(zlib.compress, level=1))
+
+
+def _integers(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    runs = _recoded(packed.combine_chunks(), sizes, zlib.decompress)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs), b"")
+    return np.frombuffer(joined[0].as_buffer(), np.int64)
 
 
-def _matrix(packed: pa.ChunkedArray) -> np.ndarray:
-    width = len(packed[0].as_py())
-    rows = packed.combine_chunks().cast(pa.binary(width))
-    data = rows.buffers()[1].slice(rows.offset * width, len(rows) * width)
-    return np.frombuffer(data, np.float64).reshape(len(rows), -1)
+def _recoded(runs: pa.Array, sizes: np.ndarray, recode: Callable[[bytes], bytes]) -> pa.Array:
+    if sizes.max() == 1:
+        return runs
+    return pa.array([recode(run) if size > 1 else run for run, size in zip(runs.tolist(), sizes)])

@@ -72,7 +72,8 @@ def reduce_chunks(
 def numbers_table(rows: Iterable[tuple], schema: Mapping[str, str]) -> pa.Table:
     """Rows of ``bigint`` and ``double`` figures as an Arrow table."""
     types = {name: pa.int64() if t == "bigint" else pa.float64() for name, t in schema.items()}
-    return pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(types))
+    columns = list(zip(*rows)) or [()] * len(types)
+    return pa.table(dict(zip(types, columns)), schema=pa.schema(types))
 
 
 def unpack(columns: Sequence[pa.Array | pa.ChunkedArray]) -> tuple[list[np.ndarray], np.ndarray]:

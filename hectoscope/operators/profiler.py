@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, wraps
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import NUMERIC_FAMILIES, charted_columns, numeric_columns
+from hectoscope.functions.columns import (
+    MAX_CHARTED_COLUMNS,
+    NUMERIC_FAMILIES,
+    charted_columns,
+    columns_of,
+    numeric_columns,
+    text_columns,
+)
 from hectoscope.functions.frames import (
     Datasets,
     literal_frame,
@@ -19,9 +27,12 @@ from hectoscope.functions.frames import (
     stacked,
     union_all,
 )
+from hectoscope.functions.numeric import null_flags
 from hectoscope.operators import contingency, density, missing, outliers, quality, rows, text
 from hectoscope.operators.alerts import alerts
-from hectoscope.operators.correlation import correlations, linear_correlations
+from hectoscope.operators.blocks import Blocks
+from hectoscope.operators.contingency import categorical_among
+from hectoscope.operators.correlation import block_correlations, linear_correlations
 from hectoscope.operators.frequencies import (
     COLUMN_KEY,
     column_totals,
@@ -29,17 +40,25 @@ from hectoscope.operators.frequencies import (
     top_values,
     value_counts,
 )
-from hectoscope.operators.joins import measured
-from hectoscope.operators.pairs import numeric_pairs
+from hectoscope.operators.pairs import ColumnPairs, Pair, numeric_pairs
 from hectoscope.operators.summary import QUARTILES, median_deviations, summarize
+from hectoscope.operators.temporal import describe_times
 from hectoscope.session import in_parallel
 from hectoscope.sources.reports import Section
-from hectoscope.sources.scratch import materialize
+from hectoscope.sources.scratch import materialize, scratch_folder
 
 OUTLIER_BUDGET = 200
 QUANTILES = {"p5": 0.05, **QUARTILES, "p95": 0.95}
 
 
+class Charts(NamedTuple):
+    """What is charted: the measures among the first ``max_vars`` numeric columns, and ``extra``."""
+
+    bins: int = density.BINS
+    max_vars: int = MAX_CHARTED_COLUMNS
+    extra: Sequence[str] = ()
+
+
 def _shared(method):
     """Compute a pass once per profiler and arguments, even when several threads ask for it."""
 
@@ -61,23 +80,28 @@ class Profiler:
 
     The costly passes, above all the value counts, are stored when first needed and then serve
     every table that is asked for. ``row_key`` is a column that names rows and is not data; in the
-    datasets that have it, it only labels and orders them. ``focus`` names measures of interest: in
-    a dataset that has one, interactions pair it with each other column, not all with all.
+    datasets that have it, it only labels and orders them. Correlations and interactions cover every
+    two numeric columns, unless ``pairs`` names the ones that are wanted of a dataset.
     """
 
-    def __init__(self, datasets: Datasets, row_key: str | None = None, focus: Sequence[str] = ()):
+    def __init__(
+        self,
+        datasets: Datasets,
+        row_key: str | None = None,
+        pairs: Mapping[str, Sequence[Pair]] | None = None,
+    ):
         self.spark = session_of(datasets)
         self.datasets = {name: df.drop(row_key) if row_key else df for name, df in datasets.items()}
         self._keyed = dict(datasets)
         self._row_key = row_key
-        self._focus = focus
+        self._pairs = pairs or {}
         self._guard = threading.Lock()
         self._locks = defaultdict(threading.Lock)
         self._results = {}
 
     def only_numeric(self) -> Profiler:
         """A profiler that reads just the numeric columns, and labels rows as this one does."""
-        narrow = Profiler(self._keyed, self._row_key, self._focus)
+        narrow = Profiler(self._keyed, self._row_key, self._pairs)
         narrow.datasets = narrowed(self.datasets, numeric_columns) or self.datasets
         return narrow
 
@@ -129,33 +153,40 @@ class Profiler:
 
         return stacked({name: sample(name, self._keyed[name]) for name in self.datasets})
 
-    def histograms(self, extra: Sequence[str] = (), bins: int = density.BINS) -> DataFrame:
-        """Histograms of the charted columns, and of those named in ``extra``."""
-        return density.histogram(self._charted(self._values(), extra), COLUMN_KEY, bins)
+    def histograms(self, charts: Charts = Charts()) -> DataFrame:
+        """Histograms of the charted columns."""
+        return density.histogram(self._charted_values(charts), COLUMN_KEY, charts.bins)
 
-    def densities(self, extra: Sequence[str] = (), bins: int = density.BINS) -> DataFrame:
+    def densities(self, charts: Charts = Charts()) -> DataFrame:
         """Density curves of the charted columns, also ``scaled`` to lie over their histograms."""
-        summary = self._charted(self._summary(), extra)
-        curves = density.kernel_density(self._values(), summary, COLUMN_KEY)
-        return density.histogram_overlay(curves, COLUMN_KEY, bins)
+        summary = self._charted(self._summary(), charts)
+        curves = density.kernel_density(self._charted_values(charts), summary, COLUMN_KEY)
+        return density.histogram_overlay(curves, COLUMN_KEY, charts.bins)
 
-    def boxes(self, extra: Sequence[str] = ()) -> DataFrame:
+    def boxes(self, charts: Charts = Charts()) -> DataFrame:
         """Box-plot figures of the charted columns."""
-        summary = self._charted(self._summary(), extra)
-        return outliers.box_figures(self._values(), summary, COLUMN_KEY)
+        summary = self._charted(self._summary(), charts)
+        return outliers.box_figures(self._charted_values(charts), summary, COLUMN_KEY)
+
+    def overview(self, fills: DataFrame | None = None) -> DataFrame:
+        """Shape, kinds of columns, missing cells and repeated rows of each dataset.
 
-    def overview(self) -> DataFrame:
-        """Shape, kinds of columns, missing cells and repeated rows of each dataset."""
-        totals, duplicates = in_parallel(self.spark, [self._totals, self._duplicates])
-        shapes = totals.groupBy("dataset").agg(
+        ``fills`` has each column's ``n_rows`` and ``non_null``, if they are at hand.
+        """
+        kinds = [
+            (name, len(df.columns), len(numeric_columns(df)), len(text_columns(df)))
+            for name, df in self.datasets.items()
+        ]
+        counts = dict.fromkeys(["n_columns", "n_numeric", "n_text"], "bigint")
+        shapes = literal_frame(self.spark, kinds, dataset="string", **counts)
+        fills = quality.fill_counts(self.datasets) if fills is None else fills
+        cells = fills.groupBy("dataset").agg(
             F.max("n_rows").alias("n_rows"),
-            F.count("*").alias("n_columns"),
-            F.count_if(F.col("family").isin(*NUMERIC_FAMILIES)).alias("n_numeric"),
-            F.expr("count_if(family = 'text') AS n_text"),
             F.expr("sum(n_rows - non_null) AS missing_cells"),
             F.expr("try_divide(sum(n_rows - non_null), sum(n_rows)) AS missing_fraction"),
         )
-        return shapes.join(duplicates, "dataset")
+        described = cells.join(shapes, "dataset").join(self._duplicates(), "dataset")
+        return described.select("dataset", "n_rows", *counts, *cells.columns[2:], "duplicate_rows")
 
     def numeric(self) -> DataFrame:
         """Extended statistics of every numeric column."""
@@ -172,6 +203,10 @@ class Profiler:
         """The most common values of every column, and the extreme ones of numeric columns."""
         return top_values(self._counts(), self._totals())
 
+    def times(self) -> DataFrame:
+        """Counts, extremes, quartiles and mean of every date and timestamp column."""
+        return describe_times(self._counts())
+
     def text_lengths(self) -> DataFrame:
         """Lengths of the values in every text column."""
         return text.text_lengths(self._counts())
@@ -191,25 +226,18 @@ class Profiler:
     @_shared
     def correlations(self, dataset: str) -> DataFrame:
         """Linear and rank correlations of one dataset's numeric columns."""
-        return materialize(correlations(self.datasets[dataset]))
+        return materialize(block_correlations(self._blocks(dataset)))
 
     def associations(self, dataset: str) -> DataFrame:
         """Cramer's V of one dataset's categorical columns with each of its other columns."""
         columns = [row for row in self._column_facts() if row.dataset == dataset]
-        categorical = [
-            row.col
-            for row in columns
-            if row.family == "text" and row.nunique <= contingency.MAX_CATEGORIES
-        ]
+        levels = {row.col: row.nunique for row in columns if row.family == "text"}
         ranges = {row.col: (row.min, row.max) for row in columns if row.family in NUMERIC_FAMILIES}
-        return contingency.associations(self.datasets[dataset], categorical, ranges)
+        return contingency.associations(self.datasets[dataset], categorical_among(levels), ranges)
 
     def interactions(self, dataset: str) -> DataFrame:
-        """Counts on a grid for pairs of one dataset's numeric columns."""
-        df = self.datasets[dataset]
-        numeric = numeric_columns(df)
-        pairs = [(x, y) for y in self._focus if y in numeric for x in numeric if x != y]
-        return contingency.interactions(df, pairs or numeric_pairs(df))
+        """Counts on a grid for the pairs of one dataset's numeric columns."""
+        return contingency.block_interactions(self._blocks(dataset))
 
     def notable_rows(self, dataset: str) -> DataFrame:
         """One dataset's first, last and most repeated rows."""
@@ -234,13 +262,15 @@ class Profiler:
             ("out_rows", self.outlier_rows),
         ]
 
-    def chart_sections(self) -> list[Section]:
+    def chart_sections(self, charts: Charts = Charts()) -> list[Section]:
         """The figures behind the charts of a univariate analysis."""
-        return [("histogram", self.histograms), ("kde", self.densities), ("box", self.boxes)]
+        builds = {"histogram": self.histograms, "kde": self.densities, "box": self.boxes}
+        return [(section, partial(build, charts)) for section, build in builds.items()]
 
     def profile_sections(self) -> list[Section]:
         """The sections of a full profile, the slowest first."""
         widest_first = sorted(self.datasets, key=lambda name: -len(self.datasets[name].columns))
+        has_times = any(columns_of(df, "temporal") for df in self.datasets.values())
 
         def separately(section: str, build: Callable[[str], DataFrame]) -> list[Section]:
             return [(section, partial(self._each, build, [name])) for name in widest_first]
@@ -248,7 +278,7 @@ class Profiler:
         return [
             ("correlations", partial(self._each, self.correlations, widest_first)),
             ("numeric", self.numeric),
-            ("overview", self.overview),
+            ("overview", lambda: self.overview(self._totals())),
             ("interactions", partial(self._each, self.interactions)),
             ("missing_patterns", self.missing_patterns),
             ("associations", partial(self._each, self.associations)),
@@ -256,6 +286,7 @@ class Profiler:
             ("text_lengths", self.text_lengths),
             ("text_tokens", self.text_tokens),
             ("missing_correlations", self.missing_correlations),
+            *([("temporal", self.times)] if has_times else []),
             *separately("rows", self.notable_rows),
             ("alerts", partial(self.alerts, self.correlations)),
         ]
@@ -268,27 +299,38 @@ class Profiler:
         results = in_parallel(self.spark, [partial(build, name) for name in names])
         return stacked(dict(zip(names, results)))
 
-    def _charted(self, table: DataFrame, extra: Sequence[str]) -> DataFrame:
+    def _charted(self, table: DataFrame, charts: Charts) -> DataFrame:
         chosen = [
-            (name, col) for name, df in self.datasets.items() for col in charted_columns(df, extra)
+            (name, col)
+            for name, df in self.datasets.items()
+            for col in charted_columns(df, charts.extra, charts.max_vars)
         ]
         wanted = literal_frame(self.spark, chosen, dataset="string", col="string")
         return table.join(wanted, list(COLUMN_KEY), "left_semi")
 
+    def _charted_values(self, charts: Charts) -> DataFrame:
+        return self._charted(self._values(), charts)
+
     def _values(self) -> DataFrame:
         return numeric_values(self._counts())
 
+    def _repeated(self, dataset: str) -> DataFrame:
+        return rows.repeated_rows(self._census(dataset))
+
     def _duplicates(self) -> DataFrame:
         surplus = "coalesce(sum(n - 1), 0) AS duplicate_rows"
         return self._each(lambda name: self._repeated(name).selectExpr(surplus))
 
     @_shared
     def _counts(self) -> DataFrame:
-        return materialize(value_counts(self.datasets))
+        # Sections on text, numbers or times each read only the folders of their own columns.
+        counts, folder = value_counts(self.datasets), scratch_folder(self.spark)
+        counts.write.parquet(folder, partitionBy="family")
+        return self.spark.read.schema(counts.schema).parquet(folder)
 
     @_shared
     def _totals(self) -> DataFrame:
-        return measured(column_totals(self._counts()))
+        return materialize(column_totals(self._counts()))
 
     @_shared
     def _summary(self) -> DataFrame:
@@ -298,11 +340,22 @@ class Profiler:
     def _column_facts(self) -> list[Row]:
         return sorted(self._totals().collect(), key=lambda row: row.position)
 
+    @_shared
+    def _blocks(self, dataset: str) -> Blocks:
+        df = self.datasets[dataset]
+        return Blocks.store(df, ColumnPairs(self._pairs.get(dataset, numeric_pairs(df))))
+
     @_shared
     def _patterns(self) -> DataFrame:
-        counts = (missing.pattern_counts(df, F.lit(name)) for name, df in self.datasets.items())
-        return materialize(union_all(counts))
+        def patterns(dataset: str) -> DataFrame:
+            names = sorted(self.datasets[dataset].columns)
+            named = self._census(dataset).withColumn("dataset", F.lit(dataset))
+            groups = named.groupBy("dataset", *null_flags(names))
+            return missing.unpacked_patterns(groups.agg(F.sum("n").alias("n_rows")), names)
+
+        each = in_parallel(self.spark, [partial(patterns, name) for name in self.datasets])
+        return materialize(union_all(each))
 
     @_shared
-    def _repeated(self, dataset: str) -> DataFrame:
-        return materialize(rows.repeated_rows(self._keyed[dataset], self._key_of(dataset)))
+    def _census(self, dataset: str) -> DataFrame:
+        return materialize(rows.row_census(self._keyed[dataset], self._key_of(dataset)))

@@ -12,6 +12,7 @@ from hectoscope.functions.frames import Datasets, literal_rows, stacked
 from hectoscope.functions.numeric import nan_to_null, percent
 from hectoscope.operators.joins import lookup_join
 from hectoscope.operators.ranking import top_k
+from hectoscope.operators.rows import comparable, row_hash
 from hectoscope.sources.scratch import materialize
 
 
@@ -70,12 +71,12 @@ def key_repeats(df: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> Da
     several rows, and ``conflicting_keys`` those whose rows differ in some other column.
     """
     full_key = [*key, *by]
-    others = ", ".join(quoted(name) for name in df.columns if name not in full_key)
-    differ = f"min(struct({others})) <> max(struct({others}))" if others else "false"
+    # Comparing the rows themselves would need a sort; their hashes fit a hash aggregate.
+    others = row_hash([name for name in df.columns if name not in full_key])
     return (
-        nan_to_null(df)
+        comparable(df)
         .groupBy(*map(quoted, full_key))
-        .agg(F.count("*").alias("_rows"), F.expr(f"{differ} AS _differ"))
+        .agg(F.count("*").alias("_rows"), (F.min(others) != F.max(others)).alias("_differ"))
         .groupBy(*map(quoted, by))
         .agg(
             F.expr("coalesce(sum(_rows), 0) AS n_rows"),

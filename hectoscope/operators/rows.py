@@ -2,23 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import column, columns_of, quoted
 from hectoscope.functions.frames import stacked
-from hectoscope.functions.numeric import nan_to_null
+from hectoscope.functions.numeric import nan_to_null, null_flags
+from hectoscope.operators.joins import join_summary
 from hectoscope.operators.ranking import top_k
 from hectoscope.sizing import fits_task
 
+_DIGEST = ("high", "low")
+
+
+def comparable(df: DataFrame) -> DataFrame:
+    """NaN as null, and nested values, which may have no order, as text."""
+    nested = {name: column(name).cast("string") for name in columns_of(df, "other")}
+    return nan_to_null(df.withColumns(nested) if nested else df)
+
+
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of columns in which, unlike in Spark's own, it matters where the nulls are."""
+    return F.xxhash64(F.lit(seed), *null_flags(names).values(), *map(column, names))
 
-def repeated_rows(df: DataFrame, row_key: str | None = None) -> DataFrame:
-    """The rows that come more than once apart from their key, with ``n`` and their lowest key."""
-    content = [quoted(name) for name in df.columns if name != row_key]
-    lowest_key = [F.min(column(row_key)).alias(row_key)] if row_key else []
-    groups = _comparable(df).groupBy(*content).agg(*lowest_key, F.count("*").alias("_n"))
-    repeated = groups.where("_n > 1")
-    return repeated.select(F.struct(*map(quoted, df.columns)).alias("row"), F.col("_n").alias("n"))
+
+def row_census(df: DataFrame, row_key: str | None = None) -> DataFrame:
+    """Count the rows, apart from their key, by their null flags and, if they repeat, their content.
+
+    A row that comes ``n`` > 1 times has a line with its digest ``high`` and ``low`` and its lowest
+    ``key``. The other rows are counted together, without a digest. The flags are those of the
+    columns in the order of their names.
+
+    Only digests are shuffled, however wide the rows are. They have 128 bits, so that even among a
+    trillion rows the chance that two are confused is about one in 10**15.
+    """
+    flags = null_flags(sorted(name for name in df.columns if name != row_key))
+    words = (word.alias(name) for name, word in flags.items())
+    key = F.min(column(row_key) if row_key else F.lit(0)).alias("key")
+    groups = comparable(df).groupBy(*words, *_digest(df, row_key)).agg(F.count("*").alias("n"), key)
+    if_repeated = (F.expr(f"if(n > 1, {name}, null) AS {name}") for name in (*_DIGEST, "key"))
+    return groups.groupBy(*flags, *if_repeated).agg(F.sum("n").alias("n"))
+
+
+def repeated_rows(census: DataFrame) -> DataFrame:
+    """The lines of a :func:`row_census` for rows that come more than once."""
+    return census.where("high IS NOT NULL").select(*_DIGEST, "key", "n")
 
 
 def notable_rows(
@@ -27,16 +57,17 @@ def notable_rows(
     """Three lists of up to ``k`` rows, of ``kind`` first, last and repeated, ranked from 1.
 
     Rows are in the order of ``row_key``, or of all their columns if there is none. Each is given as
-    the struct ``row``, with ``n`` for how often it comes.
+    the struct ``row``, with ``n`` for how often it comes. ``repeated`` is
+    :func:`repeated_rows` of a stored census.
     """
     key = f"row.{quoted(row_key)}" if row_key else "row"
     ends = _near_the_ends(df, row_key, k) if row_key and not fits_task(df) else df
-    rows = _comparable(ends).selectExpr("struct(*) AS row", "1L AS n")
+    rows = comparable(ends).selectExpr("struct(*) AS row", "1L AS n")
     # A sort with a limit keeps k rows in each task; nothing else is sorted or shuffled.
     lists = {
         "first": rows.orderBy(key).limit(k),
         "last": rows.orderBy(F.desc(key)).limit(k),
-        "repeated": repeated.orderBy(F.desc("n"), key).limit(k),
+        "repeated": _most_repeated(df, repeated, row_key, k).orderBy(F.desc("n"), key).limit(k),
     }
     order = [F.desc("n"), F.expr(f"if(kind = 'last', {key}, null)").desc(), key]
     return top_k(stacked(lists, "kind"), ["kind"], order, k).select("kind", "rank", "row", "n")
@@ -56,7 +87,21 @@ def _near_the_ends(df: DataFrame, row_key: str, k: int) -> DataFrame:
     return df.where(key.isNull() | (key <= max(lowest)) | (key >= min(highest)))
 
 
-def _comparable(df: DataFrame) -> DataFrame:
-    """NaN as null, and nested values, which may have no order, as text."""
-    nested = {name: column(name).cast("string") for name in columns_of(df, "other")}
-    return nan_to_null(df.withColumns(nested) if nested else df)
+def _most_repeated(df: DataFrame, repeated: DataFrame, row_key: str | None, k: int) -> DataFrame:
+    """The whole ``row`` and ``n`` of the digests that can be among the ``k`` most repeated."""
+    contenders = repeated.orderBy(F.desc("n"), "key").limit(k)
+    counts = [row.n for row in contenders.collect()]
+    if not row_key and len(counts) == k:
+        # Ties go by the rows' content, which the digests do not tell.
+        contenders = repeated.where(F.col("n") >= counts[-1])
+    content = [name for name in df.columns if name != row_key]
+    rows = comparable(df if counts else df.limit(0))
+    rows = rows.select(*_digest(df, row_key), F.struct(*map(column, content)).alias("row"))
+    found = join_summary(rows, contenders, _DIGEST).distinct()
+    fields = (F.col("key" if x == row_key else f"row.{quoted(x)}").alias(x) for x in df.columns)
+    return found.select(F.struct(*fields).alias("row"), "n")
+
+
+def _digest(df: DataFrame, row_key: str | None) -> list[Column]:
+    content = [name for name in df.columns if name != row_key]
+    return [row_hash(content, seed).alias(half) for seed, half in enumerate(_DIGEST)]

@@ -92,6 +92,24 @@ def summarize(
     return described.drop("k", "s2", "s3", "s4")
 
 
+def shape_moments(df: DataFrame) -> DataFrame:
+    """``count``, ``skew`` and ``kurtosis`` as in :func:`summarize`, of each ``col`` of numbers.
+
+    They come from running moments, in one pass that shuffles nothing else.
+    """
+    figures = []
+    for name in df.columns:
+        x = finite(name)
+        count, variance = F.count(x), F.var_pop(x)
+        own = {"col": F.lit(name), "count": count, "min": F.min(x), "max": F.max(x)}
+        own |= {"total": F.sum(x), "k": count.cast("double"), "s2": count * variance}
+        own["s3"] = count * F.skewness(x) * variance**1.5
+        own["s4"] = count * (F.kurtosis(x) + 3) * variance**2
+        figures.append(F.struct(*(value.alias(figure) for figure, value in own.items())))
+    described = df.select(F.inline(F.array(*figures))).selectExpr("col", "count", *_STATISTICS)
+    return described.select("col", "count", "skew", "kurtosis")
+
+
 def modes(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's most frequent value as ``mode``; the smallest wins a tie."""
     return values.groupBy(*map(quoted, by)).agg(F.expr("min(struct(-n, value)).value AS mode"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +55,18 @@ def variant_spellings(counts: DataFrame) -> DataFrame:
 
     Each ``spelling`` comes with its rows ``n`` and with the ``usual`` spelling and its ``n_usual``.
     """
-    trimmed = F.regexp_replace("value_text", r"^[\s\u00a0]+|[\s\u00a0]+$", "")
+
+    def meanings(texts: pa.Array) -> pa.Array:
+        composed = (unicodedata.normalize("NFC", text) for text in texts.to_pylist())
+        return pc.utf8_lower(pa.array(composed, pa.string()))
+
+    # Spark's collations would also ignore control characters, and it has no other way to normalise.
+    space = r"\p{IsWhite_Space}"
+    trimmed = F.regexp_replace("value_text", rf"\A{space}++|(?<!{space}){space}++\z", "")
     spellings = materialize(
         counts.where("family = 'text' AND value_text IS NOT NULL").select(
             *COLUMN_KEY,
-            F.collate(trimmed, "UNICODE_CI").alias("meaning"),
+            F.arrow_udf(meanings, "string")(trimmed).alias("meaning"),
             F.col("value_text").alias("spelling"),
             "n",
         )

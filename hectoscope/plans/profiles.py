@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import text_columns
+from hectoscope.functions.columns import columns_of, numeric_columns, text_columns
 from hectoscope.functions.frames import narrowed, stacked
-from hectoscope.operators.contingency import interactions
+from hectoscope.functions.numeric import finite
+from hectoscope.functions.periods import first_day
+from hectoscope.operators.contingency import associations, categorical_among, interactions
 from hectoscope.operators.correlation import correlations
-from hectoscope.operators.frequencies import value_counts
+from hectoscope.operators.frequencies import column_totals, value_counts
 from hectoscope.operators.missing import missing_correlations, missing_patterns, pattern_counts
 from hectoscope.operators.profiler import Profiler
-from hectoscope.operators.rows import notable_rows, repeated_rows
 from hectoscope.operators.sketches import approx_heavy_hitters
+from hectoscope.operators.temporal import describe_times
 from hectoscope.operators.text import text_lengths, top_tokens, variant_spellings
 from hectoscope.plans.datasets import (
     BEER,
@@ -25,15 +28,19 @@ from hectoscope.plans.datasets import (
     read_sales_datasets,
 )
 from hectoscope.plans.enrichment import ENRICHED_DATASETS, enrich_sales, enriched_monthly_dataset
+from hectoscope.session import in_parallel
 from hectoscope.sources.reports import publish_report
 from hectoscope.sources.scratch import cleans_up, materialize
 from hectoscope.sources.staging import (
     CUSTOMERS,
+    DELIVERIES,
     DISTRICTS,
     INDICATORS,
     ROW_KEY,
+    SALES,
     SCHEMAS,
     Source,
+    read_as_stored,
     read_table,
 )
 
@@ -42,13 +49,18 @@ CONTEXT_MEASURES = (*list(SCHEMAS[DISTRICTS])[1:], *list(SCHEMAS[INDICATORS])[1:
 
 @cleans_up
 def profile_report(
-    spark: SparkSession, source: Source, output: str | None = None, tables: Sequence[str] = ()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    tables: Sequence[str] = (),
+    row_key: str | None = None,
 ) -> DataFrame:
     """Build and save the full profile of each of the five datasets, and return its overview.
 
-    ``tables`` names any tables of the source to take in place of the five datasets.
+    ``tables`` names any tables of the source to take in place of the five datasets, and ``row_key``
+    a column that only labels their rows.
     """
-    sections = dataset_profiler(spark, source, tables).profile_sections()
+    sections = dataset_profiler(spark, source, tables, row_key).profile_sections()
     return publish_report(spark, sections, output, "profile_report").read("overview")
 
 
@@ -95,13 +107,17 @@ def profile_correlations(spark: SparkSession, source: Source, category: int = BE
 def profile_associations(spark: SparkSession, source: Source, category: int = BEER) -> DataFrame:
     """Relate each categorical column of the enriched monthly sales to every other by Cramer's V."""
     monthly = materialize(enriched_monthly_dataset(spark, source, category))
-    return Profiler({"monthly": monthly}).associations("monthly")
+    numbers = numeric_columns(monthly)
+    extremes = monthly.agg(*(F.array(F.min(finite(x)), F.max(finite(x))) for x in numbers))
+    texts = column_totals(value_counts({"monthly": monthly.select(text_columns(monthly))}))
+    ranges, levels = in_parallel(spark, [extremes.first, texts.select("col", "nunique").collect])
+    return associations(monthly, categorical_among(dict(levels)), dict(zip(numbers, ranges)))
 
 
 def profile_interactions(spark: SparkSession, source: Source, category: int = BEER) -> DataFrame:
     """Count monthly volume against each district and economic measure on a ten by ten grid."""
-    monthly = enriched_monthly_dataset(spark, source, category).select("liq_um", *CONTEXT_MEASURES)
-    grid = interactions(materialize(monthly), [(name, "liq_um") for name in CONTEXT_MEASURES])
+    monthly = enriched_monthly_dataset(spark, source, category)
+    grid = interactions(monthly, [(name, "liq_um") for name in CONTEXT_MEASURES])
     return grid.select(F.col("col_a").alias("col"), "bin_x", "bin_y", "n")
 
 
@@ -117,11 +133,28 @@ def profile_missing_correlations(spark: SparkSession, source: Source) -> DataFra
 
 def profile_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Show each sales dataset's ten most repeated whole rows, and its first and last ten."""
-    lists = {
-        name: notable_rows(df, repeated_rows(df, ROW_KEY), ROW_KEY)
-        for name, df in read_sales_datasets(spark, source).items()
+    profiler = Profiler(read_sales_datasets(spark, source), ROW_KEY)
+    lists = in_parallel(spark, [partial(profiler.notable_rows, name) for name in profiler.datasets])
+    named = stacked(dict(zip(profiler.datasets, lists)))
+    return named.select("dataset", "kind", "rank", "row.*", "n")
+
+
+def profile_temporal(
+    spark: SparkSession, source: Source, tables: Sequence[str] = (SALES, DELIVERIES)
+) -> DataFrame:
+    """Describe date and timestamp columns as times: counts, extremes, quartiles and mean.
+
+    A table with period codes also has them described, as the dates ``periodo``.
+    """
+    stored = {name: read_as_stored(spark, source, name) for name in tables}
+    dated = {
+        name: df.withColumn("periodo", first_day("id_periodo"))
+        for name, df in stored.items()
+        if "id_periodo" in df.columns and "periodo" not in df.columns
     }
-    return stacked(lists).select("dataset", "kind", "rank", "row.*", "n")
+    times = narrowed(stored | dated, lambda df: columns_of(df, "temporal"))
+    counts = value_counts(times or {name: df.limit(0) for name, df in stored.items()})
+    return describe_times(counts).withColumnRenamed("dataset", "tabla")
 
 
 def approx_frequent_values(

@@ -1,6 +1,7 @@
 WITH spellings AS (
     SELECT dataset, col, text AS spelling, count(*) AS n,
-           lower(nfc_normalize(regexp_replace(text, '^[\s\xa0]+|[\s\xa0]+\z', '', 'g'))) AS meaning
+           regexp_replace(text, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+\z', '', 'g') AS trimmed,
+           lower(nfc_normalize(trimmed)) AS meaning
     FROM $dataset_cells
     WHERE dtype = 'string' AND text IS NOT NULL
     GROUP BY dataset, col, text

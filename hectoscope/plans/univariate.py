@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hectoscope.functions.columns import charted_columns
-from hectoscope.functions.frames import Datasets, narrowed, union_all
+from hectoscope.functions.columns import MAX_CHARTED_COLUMNS, charted_columns, numeric_columns
+from hectoscope.functions.frames import Datasets, narrowed, stacked, union_all
 from hectoscope.operators import density
 from hectoscope.operators.frequencies import COLUMN_KEY, numeric_cells
-from hectoscope.operators.profiler import OUTLIER_BUDGET, Profiler
+from hectoscope.operators.profiler import OUTLIER_BUDGET, Charts, Profiler
 from hectoscope.operators.quality import fill_counts
+from hectoscope.operators.summary import shape_moments
 from hectoscope.plans.datasets import dataset_profiler, read_datasets
 from hectoscope.session import in_parallel
 from hectoscope.sources.commits import new_result
@@ -32,8 +33,8 @@ def describe_numeric(spark: SparkSession, source: Source) -> DataFrame:
 
 def skew_kurtosis(spark: SparkSession, source: Source) -> DataFrame:
     """Give the bias-corrected skewness and excess kurtosis of every numeric column."""
-    description = dataset_profiler(spark, source).only_numeric().description()
-    return description.select(*COLUMN_KEY, "count", "skew", "kurtosis")
+    numbers = narrowed(read_datasets(spark, source), numeric_columns)
+    return stacked({name: shape_moments(df) for name, df in numbers.items()})
 
 
 def iqr_outliers(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,14 +49,22 @@ def outlier_rows(spark: SparkSession, source: Source, budget: int = OUTLIER_BUDG
 
 @cleans_up
 def univariate_report(
-    spark: SparkSession, source: Source, output: str | None = None, tables: Sequence[str] = ()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    tables: Sequence[str] = (),
+    row_key: str | None = None,
+    bins: int = density.BINS,
+    max_vars: int = MAX_CHARTED_COLUMNS,
 ) -> DataFrame:
     """Save each dataset's description, outliers and chart figures, and return the description.
 
-    ``tables`` names any tables of the source to take in place of the five datasets.
+    ``tables`` names any tables of the source to take in place of the five datasets, and ``row_key``
+    a column that only labels their rows. Charts have ``bins`` bins, and are made for the measures
+    among each table's first ``max_vars`` numeric columns.
     """
-    profiler = dataset_profiler(spark, source, tables).only_numeric()
-    sections = profiler.description_sections() + profiler.chart_sections()
+    profiler = dataset_profiler(spark, source, tables, row_key).only_numeric()
+    sections = profiler.description_sections() + profiler.chart_sections(Charts(bins, max_vars))
     return publish_report(spark, sections, output, "univariate_report").read("desc")
 
 
@@ -109,7 +118,7 @@ def kde(
 
 def box_stats(spark: SparkSession, source: Source, extra: Sequence[str] = VOLUME) -> DataFrame:
     """Give the box-plot figures of each measure: quartiles, whiskers and outlier count."""
-    return _by_table(Profiler(_measures(spark, source, extra)).boxes(extra))
+    return _by_table(Profiler(_measures(spark, source, extra)).boxes(Charts(extra=extra)))
 
 
 def _measures(spark: SparkSession, source: Source, extra: Sequence[str]) -> Datasets:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from math import inf, nan, sqrt
 
@@ -11,13 +11,13 @@ import pandas as pd
 import pytest
 
 from hectoscope.functions.frames import literal_frame
-from hectoscope.operators import pair_ranks
+from hectoscope.operators import blocks
 from hectoscope.operators.contingency import associations, interactions
 from hectoscope.operators.correlation import correlations, linear_correlations
 from hectoscope.operators.profiler import Profiler
 from hectoscope.operators.quality import flag_repeats, key_repeats
 from hectoscope.sources.reports import publish_report
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 def test_worked_correlations_with_a_tie_and_a_missing_value(spark):
@@ -30,7 +30,7 @@ def test_worked_correlations_with_a_tie_and_a_missing_value(spark):
 
 
 def test_pairwise_correlations_equal_those_of_pandas(spark, any_size, monkeypatch):
-    monkeypatch.setattr(pair_ranks, "MAX_BLOCK_ROWS", 70)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 70)
     rng = np.random.default_rng(4)
     base = rng.normal(size=600)
     table = pd.DataFrame(
@@ -138,3 +138,44 @@ def test_missing_patterns_name_their_columns_in_order(report):
         patterns.select("pattern", "share"),
         [("", 0.5), ("day,q`r,tags,value", 0.25), ("a.b c,day,row,value", 0.25)],
     )
+
+
+def test_ranks_stay_exact_when_even_their_ranges_are_too_many_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 20)
+    columns = ["hash(id) AS a", "id % 3 AS b", "nullif(id % 50, 7) AS c", "c * c % 11 AS d"]
+    df = spark.range(900).selectExpr(*columns)
+    wanted = df.toPandas().corr("spearman")
+    with settings(spark, {"spark.hectoscope.maxArrowGroupBytes": "2k"}):
+        found = correlations(df).select("col_a", "col_b", "spearman")
+    assert_rows(found, [(a, b, wanted[a][b]) for a in "abcd" for b in "abcd" if a < b])
+
+
+def test_every_digit_of_a_decimal_counts(spark, any_size):
+    ids = [Decimal(10**19 + step) for step in range(-2, 3)]
+    profiler = Profiler({"d": spark.createDataFrame([(x,) for x in ids], "id decimal(20)")})
+    assert profiler.dictionary().first().nunique == 5
+    assert [row.alert for row in profiler.alerts().collect()] == ["unique"]
+    largest = profiler.frequencies().where("kind = 'largest'").orderBy("rank").collect()
+    assert [Decimal(row.value_text) for row in largest] == ids[::-1]
+
+
+def test_times_are_described_exactly_in_any_time_zone(spark, any_size):
+    # The clocks of the session's zone skipped the hour of the second time.
+    times = [datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2024, 9, 8, 0, 30), None]
+    days = [date(2024, 9, 8), date(2024, 9, 8), date(2024, 9, 9)]
+    schema = "t timestamp_ntz, d date, no timestamp"
+    df = spark.createDataFrame(zip(times, days, [None] * 3), schema)
+    with settings(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
+        described = {row.col: row[2:] for row in Profiler({"x": df}).times().collect()}
+    low, *inner, high = (times[0] + (times[1] - times[0]) * step / 4 for step in range(5))
+    assert described["t"] == (2, 1, 2, *(f"{x:%F %T}" for x in (low, *inner, high, inner[1])))
+    hours = ["08 00", "08 00", "08 00", "08 12", "09 00", "08 08"]
+    assert described["d"] == (3, 0, 2, *(f"2024-09-{hour}:00:00" for hour in hours))
+    assert described["no"] == (0, 3, 0, *[None] * 6)
+
+
+def test_the_most_repeated_rows_tell_nulls_apart_and_break_ties_by_content(spark, any_size):
+    rows = [(1, None), (None, 1), *[(n, 0) for n in range(12)] * 2, (11, 0)]
+    lists = Profiler({"d": literal_frame(spark, rows, n="int", key="int")}).notable_rows("d")
+    wanted = [(1, 11, 3), *((n + 2, n, 2) for n in range(9))]
+    assert_rows(lists.where("kind = 'repeated'").select("rank", "row.n", "n").toDF(*"abc"), wanted)
