@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hectoscope.functions.numeric import net_sum
-from hectoscope.functions.periods import is_month, month_number, year_of
+from hectoscope.functions.periods import is_month, month_number, period_code, year_of
 from hectoscope.operators.joins import join_summary
 from hectoscope.operators.ranking import count_below, running_totals
 from hectoscope.operators.summary import frequency_table, summarize
@@ -122,20 +122,24 @@ def rfv_scores(spark: SparkSession, source: Source, year: int = DEFAULT_YEAR) ->
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Follow the beer customers that first bought in each month: how many still buy, and how much.
 
-    One row per ``cohort`` and later month with a buyer; ``age`` counts the months between them.
+    One row per ``cohort`` and month, with or without buyers, up to the last month that has beer
+    sales; ``age`` counts the months between them.
     """
-    purchases = beer_months(spark, source).where("volumen > 0 AND NOT isnan(volumen)")
-    months = (
-        purchases.withColumn("cohort", CUSTOMER_PANEL.over("min(id_periodo)"))
-        .groupBy("cohort", "id_periodo")
-        .agg(F.count("*").alias("n_buyers"), F.sum("volumen").alias("volumen"))
-    )
-    # All of a cohort buys in its first month, so that month has the most buyers.
-    sized = months.selectExpr("*", "max(n_buyers) OVER (PARTITION BY cohort) AS n_customers")
-    return sized.select(
+    bought = "volumen > 0 AND NOT isnan(volumen)"
+    cohort = CUSTOMER_PANEL.over(f"min(if({bought}, id_periodo, null))")
+    active = beer_months(spark, source).withColumn("cohort", cohort).groupBy("cohort", "id_periodo")
+    figures = f"count_if({bought}) AS n_buyers", f"sum(if({bought}, volumen, 0)) AS volumen"
+    active = materialize(active.agg(*map(F.expr, figures)))
+    last_month = F.lit(active.agg(F.max(month_number("id_periodo"))).first()[0]).cast("int")
+    # All of a cohort buys in its first month.
+    cohorts = active.where("cohort = id_periodo").selectExpr("cohort", "n_buyers AS n_customers")
+    months = cohorts.withColumn("month", F.explode(F.sequence(month_number("cohort"), last_month)))
+    months = months.withColumn("id_periodo", period_code("month"))
+    filled = months.join(active, ["cohort", "id_periodo"], "left").fillna(0)
+    return filled.select(
         "cohort",
         "id_periodo",
-        (month_number("id_periodo") - month_number("cohort")).alias("age"),
+        (F.col("month") - month_number("cohort")).alias("age"),
         "n_customers",
         "n_buyers",
         F.expr("n_buyers / n_customers AS retention"),

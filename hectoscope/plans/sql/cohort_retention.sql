@@ -1,10 +1,14 @@
 WITH purchases AS (FROM $beer_months WHERE volumen > 0),
 starts AS (
-    SELECT id_cliente, min(id_periodo) AS cohort, min(month) AS first_month,
-           count(*) OVER (PARTITION BY min(id_periodo)) AS n_customers
+    SELECT id_cliente, min(id_periodo) AS cohort, min(month) AS first_month
     FROM purchases GROUP BY id_cliente
+),
+followed AS (
+    SELECT *, unnest(range(first_month, (SELECT max(month) + 1 FROM $beer_months)))::INT AS month
+    FROM starts
 )
-SELECT cohort, id_periodo, month - first_month AS age, n_customers, count(*) AS n_buyers,
-       count(*) / n_customers AS retention, sum(volumen) AS volumen
-FROM purchases JOIN starts USING (id_cliente)
-GROUP BY cohort, id_periodo, age, n_customers
+SELECT cohort, month // 12 * 100 + month % 12 + 1 AS id_periodo, month - first_month AS age,
+       count(*) AS n_customers, count(volumen) AS n_buyers, n_buyers / n_customers AS retention,
+       coalesce(sum(volumen), 0) AS volumen
+FROM followed LEFT JOIN purchases USING (id_cliente, month)
+GROUP BY cohort, month, first_month

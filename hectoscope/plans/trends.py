@@ -15,7 +15,8 @@ from hectoscope.operators.panel import Panel
 from hectoscope.operators.series import decompose, with_year_before
 from hectoscope.operators.sketches import approx_rolling_distinct
 from hectoscope.plans.datasets import BEER, NON_ALCOHOLIC, read_sales
-from hectoscope.sources.scratch import materialize
+from hectoscope.sources.commits import new_result
+from hectoscope.sources.scratch import materialize, write_parquet
 from hectoscope.sources.staging import INDICATORS, Source, read_table
 
 logger = logging.getLogger(__name__)
@@ -30,8 +31,6 @@ TRENDS = {
     "volume_tea": (f"id_categoria = {NON_ALCOHOLIC} AND tipo_mix = 'TEA'", "venta_hecto_litros"),
 }
 
-MAX_CODES_IN_LOG = 50
-
 
 def period_to_date(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Turn the period codes of the sales into dates and expose those that are no month.
@@ -58,16 +57,18 @@ def period_mix_sales(spark: SparkSession, source: Source) -> DataFrame:
     return _period_mix_totals(spark, source).orderBy(F.asc_nulls_last("periodo"))
 
 
-def trend_series(spark: SparkSession, source: Source) -> DataFrame:
+def trend_series(spark: SparkSession, source: Source, report: str | None = None) -> DataFrame:
     """Produce the monthly series of :data:`TRENDS` for each family, ready to be plotted.
 
-    Period codes that are no month cannot be plotted. They are named in the log, and
-    :func:`invalid_periods` lists them all.
+    Period codes that are no month cannot be plotted. They are all saved, with their rows, as a
+    table in the output folder ``report``, and the log says how many there are and where.
     """
     totals = materialize(_period_mix_totals(spark, source))
-    strays = totals.where(~is_month("periodo")).select("periodo").distinct().orderBy("periodo")
-    if codes := [row.periodo for row in strays.take(MAX_CODES_IN_LOG)]:
-        logger.warning("the trends leave out period codes that are no month, such as %s", codes)
+    strays = totals.where(~is_month("periodo")).groupBy(F.col("periodo").alias("id_periodo"))
+    with new_result(spark, report, "invalid_periods") as folder:
+        strays = write_parquet(strays.agg(F.sum("cantidad_ventas").alias("n_rows")), folder)
+    if n_codes := strays.count():
+        logger.warning("the trends leave out %d codes that are no month, see %s", n_codes, folder)
 
     cases = ", ".join(
         f"'{name}', if({rows}, double({figure}), null)" for name, (rows, figure) in TRENDS.items()
