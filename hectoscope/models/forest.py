@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from hectoscope.functions.columns import column, ddl, quoted, text_columns
 from hectoscope.functions.frames import literal, literal_frame, literal_rows
 from hectoscope.functions.numeric import finite
+from hectoscope.operators.joins import lookup_join, truly_sized
 from hectoscope.session import in_parallel
 from hectoscope.sources import files
+from hectoscope.sources.scratch import materialize
 
 FOREST_SETTINGS = {
     "numTrees": 12,
     "maxDepth": 7,
+    "maxBins": 64,
     "minInstancesPerNode": 10,
     "featureSubsetStrategy": "0.5",
     "subsamplingRate": 0.5,
@@ -31,9 +34,8 @@ FOREST_SETTINGS = {
 # Labels are learned in steps that are a power of two, so that their sums are exact in any order.
 LABEL_STEPS = 2**10
 
-# A text input keeps this many of its most frequent levels, if they have enough rows to be trusted.
-MAX_LEVELS = 30
-MIN_LEVEL_ROWS = 30
+# A level's mean label is drawn to the overall mean as if by this many rows: rare ones say little.
+PRIOR_ROWS = 30
 
 # Orders of the inputs that an explanation averages over. Each is also walked backwards.
 EXPLANATION_ORDERS = 3
@@ -42,29 +44,23 @@ _INPUT_COLUMNS = {
     "position": "int",
     "name": "string",
     "typical": "double",
-    "levels": "map<string, double>",
+    "is_text": "boolean",
+    "log_label": "boolean",
 }
+_LEVEL_COLUMNS = {"level": "string", "mean": "double"}
 
 
 @dataclass(frozen=True)
 class Input:
     """How one column becomes a number, as learned from the training rows.
 
-    A level of a text column becomes its mean label. ``typical`` stands in for whatever is missing,
-    infinite or an unknown level.
+    Every ``level`` of a text column becomes its smoothed ``mean`` label, by the table ``levels``.
+    ``typical`` stands in for whatever is missing, infinite or an unknown level.
     """
 
     name: str
     typical: float
-    levels: dict[str, float] | None = None
-
-    def encoded(self) -> Column:
-        """The column as a finite number."""
-        if self.levels is None:
-            known = finite(self.name)
-        else:
-            known = F.try_element_at(literal(self.levels, "map<string, double>"), column(self.name))
-        return F.coalesce(known, F.lit(self.typical))
+    levels: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -74,42 +70,53 @@ class Forest:
     On a label of 0 and 1 it predicts a probability: each leaf holds the share of ones, and
     splitting by variance is then the same as splitting by Gini impurity. Without training rows it
     has no ``trees`` and predicts 0.
+
+    With ``log_label`` the trees learn the signed logarithm of the label, and predictions are turned
+    back. A few leaps then do not steer the trees, and yet can be predicted.
     """
 
     inputs: Sequence[Input]
     trees: RandomForestRegressionModel | None
+    log_label: bool = False
 
     @classmethod
-    def fit(cls, train: DataFrame, keys: Sequence[str], names: Sequence[str], label: str) -> Forest:
+    def fit(
+        cls,
+        train: DataFrame,
+        keys: Sequence[str],
+        names: Sequence[str],
+        label: str,
+        log_label: bool = False,
+    ) -> Forest:
         """Learn the inputs ``names`` and the trees from a stored table with a finite label.
 
         ``keys`` identify a row. The trees draw their samples by position, so the rows are first put
         in an order of their own: the same rows give the same model on any cluster.
         """
-        n_rows, inputs = _learn_inputs(train, names, label)
+        y = F.signum(column(label)) * F.log1p(F.abs(column(label))) if log_label else column(label)
+        train = train.withColumn("_label", F.rint(y * LABEL_STEPS) / LABEL_STEPS)
+        n_rows, inputs = _learn_inputs(train, names, "_label")
         if n_rows == 0:
-            return cls(inputs, None)
+            return cls(inputs, None, log_label)
         # Each task sends histograms of a fixed size, so tasks grow in both number and length.
         keys, tasks = list(map(quoted, keys)), 1 + math.isqrt(n_rows) // 48
         examples = (
-            train.repartition(tasks, *keys)
+            _encoded(train, inputs)
+            .repartition(tasks, *keys)
             .sortWithinPartitions(*keys)
-            .select(
-                array_to_vector(_encoded(inputs)).alias("_features"),
-                (F.rint(column(label) * LABEL_STEPS) / LABEL_STEPS).alias("label"),
-            )
+            .select(array_to_vector("_numbers").alias("_features"), F.col("_label").alias("label"))
         )
         # The learner reads its input three times before it caches a binned copy.
         examples.persist()
         try:
             learner = RandomForestRegressor(featuresCol="_features", **FOREST_SETTINGS)
-            return cls(inputs, learner.fit(examples))
+            return cls(inputs, learner.fit(examples), log_label)
         finally:
             examples.unpersist()
 
     def predict(self, df: DataFrame) -> DataFrame:
         """``df`` with a finite ``prediction`` for every row."""
-        return self._score(df, _encoded(self.inputs))
+        return self._score(_encoded(df, self.inputs), F.col("_numbers")).drop("_numbers")
 
     def explain(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each row's ``contribution`` from each ``feature``: sampled Shapley values.
@@ -128,7 +135,8 @@ class Forest:
             for step in range(size + 1)
         ]
         keys = list(map(quoted, keys))
-        walked = df.select(*keys, _encoded(self.inputs).alias("own")).select(
+        own = _encoded(df, self.inputs).select(*keys, F.col("_numbers").alias("own"))
+        walked = own.select(
             "*", F.inline(literal_rows(steps, taken="array<boolean>", ended="int", started="int"))
         )
         mixed = (f"if(taken[{i}], own[{i}], {x.typical!r}D)" for i, x in enumerate(self.inputs))
@@ -144,9 +152,13 @@ class Forest:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
-        rows = [(i, x.name, x.typical, x.levels) for i, x in enumerate(self.inputs)]
-        table = literal_frame(spark, rows, **_INPUT_COLUMNS)
-        writes = [partial(table.write.parquet, f"{folder}/inputs")]
+        rows, tables = [], {}
+        for position, x in enumerate(self.inputs):
+            rows.append((position, x.name, x.typical, x.levels is not None, self.log_label))
+            if x.levels is not None:
+                tables[f"levels_{position}"] = x.levels
+        tables["inputs"] = literal_frame(spark, rows, **_INPUT_COLUMNS)
+        writes = [partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items()]
         if self.trees is not None:
             writes.append(partial(self.trees.write().session(spark).save, f"{folder}/trees"))
         in_parallel(spark, writes)
@@ -158,33 +170,46 @@ class Forest:
         trees = None
         if files.exists(spark, f"{folder}/trees"):
             trees = RandomForestRegressionModel.read().session(spark).load(f"{folder}/trees")
-        return cls([Input(row.name, row.typical, row.levels) for row in rows], trees)
+        inputs, reader = [], spark.read.schema(ddl(_LEVEL_COLUMNS))
+        for row in rows:
+            levels = reader.parquet(f"{folder}/levels_{row.position}") if row.is_text else None
+            inputs.append(Input(row.name, row.typical, levels))
+        return cls(inputs, trees, rows[0].log_label)
 
     def _score(self, df: DataFrame, numbers: Column) -> DataFrame:
         if self.trees is None:
             return df.withColumn("prediction", F.lit(0.0))
         with_features = df.withColumn("_features", array_to_vector(numbers))
-        return self.trees.transform(with_features).drop("_features")
+        scored = self.trees.transform(with_features).drop("_features")
+        if not self.log_label:
+            return scored
+        return scored.withColumn("prediction", F.expr("sign(prediction) * expm1(abs(prediction))"))
 
 
-def _encoded(inputs: Sequence[Input]) -> Column:
-    return F.array(*(x.encoded() for x in inputs))
+def _encoded(df: DataFrame, inputs: Sequence[Input]) -> DataFrame:
+    """``df`` with ``_numbers``, an array of a finite number for each input."""
+    joined, numbers = df, []
+    for position, x in enumerate(inputs):
+        name = x.name
+        if x.levels is not None:
+            name = f"_mean_{position}"
+            joined = lookup_join(joined, truly_sized(x.levels).toDF(x.name, name), [x.name])
+        numbers.append(F.coalesce(finite(name), F.lit(x.typical)))
+    return joined.select(*map(column, df.columns), F.array(*numbers).alias("_numbers"))
 
 
 def _learn_inputs(train: DataFrame, names: Sequence[str], label: str) -> tuple[int, list[Input]]:
     texts = [name for name in names if name in text_columns(train)]
     numbers = [label, *(name for name in names if name not in texts)]
-    averages = train.select(F.count("*"), *(F.avg(finite(name)) for name in numbers))
-    passes = [averages.first, *(partial(_level_means, train, name, label) for name in texts)]
-    (n_rows, *means), *levels = in_parallel(train.sparkSession, passes)
+    n_rows, *means = train.select(F.count("*"), *(F.avg(finite(name)) for name in numbers)).first()
     typical = {name: x if x and math.isfinite(x) else 0.0 for name, x in zip(numbers, means)}
-    levels = dict(zip(texts, levels))
-    inputs = [Input(name, typical.get(name, typical[label]), levels.get(name)) for name in names]
-    return n_rows, inputs
 
+    def level_means(name: str) -> DataFrame:
+        groups = train.where(column(name).isNotNull()).groupBy(column(name).alias("level"))
+        mean = (F.sum(label) + PRIOR_ROWS * typical[label]) / (F.count("*") + PRIOR_ROWS)
+        return materialize(groups.agg(mean.alias("mean")))
 
-def _level_means(train: DataFrame, name: str, label: str) -> dict[str, float]:
-    levels = train.groupBy(column(name).alias("level"))
-    levels = levels.agg(F.count("*").alias("n"), F.avg(column(label)).alias("mean"))
-    trusted = levels.where(f"level IS NOT NULL AND n >= {MIN_LEVEL_ROWS}")
-    return {row.level: row.mean for row in trusted.orderBy(F.desc("n"), "level").take(MAX_LEVELS)}
+    tables = in_parallel(train.sparkSession, [partial(level_means, name) for name in texts])
+    levels = dict(zip(texts, tables))
+    inputs = [Input(name, typical.get(name, typical[label]), levels.get(name)) for name in names]
+    return n_rows, inputs

@@ -39,9 +39,6 @@ DEFAULT_TRAIN_UNTIL = 202312
 # The usual semester, in hectolitres, of a customer that has bought next to nothing.
 MIN_SCALE = 0.01
 
-# Growth is learned up to this many usual semesters, so that a few leaps do not steer the trees.
-MAX_RELATIVE_GROWTH = 3
-
 # What the models see of a customer-month. None of it reads a later period.
 INPUTS = {
     "last_month_level": f"{SEMESTER} * volumen / scale",
@@ -86,11 +83,10 @@ def model_rows(spark: SparkSession, source: Source, as_of: int | None = None) ->
     scale = F.greatest(finite("usual"), F.lit(MIN_SCALE))
     scaled = history.withColumn("usual", usual).withColumn("scale", scale)
     rows = Dimensions.read(spark, source).deduplicated().attach_to_panel(scaled)
-    limit = MAX_RELATIVE_GROWTH
     return materialize(
         rows.selectExpr(
             *[*PANEL_KEY, "known_at", "latest", "volumen_sem", "scale", f"{TARGET} AS actual"],
-            f"greatest(-{limit}, least({limit}, {TARGET} / scale)) AS relative_growth",
+            f"{TARGET} / scale AS relative_growth",
             f"int({TARGET} > 0) AS grew",
             *(f"{expression} AS {name}" for name, expression in INPUTS.items()),
         )
@@ -206,8 +202,8 @@ def growth_drivers(
 
 def _train(rows: DataFrame, label: str, until: int, folder: str) -> Forest:
     """Fit on the rows whose target was fully known in the month ``until``, and save the model."""
-    known = rows.where((F.col("known_at") <= until) & is_finite("actual"))
-    model = Forest.fit(known, PANEL_KEY, list(INPUTS), label)
+    known = rows.where((F.col("known_at") <= until) & is_finite("relative_growth"))
+    model = Forest.fit(known, PANEL_KEY, list(INPUTS), label, log_label=label != "grew")
     model.save(rows.sparkSession, f"{folder}/model")
     return model
 
