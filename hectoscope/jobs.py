@@ -4,6 +4,7 @@ from hectoscope.plans import (
     audit,
     baselines,
     catalog,
+    cleaning,
     customers,
     datasets,
     enrichment,
@@ -12,6 +13,7 @@ from hectoscope.plans import (
     features,
     growth,
     negatives,
+    potential,
     profiles,
     restatements,
     screening,
@@ -24,12 +26,16 @@ from hectoscope.streaming import deliveries, restated, volumes
 _JOBS = (
     studies.eda_full_run,
     studies.sales_exploration_run,
+    studies.table_study_run,
+    cleaning.sales_cleaning_run,
     datasets.extract_datasets,
     datasets.stage_tables,
     datasets.scan_dimensions,
     datasets.scan_sales,
     datasets.sql_query,
     datasets.scan_database_sales,
+    datasets.database_statement,
+    catalog.database_catalog_audit,
     catalog.table_inventory,
     catalog.column_type_census,
     catalog.frame_info,
@@ -88,6 +94,7 @@ _JOBS = (
     profiles.profile_missing_patterns,
     profiles.profile_missing_correlations,
     profiles.profile_rows,
+    profiles.profile_temporal,
     profiles.profile_alerts,
     profiles.approx_frequent_values,
     features.feature_table,
@@ -131,6 +138,8 @@ _JOBS = (
     growth.growth_classifier,
     growth.growth_potential_ranking,
     growth.growth_drivers,
+    potential.growth_bridge,
+    potential.product_recommendations,
     volumes.stream_monthly_volume,
     volumes.stream_customer_features,
     deliveries.stream_enrich_sales,

@@ -9,9 +9,10 @@ import pytest
 
 from hectoscope.definitions import sql_definition
 from hectoscope.functions.frames import literal_frame
+from hectoscope.models import recommender
 from hectoscope.models.evaluation import ranking_quality
 from hectoscope.models.forest import Forest
-from hectoscope.plans import growth
+from hectoscope.plans import growth, potential
 from hectoscope.plans.features import PANEL_KEY, TARGET
 from hectoscope.sources.commits import current_folder
 from tests.awkward import awkward_tables
@@ -140,3 +141,50 @@ def test_tied_scores_count_half_in_the_area_under_the_curve(spark, any_size):
     rows = [(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)]
     quality = ranking_quality(literal_frame(spark, rows, y="int", p="double"), "y", "p")
     assert_rows(quality, [(4, 0.875)])
+
+
+def test_every_level_of_a_text_input_is_told_apart(spark, any_size):
+    columns = "id", "'channel ' || id % 40 AS canal", "double(id % 40 * 7 % 40) AS y"
+    train = spark.range(4000).selectExpr(*columns)
+    predicted = Forest.fit(train, ["id"], ["canal"], "y").predict(train.where("id < 40")).toPandas()
+    assert np.diff(predicted.sort_values("y").prediction).min() > 0
+
+
+def test_a_leap_is_learned_at_its_full_size(spark, tmp_path):
+    history = [(1, month, 1.0 if month < 202307 else 51.0) for month in months(202301, 12)]
+    rows = growth.model_rows(spark, write_source(tmp_path, venta_historica=beer_sales(*history)))
+    assert rows.where("id_periodo = 202306").first().relative_growth == 50
+    train = spark.range(400).selectExpr("id", "id % 2 AS x", "if(x = 1, 50D, -20D) AS y")
+    model = Forest.fit(train, ["id"], ["x"], "y", log_label=True)
+    predicted = sorted(row.prediction for row in model.predict(train.where("id < 2")).collect())
+    assert predicted == pytest.approx([-20, 50], rel=1e-3)
+
+
+def test_recommendations_are_the_saved_models_best_and_beat_popularity(
+    spark, larger_sample, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(recommender, "TILE_CUSTOMERS", 150)
+    monkeypatch.setattr(recommender, "TILE_PRODUCTS", 200)
+    offers = potential.product_recommendations(spark, larger_sample, str(tmp_path))
+    folder = current_folder(spark, str(tmp_path))
+    tastes, traits = (
+        dict(spark.read.parquet(f"{folder}/model/{side}").collect())
+        for side in ("customers", "products")
+    )
+    statement = f"""SELECT id_cliente, id_sku_venta, id_periodo FROM ({sql_definition("sales")})
+                    WHERE id_categoria IN (1, 3) AND is_month AND liq_um > 0 AND isfinite(liq_um)"""
+    purchases = run_sql(larger_sample, statement).drop_null().to_pandas()
+    wanted, n_hits = [], 0
+    for customer, own in purchases.groupby("id_cliente"):
+        if own.id_periodo.between(202401, 202406).any():
+            new = set(traits) - set(own.id_sku_venta[own.id_periodo <= 202406])
+            best = sorted((-np.dot(tastes[customer], traits[sku]), sku) for sku in new)[:5]
+            wanted += [(customer, n, sku, -float(x)) for n, (x, sku) in enumerate(best, start=1)]
+            n_hits += len({sku for _, sku in best} & set(own.id_sku_venta[own.id_periodo < 202501]))
+    assert_rows(offers, wanted)
+    hits = {row.method: row.n_hits for row in spark.read.parquet(f"{folder}/hits").collect()}
+    assert hits["model"] == n_hits >= 1.5 * hits["most_bought"] > 0
+
+
+def test_without_purchases_nothing_is_recommended(spark, empty):
+    assert potential.product_recommendations(spark, empty).isEmpty()

@@ -10,7 +10,7 @@ from hectoscope.jobs import JOBS
 from hectoscope.operators.frequencies import value_counts
 from hectoscope.plans.datasets import read_sales
 from hectoscope.plans.features import feature_rows
-from tests.support import plan_of, settings, write_source
+from tests.support import AS_IF_LARGE, metered, plan_of, settings, write_source
 
 # Jobs that are one plan from the scan to the result, and so can be inspected without running.
 SINGLE_PLAN_JOBS = [
@@ -27,6 +27,8 @@ SINGLE_PLAN_JOBS = [
     "seasonal_decomposition",
     "macro_lag_correlations",
     "segment_volume_rollup",
+    "growth_bridge",
+    "repeated_key_causes",
     "approx_active_customers",
     "approx_frequent_values",
     "customer_autoregression",
@@ -92,3 +94,35 @@ def test_all_columns_are_counted_in_one_scan_and_one_shuffle(spark, sample):
 def test_top_lists_are_cut_before_the_shuffle(spark, sample):
     plan = plan_of(JOBS["profile_text_tokens"](spark, sample))
     assert re.search("WindowGroupLimit .*Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["skew_kurtosis", "profile_overview"])
+def test_cheap_questions_count_no_values(spark, sample, monkeypatch, name):
+    monkeypatch.delattr("hectoscope.operators.profiler.value_counts")
+    assert "value_double" not in plan_of(JOBS[name](spark, sample))
+
+
+def test_associations_count_the_values_of_text_only(spark, sample, monkeypatch):
+    def of_text(datasets):
+        assert {dtype for df in datasets.values() for _, dtype in df.dtypes} == {"string"}
+        return value_counts(datasets)
+
+    monkeypatch.setattr("hectoscope.plans.profiles.value_counts", of_text)
+    monkeypatch.delattr("hectoscope.operators.profiler.value_counts")
+    assert not JOBS["profile_associations"](spark, sample).isEmpty()
+
+
+def test_the_type_census_reads_next_to_no_rows(spark, larger_sample):
+    with metered(spark) as rows:
+        JOBS["column_type_census"](spark, larger_sample).collect()
+    assert rows["read"] < 0.15 * read_sales(spark, larger_sample).count()
+
+
+def test_validation_joins_the_sales_to_their_repeated_keys_once(spark, sample):
+    with settings(spark, AS_IF_LARGE), metered(spark) as rows:
+        JOBS["sales_validation"](spark, sample)
+    assert rows["shuffled"] < 2.2 * read_sales(spark, sample).count()
+
+
+def test_repeated_keys_are_found_without_a_sort(spark, sample):
+    assert "SortAggregate" not in plan_of(JOBS["duplicate_keys"](spark, sample))

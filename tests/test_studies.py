@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,9 +14,9 @@ import pytest
 
 from hectoscope import cli
 from hectoscope.definitions import has_sql_definition, sql_definition
-from hectoscope.plans import audit, studies, univariate
+from hectoscope.plans import audit, cleaning, enrichment, studies, trends, univariate
 from hectoscope.sources.commits import current_folder
-from tests.support import assert_rows, assert_same_table, rows_of, run_sql
+from tests.support import assert_rows, assert_same_table, beer_sales, rows_of, run_sql, write_source
 
 PROFILE_SECTIONS = {
     "overview",
@@ -70,6 +72,9 @@ def test_the_full_study_saves_every_report(spark, awkward, tmp_path):
     assert sections_in(lines["barrios"].location) >= {"histogram", "kde", "box"}
     assert sections_in(features) == PROFILE_SECTIONS | {"data", "check"}
     assert_same_table(pq.read_table(f"{features}/data"), derived["dataset_cervezas"])
+    grids = pq.read_table(f"{features}/interactions").group_by(["col_a", "col_b"]).aggregate([])
+    shared_rows = pq.read_table(f"{features}/correlations")["n"].to_pylist()
+    assert len(shared_rows) == 595 and len(grids) == sum(n > 0 for n in shared_rows) > 500
     monthly = lines["df_full_cervezas_mensual"].location
     for folder, name in [
         (f"{features}/check", "feature_table_check"),
@@ -145,3 +150,44 @@ def test_the_command_line_names_an_unknown_parameter(awkward, capsys):
     with pytest.raises(SystemExit):
         cli.main(["mix_stats", "--source", awkward, "--set", "colour=red"])
     assert "no parameter colour" in capsys.readouterr().err
+
+
+def test_every_column_of_a_callers_table_is_studied_with_its_settings(spark, tmp_path):
+    columns = {
+        "row_id": [1, 2, 3],
+        "price": [0.0, 1.0, 8.0],
+        "serial": [Decimal(10**19 + n) for n in range(3)],
+        "day": [date(2024, 1, 2), None, date(2023, 5, 6)],
+        "paid": [True, True, None],
+    }
+    pq.write_table(pa.table(columns), tmp_path / "orders.parquet")
+    output = str(tmp_path / "out")
+    lines = studies.table_study_run(spark, str(tmp_path), "orders", output, bins=4, max_vars=2)
+    wanted = [(name, "numeric", 0, 3, None, None, 2) for name in ("row_id", "serial")]
+    wanted += [("price", "numeric", 0, 3, 4, 2, 2), ("day", "temporal", 1, 2, None, None, 0)]
+    assert_rows(lines, [*wanted, ("paid", "boolean", 1, 1, None, None, 0)])
+    times = pq.read_table(f"{current_folder(spark, output)}/orders/temporal")
+    assert_rows(times.select(["min", "max"]), [("2023-05-06 00:00:00", "2024-01-02 00:00:00")])
+
+
+def test_the_trends_report_every_code_that_is_no_month(spark, tmp_path):
+    sales = beer_sales(*((1, code, 1.0) for code in [*range(70), 0, 202401, None]))
+    source, report = write_source(tmp_path, venta_historica=sales), str(tmp_path / "report")
+    assert trends.trend_series(spark, source, report).count() == 1
+    reported = pq.read_table(current_folder(spark, report))
+    assert_rows(reported, [(code, 1 if code else 2) for code in range(70)])
+
+
+def test_cleaning_drops_copies_before_it_respells(spark, tmp_path):
+    families = ["TEA", "TEA", "TEA", " tea", " tea", "Tea", None]
+    sales = [(i, 3, 7, 202401, family, 1, 2.0) for i, family in enumerate(families)]
+    source, output = write_source(tmp_path, venta_historica=sales), str(tmp_path / "out")
+    lines = cleaning.sales_cleaning_run(spark, source, output)
+    wanted = [("TEA", 3, 2, 3, 6.0, 6.0), (None, 1, 0, 0, 2.0, 0.0)]
+    assert_rows(lines, [(3, 202401, *line) for line in wanted])
+    cleaned = current_folder(spark, output)
+    assert_rows(enrichment.monthly_volume(spark, cleaned), [(3, 7, 202401, 8.0)])
+    dropped = pq.read_table(f"{cleaned}/dropped", columns=["tipo_mix"])
+    assert_rows(dropped, [("TEA",), ("TEA",), (" tea",)])
+    spellings = pq.read_table(f"{cleaned}/spellings")
+    assert_rows(spellings, [(" tea", 2, "TEA", 3), ("Tea", 1, "TEA", 3)])
