@@ -15,7 +15,7 @@ _LONGEST_CACHED_WORD = 48
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _LATIN_LETTERS = "".join(_LATIN_WORD.findall("".join(map(chr, range(256)))))
 # A tokenizer that treats this text word by word, as _WordCache assumes, is taken to do so always.
-_PROBE = f" The  fox,\tIt's 1234 naïve., ΟΔΟΣ é…\r\n(a.b)\x0b日本語!\x0c {_LATIN_LETTERS}. \n\n"
+_PROBE = f" The  fox,\tIt's 1234 naïve., ΟΔΟΣ e\u0301…\r\n(a.b)\x0b日本語!\x0c {_LATIN_LETTERS}. \n\n"
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:

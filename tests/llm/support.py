@@ -55,7 +55,7 @@ def odd_rows() -> list[tuple]:
         (900, None, None),
         (901, "", "web"),
         (902, " \t\n\r\x0b\x0c\n", "books"),
-        (903, "Éa ÉA a b \U0001f37a\n日本語", "é"),
+        (903, "Éa ÉA a\u00a0b \U0001f37a\n日本語", "é"),
         (904, prose(904, 40_000), "books"),
         (905, prose(1905, 30), "web"),
         (905, prose(2905, 30), "web"),

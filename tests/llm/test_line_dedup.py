@@ -17,7 +17,7 @@ from tests.support import assert_rows, assert_same_table
 def boilerplate_rows():
     """Documents whose lines come from a pool, so that counts lie on both sides of the limit."""
     draw, pool = random.Random(5), [prose(seed, 12) for seed in range(60)] + ["short", ""]
-    variants = [str, str.upper, " {}\r".format, " {}".format]
+    variants = [str, str.upper, " {}\r".format, "\u00a0{}".format]
     lines = ([draw.choice(variants)(x) for x in draw.choices(pool, k=6)] for _ in range(70))
     return list(enumerate(map("\n".join, lines)))
 

@@ -54,10 +54,11 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(monkeypatch, name):
     monkeypatch.setattr(tokens, "_MOST_CACHED_WORDS", 500)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = TokenEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    parts = [*"aZßÉÿİΣ7.,'!× \t\n\x0b\x0c\x1c\x85 ́　語\U0001f37a\0", "the", "'s", "ING"]
+    parts = [*"aZßÉÿİΣ7.,'!× \t\n\x0b\x0c\x1c\x85\u00a0\u0301\u3000語\U0001f37a\0"]
+    parts += ["the", "'s", "ING", "<|endoftext|>"]
     draw = random.Random(8)
     for _ in range(4000):
-        text = "".join(draw.choices([*parts, "<|endoftext|>"], k=draw.randrange(12)))
+        text = "".join(draw.choices(parts, k=draw.randrange(12)))
         wanted = tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text.encode()) == packed_ids(wanted), text
 
