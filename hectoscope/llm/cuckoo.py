@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 import random
+from array import array
+from collections.abc import Callable, MutableSequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from hectoscope.functions.columns import ddl
 from hectoscope.functions.frames import literal_frame
 from hectoscope.operators.joins import lookup_join
+from hectoscope.settings import parse_bytes, setting
 from hectoscope.sources.scratch import materialize
 
 SLOTS_PER_BUCKET = 4
@@ -89,6 +92,26 @@ class CuckooFilter:
         probes = lookup_join(rows.select("*", *self._address()), self.shards, ["shard"], "inner")
         return probes.where(" OR ".join(places)).select(*rows.columns)
 
+    def local_probe(self) -> Callable[[int, int], bool] | None:
+        """:meth:`matches` as a function of ``(high, low)`` that tasks can take along.
+
+        There is none if the filter is larger than ``maxArrowGroupBytes``.
+        """
+        n_bytes = 2 * self.n_shards * (SLOTS_PER_BUCKET << self.bucket_bits)
+        limit = parse_bytes(setting(self.shards.sparkSession, "maxArrowGroupBytes"))
+        if n_bytes > limit or not self.has_room_for(self.n_keys):
+            return None
+        shards = [_Shard(self.bucket_bits)] * self.n_shards
+        for number, slots, stash in zip(*self.shards.toArrow().columns):
+            tags = array("h", slots.values.to_numpy().tobytes())
+            shards[number.as_py()] = _Shard(self.bucket_bits, tags, stash.as_py())
+
+        def probe(high: int, low: int) -> bool:
+            shard = shards[high % len(shards)]
+            return shard.holds(low % shard.n_buckets, (low >> 32) % _TAGS + 1)
+
+        return probe
+
     def _address(self) -> list[Column]:
         return [
             F.pmod("high", F.lit(self.n_shards)).alias("shard"),
@@ -98,14 +121,19 @@ class CuckooFilter:
 
 
 class _Shard:
-    """One shard while a task changes it. An empty slot holds 0."""
+    """One shard in memory. An empty slot holds 0."""
 
-    def __init__(self, bucket_bits: int, slots: list | None = None, stash: list | None = None):
+    def __init__(
+        self, bucket_bits: int, slots: MutableSequence[int] | None = None, stash: list | None = None
+    ):
         self.n_buckets = 2**bucket_bits
         self.slots = slots or [0] * (self.n_buckets * SLOTS_PER_BUCKET)
         self.stash = stash or []
         self._random = random.Random(0)
 
+    def holds(self, bucket: int, tag: int) -> bool:
+        return self._find(bucket, tag, tag) is not None or self._stashed(bucket, tag) in self.stash
+
     def insert(self, bucket: int, tag: int) -> None:
         for _ in range(_MOST_EVICTIONS):
             free = self._find(bucket, tag, 0)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -16,7 +18,7 @@ from hectoscope.functions.frames import literal_frame
 from hectoscope.llm.arrays import utf8_texts
 from hectoscope.llm.cuckoo import CuckooFilter
 from hectoscope.llm.rows import ROW_KEY, identified, let
-from hectoscope.operators.joins import lookup_join
+from hectoscope.operators.joins import lookup_join, null_safe_join
 from hectoscope.sources.commits import current_folder, new_result
 from hectoscope.sources.scratch import materialize
 
@@ -35,8 +37,9 @@ class LineIndex:
 
     ``references`` lists each key's documents by the key's 128-bit hash, ``counts`` has the exact
     reference count and keeper of each key, and ``common`` is its part with common keys. ``filter``
-    holds the common keys at four bytes each, and spares all other lines the exact lookup. A key
-    enters or leaves the filter only when its count crosses ``min_docs``, which makes deletion safe.
+    holds the common keys at four bytes each, and spares all other lines the exact lookup, and the
+    texts without a common line the shuffle. A key enters or leaves the filter only when its count
+    crosses ``min_docs``, which makes deletion safe.
     """
 
     references: DataFrame
@@ -76,6 +79,11 @@ class LineIndex:
         drops = confirmed.where("NOT doc_id <=> keeper").groupBy(*ROW_KEY)
         drops = drops.agg(F.sort_array(F.collect_list("line_no")).alias("dropped"))
 
+        # The lists of drops grow with the corpus, so texts travel to them; but only suspect ones.
+        suspect = self._may_hold_common_line(F.col("document.text"))
+        judged = null_safe_join(rows.where(suspect), drops.hint("merge"), ROW_KEY, "left")
+        judged = judged.unionByName(rows.where(~suspect), allowMissingColumns=True)
+
         text = F.coalesce("document.text", F.lit(""))
         dropped = F.coalesce("dropped", F.array().cast("array<int>"))
 
@@ -88,7 +96,7 @@ class LineIndex:
 
         split, untouched = F.split(text, "\n"), F.isnull("dropped")
         line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-        return lookup_join(rows, materialize(drops), ROW_KEY).select(
+        return judged.select(
             "doc_id",
             F.when(untouched, text).otherwise(let(split, remaining)).alias("text"),
             (line_feeds + 1).alias("n_lines"),
@@ -117,6 +125,17 @@ class LineIndex:
         tables = (spark.read.parquet(f"{folder}/{name}") for name in _TABLES)
         return cls(*tables, CuckooFilter(shards, *parameters.pop("filter")), **parameters)
 
+    def _may_hold_common_line(self, text: Column) -> Column:
+        probe, min_chars = self.filter.local_probe(), self.min_chars
+        if probe is None:
+            return F.lit(True)
+
+        def suspects(texts: pa.Array) -> pa.Array:
+            lines = (_hashed_lines(own, min_chars) for own in utf8_texts(texts))
+            return pa.array([any(probe(*key) for _, key in own) for own in lines], pa.bool_())
+
+        return F.arrow_udf(suspects, "boolean")(text)
+
     def _replacing(self, ids: DataFrame, added: DataFrame) -> LineIndex:
         """Swap the references of some documents for ``added``, and recount only their keys."""
         ids = materialize(ids.selectExpr("bigint(doc_id) AS doc_id", "true AS gone").distinct())
@@ -167,18 +186,23 @@ def _line_keys(texts: DataFrame, min_chars: int) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, numbers, hashes = [], [], bytearray()
+            rows, numbers, hashes = [], [], array("q")
             for row, text in enumerate(utf8_texts(batch.columns[-1])):
-                for number, line in enumerate(text.lower().split(b"\n")):
-                    key = line.strip()
-                    if len(key.decode(errors="replace")) >= min_chars:
-                        rows.append(row)
-                        numbers.append(number)
-                        hashes += xxhash.xxh3_128_digest(key)
+                for number, key in _hashed_lines(text, min_chars):
+                    rows.append(row)
+                    numbers.append(number)
+                    hashes.extend(key)
             owners = batch.select(carried).take(pa.array(rows, pa.int32())).columns
-            halves = np.frombuffer(hashes, ">i8").astype(np.int64).reshape(-1, 2).T
+            halves = np.frombuffer(hashes, np.int64).reshape(-1, 2).T
             columns = [*owners, pa.array(numbers, pa.int32()), *map(pa.array, halves)]
             yield pa.record_batch(columns, names=[*carried, "line_no", *_KEY])
 
     schema = texts.selectExpr(*carried, "0 AS line_no", "0L AS high", "0L AS low").schema
     return texts.mapInArrow(split, schema.toNullable())
+
+
+def _hashed_lines(text: bytes, min_chars: int) -> Iterator[tuple[int, tuple[int, int]]]:
+    for number, line in enumerate(text.lower().split(b"\n")):
+        key = line.strip()
+        if len(key.decode(errors="replace")) >= min_chars:
+            yield number, struct.unpack(">2q", xxhash.xxh3_128_digest(key))
