@@ -47,10 +47,10 @@ class Recommender:
         liveliness = F.expr("(count_if(recent) + 0.5D) / (count(*) + 1) AS scale")
         customers = _numbered(owned.groupBy("customer").agg(F.lit(1.0).alias("scale")))
         products = _numbered(owned.groupBy("product").agg(liveliness))
-        pairs = owned.select(*sides)
+        pairs = owned.select(*sides, F.lit(1.0).alias("rating"))
         for side, numbers in zip(sides, (customers, products)):
             pairs = lookup_join(pairs, numbers.selectExpr(side, f"id AS {side}_id"), [side])
-        learner = ALS(userCol="customer_id", itemCol="product_id", ratingCol="", **ALS_SETTINGS)
+        learner = ALS(userCol="customer_id", itemCol="product_id", **ALS_SETTINGS)
         model = learner.setImplicitPrefs(True).setNumBlocks(n_blocks).fit(pairs)
 
         def features(numbers: DataFrame, factors: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -12,6 +13,9 @@ from hectoscope.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, settings, write_source
 
+LOSSES = 12
+SECONDS_BETWEEN_LOSSES = 0.4
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -42,6 +46,25 @@ def any_size(request, spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Keep making Spark forget all shuffle output, as it does when it loses a machine."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    host = environment.blockManager().blockManagerId().host()
+    finished = threading.Event()
+
+    def lose() -> None:
+        for _ in range(LOSSES):
+            if not finished.wait(SECONDS_BETWEEN_LOSSES):
+                environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic tables with about 10,000 sales."""

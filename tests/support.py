@@ -59,12 +59,11 @@ def months(first: int, count: int) -> list[int]:
 
 
 def run_sql(source: str, statement: str) -> pa.Table:
-    """The result of a DuckDB statement over the staging tables in a folder."""
+    """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(source, f"{table}.parquet")
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 

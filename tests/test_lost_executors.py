@@ -2,36 +2,12 @@
 
 from __future__ import annotations
 
-import threading
-
 import pytest
 
 from hectoscope.definitions import sql_definition
 from hectoscope.jobs import JOBS
 from tests.support import AS_IF_LARGE, assert_same_table, run_sql, settings
 
-LOSSES = 12
-SECONDS_BETWEEN_LOSSES = 0.4
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Keep making Spark forget all shuffle output, as it does when it loses a machine."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    host = environment.blockManager().blockManagerId().host()
-    finished = threading.Event()
-
-    def lose() -> None:
-        for _ in range(LOSSES):
-            if not finished.wait(SECONDS_BETWEEN_LOSSES):
-                environment.mapOutputTracker().removeOutputsOnHost(host)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize("name", ["enrich_sales", "volume_drift", "feature_target_correlations"])
 def test_results_survive_lost_shuffle_output(spark, awkward, losing_shuffle_output, name):
