@@ -7,6 +7,8 @@ and repeated ids and empty tables are all allowed; the operators' docstrings say
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hectoscope.llm.line_dedup import LineIndex
 from hectoscope.llm.packing import place_pieces
 from hectoscope.llm.quality import cotrain
 from hectoscope.llm.simhash import drop_near_duplicates
+from hectoscope.session import build_session
 from hectoscope.sources.commits import CommitLog, publish
 from hectoscope.sources.scratch import output_folder, scratch_scope
 
@@ -64,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output_folder(spark, output, "corpus").rstrip("/")
     docs = queries.corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        if finished := CommitLog(spark, f"{output}/{name}").folders:
+        if finished := CommitLog(spark, f"{output}/{name}"):
             docs = spark.read.parquet(finished[-1])
             continue
         with scratch_scope(spark):
@@ -72,6 +75,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the stages' results")
+    args = parser.parse_args()
+    run(build_session(), args.corpus, args.output).drop("ids").show()
+
+
 def _rewritten(results: DataFrame, docs: DataFrame) -> DataFrame:
     """Each ``document`` with its new ``text``. If that is a change, ``n_chars`` follows it."""
     fields = {"text": F.col("text")}
@@ -82,3 +94,7 @@ def _rewritten(results: DataFrame, docs: DataFrame) -> DataFrame:
         as_it_was = F.col("document")[name]
         document = document.withField(name, F.when(changed, value).otherwise(as_it_was))
     return results.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    main()
