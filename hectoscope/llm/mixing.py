@@ -49,7 +49,9 @@ class Mix:
         blocks = F.expr(f"sequence(before DIV {length}, (before + size - 1) DIV {length})")
         parts = self.placed.where("size > 0").withColumn("block", F.explode(blocks))
         start = f"greatest(before, block * {length})"
-        spans = null_safe_join(parts, self.slots, ["source", "block"], "inner").selectExpr(
+        # Slots grow with the corpus, but compress so well that Spark would broadcast them.
+        slots = self.slots.hint("merge")
+        spans = null_safe_join(parts, slots, ["source", "block"], "inner").selectExpr(
             *ROW_KEY,
             "size",
             "epoch",
@@ -118,7 +120,7 @@ def mix_sources(
     sized = materialize(documents.select(*ROW_KEY, "document.source", size.alias("size")))
     placed = materialize(end_to_end(sized, ["source"], ROW_KEY, F.col("size"), seed))
     targets = materialize(_targets(sized, weights, share, max_epochs))
-    slots = _slots(targets, block_words, shard_blocks, seed)
+    slots = materialize(_slots(targets, block_words, shard_blocks, seed))
     return Mix(documents, placed, targets, slots, block_words)
 
 
