@@ -1,12 +1,12 @@
-"""Document fingerprints as Merkle trees: paragraphs under sections under a root.
+"""Document fingerprints as Merkle trees over sections and paragraphs.
 
-Equal roots mean equal texts. Where roots differ, only the sections that differ are opened, and
-their differing paragraphs are the edits. Trees are small beside their texts, so two versions of a
-corpus can be compared without moving the texts.
+Equal roots mean equal texts. Where roots differ, only the sections that differ are opened, and in
+those only the paragraphs that differ. Trees are smaller than their texts, and two versions of a
+corpus can be compared without the texts.
 
-A paragraph ends at a line feed. A section ends after a blank paragraph, or after one whose hash
-says so, about every eighth. As content decides that, an insertion does not shift the sections after
-it.
+A paragraph ends at a line feed, and its leaves are its sentences, so an edit can be located even in
+a text of one line. A section ends after a blank paragraph, or after one whose hash says so, about
+every eighth. As content decides that, an insertion does not shift the sections after it.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ import bisect
 import hashlib
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
-from typing import NamedTuple
+from itertools import accumulate, batched, islice, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,35 +28,26 @@ from hectoscope.operators.joins import lookup_join
 from hectoscope.sources.scratch import materialize
 
 _PARAGRAPHS_PER_SECTION = 8
-_DIGESTS, _ENDS = pa.list_(pa.binary()), pa.list_(pa.int32())
-_TREE = pa.struct(
-    {
-        "root": pa.string(),
-        "sections": _DIGESTS,
-        "section_ends": _ENDS,
-        "paragraphs": _DIGESTS,
-        "paragraph_ends": _ENDS,
-    }
-)
+_SENTENCE_ENDS = (b". ", b"? ", b"! ", "。".encode())
+_TREES_AT_ONCE = 256
+
+# Node i of a level covers bounds[i] up to bounds[i + 1] of the level below, or else of code points.
+_LEVELS = ("sections", "paragraphs", "sentences")
+_LEVEL = pa.struct({"digests": pa.list_(pa.binary()), "bounds": pa.list_(pa.int32())})
+_TREE = pa.struct({"root": pa.string()} | dict.fromkeys(_LEVELS, _LEVEL))
 _EDIT = pa.struct(dict.fromkeys(["old_start", "old_end", "new_start", "new_end"], pa.int32()))
 _COMPARISON = pa.struct({"likeness": pa.float64(), "edits": pa.list_(_EDIT)})
 
-
-class _Tree(NamedTuple):
-    """Sections end at paragraph numbers, and paragraphs at code points, after their line feed."""
-
-    root: str
-    sections: list[bytes]
-    section_ends: list[int]
-    paragraphs: list[bytes]
-    paragraph_ends: list[int]
+_Level = tuple[list[bytes], list[int]]
+_Gap = tuple[int, int, int, int]
 
 
 def merkle_tree(text: Column | str) -> Column:
     """The tree of a whole text, whose field ``root`` is the fingerprint. Null counts as empty."""
 
     def trees(texts: pa.Array) -> pa.Array:
-        return pa.array([tuple(_grow(text)) for text in utf8_texts(texts)], _TREE)
+        grown = batched(map(_grow, utf8_texts(texts)), _TREES_AT_ONCE)
+        return pa.chunked_array([pa.array(some, _TREE) for some in grown], _TREE).combine_chunks()
 
     return F.arrow_udf(trees, from_arrow_type(_TREE))(text)
 
@@ -65,7 +55,7 @@ def merkle_tree(text: Column | str) -> Column:
 def compare_trees(old: Column | str, new: Column | str) -> Column:
     """A struct of ``likeness`` and ``edits`` for two trees, neither of them null.
 
-    ``likeness`` is the share of both texts that lies in paragraphs which they have in common and in
+    ``likeness`` is the share of both texts that lies in sentences which they have in common and in
     the same order, so it is 1 only for equal texts. Each edit replaces the code points
     ``[old_start, old_end)`` by ``[new_start, new_end)``, counting a line feed after either text.
     """
@@ -98,46 +88,59 @@ def _digest(level: bytes, content: bytes) -> bytes:
     return hashlib.sha256(level + content).digest()[:16]
 
 
-def _grow(text: bytes) -> _Tree:
-    paragraphs, paragraph_ends, section_ends, end = [], [], [], 0
-    for paragraph in text.split(b"\n"):
-        end += len(paragraph.decode(errors="replace")) + 1
-        paragraphs.append(_digest(b"P", paragraph))
-        paragraph_ends.append(end)
-        if paragraphs[-1][0] % _PARAGRAPHS_PER_SECTION == 0 or not paragraph.strip():
-            section_ends.append(len(paragraphs))
-    if section_ends[-1:] != [len(paragraphs)]:
-        section_ends.append(len(paragraphs))
-    sections = [_digest(b"S", b"".join(paragraphs[a:b])) for a, b in pairwise([0, *section_ends])]
-    root = _digest(b"R", b"".join(sections)).hex()
-    return _Tree(root, sections, section_ends, paragraphs, paragraph_ends)
+def _parents(level: bytes, children: Sequence[bytes], bounds: list[int]) -> _Level:
+    return [_digest(level, b"".join(children[a:b])) for a, b in pairwise(bounds)], bounds
+
+
+def _sentences(paragraph: bytes) -> list[bytes]:
+    for end in _SENTENCE_ENDS:
+        paragraph = paragraph.replace(end, end + b"\n")
+    *sentences, last = paragraph.split(b"\n")
+    return [*sentences, last + b"\n"]
+
+
+def _grow(text: bytes) -> tuple[str, _Level, _Level, _Level]:
+    lines = text.split(b"\n")
+    split = list(map(_sentences, lines))
+    leaves = [_digest(b"L", sentence) for own in split for sentence in own]
+    chars = (len(sentence.decode(errors="replace")) for own in split for sentence in own)
+    paragraphs = _parents(b"P", leaves, [0, *accumulate(map(len, split))])
+    breaks = [
+        number
+        for number, (line, digest) in enumerate(zip(lines[:-1], paragraphs[0]), start=1)
+        if digest[0] % _PARAGRAPHS_PER_SECTION == 0 or not line.strip()
+    ]
+    sections = _parents(b"S", paragraphs[0], [0, *breaks, len(lines)])
+    root = _digest(b"R", b"".join(sections[0])).hex()
+    return root, sections, paragraphs, (leaves, [0, *accumulate(chars)])
 
 
-def _read(trees: pa.StructArray) -> Iterator[_Tree]:
+def _read(trees: pa.StructArray) -> Iterator[tuple]:
     def lists(field: pa.Array) -> Iterator[list]:
         values = iter(field.flatten().to_numpy(zero_copy_only=False).tolist())
         return (list(islice(values, size)) for size in pc.list_value_length(field).to_numpy())
 
-    roots, *branches = trees.flatten()
-    return map(_Tree, roots.to_pylist(), *map(lists, branches))
+    for start in range(0, len(trees), _TREES_AT_ONCE):
+        roots, *levels = trees.slice(start, _TREES_AT_ONCE).flatten()
+        yield from zip(roots.to_pylist(), *(zip(*map(lists, level.flatten())) for level in levels))
 
 
-def _compare(old: _Tree, new: _Tree) -> tuple[float, list[tuple[int, int, int, int]]]:
-    if old.root == new.root:
+def _compare(old: tuple, new: tuple) -> tuple[float, list[_Gap]]:
+    (old_root, *old_levels), (new_root, *new_levels) = old, new
+    if old_root == new_root:
         return 1.0, []
-    old_first, new_first = [0, *old.section_ends], [0, *new.section_ends]
-    old_at, new_at = [0, *old.paragraph_ends], [0, *new.paragraph_ends]
-    edits = []
-    for a, b, c, d in _differing_runs(old.sections, new.sections):
-        i, j = old_first[a], new_first[c]
-        branches = old.paragraphs[i : old_first[b]], new.paragraphs[j : new_first[d]]
-        for e, f, g, h in _differing_runs(*branches):
-            edits.append((old_at[i + e], old_at[i + f], new_at[j + g], new_at[j + h]))
-    changed = sum(b - a + d - c for a, b, c, d in edits)
-    return 1 - changed / (old_at[-1] + new_at[-1]), edits
-
-
-def _differing_runs(old: Sequence[bytes], new: Sequence[bytes]) -> list[tuple[int, int, int, int]]:
+    gaps = [(0, len(old_levels[0][0]), 0, len(new_levels[0][0]))]
+    for (old_digests, old_at), (new_digests, new_at) in zip(old_levels, new_levels):
+        gaps = [
+            (old_at[i + a], old_at[i + b], new_at[j + c], new_at[j + d])
+            for i, old_end, j, new_end in gaps
+            for a, b, c, d in _differing_runs(old_digests[i:old_end], new_digests[j:new_end])
+        ]
+    changed = sum(b - a + d - c for a, b, c, d in gaps)
+    return 1 - changed / (old_at[-1] + new_at[-1]), gaps
+
+
+def _differing_runs(old: Sequence[bytes], new: Sequence[bytes]) -> list[_Gap]:
     """The gaps between a longest chain of common digests, the n-th copy matching the n-th copy."""
     places = defaultdict(deque)
     for j, digest in enumerate(new):

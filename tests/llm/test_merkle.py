@@ -25,12 +25,17 @@ def test_a_changed_paragraph_is_located_in_code_points(spark):
     assert edits_between(spark, old, new) == [(1, 1 - (7 + 4) / (13 + 10), [(2, 9, 2, 6)])]
 
 
+def test_a_changed_sentence_is_located_in_a_text_of_one_line(spark):
+    (located,) = edits_between(spark, [(1, "One. Two? Three.")], [(1, "One. 2! Three.")])
+    assert located.edits == [(5, 10, 5, 8)]
+
+
 def test_an_insertion_changes_one_branch_of_a_long_document(spark):
     lines = [prose(seed, 5) for seed in range(5000)]
     old, new = "\n".join(lines), "\n".join([*lines[:9], "inserted", *lines[9:]])
-    before, after = fingerprint_documents(documents(spark, [(1, old), (1, new)])).collect()
-    assert len(before.tree.sections) > 400
-    assert len(set(before.tree.sections) ^ set(after.tree.sections)) <= 3
+    trees = fingerprint_documents(documents(spark, [(1, old), (1, new)])).collect()
+    before, after = (set(row.tree.sections.digests) for row in trees)
+    assert len(before) > 400 and len(before ^ after) <= 3
     assert edits_between(spark, [(1, old)], [(1, new)])[0].edits == [(180, 180, 180, 189)]
 
 
