@@ -142,11 +142,16 @@ class _Subspaces:
                 pairs &= ~home[b] | (a[:, None] < b)
                 for other, other_budget in earlier:
                     pairs &= ~_within(rotated[a, other], rotated[b, other], other_budget)
+                    a, b, pairs = _trimmed(a, b, pairs)
                 cosines = vectors[a] @ vectors[b].T / np.sqrt(np.outer(squares[a], squares[b]))
-                i, j = np.nonzero(pairs & (cosines >= self.threshold))
-                np.add.at(n_links, a[i], copies[b[j]])
-                np.add.at(n_links, b[j], copies[a[i]])
-                forest.add(a[i], b[j])
+                a, b, pairs = _trimmed(a, b, pairs & (cosines >= self.threshold))
+                if pairs.size:
+                    links = pairs.astype(np.float64)
+                    n_links[a] += (links @ copies[b]).astype(np.int64)
+                    n_links[b] += (copies[a] @ links).astype(np.int64)
+                    # Each guest joins one of its hosts, and hosts that share a guest join too.
+                    forest.add(a[pairs.argmax(axis=0)], b)
+                    forest.add(*a[np.array(np.nonzero(links @ links.T))])
         linked, roots = forest.roots()
         return pa.table({"node": node[linked], "other": node[roots], "n_links": n_links[linked]})
 
@@ -198,9 +203,13 @@ def _sweep(
         strip = left[start : start + _SWEEP_ROWS]
         first, end = np.searchsorted(along, [axis[strip[0]] - radius, axis[strip[-1]] + radius + 1])
         window = right[first:end]
-        pairs = _within(points[strip], points[window], budget)
-        rows, columns = pairs.any(axis=1), pairs.any(axis=0)
-        yield strip[rows], window[columns], pairs[np.ix_(rows, columns)]
+        yield _trimmed(strip, window, _within(points[strip], points[window], budget))
+
+
+def _trimmed(a: np.ndarray, b: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same without the rows and columns that have no pair."""
+    rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+    return a[rows], b[columns], pairs[rows].compress(columns, axis=1)
 
 
 def _within(a: np.ndarray, b: np.ndarray, budget: int) -> np.ndarray:
