@@ -111,9 +111,12 @@ def prefix_target_examples(
         F.sequence(F.lit(1), last), lambda n: is_reply(n) | (n == last) & F.lit(keep_unanswered)
     )
     own_ends = F.filter("ends", lambda _, i: i % F.col("ways") == F.col("way"))
+    # An outer explode of a plain column neither copies nor recomputes the conversation for a row.
     prefixes = (
         shares.withColumns({"formatted": F.transform("turns", formatted), "ends": ends})
-        .withColumn("n_turns", F.explode(own_ends))
+        .withColumn("own_ends", own_ends)
+        .withColumn("n_turns", F.explode_outer("own_ends"))
+        .where("n_turns IS NOT NULL")
         .withColumn("text", F.array_join(F.slice("formatted", 1, F.col("n_turns")), ""))
     )
     reply = F.substring_index(F.element_at("formatted", F.col("n_turns")), template.role_end, -1)
