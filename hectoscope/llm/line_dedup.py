@@ -39,7 +39,8 @@ class LineIndex:
     reference count and keeper of each key, and ``common`` is its part with common keys. ``filter``
     holds the common keys at four bytes each, and spares all other lines the exact lookup, and the
     texts without a common line the shuffle. A key enters or leaves the filter only when its count
-    crosses ``min_docs``, which makes deletion safe.
+    crosses ``min_docs``, which makes deletion safe. A change passes over these tables, which are a
+    tenth of the corpus or less, but reads no text other than the new.
     """
 
     references: DataFrame

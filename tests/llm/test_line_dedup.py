@@ -11,7 +11,7 @@ from hectoscope.llm import queries
 from hectoscope.llm.cuckoo import CuckooFilter
 from hectoscope.llm.line_dedup import LineIndex, restored_text
 from tests.llm.support import document_table, documents, odd_rows, prose, query
-from tests.support import assert_rows, assert_same_table
+from tests.support import assert_rows, assert_same_table, settings
 
 
 def boilerplate_rows():
@@ -27,12 +27,14 @@ def keys(spark, start, end, change=1):
     return spark.range(start, end).selectExpr(*hashes)
 
 
-def test_a_common_line_stays_only_in_its_largest_document(spark):
+@pytest.mark.parametrize("task_bytes", ["64m", "1k"], ids=["filter in tasks", "filter too large"])
+def test_a_common_line_stays_only_in_its_largest_document(spark, task_bytes):
     long, short = "É" * 39 + "x", "é" * 39
     rows = [(1, f"{long}\na\n\t{long.upper()} "), (2, f"{short}\n{long}"), (3, f"{long}\n{long}")]
     rows += [(None, long), (0, f"{long.lower()}\n{short}"), (-1, short), (-2, short)]
     docs = documents(spark, rows)
-    cleaned = LineIndex.build(docs, min_docs=4).deduplicate(docs)
+    with settings(spark, {"spark.hectoscope.maxArrowGroupBytes": task_bytes}):
+        cleaned = LineIndex.build(docs, min_docs=4).deduplicate(docs)
     wanted = [(1, "a", 3, [0, 2]), (2, short, 2, [1]), (3, rows[2][1], 2, []), (None, "", 1, [0])]
     wanted += [(0, rows[4][1], 2, []), (-1, short, 1, []), (-2, short, 1, [])]
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "removed.line_no"), wanted)
