@@ -14,6 +14,7 @@ from hectoscope.sources.scratch import materialize
 
 # The sample only decides how widely each key is spread. Every row is joined either way.
 KEY_SAMPLE_FRACTION = 0.01
+# A key that is not among so many hottest holds less than that small a part of the rows.
 MAX_HOT_KEYS = 10_000
 
 # Relative to the broadcast limit: a table too small to be worth measuring, and the text that a

@@ -175,7 +175,7 @@ def sql_query(
     ``:name`` markers are bound to ``parameters`` as values, never pasted into the text. The default
     statement lists one family's sales inside an open range of volumes.
     """
-    register_views(spark, source)
+    register_views(spark, source, f"{statement} {parameters}")
     return spark.sql(statement, args=dict(parameters))
 
 

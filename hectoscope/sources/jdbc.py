@@ -23,6 +23,7 @@ _KINDS = {
     "temporal": "DATE TIME TIMESTAMP TIME_WITH_TIMEZONE TIMESTAMP_WITH_TIMEZONE".split(),
     "boolean": "BOOLEAN BIT".split(),
 }
+_OWNER = ("TABLE_SCHEM", "TABLE_NAME")
 
 
 class DatabaseColumn(NamedTuple):
@@ -104,16 +105,18 @@ class Database:
 
     def describe(self, spark: SparkSession, name: str) -> DatabaseTable:
         """One of the :meth:`tables`."""
-        table = self.tables(spark).get(name.lower())
+        table = self.tables(spark, only=name).get(name.lower())
         if table is None:
             raise LookupError(f"the database has no table {name} in its schema {self.schema}")
         return table
 
-    def tables(self, spark: SparkSession) -> dict[str, DatabaseTable]:
+    def tables(self, spark: SparkSession, only: str | None = None) -> dict[str, DatabaseTable]:
         """The schema's tables and views by their names in lower case, from the database's catalog.
 
-        A table is listed whether or not it may be read. A schema that is absent is an error.
+        ``only`` asks for a single one. A table is listed whether or not it may be read. A schema
+        that is absent is an error.
         """
+        kinds = _kinds_by_code(spark)
         with self._connection(spark) as connection:
             catalog = connection.getMetaData()
             mark = catalog.getIdentifierQuoteString().strip()
@@ -122,24 +125,26 @@ class Database:
             def identifier(*names: str | None) -> str:
                 return ".".join(mark + x.replace(mark, 2 * mark) + mark for x in names if x)
 
-            # The schema is a pattern to these calls, so they may list those of other schemas too.
+            # Names are patterns to the catalog, so it may list more than was asked for.
+            def columns(table: str) -> list[DatabaseColumn]:
+                listed = catalog.getColumns(connection.getCatalog(), schema, table, "%")
+                return [
+                    DatabaseColumn(name.lower(), identifier(name), kinds.get(code, "other"))
+                    for *owner, name, code in _rows(listed, *_OWNER, "COLUMN_NAME", "DATA_TYPE")
+                    if owner == [schema, table]
+                ]
+
             listed = catalog.getTables(connection.getCatalog(), schema, "%", None)
-            tables = {
-                name: DatabaseTable(identifier(schema, name), [])
-                for owner, name, sort in _rows(listed, "TABLE_SCHEM", "TABLE_NAME", "TABLE_TYPE")
+            names = [
+                name
+                for owner, name, sort in _rows(listed, *_OWNER, "TABLE_TYPE")
                 if owner == schema and sort and sort.endswith(("TABLE", "VIEW"))
-            }
-            listed = catalog.getColumns(connection.getCatalog(), schema, "%", "%")
-            fields = "TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME", "DATA_TYPE"
-            kinds = _kinds_by_code(spark)
-            for owner, table, name, code in _rows(listed, *fields):
-                if owner == schema and table in tables:
-                    own = DatabaseColumn(name.lower(), identifier(name), kinds.get(code, "other"))
-                    tables[table].columns.append(own)
-        named = {name.lower(): table for name, table in tables.items()}
-        if len(named) < len(tables):
-            raise LookupError(f"some tables differ only in the case of their names: {list(tables)}")
-        return named
+                if only is None or name.lower() == only.lower()
+            ]
+            tables = {x.lower(): DatabaseTable(identifier(schema, x), columns(x)) for x in names}
+        if len(tables) < len(names):
+            raise LookupError(f"some tables differ only in the case of their names: {names}")
+        return tables
 
     def _stored_schema(self, catalog) -> str:
         names = [name for (name,) in _rows(catalog.getSchemas(), "TABLE_SCHEM")]

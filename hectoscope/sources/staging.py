@@ -106,7 +106,7 @@ def table_path(folder: str, name: str) -> str:
 def has_table(spark: SparkSession, source: Source, name: str) -> bool:
     """Whether the source holds a table of that name."""
     if isinstance(source, Database):
-        return name.lower() in source.tables(spark)
+        return bool(source.tables(spark, only=name))
     if isinstance(source, CatalogSchema):
         return spark.catalog.tableExists(f"{source.name}.{name}")
     return files.exists(spark, table_path(source, name))
@@ -186,10 +186,10 @@ class Inbox:
         return reader.parquet(path).selectExpr(*SCHEMAS[self._name])
 
 
-def register_views(spark: SparkSession, source: Source) -> None:
-    """Make each staging table that the source holds available to SQL under its own name."""
+def register_views(spark: SparkSession, source: Source, statement: str) -> None:
+    """Make the source's staging tables that ``statement`` mentions available under their names."""
     for name in SCHEMAS:
-        if has_table(spark, source, name):
+        if name in statement.lower() and has_table(spark, source, name):
             read_table(spark, source, name).createOrReplaceTempView(name)
 
 
