@@ -115,15 +115,15 @@ def fingerprint_links(
     def visits_of(nodes: DataFrame) -> DataFrame:
         return nodes.mapInArrow(visit, "node long, anchor long, home boolean")
 
-    # A fingerprint grows a hundredfold into visits, so tasks must not be sized by its own bytes.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = fingerprints.select("node").distinct()
+    distinct = materialize(fingerprints.select("node").distinct())
     sampled = distinct.where(F.pmod(F.xxhash64(F.lit("crowd"), "node"), F.lit(_CROWD_SAMPLE)) == 0)
     sizes = visits_of(sampled).groupBy("anchor").agg((F.count("*") * _CROWD_SAMPLE).alias("count"))
     sizes = materialize(sizes)
     n_visits = sizes.selectExpr("nvl(sum(count), 0)").first()[0]
     n_groups = max(4 * tasks, math.ceil(n_visits / _VISITS_PER_GROUP))
 
+    # A fingerprint grows a hundredfold into visits, so tasks must not be sized by its own bytes.
     visits = tiled(visits_of(distinct.repartition(tasks, "node")), sizes, ["anchor"], anchor_rows)
     groups = visits.drop("part").groupBy(F.pmod(F.xxhash64("anchor", "tile"), F.lit(n_groups)))
     return groups.applyInArrow(lambda group: _compare(group, max_distance), "node long, other long")
