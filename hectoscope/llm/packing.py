@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hectoscope.llm.arrays import utf8_texts
 from hectoscope.llm.patterns import Layout, plan_layouts
-from hectoscope.llm.rows import ROW_KEY, end_to_end, identified
+from hectoscope.llm.rows import end_to_end
 from hectoscope.llm.tokens import ID_BYTES, TokenEncoder, packed_ids
 from hectoscope.sources.scratch import materialize
 
@@ -28,8 +28,8 @@ _RUN_COLUMNS = ("_length", "_first_rank", "_end_rank", "_pieces", "_first_sequen
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's token ids and then ``end_id``, cut after every ``capacity`` tokens.
 
-    Returns ``doc_id``, ``twin`` (which parts rows with the same or no id), ``piece`` from 0,
-    ``start``, ``length`` and ``ids`` as little-endian unsigned 32-bit integers. A null or empty
+    Returns ``doc_id``, ``twin`` (a number that parts rows with the same or no id), ``piece`` from
+    0, ``start``, ``length`` and ``ids`` as little-endian unsigned 32-bit integers. A null or empty
     text is ``end_id`` alone. Repeated rows each give their pieces; other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 numbers.append(number)
                 pieces.append(ids[start : start + step])
         return pa.record_batch(
-            {name: batch[name].take(rows) for name in ROW_KEY}
+            {name: batch[name].take(rows) for name in ("doc_id", "twin")}
             | {
                 "piece": pa.array(numbers, pa.int32()),
                 "start": [number * capacity for number in numbers],
@@ -63,13 +63,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
                 yield cut(batch.slice(start, _DOCUMENTS_AT_ONCE), kept["encoder"])
 
-    return identified(docs).select(*ROW_KEY, "document.text").mapInArrow(cut_all, _PIECE_SCHEMA)
+    # After mixing most ids repeat, so rows are numbered where they lie and not by their content.
+    texts = docs.selectExpr("bigint(doc_id) doc_id", "monotonically_increasing_id() twin", "text")
+    return texts.mapInArrow(cut_all, _PIECE_SCHEMA)
 
 
 def place_pieces(pieces: DataFrame, capacity: int, depth: int = 3) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the pieces, using as few sequences as it can.
 
-    It needs ``doc_id``, ``twin``, ``piece`` and ``length``, and carries other columns along; drop
+    It needs ``twin``, ``piece`` and ``length``, and carries other columns along; drop
     ``ids`` first if only the places are wanted. Sequences are numbered from 0, and each is filled
     from offset 0 without gaps. Pieces of equal length take their places in the order of a hash.
 
@@ -82,7 +84,7 @@ def place_pieces(pieces: DataFrame, capacity: int, depth: int = 3) -> DataFrame:
         raise ValueError(f"every piece must have from 1 to {capacity} tokens")
     runs = pieces.sparkSession.createDataFrame(_runs(plan_layouts(histogram, capacity, depth)))
 
-    ranked = end_to_end(pieces, ["length"], [*ROW_KEY, "piece"], F.lit(1))
+    ranked = end_to_end(pieces, ["length"], ["twin", "piece"], F.lit(1))
     in_run = F.expr("length = _length AND before >= _first_rank AND before < _end_rank")
     return ranked.join(F.broadcast(runs), in_run).select(
         *pieces.columns,

@@ -61,18 +61,18 @@ def end_to_end(
     """
     draw = F.xxhash64(F.lit(seed), *key)
     lane = F.pmod(draw, F.lit(math.isqrt(df.count()) // 2 + 1))
-    # Inside a struct, null groups join like any other.
-    laned = df.withColumn("_lane", F.struct(*by, lane.alias("_number")))
-
-    def earlier(amount: Column, within: Sequence[str], order: Sequence[Column | str]) -> Column:
-        window = Window.partitionBy(*within).orderBy(*order)
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-    lanes = laned.groupBy("_lane").agg(F.sum(size).alias("_size"))
-    start = earlier(F.col("_size"), [f"_lane.{name}" for name in by], ["_lane._number"])
-    before = F.col("_start") + earlier(size, ["_lane"], [draw, *key])
-    placed = laned.join(lanes.select("_lane", start.alias("_start")), "_lane")
-    return placed.select(*df.columns, before.alias("before"))
+    laned = df.withColumns({"_lane": lane, "_draw": draw, "_size": size.cast("long")})
+
+    def ahead(within: Sequence[str], order: Sequence[str]) -> Column:
+        so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("_size").over(so_far.partitionBy(*within).orderBy(*order)) - F.col("_size")
+
+    # Each lane is led by a row as large as all earlier lanes, so the rows are shuffled only once.
+    lanes = laned.groupBy("_lane", *by).agg(F.sum("_size").alias("_size"))
+    leaders = lanes.withColumn("_size", ahead(by, ["_lane"]))
+    led = laned.unionByName(leaders, allowMissingColumns=True)
+    placed = led.withColumn("before", ahead(["_lane", *by], ["_draw", *key]))
+    return placed.where("_draw IS NOT NULL").select(*df.columns, "before")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
