@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_MOST_CACHED_WORDS = 1_300_000
+_MOST_CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 48
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _LATIN_LETTERS = "".join(_LATIN_WORD.findall("".join(map(chr, range(256)))))
@@ -66,7 +66,9 @@ class _WordCache(dict):
         else:
             ids = self[stem] + self[word[len(stem) :]]
         if len(self) >= _MOST_CACHED_WORDS:
-            self.clear()
+            # Frequent words came first, so the latest to arrive are the ones to go.
+            for _ in range(_MOST_CACHED_WORDS // 8):
+                self.popitem()
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
