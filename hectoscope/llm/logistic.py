@@ -31,11 +31,14 @@ class SparseModel:
     @classmethod
     def fit(cls, sets: pa.Array, labels: np.ndarray, penalty: float = 0.1) -> SparseModel:
         """Ridge logistic regression of boolean ``labels`` on the features that depend on them."""
-        rows = pc.list_parent_indices(sets).to_numpy()
-        features, columns = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-        classes = np.stack([~labels, labels])
-        present = np.stack([np.bincount(columns, own[rows], len(features)) for own in classes])
-        totals = classes.sum(axis=1, keepdims=True)
+        features, n_all = np.unique(sets.flatten().to_numpy(), return_counts=True)
+        found, counts = np.unique(sets.filter(labels).flatten().to_numpy(), return_counts=True)
+        n_positive = np.zeros_like(n_all)
+        n_positive[np.searchsorted(features, found)] = counts
+        # Most features occur once, which proves nothing.
+        features, n_all, n_positive = (x[n_all > 1] for x in (features, n_all, n_positive))
+        present = np.stack([n_all - n_positive, n_positive])
+        totals = np.array([[np.sum(~labels)], [np.sum(labels)]])
         apart = _log_likelihood(present) + _log_likelihood(totals - present)
         features = features[2 * (apart - _log_likelihood(totals)) > _SIGNIFICANCE]
 
@@ -72,8 +75,10 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, floa
 
 def _occurrences(sets: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row of each occurrence of one of ``features``, and that feature's position."""
-    columns = pc.index_in(sets.flatten(), pa.array(features)).fill_null(-1).to_numpy()
-    return pc.list_parent_indices(sets).to_numpy()[columns >= 0], columns[columns >= 0]
+    columns = pc.index_in(sets.flatten(), pa.array(features))
+    ends = pc.list_value_length(sets).to_numpy().cumsum()
+    rows = np.searchsorted(ends, np.flatnonzero(columns.is_valid()), side="right")
+    return rows, columns.drop_null().to_numpy()
 
 
 def _log_likelihood(counts: np.ndarray) -> np.ndarray:

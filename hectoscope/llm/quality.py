@@ -112,6 +112,7 @@ def cotrain(
             offers = _offers(corpus, known, judges, confidence)
             taught.append(_drawn(offers, corpus, pseudo_labels, seed=exchange))
             judges = _fit(labelled, taught, len(criteria))
+    pa.default_memory_pool().release_unused()
     return QualityModel(dict(zip(criteria, judges)), tuple(metadata), sum(map(len, taught)))
 
 
@@ -183,7 +184,8 @@ def _fit(labelled: pa.Table, taught: Sequence[pa.Table], n_criteria: int) -> lis
     judges = []
     for criterion in range(n_criteria):
         examples = labelled.append_column("label", pc.list_element(labelled["labels"], criterion))
-        fitting, checking = (examples.filter(part).drop_null() for part in (~held_out, held_out))
+        valid = examples["label"].is_valid().to_numpy()
+        fitting, checking = examples.filter(valid & ~held_out), examples.filter(valid & held_out)
         models = []
         for pupil, view in enumerate(VIEWS):
             lesson = (pc.field("criterion") == criterion) & (pc.field("teacher") != pupil)
@@ -196,6 +198,6 @@ def _fit(labelled: pa.Table, taught: Sequence[pa.Table], n_criteria: int) -> lis
 
 
 def _view_of(tables: Sequence[pa.Table], view: str) -> tuple[pa.Array, np.ndarray]:
-    sets = [table[view].cast(pa.list_(pa.int32())).combine_chunks() for table in tables]
+    sets = [chunk for table in tables for chunk in table[view].chunks]
     labels = [table["label"].to_numpy().astype(bool) for table in tables]
-    return pa.concat_arrays(sets), np.concatenate(labels)
+    return pa.chunked_array(sets, tables[0][view].type).combine_chunks(), np.concatenate(labels)
