@@ -67,8 +67,10 @@ def trend_series(spark: SparkSession, source: Source, report: str | None = None)
     strays = totals.where(~is_month("periodo")).groupBy(F.col("periodo").alias("id_periodo"))
     with new_result(spark, report, "invalid_periods") as folder:
         strays = write_parquet(strays.agg(F.sum("cantidad_ventas").alias("n_rows")), folder)
-    if n_codes := strays.count():
-        logger.warning("the trends leave out %d codes that are no month, see %s", n_codes, folder)
+    n_codes, low, high = strays.selectExpr("count(*)", "min(id_periodo)", "max(id_periodo)").first()
+    if n_codes:
+        message = "the trends leave out %d codes from %d to %d that are no month, listed in %s"
+        logger.warning(message, n_codes, low, high, folder)
 
     cases = ", ".join(
         f"'{name}', if({rows}, double({figure}), null)" for name, (rows, figure) in TRENDS.items()
