@@ -24,6 +24,9 @@ SHINGLE_WORDS, MOST_DIFFERING_BITS = 3, 2
 SOURCE_WEIGHTS, MIX_SHARE, MOST_EPOCHS = (3, 1, 2), 1.5, 2
 TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4096, 1
 
+ARROW_BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The same results, stated in DuckDB's SQL for clarity and not for scale.
 _SQL = resources.files(__package__) / "sql"
 EMBEDDING_GROUPS_SQL = (_SQL / "embedding_groups.sql").read_text(encoding="utf-8")
@@ -31,7 +34,13 @@ DEDUPLICATED_LINES_SQL = (_SQL / "deduplicated_lines.sql").read_text(encoding="u
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """The table ``<name>.parquet`` of a corpus folder."""
+    """The table ``<name>.parquet`` of a corpus folder.
+
+    Its rows are wide, and a batch of them is held several times on its way to Python. So Arrow
+    batches are limited to :data:`ARROW_BATCH_BYTES`, unless the session has chosen a size itself.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
