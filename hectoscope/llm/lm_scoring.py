@@ -2,10 +2,14 @@
 
 Every word is masked in turn and predicted from its neighbours on both sides. The sum of those
 log-probabilities is high for fluent text and low for text that is unlike the corpus.
+
+The network tells the frequent words apart and predicts all others as one class. A word's chance
+within that class comes from a table of exact counts, which grows with the corpus and is joined.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -15,11 +19,14 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectoscope.llm.arrays import bounded_slices, utf8_texts
+from hectoscope.llm.arrays import bounded_slices, list_array, utf8_texts
+from hectoscope.llm.rows import ROW_KEY, identified
 from hectoscope.llm.window_network import BOUNDARY, Shape, WindowNetwork, initial_parameters
+from hectoscope.operators.joins import lookup_join
 from hectoscope.sources.scratch import materialize
 
 # The token of all words that are too rare for the vocabulary. Words start at the next id.
@@ -34,14 +41,25 @@ _PLAIN = bytes.maketrans(
 _COUNTED_AT_ONCE = 500_000
 _TOKENS_AT_ONCE = 2**19
 _PARAMETERS_PER_SLICE = 4096
+_FEWEST_REPLICA_WORDS, _MOST_REPLICA_WORDS = 2**16, 2**23
+# The seed of Spark's xxhash64, so that tasks and SQL give a word the same key.
+_KEY_SEED = 42
+# Sums across tasks are of whole multiples of these fractions, so their order does not matter.
+_LOG_UNIT, _CHANGE_UNIT = 2**-24, 2**-44
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, each token's share of the corpus, and the parameters of a window network."""
+    """A vocabulary, each token's share of the corpus, and the parameters of a window network.
+
+    ``rare_counts`` has ``(key, n)`` for every word outside the vocabulary that occurs more than
+    once. Of the corpus's ``n_words``, ``n_rare`` are outside the vocabulary.
+    """
 
     vocabulary: Mapping[bytes, int]
-    n_rare_words: int
+    rare_counts: DataFrame
+    n_words: int
+    n_rare: int
     shares: np.ndarray
     shape: Shape
     parameters: np.ndarray
@@ -49,39 +67,59 @@ class MaskedModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_words``, ``log_likelihood`` and ``pseudo_perplexity`` for each input row.
 
-        Words are parted by ASCII white space and ``.,;:``, with A-Z in lower case. The probability
-        of a rare word is shared evenly among the corpus's rare words. A null or wordless text has
-        log-likelihood 0 and no perplexity. Equal texts score alike; other columns are ignored.
+        Words are parted by ASCII white space and ``.,;:``, with A-Z in lower case. A word that the
+        corpus lacks counts as seen once. A null or wordless text has log-likelihood 0 and no
+        perplexity. Equal texts score alike, whatever their ids; other columns are ignored.
         """
-        return self._scored(docs.select("doc_id", self._ids(docs.sparkSession)))
+        return self._scored(self._encoded(docs))
 
-    def _ids(self, spark: SparkSession) -> Column:
-        vocabulary = spark.sparkContext.broadcast(self.vocabulary)
+    def _encoded(self, docs: DataFrame) -> DataFrame:
+        """A stored table of each row's token ``ids`` and the keys of its ``rare`` words."""
+        vocabulary = docs.sparkSession.sparkContext.broadcast(self.vocabulary)
 
         def encode(texts: pa.Array) -> pa.Array:
-            id_of = vocabulary.value.get
-            ids = (map(id_of, _words(text), repeat(RARE)) for text in utf8_texts(texts))
-            return pa.array([np.fromiter(own, _ID).tobytes() for own in ids], pa.binary())
-
-        return F.arrow_udf(encode, "binary")("text").alias("ids")
+            id_of, ids, sizes, keys = vocabulary.value.get, [], [], bytearray()
+            for words in map(_words, utf8_texts(texts)):
+                own = np.fromiter(map(id_of, words, repeat(RARE)), _ID, len(words))
+                rare = [words[at] for at in np.flatnonzero(own == RARE).tolist()]
+                keys += b"".join(map(xxhash.xxh64_digest, rare, repeat(_KEY_SEED)))
+                ids.append(own.tobytes())
+                sizes.append(len(rare))
+            listed = list_array(sizes, np.frombuffer(keys, ">i8").astype(np.int64))
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), listed], ["ids", "rare"])
+
+        tokens = F.arrow_udf(encode, "struct<ids binary, rare array<long>>")("document.text")
+        rows = identified(docs.select("doc_id", "text")).withColumn("tokens", tokens)
+        return materialize(rows.select(*ROW_KEY, "tokens.*"))
 
     def _scored(self, encoded: DataFrame) -> DataFrame:
-        shape, rare_share = self.shape, -np.log(max(self.n_rare_words, 1))
+        shape = self.shape
         parameters = encoded.sparkSession.sparkContext.broadcast(self.parameters)
+        seen_once = -math.log(max(self.n_rare, 1))
 
         def total(ids: pa.Array) -> pa.Array:
             network, sums = WindowNetwork(shape, parameters.value), [np.empty(0)]
             for stream, positions, sizes in _streams(ids, shape.reach):
                 logs = network.log_probabilities(stream, positions)
-                logs = logs + rare_share * (stream[positions] == RARE)
+                logs = logs + seen_once * (stream[positions] == RARE)
                 sums.append(np.bincount(np.arange(len(sizes)).repeat(sizes), logs, len(sizes)))
             return pa.array(np.concatenate(sums))
 
-        return encoded.select(
-            "doc_id",
+        predicted = encoded.select(
+            *ROW_KEY,
             F.expr(f"length(ids) DIV {_ID.itemsize} AS n_words"),
-            F.arrow_udf(total, "double")("ids").alias("log_likelihood"),
-        ).selectExpr("*", "exp(-try_divide(log_likelihood, n_words)) AS pseudo_perplexity")
+            F.arrow_udf(total, "double")("ids").alias("predicted"),
+        )
+        # So far every rare word is taken as seen once. One seen n times is n times as likely.
+        rare = encoded.select(*ROW_KEY, F.explode("rare").alias("key"))
+        gains = lookup_join(rare, self.rare_counts, ["key"], "inner").select(
+            *ROW_KEY, (F.log("n") / _LOG_UNIT).cast("long").alias("gain")
+        )
+        parts = predicted.unionByName(gains, allowMissingColumns=True).groupBy(*ROW_KEY)
+        likelihood = F.max("predicted") + F.zeroifnull(F.sum("gain")) * _LOG_UNIT
+        scores = parts.agg(F.max("n_words").alias("n_words"), likelihood.alias("log_likelihood"))
+        perplexity = F.expr("exp(-try_divide(log_likelihood, n_words))")
+        return scores.drop("twin").withColumn("pseudo_perplexity", perplexity)
 
 
 def train_masked_model(
@@ -89,9 +127,9 @@ def train_masked_model(
 ) -> MaskedModel:
     """Count all words of ``docs``, then train on every one of them ``epochs`` times.
 
-    An epoch takes the documents in ``merges`` parts. For each part, every task trains its own copy
-    of the network on its rows, and the copies are averaged by the words that they saw. The weights
-    therefore depend a little on how the rows are partitioned.
+    An epoch takes the documents in ``merges`` parts. Each part is dealt by a seeded hash to copies
+    of the network, which are trained apart and averaged by the words that they saw. The weights
+    depend on the rows and ``seed``, not on partitioning or on tasks that had to be repeated.
     """
     return _trained(docs, shape, epochs, merges, seed)[0]
 
@@ -110,10 +148,11 @@ def _trained(
     if not RARE < shape.n_tokens <= 2 ** (8 * _ID.itemsize):
         raise ValueError(f"a vocabulary of {shape.n_tokens} tokens is not supported")
     model = _untrained(docs, shape, seed)
-    encoded = materialize(docs.select("doc_id", model._ids(docs.sparkSession)))
+    encoded = model._encoded(docs)
     for step in range(epochs * merges):
-        part = F.pmod(F.xxhash64(F.lit(seed + step // merges), "doc_id", "ids"), F.lit(merges))
-        model = replace(model, parameters=_averaged(encoded.where(part == step % merges), model))
+        drawn = encoded.select(F.xxhash64(F.lit(seed + step // merges), *ROW_KEY), "ids")
+        part = drawn.toDF("draw", "ids").where(f"pmod(hash(draw), {merges}) = {step % merges}")
+        model = replace(model, parameters=_averaged(part, model, model.n_words // merges + 1))
     return model, encoded
 
 
@@ -136,58 +175,71 @@ def _untrained(docs: DataFrame, shape: Shape, seed: int) -> MaskedModel:
         yield flush()
 
     counts = docs.select("text").mapInArrow(count, "word binary, n long")
-    counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    n_distinct, n_words = counts.selectExpr("count(*)", "nvl(sum(n), 0)").first()
+    total = F.sum("n").alias("n")
+    counts = materialize(counts.groupBy("word").agg(total))
+    n_words = counts.selectExpr("nvl(sum(n), 0)").first()[0]
     # Leaving overlong strings to the rare token bounds the vocabulary's bytes as well as its words.
     frequent = counts.where("length(word) <= 64").orderBy(F.desc("n"), "word")
     frequent = frequent.limit(shape.n_tokens - RARE - 1).toArrow()
 
     tokens = np.zeros(shape.n_tokens)
     tokens[RARE + 1 :][: len(frequent)] = frequent["n"].to_numpy()
-    tokens[RARE] = n_words - tokens.sum() + 1
+    n_rare = n_words - int(tokens.sum())
+    tokens[RARE] = n_rare + 1
     shares = (tokens + 1 / shape.n_tokens) / (tokens.sum() + 1)
     vocabulary = {word: i for i, word in enumerate(frequent["word"].to_pylist(), RARE + 1)}
     parameters = initial_parameters(shape, shares, seed)
-    return MaskedModel(vocabulary, n_distinct - len(vocabulary), shares, shape, parameters)
 
+    known = F.broadcast(docs.sparkSession.createDataFrame(frequent.select(["word"])))
+    rare = counts.where("n > 1").join(known, "word", "left_anti")
+    rare_counts = materialize(rare.groupBy(F.xxhash64("word").alias("key")).agg(total))
+    return MaskedModel(vocabulary, rare_counts, n_words, n_rare, shares, shape, parameters)
 
-def _averaged(encoded: DataFrame, model: MaskedModel) -> np.ndarray:
-    """The mean of the tasks' parameters after training. Each slice is summed by one task."""
+
+def _averaged(part: DataFrame, model: MaskedModel, about_words: int) -> np.ndarray:
+    """The mean parameters of replicas trained on ``part``. Each slice is summed by one task."""
     shape = model.shape
-    start = encoded.sparkSession.sparkContext.broadcast((model.parameters, model.shares))
+    start = part.sparkSession.sparkContext.broadcast((model.parameters, model.shares))
     schema = "slice int, words long, weighted binary"
+    # More words mean both more replicas and longer training for each, until one fills a task.
+    balanced = math.sqrt(about_words / _FEWEST_REPLICA_WORDS)
+    n_replicas = math.ceil(max(balanced, about_words / _MOST_REPLICA_WORDS))
 
-    def slices(sums: Mapping[int, tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        if sums:
-            words, values = zip(*sums.values())
-            weighted = [own.astype(np.float32).tobytes() for own in values]
-            numbers = pa.array(list(sums), pa.int32())
-            yield pa.record_batch({"slice": numbers, "words": words, "weighted": weighted})
+    def slices(sums: Mapping[int, tuple[int, np.ndarray]]) -> pa.Table:
+        words, values = zip(*sums.values())
+        numbers, weighted = pa.array(list(sums), pa.int32()), [own.tobytes() for own in values]
+        return pa.table({"slice": numbers, "words": words, "weighted": weighted})
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(rows: pa.Table) -> pa.Table:
         parameters, shares = start.value
         network, words = WindowNetwork(shape, parameters), 0
-        for batch in batches:
-            for stream, positions, _ in _streams(batch["ids"], shape.reach):
-                network.learn(stream, positions, shares)
-                words += len(positions)
+        for stream, positions, _ in _streams(rows.sort_by("draw")["ids"], shape.reach):
+            network.learn(stream, positions, shares)
+            words += len(positions)
+        change = np.rint((network.parameters - parameters) * (words / about_words / _CHANGE_UNIT))
         cuts = range(_PARAMETERS_PER_SLICE, len(parameters), _PARAMETERS_PER_SLICE)
-        changes = np.split((network.parameters - parameters) * words, cuts) if words else []
-        yield from slices({number: (words, change) for number, change in enumerate(changes)})
+        changes = np.split(change.astype(np.int64), cuts)
+        return slices({number: (words, own) for number, own in enumerate(changes)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
             for number, words, weighted in zip(*(column.to_pylist() for column in batch.columns)):
-                so_far, total = sums.get(number, (0, np.zeros(1)))
-                sums[number] = so_far + words, total + np.frombuffer(weighted, np.float32)
-        yield from slices(sums)
+                so_far, total = sums.get(number, (0, 0))
+                sums[number] = so_far + words, total + np.frombuffer(weighted, np.int64)
+        if sums:
+            yield from slices(sums).to_batches()
 
-    changes = encoded.select("ids").mapInArrow(train, schema).repartition("slice")
-    sums = sorted(changes.mapInArrow(add, schema).collect())
+    replica = F.pmod("draw", F.lit(n_replicas))
+    dealt = part.withColumn("replica", replica).repartition(n_replicas, "replica")
+    changes = dealt.groupBy("replica").applyInArrow(train, schema)
+    sums = sorted(changes.where("words > 0").repartition("slice").mapInArrow(add, schema).collect())
     start.unpersist()
-    means = [np.frombuffer(weighted, np.float32) / words for _, words, weighted in sums]
-    return model.parameters + np.concatenate(means) if means else model.parameters
+    if not sums:
+        return model.parameters
+    total = np.frombuffer(b"".join(row.weighted for row in sums), np.int64)
+    mean = total * (_CHANGE_UNIT * about_words / sums[0].words)
+    return model.parameters + mean.astype(np.float32)
 
 
 def _words(text: bytes) -> list[bytes]:

@@ -56,10 +56,26 @@ def test_a_score_is_the_sum_over_words_that_are_masked_one_by_one(spark, model):
     each = [network.log_probabilities(np.array(ids[i : i + 5]), np.array([2])) for i in range(3)]
     docs = documents(spark, [(0, "w1 w8"), (1, "W3, unheard w7."), (2, "w9")]).coalesce(1)
     scored = sorted(model.score(docs).collect())[1]
-    assert model.n_rare_words == 2400 + 40 - 62 and scored.n_words == 3
+    assert model.n_rare == 2400 + 40 - 62 and scored.n_words == 3
     assert scored.log_likelihood == pytest.approx(np.sum(each) - math.log(2378), rel=1e-5)
 
 
+def test_words_outside_the_vocabulary_are_as_likely_as_their_counts(spark, any_size):
+    frequent = " ".join(f"w{n}" for n in range(62))
+    rows = [*((i, frequent) for i in range(9)), (9, "six " * 6 + "twice twice once")]
+    counted = train_masked_model(documents(spark, rows), SMALL, epochs=0)
+    probes = documents(spark, enumerate(["once", "unheard", "twice", "six", "six six"]))
+    chances = [math.exp(row.log_likelihood) for row in sorted(counted.score(probes).collect())]
+    once = counted.shares[RARE] / 9
+    assert chances == pytest.approx([once, once, 2 * once, 6 * once, (6 * once) ** 2], rel=1e-5)
+
+
+def test_the_weights_do_not_depend_on_partitioning(spark):
+    docs = documents(spark, [(i % 900, " ".join(sentence(i))) for i in range(1000)])
+    one, many = (train_masked_model(docs.repartition(n), SMALL, merges=1) for n in (1, 7))
+    assert np.array_equal(one.parameters, many.parameters)
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()[:3], odd_rows()], ids=["none", "wordless", "odd"])
 def test_every_row_gets_a_score(spark, rows):
     scores = score_corpus(documents(spark, rows), SMALL, merges=1).collect()
