@@ -5,7 +5,10 @@ Cut their coordinates into blocks and give each block its share of that budget:
 be over budget, so the pair turns up in the range join of at least one. A random rotation comes
 first, so that every block holds a fair share of the data's variance and rules out most other pairs.
 
-A block's range join is an equi-join on the cells of a grid, and a sorted sweep inside each cell.
+A block's range join is an equi-join on the cells of a grid, and a sorted sweep inside each cell. A
+grid costs copies of every vector for every block, and a wide budget leaves it few cells. Where it
+would not repay that, a vector travels once for all blocks and each block is swept in turn.
+
 Candidates are verified where they are found, by the first block that finds them. Only link counts
 and a spanning forest leave a task, so a dense cluster is never written out as pairs.
 """
@@ -20,7 +23,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hectoscope.llm.arrays import list_array
@@ -35,6 +38,7 @@ _UNIT = 2**20
 _BITS_PER_GRID_AXIS = 21
 _MOST_GRID_AXES = 3
 _SWEEP_ROWS = 128
+_EVERY_BLOCK = -1
 
 _COMPARABLE = """
     label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -48,13 +52,15 @@ def near_duplicate_vectors(
     block_dims: int = 8,
     cell_rows: int = 8192,
     seed: int = 0,
+    grid_axes: int | None = None,
 ) -> DataFrame:
     """Link the vectors of one ``label`` whose cosine, in doubles, is at least ``threshold``.
 
     Takes ``(vec_id, embedding, label)`` and ignores other columns. Returns a row for each input
     row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id that
     it can reach) and ``kept`` (whether that is its own id). No link is missed, and ``block_dims``,
-    ``cell_rows`` and ``seed`` change only the cost.
+    ``cell_rows``, ``seed`` and ``grid_axes`` change only the cost. By default each label gets the
+    grid, if any, that is expected to shuffle the fewest vectors.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths are not compared. Repeated rows are copies
@@ -62,6 +68,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    if grid_axes not in (None, *range(_MOST_GRID_AXES + 1)):
+        raise ValueError(f"a grid has 0 to {_MOST_GRID_AXES} axes, not {grid_axes}")
     digest = F.struct(*(F.xxhash64(F.lit(n), "label", "embedding").alias(n) for n in "ab"))
     comparable = F.expr(f"nvl({_COMPARABLE}, false)")
     rows = vectors.where(comparable).select("vec_id", "label", "embedding", digest.alias("digest"))
@@ -70,7 +78,11 @@ def near_duplicate_vectors(
         distinct.withColumns({"dims": F.size("embedding"), "node": F.monotonically_increasing_id()})
     )
 
-    found = materialize(_range_joins(distinct, _Subspaces(threshold, block_dims, seed), cell_rows))
+    subspaces = _Subspaces(threshold, block_dims, seed)
+    cheapest = cheapest_grid(F.col("count"), F.col("dims"), threshold, block_dims, cell_rows)
+    axes = cheapest if grid_axes is None else F.lit(grid_axes)
+    grids = distinct.groupBy("label", "dims").count().select("label", "dims", axes.alias("axes"))
+    found = materialize(_range_joins(distinct, grids, subspaces, cell_rows))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = distinct.join(counts, "node", "left").selectExpr(
         "digest", "node", "nvl(n_links, 0) + copies - 1 AS n_links"
@@ -83,11 +95,24 @@ def near_duplicate_vectors(
     )
 
 
-def _range_joins(distinct: DataFrame, subspaces: _Subspaces, cell_rows: int) -> DataFrame:
+def cheapest_grid(
+    n_vectors: Column, dims: Column, threshold: float, block_dims: int, cell_rows: int
+) -> Column:
+    """The number of grid axes, 0 for no grid, that copies evenly spread vectors the least."""
+    # Two normal coordinates share a cell of width w about once in 2 * sqrt(pi) * deviation / w.
+    cells_per_axis = math.sqrt(4 * math.pi / (max(2 - 2 * threshold, 1 / _UNIT) * block_dims))
+    copies = [F.ceil(n_vectors / cell_rows)]
+    for axes in range(1, min(_MOST_GRID_AXES, block_dims) + 1):
+        visits = (3**axes + 1) // 2
+        parts = F.ceil(n_vectors * (visits / cells_per_axis**axes / cell_rows))
+        copies.append(F.ceil(dims / block_dims) * visits * parts)
+    return (F.array_position(F.array(*copies), F.least(*copies)) - 1).cast("int")
+
+
+def _range_joins(
+    distinct: DataFrame, grids: DataFrame, subspaces: _Subspaces, cell_rows: int
+) -> DataFrame:
     """``(node, other, n_links)``: a node's links in one tile, and a node that it reaches there."""
-    # Each axis of the grid cuts a label into about three, at the price of more copies per vector.
-    axes = f"int(least({_MOST_GRID_AXES}, greatest(0, ceil(log(3, count(*) / {cell_rows})))))"
-    grids = distinct.groupBy("label", "dims").agg(F.expr(axes).alias("axes"))
     places = F.arrow_udf(subspaces.places, "array<struct<block int, cell long, home boolean>>")
     carried = ["label", "dims", "node", "copies", "embedding"]
     placed = join_summary(distinct, grids, ["label", "dims"])
@@ -116,6 +141,9 @@ class _Subspaces:
         found = [np.empty((4, 0), np.int64)]
         for dims, n_axes in np.unique(shapes, axis=0).tolist():
             rows = np.flatnonzero((shapes == (dims, n_axes)).all(axis=1))
+            if not n_axes:
+                found.append(np.stack(np.broadcast_arrays(rows, _EVERY_BLOCK, 0, True)))
+                continue
             rotated = self._rotated(_matrix(embeddings.take(rows)))
             for number, (block, budget) in enumerate(self._blocks(dims)):
                 for near, cell, home in _grid_cells(rotated[:, block][:, :n_axes], budget):
@@ -127,22 +155,18 @@ class _Subspaces:
         return list_array(sizes, pa.record_batch(fields).to_struct_array())
 
     def links(self, tile: pa.Table) -> pa.Table:
-        """Verify the pairs of a tile that are within its block's budget and in no earlier one's."""
+        """Verify the candidates of a tile by their cosines."""
         vectors = _matrix(tile["embedding"].combine_chunks())
         rotated, squares = self._rotated(vectors), np.square(vectors).sum(axis=1)
-        *earlier, (block, budget) = self._blocks(vectors.shape[1])[: tile["block"][0].as_py() + 1]
         node, copies, home, part = (tile[c].to_numpy() for c in ("node", "copies", "home", "part"))
-        low, high = divmod(tile["tile"][0].as_py(), 2**32)
+        block, (low, high) = tile["block"][0].as_py(), divmod(tile["tile"][0].as_py(), 2**32)
 
         forest, n_links = Forest(), np.zeros(len(tile), np.int64)
         for hosting, visiting in {(low, high), (high, low)}:
             hosts = np.flatnonzero(home & (part == hosting))
-            guests = np.flatnonzero(part == visiting)
-            for a, b, pairs in _sweep(rotated[:, block], hosts, guests, budget):
-                pairs &= ~home[b] | (a[:, None] < b)
-                for other, other_budget in earlier:
-                    pairs &= ~_within(rotated[a, other], rotated[b, other], other_budget)
-                    a, b, pairs = _trimmed(a, b, pairs)
+            # Of two rows that are both at home, the one in the lower part is the host.
+            guests = np.flatnonzero((part == visiting) & (~home | (hosting <= visiting)))
+            for a, b, pairs in self._candidates(rotated, hosts, guests, block):
                 cosines = vectors[a] @ vectors[b].T / np.sqrt(np.outer(squares[a], squares[b]))
                 a, b, pairs = _trimmed(a, b, pairs & (cosines >= self.threshold))
                 if pairs.size:
@@ -155,6 +179,19 @@ class _Subspaces:
         linked, roots = forest.roots()
         return pa.table({"node": node[linked], "other": node[roots], "n_links": n_links[linked]})
 
+    def _candidates(
+        self, rotated: np.ndarray, hosts: np.ndarray, guests: np.ndarray, block: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In strips, the pairs that are within a block's budget and in no earlier one's."""
+        blocks = self._blocks(rotated.shape[1])
+        for number in range(len(blocks)) if block == _EVERY_BLOCK else [block]:
+            own, budget = blocks[number]
+            for a, b, pairs in _sweep(rotated[:, own], hosts, guests, budget):
+                for other, other_budget in blocks[:number]:
+                    pairs &= ~_within(rotated[a, other], rotated[b, other], other_budget)
+                    a, b, pairs = _trimmed(a, b, pairs)
+                yield a, b, pairs
+
     def _blocks(self, dims: int) -> list[tuple[slice, int]]:
         # Rounding the vectors and the rotation changes a distance by less than 4 * dims units.
         reach = math.sqrt(2 - 2 * self.threshold) * _UNIT + 4 * dims
@@ -195,15 +232,20 @@ def _grid_cells(points: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, n
 def _sweep(
     points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The range join of two sets of rows, in strips: rows of each, and which pairs are in range."""
+    """The range join of two sets of rows, in strips: rows of each, and which pairs are in range.
+
+    Two rows that are in both sets are paired once, and no row with itself.
+    """
     axis, radius = points[:, -1], math.ceil(math.sqrt(budget))
     left, right = left[np.argsort(axis[left])], right[np.argsort(axis[right])]
-    along = axis[right]
+    along, turn = axis[right], np.full(len(points), len(left))
+    turn[left] = np.arange(len(left))
     for start in range(0, len(left), _SWEEP_ROWS):
         strip = left[start : start + _SWEEP_ROWS]
         first, end = np.searchsorted(along, [axis[strip[0]] - radius, axis[strip[-1]] + radius + 1])
-        window = right[first:end]
-        yield _trimmed(strip, window, _within(points[strip], points[window], budget))
+        window = right[first:end][turn[right[first:end]] > start]
+        pairs = _within(points[strip], points[window], budget) & (turn[strip, None] < turn[window])
+        yield _trimmed(strip, window, pairs)
 
 
 def _trimmed(a: np.ndarray, b: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hectoscope.llm import queries
-from hectoscope.llm.embedding_dedup import near_duplicate_vectors
+from hectoscope.llm.embedding_dedup import cheapest_grid, near_duplicate_vectors
 from tests.llm.support import components, least, query, with_clashes
 from tests.support import AS_IF_LARGE, assert_rows, assert_same_table, settings
 
@@ -47,8 +48,14 @@ def brute_force(rows, threshold):
 
 @pytest.mark.parametrize(
     ("dims", "threshold", "options"),
-    [(64, 0.93, {}), (64, 0.93, {"cell_rows": 90}), (7, 0.97, {"block_dims": 4, "cell_rows": 30})],
-    ids=["one cell", "grid and tiles", "uneven blocks"],
+    [
+        (64, 0.93, {}),
+        (64, 0.93, {"cell_rows": 90}),
+        (64, 0.93, {"cell_rows": 90, "grid_axes": 2}),
+        (7, 0.97, {"block_dims": 4, "cell_rows": 30}),
+        (7, 0.97, {"block_dims": 4, "cell_rows": 30, "grid_axes": 3}),
+    ],
+    ids=["one cell", "tiles", "grid and tiles", "uneven blocks", "uneven blocks on a grid"],
 )
 def test_links_and_components_equal_brute_force(spark, dims, threshold, options):
     rows = planted(dims, threshold)
@@ -56,6 +63,14 @@ def test_links_and_components_equal_brute_force(spark, dims, threshold, options)
     assert_rows(found, brute_force(rows, threshold))
 
 
+@pytest.mark.parametrize(
+    ("n_vectors", "threshold", "axes"), [(5000, 0.999, 0), (10**7, 0.93, 0), (10**7, 0.999, 3)]
+)
+def test_only_many_vectors_under_a_narrow_budget_get_a_grid(spark, n_vectors, threshold, axes):
+    chosen = cheapest_grid(F.lit(n_vectors), F.lit(64), threshold, block_dims=8, cell_rows=8192)
+    assert_rows(spark.range(1).select(chosen), [(axes,)])
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     alone = [(i, vector, 1) for i, vector in enumerate(unusable * 2)]
