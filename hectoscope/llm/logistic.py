@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A feature is used if its G statistic passes this; by chance, about one in 100,000 does.
-_SIGNIFICANCE = 20.0
+# A feature is used if its G statistic passes this; by chance, about one in 1,000 does.
+_SIGNIFICANCE = 11.0
 _MOST_STEPS, _REMEMBERED_STEPS = 150, 10
 
 
@@ -56,9 +56,8 @@ class SparseModel:
         rows, columns = _occurrences(sets, self.features)
         return np.bincount(rows, self.weights[columns], len(sets)) + self.bias
 
-    def calibrated(self, sets: pa.Array, labels: np.ndarray) -> SparseModel:
-        """The model rescaled so that its probabilities fit examples that it was not fitted on."""
-        (slope,), shift = calibrate(self.margins(sets)[:, None], labels)
+    def scaled(self, slope: float, shift: float) -> SparseModel:
+        """The model whose log-odds are ``slope`` times these, plus ``shift``."""
         return SparseModel(self.features, self.weights * slope, self.bias * slope + shift)
 
 

@@ -2,7 +2,7 @@
 
 One classifier reads a document's text and another its page metadata. In each pass both judge every
 unlabelled document, and each teaches the other some of those that it is sure of. Both are
-calibrated on labelled documents that neither was fitted on, and the final score combines the two.
+calibrated by cross-validation, so that no label is lost to fitting, and the score combines the two.
 """
 
 from __future__ import annotations
@@ -23,7 +23,11 @@ from hectoscope.llm.rows import whole_row
 from hectoscope.llm.views import VIEWS, view_features
 from hectoscope.sources.scratch import materialize, scratch_scope
 
-_HELD_OUT_ONE_IN = 5
+_FOLDS = 5
+# Calibration fits a handful of numbers, so no more folds are tried once they hold so many examples.
+_ENOUGH_TO_CALIBRATE = 1500
+
+_Lessons = Mapping[str, Sequence[pa.Table]]
 
 
 @dataclass(frozen=True)
@@ -82,10 +86,10 @@ def cotrain(
     """Learn from ``labels``: ``doc_id`` and a boolean column for each criterion of a good text.
 
     The classifiers are fitted on a bounded set. It has up to ``max_labelled`` labelled documents,
-    chosen by hash, of which a fifth serve for calibration. In each of the ``exchanges`` a view adds
-    about ``pseudo_labels`` for each class, drawn from all unlabelled documents whose class it gives
-    a probability of at least ``confidence``. A document with over ``max_example_features`` distinct
-    words is scored like any other, but is no example.
+    chosen by hash. In each of the ``exchanges`` a view adds about ``pseudo_labels`` for each class,
+    drawn from all unlabelled documents whose class it gives a probability of at least
+    ``confidence``. A document with over ``max_example_features`` distinct words is scored like any
+    other, but is no example.
 
     Null labels, labels of unknown or null ids, and labels that contradict each other are ignored.
     Copies of a text are one example. Without any labels every score is one half.
@@ -180,23 +184,46 @@ def _uniform(seed: int | str) -> Column:
 
 def _fit(labelled: pa.Table, taught: Sequence[pa.Table], n_criteria: int) -> list[_Judge]:
     """Fit each view on the true labels and on what the other view taught it, then calibrate."""
-    held_out = labelled["key"].to_numpy() % _HELD_OUT_ONE_IN == 0
     judges = []
     for criterion in range(n_criteria):
         examples = labelled.append_column("label", pc.list_element(labelled["labels"], criterion))
-        valid = examples["label"].is_valid().to_numpy()
-        fitting, checking = examples.filter(valid & ~held_out), examples.filter(valid & held_out)
-        models = []
-        for pupil, view in enumerate(VIEWS):
-            lesson = (pc.field("criterion") == criterion) & (pc.field("teacher") != pupil)
-            model = SparseModel.fit(*_view_of([fitting, *(t.filter(lesson) for t in taught)], view))
-            models.append(model.calibrated(*_view_of([checking], view)))
-        margins = [model.margins(_view_of([checking], v)[0]) for model, v in zip(models, VIEWS)]
-        slopes, shift = calibrate(np.stack(margins, axis=1), checking["label"].to_numpy())
-        judges.append(_Judge(models, slopes, shift))
+        own = [table.filter(pc.field("criterion") == criterion) for table in taught]
+        lessons = {
+            view: [table.filter(pc.field("teacher") != pupil) for table in own]
+            for pupil, view in enumerate(VIEWS)
+        }
+        judges.append(_judge(examples.filter(examples["label"].is_valid()), lessons))
     return judges
 
 
+def _judge(examples: pa.Table, lessons: _Lessons) -> _Judge:
+    """Calibrate each view, and then their combination, on margins from outside the fold."""
+    margins, labels = _held_out_margins(examples, lessons)
+    models = []
+    for model, own in zip(_view_models(examples, lessons), margins.T):
+        (slope,), shift = calibrate(own[:, None], labels)
+        models.append(model.scaled(slope, shift))
+        own[:] = own * slope + shift
+    return _Judge(models, *calibrate(margins, labels))
+
+
+def _held_out_margins(examples: pa.Table, lessons: _Lessons) -> tuple[np.ndarray, np.ndarray]:
+    """Each view's log-odds for examples that it was fitted without, and their labels."""
+    fold_of, margins, labels = examples["key"].to_numpy() % _FOLDS, [], []
+    for fold in range(_FOLDS):
+        models = zip(VIEWS, _view_models(examples.filter(fold_of != fold), lessons))
+        checking = examples.filter(fold_of == fold)
+        margins.append([model.margins(checking[view].combine_chunks()) for view, model in models])
+        labels.append(checking["label"].to_numpy().astype(bool))
+        if sum(map(len, labels)) >= _ENOUGH_TO_CALIBRATE:
+            break
+    return np.hstack(margins).T, np.concatenate(labels)
+
+
+def _view_models(examples: pa.Table, lessons: _Lessons) -> list[SparseModel]:
+    return [SparseModel.fit(*_view_of([examples, *lessons[view]], view)) for view in VIEWS]
+
+
 def _view_of(tables: Sequence[pa.Table], view: str) -> tuple[pa.Array, np.ndarray]:
     sets = [chunk for table in tables for chunk in table[view].chunks]
     labels = [table["label"].to_numpy().astype(bool) for table in tables]

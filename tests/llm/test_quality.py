@@ -41,6 +41,7 @@ def test_held_out_documents_are_judged_rightly(spark, larger_sample):
     assert ((rows.quality_score >= 0.5) == rows.quality).mean() >= 0.97
     assert ((rows.quality_score - rows.quality) ** 2).mean() < 0.02
     assert rows.kept[rows.quality & rows.harmless].mean() >= 0.98
+    assert (rows.harmless_score[~rows.harmless] < 0.5).mean() > 0.5
 
 
 def test_metadata_teaches_the_text_view_a_word_that_no_label_shows(spark):
