@@ -13,20 +13,21 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hectoscope.llm.arrays import bounded_slices, list_array, utf8_texts
 from hectoscope.llm.rows import ROW_KEY, identified
 from hectoscope.llm.window_network import BOUNDARY, Shape, WindowNetwork, initial_parameters
 from hectoscope.operators.joins import lookup_join
+from hectoscope.sources.commits import current_folder, new_result
 from hectoscope.sources.scratch import materialize
 
 # The token of all words that are too rare for the vocabulary. Words start at the next id.
@@ -73,6 +74,37 @@ class MaskedModel:
         """
         return self._scored(self._encoded(docs))
 
+    def save(self, output: str) -> None:
+        """Make this model the current content of the folder ``output``, all at once."""
+        spark = self.rare_counts.sparkSession
+        words = sorted(self.vocabulary, key=self.vocabulary.get)
+        network = {
+            "words": pa.array([words], pa.list_(pa.binary())),
+            "n_words": [self.n_words],
+            "n_rare": [self.n_rare],
+            "shares": [self.shares],
+            "shape": [astuple(self.shape)],
+            "parameters": [self.parameters],
+        }
+        with new_result(spark, output, "masked model") as folder:
+            spark.createDataFrame(pa.table(network)).write.parquet(f"{folder}/network")
+            self.rare_counts.write.parquet(f"{folder}/rare_counts")
+
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> MaskedModel:
+        """The model that was last saved to ``output``."""
+        folder = current_folder(spark, output)
+        saved = spark.read.parquet(f"{folder}/network").first()
+        return cls(
+            {word: token for token, word in enumerate(map(bytes, saved.words), RARE + 1)},
+            spark.read.parquet(f"{folder}/rare_counts"),
+            saved.n_words,
+            saved.n_rare,
+            np.array(saved.shares),
+            Shape(*saved.shape),
+            np.array(saved.parameters, np.float32),
+        )
+
     def _encoded(self, docs: DataFrame) -> DataFrame:
         """A stored table of each row's token ``ids`` and the keys of its ``rare`` words."""
         vocabulary = docs.sparkSession.sparkContext.broadcast(self.vocabulary)

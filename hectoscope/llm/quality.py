@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hectoscope.functions.columns import column
@@ -21,12 +21,24 @@ from hectoscope.llm.arrays import list_array
 from hectoscope.llm.logistic import SparseModel, calibrate, sigmoid
 from hectoscope.llm.rows import whole_row
 from hectoscope.llm.views import VIEWS, view_features
+from hectoscope.sources.commits import current_folder, publish
 from hectoscope.sources.scratch import materialize, scratch_scope
 
 _FOLDS = 5
 # Calibration fits a handful of numbers, so no more folds are tried once they hold so many examples.
 _ENOUGH_TO_CALIBRATE = 1500
 
+_SAVED_MODEL = """
+    judges array<struct<
+        criterion string,
+        models array<struct<features array<int>, weights array<double>, bias double>>,
+        slopes array<double>,
+        shift double
+    >>,
+    metadata array<string>,
+    n_pseudo_labels long
+"""
+
 _Lessons = Mapping[str, Sequence[pa.Table]]
 
 
@@ -58,10 +70,11 @@ class QualityModel:
         or absent metadata column is a value of its own. Equal rows get equal scores.
         """
         names = [f"{criterion}_score" for criterion in self.judges]
+        judges = list(self.judges.values())
 
         def probabilities(texts: pa.Array, fields: pa.Array) -> pa.Array:
             views = view_features(texts, fields)
-            scores = [sigmoid(j.margins(views) @ j.slopes + j.shift) for j in self.judges.values()]
+            scores = [sigmoid(j.margins(views) @ j.slopes + j.shift) for j in judges]
             return list_array([len(names)] * len(texts), np.stack(scores, axis=1).ravel())
 
         scores = F.arrow_udf(probabilities, "array<double>")("text", _fields(docs, self.metadata))
@@ -72,6 +85,24 @@ class QualityModel:
             "document",
         )
 
+    def save(self, spark: SparkSession, output: str) -> None:
+        """Make this model the current content of the folder ``output``, all at once."""
+        judges = []
+        for criterion, judge in self.judges.items():
+            views = [(m.features.tolist(), m.weights.tolist(), float(m.bias)) for m in judge.models]
+            judges.append((criterion, views, judge.slopes.tolist(), judge.shift))
+        row = judges, list(self.metadata), self.n_pseudo_labels
+        publish(spark.createDataFrame([row], _SAVED_MODEL).coalesce(1), output, "quality model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> QualityModel:
+        """The model that was last saved to ``output``."""
+        saved, judges = spark.read.parquet(current_folder(spark, output)).first(), {}
+        for criterion, views, slopes, shift in saved.judges:
+            models = [SparseModel(np.int32(ids), np.float64(own), bias) for ids, own, bias in views]
+            judges[criterion] = _Judge(models, np.array(slopes), shift)
+        return cls(judges, tuple(saved.metadata), saved.n_pseudo_labels)
+
 
 def cotrain(
     docs: DataFrame,

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from hectoscope.llm import queries
-from hectoscope.llm.lm_scoring import RARE, score_corpus, train_masked_model
+from hectoscope.llm.lm_scoring import RARE, MaskedModel, score_corpus, train_masked_model
 from hectoscope.llm.window_network import Shape, WindowNetwork
 from tests.llm.support import documents, odd_rows
 
@@ -70,6 +70,13 @@ def test_words_outside_the_vocabulary_are_as_likely_as_their_counts(spark, any_s
     assert chances == pytest.approx([once, once, 2 * once, 6 * once, (6 * once) ** 2], rel=1e-5)
 
 
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    model.save(str(tmp_path))
+    loaded, docs = MaskedModel.load(spark, str(tmp_path)), documents(spark, [(1, "w3 rare7 w9 x")])
+    assert (loaded.vocabulary, loaded.shape) == (model.vocabulary, SMALL)
+    assert loaded.score(docs).collect() == model.score(docs).collect()
+
+
 def test_the_weights_do_not_depend_on_partitioning(spark):
     docs = documents(spark, [(i % 900, " ".join(sentence(i))) for i in range(1000)])
     one, many = (train_masked_model(docs.repartition(n), SMALL, merges=1) for n in (1, 7))

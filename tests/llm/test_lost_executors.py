@@ -1,4 +1,4 @@
-"""Operators that number, place or link rows give the same result when stages have to run again."""
+"""Operators that number, place, link or learn give the same result when stages run again."""
 
 from __future__ import annotations
 
@@ -10,7 +10,14 @@ from tests.support import assert_same_table
 
 @pytest.mark.parametrize(
     "query",
-    [queries.shuffled_shards, queries.packed_pieces, queries.mixed_words, queries.simhash_groups],
+    [
+        queries.shuffled_shards,
+        queries.packed_pieces,
+        queries.mixed_words,
+        queries.simhash_groups,
+        queries.embedding_groups,
+        queries.pseudo_likelihoods,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_results_survive_lost_shuffle_output(request, spark, sample, query):

@@ -9,7 +9,7 @@ import pytest
 from hectoscope.functions.frames import literal_frame
 from hectoscope.llm import queries
 from hectoscope.llm.logistic import SparseModel, calibrate, sigmoid
-from hectoscope.llm.quality import cotrain
+from hectoscope.llm.quality import QualityModel, cotrain
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_table
 
@@ -57,6 +57,14 @@ def test_metadata_teaches_the_text_view_a_word_that_no_label_shows(spark):
     assert taught.good_score < 0.2 < alone.good_score and not taught.kept
 
 
+def test_a_saved_model_scores_as_before(spark, sample, tmp_path):
+    docs = queries.corpus_table(spark, sample)
+    model = cotrain(docs, queries.quality_labels(spark, sample), exchanges=0)
+    model.save(spark, str(tmp_path))
+    loaded = QualityModel.load(spark, str(tmp_path))
+    assert_same_table(loaded.score(docs).drop("document"), model.score(docs).drop("document"))
+
+
 @pytest.mark.parametrize(
     ("rows", "labels"),
     [
