@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,25 +29,30 @@ def growth_bridge(spark: SparkSession, source: Source) -> DataFrame:
     A line is a customer and product with sales in a year or in the one before. Its ``effect`` is
     the first that applies of no_customer, new_customer or lost_customer, added_product or
     dropped_product, and increase, decrease or unchanged. The effects add up to both years' volumes.
-    A year is compared only if its category has sales in both.
+    A year is compared only if its category has sales in both. Volumes that differ by no more than
+    the rounding of their sums are unchanged, so the order of the rows does not pass for growth.
     """
     pair, line = ["id_categoria", "sale_year"], ["id_cliente", "id_sku_venta"]
     volumes = [F.sum(name).alias(name) for name in ("volumen_prev", "volumen")]
     sales = read_sales(spark, source, BEER, NON_ALCOHOLIC).where(is_month("id_periodo"))
+    volume = F.zeroifnull(finite("liq_um"))
+    rounding = (F.count("*") - 1) * F.sum(F.abs(volume) * sys.float_info.epsilon)
     lines = (
         sales.groupBy("id_categoria", *line, year_of("id_periodo").alias("y"))
-        .agg(F.zeroifnull(F.sum(finite("liq_um"))).alias("volume"))
+        .agg(F.sum(volume).alias("volume"), rounding.alias("rounding"))
         .withColumn("sale_year", F.expr("explode(array(y, y + 1))"))
         .groupBy(*pair, *line)
         .agg(
             F.expr("max(if(y < sale_year, volume, null)) AS volumen_prev"),
             F.expr("max(if(y = sale_year, volume, null)) AS volumen"),
+            F.sum("rounding").alias("rounding"),
         )
     )
     of_line = """CASE WHEN volumen_prev IS NULL THEN 'added_product'
                       WHEN volumen IS NULL THEN 'dropped_product'
-                      WHEN volumen > volumen_prev THEN 'increase'
-                      WHEN volumen < volumen_prev THEN 'decrease' ELSE 'unchanged' END AS effect"""
+                      WHEN volumen > volumen_prev + rounding THEN 'increase'
+                      WHEN volumen < volumen_prev - rounding THEN 'decrease'
+                      ELSE 'unchanged' END AS effect"""
     # A customer has five rows at most from here on, however many products it buys.
     customers = lines.groupBy(*pair, "id_cliente", F.expr(of_line))
     customers = customers.agg(F.count("*").alias("n_lines"), *volumes)

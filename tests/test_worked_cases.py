@@ -154,6 +154,18 @@ def test_the_bridge_gives_each_line_one_effect(run):
     assert_rows(bridge, [(1, 2024, *row) for row in wanted])
 
 
+def test_the_bridge_takes_no_rounding_error_for_growth(run):
+    years = [((0.1, 0.2, 0.3), (0.3, 0.2, 0.1)), ((0.3,), (0.1, 0.2)), ((0.1, 0.2), (0.3, 1e-12))]
+    sales = [
+        (buyer, period, volume)
+        for buyer, both in enumerate(years)
+        for period, volumes in zip((202312, 202401), both)
+        for volume in volumes
+    ]
+    wanted = [(1, 2024, "unchanged", 2, 2, 0.9, 0.9), (1, 2024, "increase", 1, 1, 0.3, 0.3)]
+    assert_rows(run("growth_bridge", beer_sales(*sales)), wanted)
+
+
 def test_values_leave_a_balance_without_a_trace(spark):
     passing = [0.1, 0.2, 1e-9, -1e17, 1.7e308, 5e-324, inf, -inf, nan, None]
     staying = [0.0, 0.3, -255.99999999999997, 1.7976931348623157e308, 5e-324, inf, None]
