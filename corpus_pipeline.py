@@ -18,7 +18,7 @@ from hectoscope.llm.packing import place_pieces
 from hectoscope.llm.quality import cotrain
 from hectoscope.llm.simhash import drop_near_duplicates
 from hectoscope.session import build_session
-from hectoscope.sources.commits import CommitLog, publish
+from hectoscope.sources.commits import CommitLog
 from hectoscope.sources.scratch import output_folder, scratch_scope
 
 
@@ -62,16 +62,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents`` in ``sf_dir``, and return the result of the last.
 
     Each stage is saved as Parquet in its own folder of ``output`` and read back by the next. Given
-    the ``output`` of a run that stopped, it goes on after the last stage that was finished.
+    the ``output`` of a run that stopped, it goes on after the last stage that was finished, unless
+    the files of ``documents`` or ``labels`` have changed since. Other parameters need a new output.
     """
     output = output_folder(spark, output, "corpus").rstrip("/")
     docs = queries.corpus_table(spark, sf_dir)
+    edition = f"{_edition(docs)}_{_edition(queries.corpus_table(spark, sf_dir, 'labels'))}"
     for name, stage in STAGES:
-        if finished := CommitLog(spark, f"{output}/{name}"):
-            docs = spark.read.parquet(finished[-1])
-            continue
-        with scratch_scope(spark):
-            docs = publish(stage(spark, docs, sf_dir), f"{output}/{name}", name)
+        results = CommitLog(spark, f"{output}/{name}")
+        if not results.ends_with(edition):
+            with scratch_scope(spark), results.commit(edition) as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(results[-1])
     return docs
 
 
@@ -84,6 +86,14 @@ def main() -> None:
     run(build_session(), args.corpus, args.output).drop("ids").show()
 
 
+def _edition(table: DataFrame) -> str:
+    """A digest of the path, size and time of each of a table's files. No column is read."""
+    file = table.metadataColumn("_metadata")
+    mark = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    marks = table.select(mark.alias("mark")).distinct()
+    return marks.selectExpr("hex(nvl(bit_xor(mark), 0))").first()[0]
+
+
 def _rewritten(results: DataFrame, docs: DataFrame) -> DataFrame:
     """Each ``document`` with its new ``text``. If that is a change, ``n_chars`` follows it."""
     fields = {"text": F.col("text")}

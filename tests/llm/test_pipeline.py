@@ -11,8 +11,8 @@ import pytest
 import corpus_pipeline
 from hectoscope.sources.commits import current_folder
 from hectoscope.sources.scratch import materialize
-from tests.llm.support import documents, odd_rows
-from tests.support import assert_same_table
+from tests.llm.support import document_table, documents, odd_rows
+from tests.support import assert_rows, assert_same_table
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -60,6 +60,22 @@ def test_a_second_run_takes_up_the_finished_stages(spark, larger_sample, output,
     assert_same_table(corpus_pipeline.run(spark, larger_sample, output), finished)
 
 
+def test_finished_stages_are_done_again_once_the_input_has_changed(spark, tmp_path, monkeypatch):
+    def labelled(spark, docs, folder):
+        return docs.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id", "semi")
+
+    def after_writing(name, table):
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).select("text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", labelled), ("second", labelled)])
+    pq.write_table(pa.table({"doc_id": [1]}), tmp_path / "labels.parquet")
+    assert_rows(after_writing("documents", document_table([])), [])
+    crawl = document_table([(1, "one"), (2, "two")]).append_column("_metadata", [["a", "b"]])
+    assert_rows(after_writing("documents", crawl), [("one",)])
+    assert_rows(after_writing("labels", pa.table({"doc_id": [2, 3]})), [("two",)])
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=NAMES)
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, name, stage, rows):
