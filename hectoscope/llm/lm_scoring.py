@@ -42,6 +42,7 @@ _PLAIN = bytes.maketrans(
 _COUNTED_AT_ONCE = 500_000
 _TOKENS_AT_ONCE = 2**19
 _PARAMETERS_PER_SLICE = 4096
+_REPLICAS_PER_SUM = 256
 _FEWEST_REPLICA_WORDS, _MOST_REPLICA_WORDS = 2**16, 2**23
 # The seed of Spark's xxhash64, so that tasks and SQL give a word the same key.
 _KEY_SEED = 42
@@ -229,7 +230,7 @@ def _untrained(docs: DataFrame, shape: Shape, seed: int) -> MaskedModel:
 
 
 def _averaged(part: DataFrame, model: MaskedModel, about_words: int) -> np.ndarray:
-    """The mean parameters of replicas trained on ``part``. Each slice is summed by one task."""
+    """The mean parameters of replicas trained on ``part``, summed in a tree and last by slice."""
     shape = model.shape
     start = part.sparkSession.sparkContext.broadcast((model.parameters, model.shares))
     schema = "slice int, words long, weighted binary"
@@ -264,8 +265,12 @@ def _averaged(part: DataFrame, model: MaskedModel, about_words: int) -> np.ndarr
 
     replica = F.pmod("draw", F.lit(n_replicas))
     dealt = part.withColumn("replica", replica).repartition(n_replicas, "replica")
-    changes = dealt.groupBy("replica").applyInArrow(train, schema)
-    sums = sorted(changes.where("words > 0").repartition("slice").mapInArrow(add, schema).collect())
+    changes = dealt.groupBy("replica").applyInArrow(train, schema).where("words > 0")
+    n_sums = n_replicas
+    while n_sums > _REPLICAS_PER_SUM:
+        n_sums = math.ceil(n_sums / _REPLICAS_PER_SUM)
+        changes = changes.repartition(n_sums, F.spark_partition_id()).mapInArrow(add, schema)
+    sums = sorted(changes.repartition("slice").mapInArrow(add, schema).collect())
     start.unpersist()
     if not sums:
         return model.parameters

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from hectoscope.llm import queries
+from hectoscope.llm import lm_scoring, queries
 from hectoscope.llm.lm_scoring import RARE, MaskedModel, score_corpus, train_masked_model
 from hectoscope.llm.window_network import Shape, WindowNetwork
 from tests.llm.support import documents, odd_rows
@@ -83,6 +83,14 @@ def test_the_weights_do_not_depend_on_partitioning(spark):
     assert np.array_equal(one.parameters, many.parameters)
 
 
+def test_replicas_summed_in_a_tree_give_the_same_weights(spark, monkeypatch):
+    docs = documents(spark, [(i, " ".join(sentence(i))) for i in range(100)])
+    monkeypatch.setattr(lm_scoring, "_MOST_REPLICA_WORDS", 3000)
+    at_once = train_masked_model(docs, SMALL, merges=1)
+    monkeypatch.setattr(lm_scoring, "_REPLICAS_PER_SUM", 2)
+    assert np.array_equal(train_masked_model(docs, SMALL, merges=1).parameters, at_once.parameters)
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()[:3], odd_rows()], ids=["none", "wordless", "odd"])
 def test_every_row_gets_a_score(spark, rows):
     scores = score_corpus(documents(spark, rows), SMALL, merges=1).collect()
