@@ -16,7 +16,7 @@ from hectoscope.llm.arrays import bounded_slices, ranges, utf8_texts
 from hectoscope.llm.components import Forest, with_first_of_component
 from hectoscope.llm.covering import CoveringCode
 from hectoscope.llm.rows import ROW_KEY, identified
-from hectoscope.llm.tiles import tiled
+from hectoscope.llm.tiles import host_tiled
 from hectoscope.operators.joins import lookup_join
 from hectoscope.sources.scratch import materialize
 
@@ -26,6 +26,8 @@ _SHINGLES_AT_ONCE = 2**15
 _FINGERPRINTS_AT_ONCE = 2048
 _COMPARISONS_AT_ONCE = 2**20
 _VISITS_PER_GROUP = 200_000
+# Few of an anchor's visitors are at home there, so a tile takes more guests than hosts.
+_GUESTS_PER_HOST = 32
 # One fingerprint in so many is used to judge how crowded the anchors are. All are compared.
 _CROWD_SAMPLE = 64
 
@@ -98,9 +100,9 @@ def fingerprint_links(
 
     Each distinct fingerprint visits every anchor within the covering radius plus ``max_distance``,
     where it is compared with the fingerprints at home there. Two blocks give 16 million anchors
-    and, at distance 2, 77 visits for each fingerprint. An anchor with more than ``anchor_rows``
-    visits is split over several tasks, and a task emits a spanning forest instead of the pairs that
-    it found.
+    and, at distance 2, 77 visits for each fingerprint. A crowded anchor is split over several
+    tasks, with one copy of a visit for every ``anchor_rows`` fingerprints at home there. A task
+    emits a spanning forest instead of the pairs that it found.
     """
     # The code's tables go to every task: 4 MB for two blocks at distance 2, and 32 MB at most.
     code = CoveringCode(code_blocks, max_distance)
@@ -118,17 +120,30 @@ def fingerprint_links(
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = materialize(fingerprints.select("node").distinct())
     sampled = distinct.where(F.pmod(F.xxhash64(F.lit("crowd"), "node"), F.lit(_CROWD_SAMPLE)) == 0)
-    sizes = visits_of(sampled).groupBy("anchor").agg((F.count("*") * _CROWD_SAMPLE).alias("count"))
-    sizes = materialize(sizes)
-    n_visits = sizes.selectExpr("nvl(sum(count), 0)").first()[0]
-    n_groups = max(4 * tasks, math.ceil(n_visits / _VISITS_PER_GROUP))
+    grids = materialize(_grids(visits_of(sampled), anchor_rows))
+    n_copies = grids.selectExpr("nvl(sum(copies), 0)").first()[0]
+    n_groups = max(4 * tasks, math.ceil(n_copies / _VISITS_PER_GROUP))
 
     # A fingerprint grows a hundredfold into visits, so tasks must not be sized by its own bytes.
-    visits = tiled(visits_of(distinct.repartition(tasks, "node")), sizes, ["anchor"], anchor_rows)
-    groups = visits.drop("part").groupBy(F.pmod(F.xxhash64("anchor", "tile"), F.lit(n_groups)))
+    visits = host_tiled(visits_of(distinct.repartition(tasks, "node")), grids, ["anchor"])
+    groups = visits.groupBy(F.pmod(F.xxhash64("anchor", "tile"), F.lit(n_groups)))
     return groups.applyInArrow(lambda group: _compare(group, max_distance), "node long, other long")
 
 
+def _grids(sampled_visits: DataFrame, anchor_rows: int) -> DataFrame:
+    """How each anchor's hosts and guests are parted, and the ``copies`` that its tiles will hold."""
+    sizes = sampled_visits.groupBy("anchor").agg(
+        (F.count_if("home") * _CROWD_SAMPLE).alias("hosts"),
+        (F.count("*") * _CROWD_SAMPLE).alias("guests"),
+    )
+    return sizes.selectExpr(
+        "anchor",
+        f"greatest(ceil(hosts / {anchor_rows}), 1) AS host_parts",
+        f"ceil(guests / {anchor_rows * _GUESTS_PER_HOST}) AS guest_parts",
+        "guests * host_parts + hosts * (guest_parts - 1) AS copies",
+    )
+
+
 def _groups(
     rows: DataFrame, shingle_words: int, max_distance: int, code_blocks: int, anchor_rows: int
 ) -> DataFrame:

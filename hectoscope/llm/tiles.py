@@ -27,3 +27,22 @@ def tiled(rows: DataFrame, sizes: DataFrame, cell: Sequence[str], part_rows: int
     )
     tile = "shiftleft(bigint(least(part, _partner)), 32) + greatest(part, _partner)"
     return partners.withColumn("tile", F.expr(tile)).drop("_partner")
+
+
+def host_tiled(visits: DataFrame, grids: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Copy each visit to tiles in which it meets every visit that is at ``home`` in its cell.
+
+    ``grids`` gives the ``host_parts`` and ``guest_parts`` of a cell, by default one of each. Tiles
+    are the grid of the two: a visit goes down its own column, and one at home also along its own
+    row, the only place where it stays marked ``home``. Guests need not meet each other, so however
+    many they are, each is copied only ``host_parts`` times. Adds the column ``tile``.
+    """
+    crowded = grids.where("host_parts > 1 OR guest_parts > 1")
+    crowded = materialize(crowded.select(*cell, "host_parts", "guest_parts"))
+    copies = lookup_join(visits, crowded, cell).fillna(1, ["host_parts", "guest_parts"])
+    steps = "sequence(1 - host_parts, if(home, guest_parts - 1, 0))"
+    row = "pmod(hash(node) + least(_step, 0L), host_parts)"
+    column = "pmod(hash(node) + greatest(_step, 0L), guest_parts)"
+    tile, hosting = F.expr(f"{row} * guest_parts + {column}"), F.expr("home AND _step >= 0")
+    copies = copies.withColumn("_step", F.explode(F.expr(steps)))
+    return copies.withColumns({"tile": tile, "home": hosting}).select(*visits.columns, "tile")

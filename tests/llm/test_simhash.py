@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ import xxhash
 from hectoscope.functions.frames import literal_frame
 from hectoscope.llm.covering import GENERATOR, CoveringCode
 from hectoscope.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from hectoscope.llm.tiles import host_tiled
 from tests.llm.support import components, documents, least, odd_rows, prose
 from tests.support import assert_rows
 
@@ -48,8 +50,10 @@ def test_a_word_visits_exactly_the_code_words_in_reach():
         assert anchor[(owner == i) & home].tolist() == [distances.argmin()]
 
 
-@pytest.mark.parametrize(("blocks", "distance"), [(1, 3), (2, 2), (3, 1)])
-def test_links_connect_what_brute_force_connects(spark, blocks, distance):
+@pytest.mark.parametrize(
+    ("blocks", "distance", "anchor_rows"), [(1, 3, 100), (2, 2, 100), (3, 1, 100), (2, 2, 3)]
+)
+def test_links_connect_what_brute_force_connects(spark, blocks, distance, anchor_rows):
     draw, prints = random.Random(blocks), []
     for _ in range(60):
         prints.append(draw.randrange(-(2**63), 2**63))
@@ -57,11 +61,26 @@ def test_links_connect_what_brute_force_connects(spark, blocks, distance):
             prints.append(flipped(prints[-1], draw.choice([distance, distance + 1]), draw))
     prints = list({*prints, *(flipped(-1, draw.randrange(5), draw) for _ in range(700))})
     nodes = literal_frame(spark, [(x,) for x in prints], node="long")
-    links = fingerprint_links(nodes, distance, blocks, anchor_rows=100).collect()
+    links = fingerprint_links(nodes, distance, blocks, anchor_rows).collect()
     found = components(len(prints), ((prints.index(a), prints.index(b)) for a, b in links))
     assert found == groups_of(prints, distance)
 
 
+def test_every_guest_meets_every_host_with_one_copy_for_each_part_of_the_hosts(spark, any_size):
+    visits = spark.range(600).selectExpr("id AS node", "id % 2 AS anchor", "id < 40 AS home")
+    grids = literal_frame(spark, [(0, 2, 9)], anchor="long", host_parts="long", guest_parts="long")
+    copies = host_tiled(visits, grids, ["anchor"]).collect()
+    wanted = {node: 1 if node % 2 else 10 if node < 40 else 2 for node in range(600)}
+    assert Counter(row.node for row in copies) == wanted
+
+    tiles = defaultdict(list)
+    for row in copies:
+        tiles[row.anchor, row.tile].append(row)
+    assert Counter(anchor for anchor, _ in tiles) == {0: 18, 1: 1}
+    met = {(a.node, b.node) for own in tiles.values() for a, b in product(own, own) if a.home}
+    assert met == {(a, b) for a, b in product(range(40), range(600)) if a % 2 == b % 2}
+
+
 def test_groups_of_copies_near_copies_and_odd_rows(spark, any_size):
     rows = [(i, f"{prose(i % 6, 400)} {prose(i, i % 4)}") for i in range(60)]
     rows += [(60, rows[0][1].upper()), (None, rows[1][1]), *odd_rows()]
