@@ -17,7 +17,7 @@ from hectoscope.operators.correlation import correlations, linear_correlations
 from hectoscope.operators.profiler import Profiler
 from hectoscope.operators.quality import flag_repeats, key_repeats
 from hectoscope.sources.reports import publish_report
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, assert_same_table, metered, settings
 
 
 def test_worked_correlations_with_a_tie_and_a_missing_value(spark):
@@ -56,6 +56,33 @@ def test_pairwise_correlations_equal_those_of_pandas(spark, any_size, monkeypatc
     assert_rows(linear_correlations(df), [row[:4] for row in wanted])
 
 
+def test_long_columns_are_ranked_without_a_row_per_value(spark):
+    columns = ["sin(id) AS x", "if(id % 9 = 0, null, id * 7919 % 30011) AS y", "-sqrt(id) AS z"]
+    df = spark.range(40_000, numPartitions=4).selectExpr(*columns)
+    with settings(spark, {"spark.hectoscope.maxArrowGroupBytes": "256k"}), metered(spark) as rows:
+        result = correlations(df).select("col_a", "col_b", "spearman").toArrow()
+    wanted = df.toPandas().corr("spearman")
+    assert_rows(result, [(a, b, wanted[a][b]) for a, b in ("xy", "xz", "yz")])
+    assert rows["shuffled"] < 4000
+
+
+def test_a_value_in_more_blocks_than_a_task_may_hold_has_one_rank(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 4)
+    df = spark.range(600, numPartitions=2).selectExpr("if(id % 4 > 0, 250, id) AS x", "id % 7 AS y")
+    with settings(spark, {"spark.hectoscope.maxArrowGroupBytes": "1k"}):
+        result = correlations(df).select("spearman")
+    assert_rows(result, [(df.toPandas().corr("spearman").x.y,)])
+
+
+def test_a_full_profile_counts_from_its_blocks_what_the_rows_hold(spark):
+    rows = [(inf, 2**63 - 1, "a"), (-inf, 2**63 - 2, "a"), (inf, -(2**63), None), (nan, None, "")]
+    rows += [(0.0, 0, "b"), (-0.0, 0, "b"), (None, 1, "a"), (1.5, None, "b")]
+    datasets = {"d": spark.createDataFrame(rows, "x double, y bigint, t string")}
+    direct, full = Profiler(datasets), dict(Profiler(datasets).profile_sections())
+    assert_same_table(full["frequencies"](), direct.frequencies())
+    assert_same_table(full["associations"]().drop("dataset"), direct.associations("d"))
+
+
 def test_cramers_v_counts_empty_cells(spark):
     rows = [("a", "x", 1.0)] * 3 + [("a", "y", 1.0)] + [("b", "y", 1.0)] * 4 + [(None, "x", nan)]
     df = literal_frame(spark, rows, p="string", q="string", constant="double")
