@@ -15,6 +15,8 @@ DEFAULTS = {
     "maxArrowGroupBytes": "64m",
     # Rows of one join key beyond which the key is spread over several tasks.
     "maxRowsPerKey": "250000",
+    # Keys that are sent to every executor to spare a stored table a shuffle.
+    "maxBroadcastKeys": "2000000",
     # Independent Spark actions that a report runs at the same time.
     "concurrentActions": "8",
     # Change sets that a stored table gathers before some are merged or it is written out whole.

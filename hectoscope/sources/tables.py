@@ -22,6 +22,7 @@ from hectoscope.settings import setting
 from hectoscope.sizing import estimated_bytes
 from hectoscope.sources import files
 from hectoscope.sources.commits import CommitLog
+from hectoscope.sources.keys import are_few, key_filter
 from hectoscope.sources.scratch import write_parquet
 
 # The size of the change sets, relative to the whole copy, from which a rewrite is worth its cost.
@@ -54,14 +55,13 @@ class TableStore:
         """The table as it stands. Later writes do not change the frame that is returned."""
         if not self.has(table):
             raise FileNotFoundError(f"no table {table} in {self.log.root}")
-        return _merged(self._parts(table))
+        return _merged(self._parts(table), in_place=True)
 
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows of an indexed table with the values that the stored table ``keys`` has."""
         column = self._indexed[table]
-        near = _covering_ranges(keys, column)
-        candidates = _merged([part.where(near) for part in self._parts(table)])
-        return candidates.join(keys.select(column), column, "left_semi")
+        near, wanted = _covering_ranges(keys, column), key_filter(keys, column)
+        return _merged([wanted(part.where(near)) for part in self._parts(table)])
 
     @contextmanager
     def transaction(self, label: str = "change") -> Iterator[None]:
@@ -174,13 +174,18 @@ def _newest(change_sets: Sequence[DataFrame]) -> DataFrame:
     return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def _merged(parts: Sequence[DataFrame]) -> DataFrame:
+def _merged(parts: Sequence[DataFrame], in_place: bool = False) -> DataFrame:
+    """The current rows. ``in_place`` sends the changed keys to the rows, if they are few enough."""
     whole, *change_sets = parts
     if not change_sets or "_change" not in change_sets[0].columns:
         return union_all(parts)
-    key = _key(change_sets[0])
-    untouched = whole.join(union_all(change_sets).select(*key), key, "left_anti")
-    current = _newest(change_sets).where("NOT _removed")
+    key, changes = _key(change_sets[0]), union_all(change_sets)
+    if in_place and are_few(changes.select(*key)):
+        changed = F.broadcast(changes.groupBy(*key).agg(F.max("_change").alias("_latest")))
+        newest = changes.join(changed, key).where("_change >= _latest")
+    else:
+        changed, newest = changes.select(*key).distinct(), _newest(change_sets)
+    untouched, current = whole.join(changed, key, "left_anti"), newest.where("NOT _removed")
     return untouched.select(*whole.columns).union(current.select(*whole.columns))
 
 

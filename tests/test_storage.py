@@ -14,7 +14,7 @@ from hectoscope.sources.commits import CommitLog, ConcurrentWriteError, current_
 from hectoscope.sources.reports import FORMAT_OPTIONS, Report
 from hectoscope.sources.scratch import materialize, scratch_scope, shared_folder
 from hectoscope.sources.tables import TableStore, superseded_folders
-from tests.support import assert_rows, assert_same_table, settings
+from tests.support import assert_rows, assert_same_table, metered, settings
 
 
 def pairs(spark, *rows):
@@ -76,6 +76,34 @@ def test_small_change_sets_are_merged_without_rewriting_the_table(spark, tmp_pat
     assert reopened.lookup("t", spark.range(9, 10**5, 7).toDF("k")).count() == 7142
 
 
+def test_reading_a_changed_table_shuffles_its_keys_and_not_its_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    table = spark.range(50_000).selectExpr("id DIV 50 AS k")
+    for version, touched in enumerate(["true", "k >= 100", "k >= 300"]):
+        with store.transaction():
+            store.upsert("t", table.where(touched).selectExpr("k", f"{version} AS v"), ["k"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), metered(spark) as rows:
+        assert_rows(store.read("t").groupBy("v").count(), [(0, 5000), (1, 10_000), (2, 35_000)])
+    assert rows["shuffled"] < 5000
+
+
+@pytest.mark.parametrize("most_keys", ["100", "1000"])
+def test_a_scattered_lookup_shuffles_little_of_the_table(spark, tmp_path, most_keys):
+    store = TableStore(spark, str(tmp_path), indexed={"t": "k"})
+    with store.transaction():
+        store.replace("t", spark.range(50_000).selectExpr("int(id) AS k", "'old' AS v"))
+    with store.transaction():
+        store.upsert("t", pairs(spark, (0, "new"), (1, "new")), ["k"], pairs(spark, (100, None)))
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "100",
+        "spark.hectoscope.maxBroadcastKeys": most_keys,
+    }
+    with settings(spark, limits), metered(spark) as rows:
+        found = store.lookup("t", spark.range(-500, 50_000, 100).toDF("k"))
+        assert_rows(found, [(0, "new"), *((k, "old") for k in range(200, 50_000, 100))])
+    assert rows["shuffled"] < 5000
+
+
 def test_a_folder_without_a_finished_run_has_no_result(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_folder(spark, str(tmp_path))
